@@ -20,31 +20,42 @@ from slotwise.plans import (
     features,
     preparation,
     reports,
+    serving,
+    training,
 )
 from slotwise.session import build_session
+from slotwise.streaming import campaigns, listings, monitor
 
 JOB_MODULES = (
     preparation,
     features,
     reports,
+    training,
+    serving,
     evaluation,
     calibration,
     auctions,
     bidding,
     budgets,
+    listings,
+    campaigns,
+    monitor,
 )
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return inspect.getfullargspec(member).args == ["spark", "data_dir"]
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: member
         for module in JOB_MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and member.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(member).return_annotation is DataFrame
+        if getattr(member, "__module__", None) == module.__name__ and _is_job(member)
     }
 
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import draws
 from slotwise.functions.money import click_count
+from slotwise.operators.audit import require_columns
+from slotwise.operators.encoding import FeatureSet, as_label, without_nulls
 from slotwise.operators.ordering import with_rank, with_running_totals
 from slotwise.operators.reshape import aggregate_rows, as_category, stack
 from slotwise.sources.workspace import checkpoint
 
 SPLITS = ("train", "val", "test")
+# The sets that models are fitted and judged on, with the splits that make them up.
+SETS = {name: (name,) for name in SPLITS} | {"trainval": ("train", "val")}
 
 
 def in_splits(impressions: DataFrame, *names: str) -> DataFrame:
@@ -19,6 +23,16 @@ def in_splits(impressions: DataFrame, *names: str) -> DataFrame:
     return impressions.where(F.col("split").isin(*names))
 
 
+def training_sets(rows: DataFrame, features: FeatureSet, *names: str) -> list[DataFrame]:
+    """The named ``SETS`` with features and label free of nulls; an error if one is empty."""
+    require_columns(rows, ["split", "click", *features.names], "the training log")
+    filled = without_nulls(rows, features).withColumn("click", as_label())
+    sets = [in_splits(filled, *SETS[name]) for name in names]
+    if empty := [name for name, members in zip(names, sets) if members.isEmpty()]:
+        raise ValueError(f"The training log has no rows in: {', '.join(empty)}")
+    return sets
+
+
 def split_summary(impressions: DataFrame) -> DataFrame:
     """Size, click rate and time span of each set, of ``trainval`` and of the unassigned rows."""
     split = F.col("split")
@@ -28,8 +42,7 @@ def split_summary(impressions: DataFrame) -> DataFrame:
         F.min("shown_at").alias("first"),
         F.max("shown_at").alias("last"),
     )
-    members = {name: split == name for name in SPLITS}
-    members["trainval"] = split.isin("train", "val")
+    members = {name: split.isin(*parts) for name, parts in SETS.items()}
     members["unassigned"] = split.isNull() | ~split.isin(*SPLITS)
 
     def figures(name: str) -> dict:
