@@ -5,6 +5,7 @@ A model is stored as the tables ``model_embeddings`` (one row per categorical va
 """
 
 import io
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.nested import let
 from slotwise.functions.probability import sigmoid
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.network import NEUTRAL_PARTS, Weights, score_terms
@@ -38,13 +40,18 @@ _CALIBRATOR_LAYER = "platt"
 
 @dataclass(frozen=True)
 class ClickModel:
-    """The inputs, vocabulary and weights of a model, and its calibrator if it has one."""
+    """The inputs, vocabulary and weights of a model, and its calibrator if it has one.
+
+    Codes are clamped to the vocabulary. Numbers are clamped to ``number_limits``, if given: the
+    lowest values of all numeric inputs, and their highest.
+    """
 
     features: FeatureSet
     vocabulary: Vocabulary
     weights: Weights
-    factorized: bool = True
     calibrator: Calibrator | None = None
+    factorized: bool = True
+    number_limits: Sequence[Sequence[float]] | None = None
 
     def with_terms(self, encoded: DataFrame) -> DataFrame:
         """Add the three ``TERMS`` of the log-odds to rows that hold codes and numbers."""
@@ -64,19 +71,47 @@ class ClickModel:
         """A probability after the model's calibrator, if there is one."""
         return probability if self.calibrator is None else self.calibrator.apply(probability)
 
+    def served_rates(self, lists: DataFrame, ads: str) -> Column:
+        """The calibrated ``neutral_probability`` of each struct of inputs in the array ``ads``."""
+        score = self._scorer(lists.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def click_model_terms(inputs: pa.Array) -> pa.Array:
+            log_odds = score(*inputs.flatten().flatten()).sum(axis=0)
+            starts = pc.subtract(inputs.offsets, inputs.offsets[0])
+            return pa.ListArray.from_arrays(starts, log_odds)
+
+        def on_top(ad: Column) -> Column:
+            inputs = {name: ad[name] for name in self.features.names}
+            inputs["ad_position"] = F.lit(TOP_POSITION)
+            return F.struct(*input_columns(self.features, **inputs))
+
+        log_odds = click_model_terms(F.transform(ads, on_top))
+        return F.transform(log_odds, lambda odds: let(sigmoid(odds), self.calibrated))
+
     def _terms(self, encoded: DataFrame, **replaced: Column) -> Column:
-        weights = encoded.sparkSession.sparkContext.broadcast(self.weights)
-        offsets, factorized = self.vocabulary.offsets, self.factorized
-        last_codes = np.array(list(self.vocabulary.sizes.values()), dtype=int) - 1
+        score = self._scorer(encoded.sparkSession)
 
         @F.arrow_udf(", ".join(f"{name} double" for name in TERMS))
         def click_model_terms(codes: pa.Array, numbers: pa.Array) -> pa.Array:
-            ids = np.clip(as_matrix(codes), 0, last_codes) + offsets
-            terms = score_terms(weights.value, ids, as_matrix(numbers), factorized)
-            return pa.StructArray.from_arrays(list(terms), TERMS)
+            return pa.StructArray.from_arrays(list(score(codes, numbers)), TERMS)
 
         return click_model_terms(*input_columns(self.features, **replaced))
 
+    def _scorer(self, spark: SparkSession) -> Callable[[pa.Array, pa.Array], np.ndarray]:
+        """What a task calls on lists of codes and of numbers. The weights are broadcast."""
+        weights = spark.sparkContext.broadcast(self.weights)
+        offsets, factorized = self.vocabulary.offsets, self.factorized
+        last_codes = np.array(list(self.vocabulary.sizes.values()), dtype=int) - 1
+        lowest, highest = self.number_limits or (-np.inf, np.inf)
+
+        def score(codes: pa.Array, numbers: pa.Array) -> np.ndarray:
+            ids = np.clip(as_matrix(codes), 0, last_codes) + offsets
+            limited = np.clip(as_matrix(numbers), lowest, highest)
+            return score_terms(weights.value, ids, limited, factorized)
+
+        return score
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model. Its manifest comes last, so a folder that has one is complete."""
         tables = {"model_embeddings": self._embeddings(), "model_layers": self._layers()}
@@ -88,6 +123,7 @@ class ClickModel:
             "sparse": self.features.sparse,
             "dense": self.features.dense,
             "factorized": self.factorized,
+            "number_limits": self.number_limits,
         }
         files.write_json(spark, files.child(folder, MANIFEST), manifest)
 
@@ -119,7 +155,7 @@ class ClickModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
         """Read a stored model, taking all layer sizes from its weights."""
-        features, factorized = stored_inputs(spark, folder)
+        features, settings = read_manifest(spark, folder)
         embeddings = _read_bounded(spark, folder, "model_embeddings").sort_by("code")
         units = _read_bounded(spark, folder, "model_layers").sort_by("unit")
 
@@ -140,16 +176,16 @@ class ClickModel:
             weights[f"{layer}.weights"] = as_matrix(own["weights"].combine_chunks())
             weights |= {f"{layer}.{part}": own[part].to_numpy() for part in NEUTRAL_PARTS}
         vocabulary = Vocabulary({name: t["value_name"].to_pylist() for name, t in listed.items()})
-        return cls(features, vocabulary, weights, factorized, calibrator)
+        return cls(features, vocabulary, weights, calibrator, **settings)
 
 
-def stored_inputs(spark: SparkSession, folder: str) -> tuple[FeatureSet, bool]:
-    """The inputs of the model stored in ``folder``, and whether it has a pairwise term."""
+def read_manifest(spark: SparkSession, folder: str) -> tuple[FeatureSet, dict]:
+    """The inputs of the model stored in ``folder``, and its other settings."""
     path = files.child(folder, MANIFEST)
     if not files.exists(spark, path):
-        return SERVING_FEATURES, True
+        return SERVING_FEATURES, {}
     manifest = files.read_json(spark, path)
-    return FeatureSet(tuple(manifest["sparse"]), tuple(manifest["dense"])), manifest["factorized"]
+    return FeatureSet(tuple(manifest.pop("sparse")), tuple(manifest.pop("dense"))), manifest
 
 
 def _read_bounded(spark: SparkSession, folder: str, name: str) -> pa.Table:

@@ -26,7 +26,11 @@ def answer_requests(
         raise ValueError("The model was trained on a feature store, but none was given")
     else:
         visits = candidates.withColumn("business_id", F.col("candidate.business_id"))
-        listing = ("request_id", "list_index", "restaurant", "bid")
-        looked_up = store.transform(visits, "requested_at", *listing)
+        kept = ("request_id", *ad_requests.LISTING_FIELDS)
+        looked_up = store.transform(visits, "requested_at", *kept)
         inputs = model.vocabulary.encode(without_nulls(looked_up, model.features))
-    return ad_requests.price_listings(inputs, model.calibrated(model.neutral_probability(inputs)))
+
+    # These lists are the requests' own again, so each is known to fit a row.
+    ad = F.struct(*ad_requests.LISTING_FIELDS, *model.features.names)
+    lists = inputs.groupBy("request_id").agg(F.collect_list(ad).alias("ads"))
+    return ad_requests.price_listings(lists.withColumn("rates", model.served_rates(lists, "ads")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import per
-from slotwise.functions.nested import named
+from slotwise.functions.nested import named, record
 from slotwise.operators.auction import AuctionRules, auction_lists
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.reshape import aggregate_rows
@@ -17,6 +17,7 @@ from slotwise.operators.reshape import aggregate_rows
 # Served click rates are at least this, because prices are divided by them.
 MIN_CLICK_RATE = 1e-12
 REQUIRED_CANDIDATE_FIELDS = ("business_id", "campaign_id", "restaurant_id")
+LISTING_FIELDS = ("list_index", "restaurant", "bid")
 
 
 def _bid(candidate: Column) -> Column:
@@ -122,14 +123,15 @@ def clamped_codes(served: DataFrame, vocab_sizes: Mapping[str, int]) -> DataFram
     return aggregate_rows(served, map(counts, vocab_sizes))
 
 
-def price_listings(
-    candidates: DataFrame, click_rate: Column, rules: AuctionRules = AuctionRules(slots=None)
-) -> DataFrame:
-    """Rank and price each request's candidates. One with no chance of any click gets no listing."""
-    rated = candidates.withColumn("click_rate", click_rate)
-    floored = F.greatest("click_rate", F.lit(MIN_CLICK_RATE)).alias("predicted_ctr")
-    lists = rated.groupBy("request_id").agg(
-        F.collect_list(F.struct("list_index", "restaurant", "bid", floored)).alias("ads"),
-        F.max("click_rate").alias("best_rate"),
-    )
-    return auction_lists(lists.where(F.col("best_rate") > 0), ["request_id"], rules)
+def price_listings(lists: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
+    """Rank and price each request's ``ads``, given the array of their click ``rates``.
+
+    A request with no chance of any click gets no listings.
+    """
+
+    def rated(ad: Column, rate: Column) -> Column:
+        listing = {name: ad[name] for name in LISTING_FIELDS}
+        return record(listing | {"predicted_ctr": F.greatest(rate, F.lit(MIN_CLICK_RATE))})
+
+    ads = F.when(F.array_max("rates") > 0, F.zip_with("ads", "rates", rated))
+    return auction_lists(lists.withColumn("ads", ads), ["request_id"], rules)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.probability import sigmoid
 from slotwise.models import inspection
 from slotwise.models.calibrator import Calibrator
-from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel, stored_inputs
+from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel, read_manifest
 from slotwise.models.listings import LISTING_COLUMNS, answer_requests
 from slotwise.models.network import Recipe
 from slotwise.models.training import TrainingSettings, calibrate, train_networks
@@ -166,7 +166,7 @@ def feature_strength(
 ) -> DataFrame:
     """Rank the model's inputs by the size of their weights."""
     folder = model_dir or data_dir
-    features, _ = stored_inputs(spark, folder)
+    features, _ = read_manifest(spark, folder)
     return inspection.weight_sizes(
         read_table(spark, folder, "model_embeddings"),
         read_table(spark, folder, "model_layers"),

@@ -7,12 +7,12 @@ import json
 import random
 from datetime import datetime, timedelta
 
-CITIES = ["Phx", " Phx\t", "phx", "Phoenix", "St. Louis", "", " ", "Unknown", "Élan", None]
+CITIES = ["Phx", " Phx\t", "phx", "Phoenix", "St. Louis", "", "\u00a0", "Unknown", "Élan", None]
 CATEGORIES = [
     "Restaurants, Thai",
     "RESTAURANTS,,  thai , Thai",
     "Taco, taco, TACO, restaurants",
-    "　restaurants ",
+    "\u3000restaurants ",
     "𠮷𠮷𠮷, Pubs, Pubs",
     "Ｚebra, Other",
     "Restaurants Supply",

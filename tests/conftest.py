@@ -14,7 +14,7 @@ from tests.support import TABLES, store, stored
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         # The sample traffic spans a change to daylight saving time here, which must not matter.
         "spark.sql.session.timeZone": "America/New_York",
