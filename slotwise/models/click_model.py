@@ -5,7 +5,7 @@ A model is stored as the tables ``model_embeddings`` (one row per categorical va
 """
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +15,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.nested import let
 from slotwise.functions.probability import sigmoid
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.network import NEUTRAL_PARTS, Weights, score_terms
-from slotwise.models.shards import as_matrix, input_columns
+from slotwise.models.shards import input_columns, input_matrices
 from slotwise.models.vocabulary import Vocabulary
 from slotwise.operators.encoding import FeatureSet
 from slotwise.sources import files
@@ -71,46 +70,20 @@ class ClickModel:
         """A probability after the model's calibrator, if there is one."""
         return probability if self.calibrator is None else self.calibrator.apply(probability)
 
-    def served_rates(self, lists: DataFrame, ads: str) -> Column:
-        """The calibrated ``neutral_probability`` of each struct of inputs in the array ``ads``."""
-        score = self._scorer(lists.sparkSession)
-
-        @F.arrow_udf("array<double>")
-        def click_model_terms(inputs: pa.Array) -> pa.Array:
-            log_odds = score(*inputs.flatten().flatten()).sum(axis=0)
-            starts = pc.subtract(inputs.offsets, inputs.offsets[0])
-            return pa.ListArray.from_arrays(starts, log_odds)
-
-        def on_top(ad: Column) -> Column:
-            inputs = {name: ad[name] for name in self.features.names}
-            inputs["ad_position"] = F.lit(TOP_POSITION)
-            return F.struct(*input_columns(self.features, **inputs))
-
-        log_odds = click_model_terms(F.transform(ads, on_top))
-        return F.transform(log_odds, lambda odds: let(sigmoid(odds), self.calibrated))
-
     def _terms(self, encoded: DataFrame, **replaced: Column) -> Column:
-        score = self._scorer(encoded.sparkSession)
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in TERMS))
-        def click_model_terms(codes: pa.Array, numbers: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(list(score(codes, numbers)), TERMS)
-
-        return click_model_terms(*input_columns(self.features, **replaced))
-
-    def _scorer(self, spark: SparkSession) -> Callable[[pa.Array, pa.Array], np.ndarray]:
-        """What a task calls on lists of codes and of numbers. The weights are broadcast."""
-        weights = spark.sparkContext.broadcast(self.weights)
+        weights = encoded.sparkSession.sparkContext.broadcast(self.weights)
         offsets, factorized = self.vocabulary.offsets, self.factorized
         last_codes = np.array(list(self.vocabulary.sizes.values()), dtype=int) - 1
         lowest, highest = self.number_limits or (-np.inf, np.inf)
 
-        def score(codes: pa.Array, numbers: pa.Array) -> np.ndarray:
-            ids = np.clip(as_matrix(codes), 0, last_codes) + offsets
-            limited = np.clip(as_matrix(numbers), lowest, highest)
-            return score_terms(weights.value, ids, limited, factorized)
+        @F.arrow_udf(", ".join(f"{name} double" for name in TERMS))
+        def click_model_terms(*inputs: pa.Array) -> pa.Array:
+            codes, numbers = input_matrices(len(offsets), inputs)
+            ids = np.clip(codes, 0, last_codes) + offsets
+            terms = score_terms(weights.value, ids, np.clip(numbers, lowest, highest), factorized)
+            return pa.StructArray.from_arrays(list(terms), TERMS)
 
-        return score
+        return click_model_terms(*input_columns(self.features, **replaced))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model. Its manifest comes last, so a folder that has one is complete."""
@@ -164,7 +137,7 @@ class ClickModel:
             raise ValueError(f"The model in {folder} has no embeddings for {', '.join(absent)}")
         in_order = pa.concat_tables(listed.values())
         weights = {
-            "codes.embedding": as_matrix(in_order["embedding"].combine_chunks()),
+            "codes.embedding": _as_matrix(in_order["embedding"]),
             "codes.linear_weight": in_order["linear_weight"].to_numpy(),
         }
         calibrator = None
@@ -173,7 +146,7 @@ class ClickModel:
             if layer == _CALIBRATOR_LAYER:
                 calibrator = Calibrator(own["weights"][0][0].as_py(), own["bias"][0].as_py())
                 continue
-            weights[f"{layer}.weights"] = as_matrix(own["weights"].combine_chunks())
+            weights[f"{layer}.weights"] = _as_matrix(own["weights"])
             weights |= {f"{layer}.{part}": own[part].to_numpy() for part in NEUTRAL_PARTS}
         vocabulary = Vocabulary({name: t["value_name"].to_pylist() for name, t in listed.items()})
         return cls(features, vocabulary, weights, calibrator, **settings)
@@ -188,6 +161,10 @@ def read_manifest(spark: SparkSession, folder: str) -> tuple[FeatureSet, dict]:
     return FeatureSet(tuple(manifest.pop("sparse")), tuple(manifest.pop("dense"))), manifest
 
 
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def _read_bounded(spark: SparkSession, folder: str, name: str) -> pa.Table:
     table = read_table(spark, folder, name).limit(MAX_TABLE_ROWS + 1).toArrow()
     if table.num_rows > MAX_TABLE_ROWS:

@@ -9,6 +9,7 @@ from slotwise.functions.probability import sigmoid
 from slotwise.functions.restaurant import damped_count
 from slotwise.models.newton import fit_logistic
 from slotwise.operators.encoding import as_label, as_number
+from slotwise.operators.skew import lookup
 from slotwise.sources.workspace import stage
 
 # The declared effect of each signal on the log-odds of a click.
@@ -34,10 +35,9 @@ def declared_scores(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
         "cuisine_evening_interaction": as_number("cuisine_match") * as_number("is_evening"),
     }
     effect = sum(weight * signals[name] for name, weight in COEFFICIENTS.items())
+    placed = impressions.where(F.col("ad_position") >= 1)
     rows = stage(
-        impressions.where(F.col("ad_position") >= 1)
-        .join(businesses.select("business_id", "review_count"), "business_id", "left")
-        .select(
+        lookup(placed, businesses.select("business_id", "review_count"), ["business_id"]).select(
             "impression_id",
             signals["city_match"].alias("city_match"),
             effect.alias("effect"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel
 from slotwise.operators.encoding import FeatureSet, as_label, as_number, without_nulls
-from slotwise.operators.ordering import top_rows
+from slotwise.operators.ordering import shuffle_width, top_rows
 from slotwise.operators.ranking_quality import auc
 from slotwise.operators.reshape import aggregate_rows, stack
 from slotwise.sources.workspace import checkpoint
@@ -25,7 +25,8 @@ def encode_log(model: ClickModel, impressions: DataFrame) -> DataFrame:
 
 def position_effect(model: ClickModel, impressions: DataFrame, positions: int = 10) -> DataFrame:
     """The mean raw and debiased prediction if all impressions were shown at each position."""
-    encoded = encode_log(model, impressions)
+    # Each row is scored many times, and a split tends to lie in few files: spread the work first.
+    encoded = encode_log(model, impressions.repartition(shuffle_width(impressions)))
     # A debiased prediction ignores the position, so one per impression serves for all of them.
     debiased = encoded.withColumn("debiased", model.calibrated(model.neutral_probability(encoded)))
     moved = debiased.withColumn("ad_position", F.explode(F.lit(list(range(1, positions + 1)))))

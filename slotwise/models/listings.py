@@ -26,11 +26,8 @@ def answer_requests(
         raise ValueError("The model was trained on a feature store, but none was given")
     else:
         visits = candidates.withColumn("business_id", F.col("candidate.business_id"))
-        kept = ("request_id", *ad_requests.LISTING_FIELDS)
-        looked_up = store.transform(visits, "requested_at", *kept)
+        looked_up = store.transform(visits, "requested_at", *ad_requests.LISTING_FIELDS)
         inputs = model.vocabulary.encode(without_nulls(looked_up, model.features))
 
-    # These lists are the requests' own again, so each is known to fit a row.
-    ad = F.struct(*ad_requests.LISTING_FIELDS, *model.features.names)
-    lists = inputs.groupBy("request_id").agg(F.collect_list(ad).alias("ads"))
-    return ad_requests.price_listings(lists.withColumn("rates", model.served_rates(lists, "ads")))
+    scored = inputs.withColumn("rate", model.neutral_probability(inputs))
+    return ad_requests.price_listings(scored.withColumn("rate", model.calibrated(F.col("rate"))))

@@ -82,7 +82,8 @@ def _shallow_terms(
     linear = weights["codes.linear_weight"][ids].sum(axis=1)
     linear += _affine(weights, "dense_linear", numbers)[:, 0]
     # The sum over all pairs, in linear time: half of the square of the sum less the squares.
-    pairwise = 0.5 * (embedded.sum(axis=1) ** 2 - (embedded**2).sum(axis=1)).sum(axis=1)
+    summed = np.einsum("rfd->rd", embedded)
+    pairwise = 0.5 * ((summed**2).sum(axis=1) - np.einsum("rfd,rfd->r", embedded, embedded))
     return linear, pairwise * factorized
 
 

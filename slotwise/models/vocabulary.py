@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.encoding import value_counts, with_code
+from slotwise.operators.encoding import value_counts, with_codes
 from slotwise.operators.ordering import with_rank
 from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import checkpoint
@@ -50,8 +50,8 @@ class Vocabulary:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each feature's column of text by its codes."""
-        for name, values in self.values.items():
-            pairs = zip(values, range(len(values)))
-            codes = local_table(df.sparkSession, pairs, "value string, code int")
-            df = with_code(df, name, F.broadcast(codes), name)
-        return df.fillna(0, subset=list(self.values))
+        tables = {
+            name: local_table(df.sparkSession, enumerate(values), "code int, value string")
+            for name, values in self.values.items()
+        }
+        return with_codes(df, tables).fillna(0, subset=list(self.values))

@@ -1,23 +1,23 @@
 """From requests for sponsored listings to ranked and priced listings.
 
-A request carries its candidates in one row, so all of this work stays with that row.
+A request carries its candidates in one row, so they are known to fit one task.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import per
-from slotwise.functions.nested import named, record
-from slotwise.operators.auction import AuctionRules, auction_lists
+from slotwise.functions.nested import named
+from slotwise.operators.auction import AuctionRules, auction_short_requests, quality_ranking
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.reshape import aggregate_rows
 
 # Served click rates are at least this, because prices are divided by them.
 MIN_CLICK_RATE = 1e-12
 REQUIRED_CANDIDATE_FIELDS = ("business_id", "campaign_id", "restaurant_id")
-LISTING_FIELDS = ("list_index", "restaurant", "bid")
+LISTING_FIELDS = ("request_id", "list_index", "restaurant", "bid")
 
 
 def _bid(candidate: Column) -> Column:
@@ -123,15 +123,15 @@ def clamped_codes(served: DataFrame, vocab_sizes: Mapping[str, int]) -> DataFram
     return aggregate_rows(served, map(counts, vocab_sizes))
 
 
-def price_listings(lists: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
-    """Rank and price each request's ``ads``, given the array of their click ``rates``.
+def price_listings(rated: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
+    """Rank and price ``candidate_rows`` that have a click ``rate``.
 
     A request with no chance of any click gets no listings.
     """
-
-    def rated(ad: Column, rate: Column) -> Column:
-        listing = {name: ad[name] for name in LISTING_FIELDS}
-        return record(listing | {"predicted_ctr": F.greatest(rate, F.lit(MIN_CLICK_RATE))})
-
-    ads = F.when(F.array_max("rates") > 0, F.zip_with("ads", "rates", rated))
-    return auction_lists(lists.withColumn("ads", ads), ["request_id"], rules)
+    floored = F.greatest("rate", F.lit(MIN_CLICK_RATE))
+    ads = (
+        rated.withColumn("best_rate", F.max("rate").over(Window.partitionBy("request_id")))
+        .where(F.col("best_rate") > 0)
+        .select(*LISTING_FIELDS, floored.alias("predicted_ctr"))
+    )
+    return auction_short_requests(ads, rules, quality_ranking())

@@ -1,22 +1,26 @@
 """The generalized second-price auction: rank each request's ads and price the winners.
 
-A request's candidates are gathered into one array and auctioned inside that row. That takes one
-shuffle, which also removes copies, and any number of ranking variants can then be tried without
-another. Requests too long for one row are ranked across tasks instead, with the same result.
+Ads have a ``request_id``, a ``list_index``, a ``bid`` and a ``predicted_ctr``. Rows that share the
+first two are copies and count once. One shuffle on the request serves ranking, pricing and the
+removal of copies, and with a slot limit most losers are dropped before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.nested import let, record
-from slotwise.operators.ordering import shuffle_width, top_rows, with_rank
-from slotwise.sources.workspace import checkpoint
+from slotwise.functions.elementwise import Values, minimum, where
+from slotwise.operators.ordering import top_rows, with_rank
+from slotwise.operators.skew import by_group_size, lookup
+from slotwise.sources.workspace import stage
 
-# The most candidates that are gathered into one row.
-MAX_LIST_LENGTH = 1024
+# A request with more rows than this is crowded, and is auctioned by many tasks.
+MAX_REQUEST_ROWS = 10_000
+AD_COLUMNS = ("request_id", "list_index", "bid", "predicted_ctr")
 
 
 @dataclass(frozen=True)
@@ -31,42 +35,32 @@ class AuctionRules:
         if self.slots is not None and self.slots < 1:
             raise ValueError(f"An auction needs at least one slot, not {self.slots}")
 
-    def price(self, ad: Column, next_score: Column) -> Column:
+    def price(self, bid: Values, click_rate: Values, next_score: Values, is_last: Values) -> Values:
         """Just enough to beat the next winner, or the reserve for the last; at most the bid."""
-        to_stay_ahead = next_score / ad["predicted_ctr"] + self.increment
-        return F.least(ad["bid"], F.coalesce(to_stay_ahead, F.lit(self.reserve_price)))
+        to_stay_ahead = next_score / click_rate + self.increment
+        return minimum(bid, where(is_last, self.reserve_price, to_stay_ahead))
 
 
-def expected_revenue(ad: Column) -> Column:
-    """The bid weighted by the chance of a click."""
-    return ad["bid"] * ad["predicted_ctr"]
-
-
-def best_score_first(ad: Column, score: Column) -> list[Column]:
-    """Highest score first; of two equal scores, the one reached with the lower bid."""
-    return [-score, ad["bid"]]
+class Ranking(NamedTuple):
+    """A ranking policy: the ``score`` that prices derive from, and ascending sort ``keys``."""
 
+    score: Column
+    keys: Sequence[Column]
 
-@dataclass(frozen=True)
-class Ranking:
-    """A ranking policy: the ``score`` that prices derive from, and ascending sort keys.
-
-    Both get the ad as a struct and may also use the columns ``request_id`` and ``variant``.
-    Remaining ties go to the ad listed first.
-    """
+    @property
+    def order(self) -> list[Column]:
+        """The whole sort order. Remaining ties go to the ad listed first."""
+        return [*self.keys, F.col("list_index")]
 
-    score: Callable[[Column], Column] = expected_revenue
-    order: Callable[[Column, Column], list[Column]] = best_score_first
 
-    def entry(self, ad: Column) -> Column:
-        """The ad and its score in a struct that sorts in ranking order."""
+def expected_revenue() -> Column:
+    """The bid weighted by the chance of a click."""
+    return F.col("bid") * F.col("predicted_ctr")
 
-        def with_score(score: Column) -> Column:
-            terms = [*self.order(ad, score), ad["list_index"]]
-            sort_key = record({f"term_{place}": term for place, term in enumerate(terms)})
-            return record({"sort_key": sort_key, "score": score, "ad": ad})
 
-        return let(self.score(ad), with_score)
+def quality_ranking() -> Ranking:
+    """Highest expected revenue first; of two equal ones, that reached with the lower bid."""
+    return Ranking(expected_revenue(), [-expected_revenue(), F.col("bid")])
 
 
 def is_eligible() -> Column:
@@ -77,97 +71,71 @@ def is_eligible() -> Column:
 def without_exhausted(candidates: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Leave out campaigns with no budget left. Unlisted ones and null budgets have no limit."""
     exhausted = campaigns.where(F.col("remaining_budget") <= 0).select("campaign_id")
-    return candidates.join(exhausted, "campaign_id", "left_anti")
+    return lookup(candidates, exhausted, ["campaign_id"], "left_anti")
 
 
 def run_auctions(
     candidates: DataFrame,
     rules: AuctionRules = AuctionRules(),
-    ranking: Ranking = Ranking(),
+    ranking: Ranking | None = None,
     *,
     carry: Sequence[str] = (),
-    variants: Sequence[Column] = (),
-    max_list_length: int = MAX_LIST_LENGTH,
+    census: DataFrame | None = None,
+    max_request_rows: int = MAX_REQUEST_ROWS,
 ) -> DataFrame:
-    """Auction a log with one row per candidate, and return one row per winner.
+    """Auction a log with one row per candidate, by quality unless a ``ranking`` is given.
 
-    Candidates have ``request_id``, ``list_index``, ``bid`` and ``predicted_ctr``; rows that share
-    the first two are copies and count once. Winners keep these and the ``carry`` columns, and gain
-    ``position``, ``rank_score`` and ``price``. With ``variants``, every request is auctioned once
-    for each of these constants, which the ranking and the result see in the column ``variant``.
+    Winners keep the ``AD_COLUMNS`` and the ``carry`` columns, and gain ``position``,
+    ``rank_score`` and ``price``. ``census`` is any cheaper superset to count requests in.
     """
-    ad = F.struct("list_index", "bid", "predicted_ctr", *carry)
-    ads = candidates.where(is_eligible()).select("request_id", ad.alias("ad"))
-    keys = ["request_id", "variant"] if variants else ["request_id"]
-
-    def per_variant(df: DataFrame) -> DataFrame:
-        if not variants:
-            return df
-        # Partitions sized by their bytes would be too few for this much work per row.
-        spread = df.repartition(shuffle_width(df))
-        return spread.withColumn("variant", F.explode(F.array(*variants)))
-
-    def in_one_row(df: DataFrame) -> DataFrame:
-        lists = df.groupBy("request_id").agg(F.collect_set("ad").alias("ads"))
-        return auction_lists(per_variant(lists), keys, rules, ranking)
-
-    # Places in a list are distinct, so only a request with a place beyond the limit can be long.
-    beyond_limit = (F.col("list_index") >= max_list_length) | (F.col("list_index") < 0)
-    overflow = candidates.where(beyond_limit).select("request_id")
-    if overflow.isEmpty():
-        return in_one_row(ads)
-
-    long_requests = checkpoint(overflow.distinct())
-    long_ads = per_variant(ads.join(long_requests, "request_id", "left_semi").distinct())
-    return in_one_row(ads.join(long_requests, "request_id", "left_anti")).unionByName(
-        _auction_across_tasks(long_ads, keys, rules, ranking)
+    options = {"rules": rules, "ranking": ranking or quality_ranking()}
+    return by_group_size(
+        candidates.where(is_eligible()).select(*AD_COLUMNS, *carry),
+        ["request_id"],
+        partial(auction_short_requests, **options),
+        partial(_auction_crowded_requests, **options),
+        max_request_rows,
+        census=candidates if census is None else census,
     )
 
 
-def auction_lists(
-    lists: DataFrame, keys: Sequence[str], rules: AuctionRules, ranking: Ranking = Ranking()
-) -> DataFrame:
-    """Auction the array ``ads`` of eligible candidates in each row. Needs no shuffle."""
-    ranked = F.sort_array(F.transform("ads", lambda ad: ranking.entry(ad)))
+def auction_short_requests(ads: DataFrame, rules: AuctionRules, ranking: Ranking) -> DataFrame:
+    """``run_auctions`` for eligible ads whose requests are known to fit one task."""
+    in_order = Window.partitionBy("request_id").orderBy(*ranking.order)
+    winners = ads.withColumn("position", F.dense_rank().over(in_order))
     if rules.slots is not None:
-        ranked = F.slice(ranked, 1, rules.slots)
-
-    def with_next_score(winners: Column) -> Column:
-        return F.transform(
-            winners,
-            lambda entry, place: F.struct(
-                (place + 1).alias("position"),
-                entry.alias("entry"),
-                F.get(winners, place + 1)["score"].alias("next_score"),
-            ),
-        )
+        winners = winners.where(F.col("position") <= rules.slots)
 
-    return _priced(lists.select(*keys, F.inline(let(ranked, with_next_score))), keys, rules)
+    # Copies share a position. The last of them is kept, as it is followed by the next winner.
+    by_position = Window.partitionBy("request_id").orderBy("position")
+    followed = winners.withColumns(
+        {
+            "next_score": F.lead(ranking.score).over(by_position),
+            "next_position": F.lead("position", default=0).over(by_position),
+        }
+    ).where(F.col("next_position") != F.col("position"))
+    return _priced(followed, ads.columns, rules, ranking)
 
 
-def _auction_across_tasks(
-    ads: DataFrame, keys: Sequence[str], rules: AuctionRules, ranking: Ranking
-) -> DataFrame:
-    entries = ads.select(*keys, ranking.entry(F.col("ad")).alias("entry"))
-    entries = entries.withColumn("sort_key", F.col("entry.sort_key"))
+def _auction_crowded_requests(ads: DataFrame, rules: AuctionRules, ranking: Ranking) -> DataFrame:
     if rules.slots is not None:
-        winners = top_rows(entries, keys, ["sort_key"], rules.slots, "position")
-        next_score = F.lead("entry.score").over(Window.partitionBy(*keys).orderBy("position"))
-        return _priced(winners.withColumn("next_score", next_score), keys, rules)
+        winners = top_rows(ads.distinct(), ["request_id"], ranking.order, rules.slots, "position")
+        return auction_short_requests(winners.drop("position"), rules, ranking)
 
-    ranked = with_rank(checkpoint(entries), keys, ["sort_key"])
-    ranked = checkpoint(ranked.select(*keys, F.col("rank").cast("int").alias("position"), "entry"))
+    ranked = with_rank(stage(ads.distinct()), ["request_id"], ranking.order)
+    ranked = stage(ranked.select(*ads.columns, F.col("rank").cast("int").alias("position")))
     followers = ranked.select(
-        *keys, (F.col("position") - 1).alias("position"), F.col("entry.score").alias("next_score")
+        "request_id", (F.col("position") - 1).alias("position"), ranking.score.alias("next_score")
     )
-    return _priced(ranked.join(followers, [*keys, "position"], "left"), keys, rules)
+    followed = ranked.join(followers, ["request_id", "position"], "left")
+    return _priced(followed, ads.columns, rules, ranking)
 
 
-def _priced(winners: DataFrame, keys: Sequence[str], rules: AuctionRules) -> DataFrame:
+def _priced(
+    winners: DataFrame, columns: Sequence[str], rules: AuctionRules, ranking: Ranking
+) -> DataFrame:
+    next_score = F.col("next_score")
+    price = rules.price(F.col("bid"), F.col("predicted_ctr"), next_score, next_score.isNull())
     return winners.select(
-        *keys,
-        "position",
-        "entry.ad.*",
-        F.col("entry.score").alias("rank_score"),
-        rules.price(F.col("entry.ad"), F.col("next_score")).alias("price"),
+        *columns, "position", ranking.score.alias("rank_score"), price.alias("price")
     )

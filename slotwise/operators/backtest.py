@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.bids import paced_value_bid
-from slotwise.functions.elementwise import minimum, where
 from slotwise.functions.money import total
 from slotwise.functions.pacing import Fields, Pacer, SmoothedPacer, pacer_states
-from slotwise.operators.auction import AuctionRules, is_eligible
+from slotwise.operators.auction import AuctionRules, expected_revenue, is_eligible
 from slotwise.operators.campaign_days import (
     CAMPAIGN_DAY,
     hourly_arrays,
@@ -18,7 +17,7 @@ from slotwise.operators.campaign_days import (
 )
 from slotwise.operators.ordering import top_rows
 from slotwise.operators.paced_replay import Offer, PacedReplay
-from slotwise.operators.sequential import MAX_GROUP_ROWS, split_by_group_size
+from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 
 
 def chances_with_rivals(candidates: DataFrame) -> DataFrame:
@@ -26,13 +25,12 @@ def chances_with_rivals(candidates: DataFrame) -> DataFrame:
 
     That rival is one of the request's two leading campaigns, so no pairs of campaigns are formed.
     """
-    score = F.col("bid") * F.col("predicted_ctr")
     entrants = (
         candidates.where(is_eligible())
         .groupBy("request_id", "campaign_id")
         .agg(
             F.min(F.struct("list_index", "requested_at", "predicted_ctr")).alias("first"),
-            F.min(F.struct((-score).alias("negated_score"), "bid")).alias("best"),
+            F.min(F.struct((-expected_revenue()).alias("negated_score"), "bid")).alias("best"),
         )
     )
     leaders = (
@@ -42,7 +40,7 @@ def chances_with_rivals(candidates: DataFrame) -> DataFrame:
     )
     is_leader = F.col("leaders")[0]["campaign_id"] == F.col("campaign_id")
     rival = F.get("leaders", is_leader.cast("int"))["best"]
-    return entrants.join(leaders, "request_id").select(
+    return lookup(entrants, leaders, ["request_id"], "inner", census=candidates).select(
         "request_id",
         "campaign_id",
         "first.requested_at",
@@ -57,8 +55,7 @@ def _offer_against_rival(rules: AuctionRules, row: Fields, state: Fields) -> Off
     rate, to_beat = row["predicted_ctr"], row["rival_score"]
     bid = paced_value_bid(row["click_value"], rate, state["multiplier"])
     ahead = (bid * rate > to_beat) | ((bid * rate == to_beat) & (bid <= row["rival_bid"]))
-    asked = where(row["unopposed"], rules.reserve_price, to_beat / rate + rules.increment)
-    return Offer(bid, row["unopposed"] | ahead, minimum(bid, asked))
+    return Offer(bid, row["unopposed"] | ahead, rules.price(bid, rate, to_beat, row["unopposed"]))
 
 
 def backtest_campaigns(
@@ -70,11 +67,14 @@ def backtest_campaigns(
 ) -> DataFrame:
     """Hour by hour, what each campaign would have won had it bid its paced expected value."""
     day = F.col("requested_at").cast("date")
-    chances = (
-        chances_with_rivals(candidates)
-        .join(paced_campaigns(campaigns), "campaign_id")
-        .withColumns({"day": day, "step": F.hour("requested_at")})
-    )
+    census = candidates.withColumn("day", day)
+    chances = lookup(
+        chances_with_rivals(candidates),
+        paced_campaigns(campaigns),
+        ["campaign_id"],
+        "inner",
+        census,
+    ).withColumns({"day": day, "step": F.hour("requested_at")})
     replay = PacedReplay(
         keys=CAMPAIGN_DAY,
         order=["requested_at", "request_id"],
@@ -82,12 +82,10 @@ def backtest_campaigns(
         inputs=["click_value", "predicted_ctr", "unopposed", "rival_score", "rival_bid"],
         offer=partial(_offer_against_rival, rules),
     )
-    small, large = split_by_group_size(
-        chances, CAMPAIGN_DAY, max_group_rows, census=candidates.withColumn("day", day)
+    replay_large = partial(replay.large_groups, max_group_rows=max_group_rows)
+    replayed = by_group_size(
+        chances, CAMPAIGN_DAY, replay.small_groups, replay_large, max_group_rows, census
     )
-    replayed = replay.small_groups(small)
-    if large is not None:
-        replayed = replayed.unionByName(replay.large_groups(large, max_group_rows))
 
     activity = {
         "round_auctions": F.count("*"),

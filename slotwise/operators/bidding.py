@@ -15,7 +15,7 @@ from slotwise.operators.ordering import with_rank, with_running_totals
 from slotwise.operators.paced_replay import Offer, PacedReplay
 from slotwise.operators.quantiles import exact_median
 from slotwise.operators.reshape import aggregate_rows, stack
-from slotwise.operators.sequential import MAX_GROUP_ROWS, split_by_group_size
+from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 from slotwise.sources.workspace import stage
 
 TIME_ORDER = ("shown_at", "impression_id")
@@ -130,19 +130,27 @@ def compare_budgeted_strategies(
 
 
 def plan_masked_bids(
-    scored: DataFrame, campaigns: DataFrame, rule: BidRule = BidRule()
+    scored: DataFrame,
+    campaigns: DataFrame,
+    rule: BidRule = BidRule(),
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Bids planned ahead, at the minimum from where their total would pass ``trial_budget``."""
-    impressions = scored.where(F.col("y_prob").isNotNull())
-    planned = with_running_totals(
-        impressions.select("campaign_id", *TIME_ORDER, "y_prob"),
-        ["campaign_id"],
-        TIME_ORDER,
-        {"planned_total": rule.unclipped(F.col("y_prob"))},
+    keys = ["campaign_id"]
+    impressions = scored.dropna(subset="y_prob").select(*keys, *TIME_ORDER, "y_prob")
+    budgets = campaigns.dropna(subset="trial_budget").select(*keys, "trial_budget")
+    values = {"planned_total": rule.unclipped(F.col("y_prob"))}
+    add_up = partial(with_running_totals, keys=keys, order=TIME_ORDER, amounts=values)
+    planned = by_group_size(
+        lookup(impressions, budgets, keys, "inner"),
+        keys,
+        partial(add_up, small_groups=True),
+        lambda large: add_up(stage(large)),
+        max_group_rows,
+        census=impressions,
     )
-    budgets = campaigns.where(F.col("trial_budget").isNotNull())
     masked = F.col("planned_total") > maximum(F.col("trial_budget"), 0.0) + TOLERANCE
-    return planned.join(budgets.select("campaign_id", "trial_budget"), "campaign_id").select(
+    return planned.select(
         "impression_id",
         "campaign_id",
         "planned_total",
@@ -200,13 +208,18 @@ def replay_paced_bids(
         inputs=["value", "planned", "bid_amount"],
         offer=partial(_masked_offer, rule),
     )
-    small, large = split_by_group_size(
-        impressions.join(budgets, "campaign_id"), replay.keys, max_group_rows, census=impressions
+
+    def replay_small(rows: DataFrame) -> DataFrame:
+        return replay.small_groups(_with_periods(rows, periods, small_groups=True))
+
+    def replay_large(rows: DataFrame) -> DataFrame:
+        stepped = _with_periods(stage(rows), periods, small_groups=False)
+        return replay.large_groups(stepped, max_group_rows)
+
+    funded = lookup(impressions, budgets, replay.keys, "inner")
+    replayed = by_group_size(
+        funded, replay.keys, replay_small, replay_large, max_group_rows, census=impressions
     )
-    replayed = replay.small_groups(_with_periods(small, periods, small_groups=True))
-    if large is not None:
-        large = _with_periods(stage(large), periods, small_groups=False)
-        replayed = replayed.unionByName(replay.large_groups(large, max_group_rows))
     return replayed.withColumnRenamed("step", "period").drop("value", "planned")
 
 

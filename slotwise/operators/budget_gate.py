@@ -4,6 +4,7 @@ This is not a running sum, because a refused charge leaves its money to later, c
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,13 @@ from slotwise.functions.money import TOLERANCE, total
 from slotwise.operators.ordering import SLICE, before_row, range_slice
 from slotwise.operators.reshape import union_all
 from slotwise.operators.sequential import (
-    MAX_GROUP_ROWS,
     OPENS_GROUP,
     column_array,
     extended_schema,
     in_group_order,
-    split_by_group_size,
     with_arrays,
 )
+from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 from slotwise.sources.workspace import checkpoint, stage
 
 
@@ -36,9 +36,10 @@ def gate(
 ) -> DataFrame:
     """Add ``accepted`` and ``spend_so_far`` to rows that have a ``price`` and a ``budget``.
 
-    ``keys`` are never null. ``budget`` (null: no limit) and the optional column ``already_spent``
-    are the same throughout a group. ``census`` is any cheaper superset of the rows to count the
-    groups in. Groups above ``max_group_rows`` are cut into slices that are replayed in parallel.
+    ``keys`` are never null, and rows that tie in ``order`` are copies that count once. ``budget``
+    (null: no limit) and the optional column ``already_spent`` are the same throughout a group.
+    ``census`` is any cheaper superset of the rows to count the groups in. Groups above
+    ``max_group_rows`` are cut into slices that are replayed in parallel.
     """
     rows = charges.withColumns(
         {
@@ -46,14 +47,16 @@ def gate(
             "_opening": F.lit(0.0) if already_spent is None else F.col(already_spent),
         }
     )
-    small, large = split_by_group_size(rows, keys, max_group_rows, census)
-    decided = _replay(small, keys, order)
-    if large is not None:
-        large = stage(large)
+
+    def replay_in_slices(large: DataFrame) -> DataFrame:
+        large, cell = stage(large.distinct()), [*keys, SLICE]
         sliced = large.withColumn(SLICE, range_slice(large, keys, order))
-        cell = [*keys, SLICE]
-        opened = sliced.drop("_opening").join(_slice_openings(sliced, keys, order), cell)
-        decided = decided.unionByName(_replay(opened, cell, order).drop(SLICE))
+        openings = _slice_openings(sliced, keys, order)
+        opened = lookup(sliced.drop("_opening"), openings, cell, "inner")
+        return _replay(opened, cell, order).drop(SLICE)
+
+    replay_whole = partial(_replay, keys=keys, order=order)
+    decided = by_group_size(rows, keys, replay_whole, replay_in_slices, max_group_rows, census)
     return decided.drop("_limit", "_opening")
 
 
@@ -125,10 +128,11 @@ def _slice_openings(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]
         if short.isEmpty():
             return stage(union_all(settled))
 
-        replayed = _replay(sliced.drop("_opening").join(stage(short), cell), cell, order)
+        unopened = sliced.drop("_opening")
+        replayed = _replay(lookup(unopened, short, cell, "inner"), cell, order)
         resumed = replayed.groupBy(*keys).agg(
             F.max(SLICE).alias("_replayed"),
             F.max_by("spend_so_far", F.struct(*order)).alias("_opening"),
         )
-        unsettled = sliced.drop("_opening").join(stage(resumed), list(keys))
+        unsettled = lookup(unopened, stage(resumed), keys, "inner")
         unsettled = unsettled.where(F.col(SLICE) > F.col("_replayed"))

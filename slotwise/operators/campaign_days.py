@@ -12,7 +12,7 @@ from slotwise.functions.nested import named
 from slotwise.functions.pacing import Pacer, SmoothedPacer, pacer_states
 from slotwise.operators.budget_gate import gate
 from slotwise.operators.ordering import up_to_row
-from slotwise.operators.sequential import MAX_GROUP_ROWS
+from slotwise.operators.skew import MAX_GROUP_ROWS, lookup
 
 CAMPAIGN_DAY = ["campaign_id", "day"]
 
@@ -41,7 +41,7 @@ def _gate_days(
         "click",
     )
     return gate(
-        charges.distinct().join(budgets, "campaign_id", how),
+        lookup(charges, budgets, ["campaign_id"], how),
         CAMPAIGN_DAY,
         ["shown_at", "impression_id"],
         census=charges,
@@ -162,15 +162,13 @@ def paced_bids(
     """Bid on each scored impression with the multiplier that was in force in its hour."""
     multipliers = _pacing_days(decisions, pacer).select(*CAMPAIGN_DAY, "state.multiplier")
     in_force = F.coalesce(F.get("multiplier", F.hour("shown_at") - 1), F.lit(1.0))
-    return (
-        scored.where(F.col("y_prob").isNotNull())
-        .withColumn("day", F.col("shown_at").cast("date"))
-        .join(campaigns.select("campaign_id", "value_per_click"), "campaign_id", "left")
-        .join(multipliers, CAMPAIGN_DAY, "left")
-        .select(
-            "impression_id",
-            click_value().alias("value_per_click"),
-            in_force.alias("pacing_multiplier"),
-            paced_value_bid(click_value(), F.col("y_prob"), in_force).alias("bid"),
-        )
+    impressions = scored.where(F.col("y_prob").isNotNull())
+    impressions = impressions.withColumn("day", F.col("shown_at").cast("date"))
+    values = campaigns.select("campaign_id", "value_per_click")
+    valued = lookup(impressions, values, ["campaign_id"])
+    return lookup(valued, multipliers, CAMPAIGN_DAY, census=impressions).select(
+        "impression_id",
+        click_value().alias("value_per_click"),
+        in_force.alias("pacing_multiplier"),
+        paced_value_bid(click_value(), F.col("y_prob"), in_force).alias("bid"),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.probability import TRAINING_EPSILON, log_loss
-from slotwise.operators.ordering import top_rows, with_rank
+from slotwise.operators.ordering import with_rank
 from slotwise.operators.ranking_quality import auc
 from slotwise.operators.reshape import aggregate_rows, as_category, stack
 from slotwise.operators.segments import with_score
+from slotwise.operators.skew import lookup
 from slotwise.operators.splits import in_splits
 from slotwise.operators.traffic import distinct_impressions
 from slotwise.sources.workspace import checkpoint
@@ -98,8 +99,8 @@ def gain_by_user_activity(
     """The same gain in three equally large bands of how often training saw the user."""
     activity = in_splits(impressions, "train").groupBy("user_id").count()
     matched = matched_scores(scored, baselines, _DEEP_AND_TREES, "impression_id", "user_id")
-    active = matched.join(activity, "user_id", "left").fillna({"count": 0}).drop("user_id")
-    ranked = with_rank(checkpoint(active), [], ["count", "impression_id"])
+    active = lookup(matched, activity, ["user_id"], census=scored).fillna({"count": 0})
+    ranked = with_rank(checkpoint(active.drop("user_id")), [], ["count", "impression_id"])
     place = F.try_divide(3 * (F.col("rank") - 1), F.col("group_size") - 1)
     band = F.when(place >= 2, "high").when(place >= 1, "mid").otherwise("low")
     banded = ranked.select(band.alias("user_segment"), "click", "y_prob", "gbt_prob")

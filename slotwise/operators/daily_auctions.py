@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import TOLERANCE
-from slotwise.operators.auction import AuctionRules, is_eligible, run_auctions
+from slotwise.operators.auction import AD_COLUMNS, AuctionRules, is_eligible, run_auctions
+from slotwise.operators.skew import lookup
 from slotwise.sources import files
 from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import stage
@@ -67,12 +68,18 @@ def settle_days(
 
 
 def _with_request_day(candidates: DataFrame) -> DataFrame:
-    """Eligible candidates with the day of their request's earliest row, eligible or not."""
-    days = candidates.groupBy("request_id").agg(F.min("requested_at").cast("date").alias("day"))
-    eligible = candidates.where(is_eligible()).select(
-        "request_id", "list_index", "campaign_id", "bid", "predicted_ctr"
+    """Eligible candidates with the day of their request's earliest row, eligible or not.
+
+    Only requests whose rows span midnight have to be looked up.
+    """
+    own_day = F.col("requested_at").cast("date")
+    overnight = (
+        candidates.groupBy("request_id")
+        .agg(F.min(own_day).alias("first_day"), F.max(own_day).alias("last_day"))
+        .where(F.col("first_day") < F.col("last_day"))
     )
-    return eligible.join(days, "request_id")
+    dated = lookup(candidates.where(is_eligible()), overnight, ["request_id"])
+    return dated.select(*AD_COLUMNS, "campaign_id", F.coalesce("first_day", own_day).alias("day"))
 
 
 def _is_exhausted(budget: Column, spent: Column) -> Column:
@@ -91,8 +98,8 @@ def _opening_balances(campaigns: DataFrame) -> DataFrame:
 
 def _settle(candidates: DataFrame, balances: DataFrame, rules: AuctionRules) -> DataFrame:
     exhausted = balances.where("exhausted").select("campaign_id")
-    active = candidates.join(exhausted, "campaign_id", "left_anti")
-    charges = run_auctions(active, rules, carry=["campaign_id"]).select(
+    active = lookup(candidates, exhausted, ["campaign_id"], "left_anti")
+    charges = run_auctions(active, rules, carry=["campaign_id"], census=candidates).select(
         "campaign_id", "price", F.col("price").alias("total_spend")
     )
     budget, spent = F.col("budget"), F.col("total_spend")

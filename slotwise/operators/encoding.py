@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.ordering import with_rank
 from slotwise.operators.reshape import as_category, stack
+from slotwise.operators.skew import lookup
 from slotwise.sources.workspace import checkpoint
 
 EMBEDDING_DIM = 8
 CONFIGURATION_SCHEMA = "feature string, feature_type string, vocab_size bigint, embedding_dim int"
-# A code table is broadcast up to this size, and joined by shuffle beyond it.
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_CODE = 48
 
 
 @dataclass(frozen=True)
@@ -117,23 +115,21 @@ def number_values(values: DataFrame) -> DataFrame:
     return ranked.select("feature", "value", (F.col("rank") - 1).alias("code"))
 
 
-def with_code(df: DataFrame, column: str, codes: DataFrame, output: str) -> DataFrame:
-    """Look ``column`` up in ``codes`` (``value``, ``code``); the code is null if it is unlisted."""
-    lookup = codes.select(F.col("value").alias("_value"), F.col("code").alias("_code"))
-    found = df.join(lookup, F.col(column) == F.col("_value"), "left")
-    return found.withColumn(output, F.col("_code")).drop("_value", "_code")
+def with_codes(df: DataFrame, codes: Mapping[str, DataFrame], suffix: str = "") -> DataFrame:
+    """Look each column up in its table of ``value`` and ``code``; unlisted values give null.
 
+    The code replaces the column, or with a ``suffix`` is added under the longer name.
+    """
+    coded = df
+    for name, table in codes.items():
+        coded = lookup(coded, table.select("value", "code").toDF(name, "_code"), [name], census=df)
+        coded = coded.withColumn(name + suffix, F.col("_code")).drop("_code")
+    return coded
 
-def encode_categories(df: DataFrame, columns: Iterable[str], codes: DataFrame) -> DataFrame:
-    """Replace each column by its code in ``codes`` (``feature``, ``value``, ``code``)."""
-    size = F.sum(F.octet_length("value") + _BYTES_PER_CODE)
-    sizes = dict(codes.groupBy("feature").agg(size).collect())
-    for name in columns:
-        own_codes = codes.where(F.col("feature") == name)
-        if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
-            own_codes = F.broadcast(own_codes)
-        df = with_code(df, name, own_codes, name)
-    return df
+
+def codes_of(codes: DataFrame, feature: str) -> DataFrame:
+    """One feature's part of the result of ``number_values``."""
+    return codes.where(F.col("feature") == feature)
 
 
 class Scaling(NamedTuple):

@@ -20,10 +20,11 @@ from slotwise.operators.encoding import (
     EMBEDDING_DIM,
     FeatureSet,
     Scaling,
+    codes_of,
     fit_scaling,
     number_values,
     standardize,
-    with_code,
+    with_codes,
 )
 from slotwise.operators.reshape import stack
 from slotwise.operators.restaurants import (
@@ -33,6 +34,7 @@ from slotwise.operators.restaurants import (
     top_cuisine_by_city,
     with_filled_prices,
 )
+from slotwise.operators.skew import lookup
 from slotwise.operators.users import DEFAULT_RATING, describe_users, with_favourite_cuisine
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table, write_table, write_tables
@@ -105,13 +107,13 @@ class Profiles:
 
     def join_to(self, interactions: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """The interactions joined to both tables, and each profile column with its default."""
-        profile = {}
+        joined, profile = interactions, {}
         for key, table in (("business_id", self.restaurants), ("user_id", self.users)):
             hidden = {name: f"_profile_{name}" for name in table.columns if name != key}
-            interactions = interactions.join(table.withColumnsRenamed(hidden), key, "left")
+            joined = lookup(joined, table.withColumnsRenamed(hidden), [key], census=interactions)
             for name, column in hidden.items():
                 profile[name] = F.coalesce(column, F.lit(self.defaults.get(name)))
-        return interactions, profile
+        return joined, profile
 
     def describe(self, interactions: DataFrame, time_column: str, *keep: str) -> DataFrame:
         """The ``keep`` columns and the thirteen features, readable and unscaled."""
@@ -152,8 +154,7 @@ def build_profiles(
 
     def restaurant_profiles() -> DataFrame:
         return stage(
-            with_filled_prices(restaurants)
-            .join(city_cuisines, "city", "left")
+            lookup(with_filled_prices(restaurants), city_cuisines, ["city"], census=restaurants)
             .withColumnRenamed("log_review_count", "restaurant_log_review_count")
             .drop("raw_cuisine", "stated_price")
         )
@@ -192,12 +193,10 @@ def vocabularies(restaurants: DataFrame) -> DataFrame:
     return learned.union(local_table(spark, fixed, "feature string, value string, code int"))
 
 
-def _with_codes(profiles: DataFrame, codes: DataFrame) -> DataFrame:
-    for column, vocabulary in _VOCABULARY_OF.items():
-        if column in profiles.columns:
-            own_codes = codes.where(F.col("feature") == vocabulary)
-            profiles = with_code(profiles, column, own_codes, f"{column}_code")
-    return profiles
+def _coded(profiles: DataFrame, codes: DataFrame) -> DataFrame:
+    categories = [column for column in _VOCABULARY_OF if column in profiles.columns]
+    tables = {column: codes_of(codes, _VOCABULARY_OF[column]) for column in categories}
+    return with_codes(profiles, tables, suffix="_code")
 
 
 def _default_codes(defaults: Mapping[str, Any], codes: DataFrame) -> dict[str, int]:
@@ -237,8 +236,8 @@ class FeatureStore:
             lambda: fit_scaling(described, SCALED_FEATURES),
         )
         tables = {
-            "restaurant_profiles": _with_codes(profiles.restaurants, codes),
-            "user_profiles": _with_codes(profiles.users, codes),
+            "restaurant_profiles": _coded(profiles.restaurants, codes),
+            "user_profiles": _coded(profiles.users, codes),
             "city_defaults": profiles.restaurants.select("city", "city_cuisine").distinct(),
         }
         sizes, default_codes, _ = run_together(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.nested import let
 from slotwise.functions.restaurant import canonical_city, is_restaurant, strip
 from slotwise.operators.reshape import union_all
+from slotwise.operators.skew import lookup
 from slotwise.sources.delivery import (
     BUSINESS_FILE,
     REVIEW_FILE,
@@ -72,7 +73,10 @@ def kept_businesses(parsed: DataFrame) -> DataFrame:
 def kept_reviews(parsed: DataFrame, businesses: DataFrame) -> DataFrame:
     """The reviews whose latest version is about one of ``businesses``."""
     reviews = _latest_records(parsed, REVIEW_FILE)
-    return reviews.join(businesses, "business_id", "left_semi").select(*reviews.columns)
+    every_version = parsed.select(f"{REVIEW_FILE.table}.business_id")
+    known = businesses.select("business_id")
+    kept = lookup(reviews, known, ["business_id"], "left_semi", census=every_version)
+    return kept.select(*reviews.columns)
 
 
 def kept_users(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def line_outcomes(parsed: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame
         .when(F.col("is_kept"), "kept")
         .otherwise("out_of_scope")
     )
-    return lines.join(latest.join(kept_ids, record_key, "left"), record_key, "left").select(
+    return lookup(lines, latest.join(kept_ids, record_key, "left"), record_key).select(
         "line_id",
         *record_key,
         outcome.alias("outcome"),

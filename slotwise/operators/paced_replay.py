@@ -28,6 +28,7 @@ from slotwise.operators.sequential import (
     whole_groups,
     with_arrays,
 )
+from slotwise.operators.skew import lookup
 from slotwise.sources.workspace import stage
 
 
@@ -83,7 +84,7 @@ class PacedReplay:
             states = stage(states)
             current = rows.where(F.col("step") == step)
             decided = gate(
-                current.join(states.drop("budget"), keys).withColumns(offers),
+                lookup(current, states.drop("budget"), keys, "inner").withColumns(offers),
                 keys,
                 self.order,
                 already_spent="spent",

@@ -1,11 +1,11 @@
 """Exploring the business table: categories, cities, prices and numeric attributes."""
 
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.nested import named
+from slotwise.functions.nested import named, record
 from slotwise.functions.restaurant import (
     CITY_ALIASES,
     canonical_city,
@@ -16,6 +16,8 @@ from slotwise.functions.restaurant import (
 from slotwise.operators.ordering import top_rows, with_running_totals
 from slotwise.operators.reshape import aggregate_rows, stack
 from slotwise.operators.restaurants import price_of
+from slotwise.operators.skew import lookup
+from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import checkpoint
 
 COVERAGE_TARGET = 0.8
@@ -51,8 +53,7 @@ def cumulative_coverage(businesses: DataFrame) -> DataFrame:
     sizes = checkpoint(_category_sizes(businesses))
     largest_first = [-F.col("restaurant_count"), F.col("category")]
     firsts = (
-        _memberships(businesses)
-        .join(sizes, "category")
+        lookup(_memberships(businesses), sizes, ["category"], "inner")
         .groupBy("business_id")
         .agg(F.min_by("category", F.struct(*largest_first)).alias("category"))
         .groupBy("category")
@@ -159,15 +160,18 @@ def correlations(businesses: DataFrame) -> DataFrame:
         *named({name: F.col(name).cast("double") for name in NUMERIC_ATTRIBUTES})
     )
 
-    def cell(first: str, second: str) -> dict:
-        # Mirrored cells share their aggregates, which also makes the matrix exactly symmetric.
-        y, x = sorted([first, second])
-        spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-        return {
-            "feature_a": first,
-            "feature_b": second,
-            "pair_count": F.regr_count(y, x),
-            "correlation": F.try_divide(F.regr_sxy(y, x), spread),
-        }
-
-    return aggregate_rows(numbers, [cell(*pair) for pair in product(NUMERIC_ATTRIBUTES, repeat=2)])
+    # One row per pair keeps the aggregate small enough for generated code. Mirrored cells share
+    # that row, which also makes the matrix exactly symmetric.
+    pairs = list(combinations_with_replacement(NUMERIC_ATTRIBUTES, 2))
+    values = [record({"pair": n, "y": F.col(y), "x": F.col(x)}) for n, (y, x) in enumerate(pairs)]
+    spread = F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
+    figures = {
+        "pair_count": F.regr_count("y", "x"),
+        "correlation": F.try_divide(F.regr_sxy("y", "x"), spread),
+    }
+    measured = numbers.select(F.inline(F.array(*values))).groupBy("pair").agg(*named(figures))
+    cells = {(n, *cell) for n, pair in enumerate(pairs) for cell in (pair, pair[::-1])}
+    matrix = local_table(
+        businesses.sparkSession, sorted(cells), "pair int, feature_a string, feature_b string"
+    )
+    return matrix.join(measured, "pair", "left").drop("pair").fillna({"pair_count": 0})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.probability import SCORE_BINS, bin_edge, calibration_error, score_bin
 from slotwise.operators.quantiles import exact_quantiles
+from slotwise.operators.skew import lookup
 from slotwise.sources.workspace import stage
 
 # A model counts as calibrated below this expected calibration error.
@@ -72,7 +73,7 @@ def equal_frequency_bins(
     quantiles = exact_quantiles(scored, keys, "score", bins)
     edges = stage(quantiles.select(*keys, F.slice("quantiles", 2, bins).alias("edges")))
     row_bin = edges_below(F.col("edges"), F.col("score"), bins - 1)
-    binned = scored.join(edges, list(keys)).withColumn("bin", row_bin)
+    binned = lookup(scored, edges, keys, "inner").withColumn("bin", row_bin)
     return binned.groupBy(*keys, "bin").agg(*_means())
 
 
@@ -89,7 +90,7 @@ def approximate_frequency_bins(
     # A sketch may come out differently when recomputed, so the edges are stored once.
     edges = stage(edges)
     row_bin = edges_below(F.col("edges"), F.col("score"), bins - 1)
-    binned = scored.join(edges, list(keys)).withColumn("bin", row_bin)
+    binned = lookup(scored, edges, keys, "inner").withColumn("bin", row_bin)
     all_bins = _with_empty_bins(binned.groupBy(*keys, "bin").agg(*_means()), keys, bins)
     upper_edge = F.col("edges")[F.col("bin")].alias("upper_edge")
     return all_bins.join(edges, list(keys)).select(

@@ -14,6 +14,7 @@ from slotwise.functions.restaurant import (
 from slotwise.operators.audit import BUSINESSES
 from slotwise.operators.ordering import most_frequent
 from slotwise.operators.quantiles import exact_median
+from slotwise.operators.skew import lookup
 from slotwise.sources.workspace import checkpoint
 
 RARE_CUISINE_THRESHOLD = 50
@@ -45,18 +46,15 @@ def describe_restaurants(
     )
     city_ratings = valid.groupBy("city").agg(F.avg("stars").alias("city_stars"))
     cuisine = F.when(F.col("count").isNull(), OTHER_CUISINE).otherwise(F.col("raw_cuisine"))
-    return (
-        valid.join(common_cuisines, "raw_cuisine", "left")
-        .join(city_ratings, "city", "left")
-        .select(
-            "business_id",
-            "city",
-            "raw_cuisine",
-            cuisine.alias("primary_cuisine"),
-            (F.col("stars") - F.col("city_stars")).alias("rating_vs_city_avg"),
-            "log_review_count",
-            "stated_price",
-        )
+    counted = lookup(valid, common_cuisines, ["raw_cuisine"])
+    return lookup(counted, city_ratings, ["city"], census=valid).select(
+        "business_id",
+        "city",
+        "raw_cuisine",
+        cuisine.alias("primary_cuisine"),
+        (F.col("stars") - F.col("city_stars")).alias("rating_vs_city_avg"),
+        "log_review_count",
+        "stated_price",
     )
 
 
@@ -107,7 +105,7 @@ def with_filled_prices(restaurants: DataFrame) -> DataFrame:
         fallbacks.append(F.col(f"{level}_median") if keys else usable_medians(level).scalar())
     fills = groups.select(*_PRICE_GROUP, F.coalesce(*fallbacks, F.lit(DEFAULT_PRICE)).alias("fill"))
 
-    return restaurants.join(fills, _PRICE_GROUP, "left").select(
+    return lookup(restaurants, fills, _PRICE_GROUP).select(
         *restaurants.columns,
         F.coalesce("stated_price", "fill").alias("price_range"),
         F.col("stated_price").isNull().cast("int").alias("price_missing"),

@@ -1,7 +1,7 @@
-"""Support for decisions that depend on all earlier decisions of their group.
+"""Support for work that goes through a group's rows in order, inside a task.
 
-Such a group is simplest to replay in one task. That is allowed only after its size has been
-checked; the operators built on this module spread larger groups over many tasks.
+That is allowed only for groups whose size has been checked. The operators built on this module
+spread larger groups over many tasks.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,32 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.sources.workspace import stage
-
-# The most rows of one group that a single task replays.
-MAX_GROUP_ROWS = 1_000_000
 OPENS_GROUP = "_opens_group"
 
 
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], max_group_rows: int, census: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of larger groups if there are any.
+def in_group_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Lay each group out as consecutive rows in ``order``, with its first row flagged.
 
-    Groups are counted in ``census`` if given: any superset of ``rows`` that is cheaper to read.
+    Rows that tie in ``order`` are copies. The same sort drops them, which saves a shuffle.
     """
-    sizes = (rows if census is None else census).groupBy(*keys).count()
-    large = sizes.where(F.col("count") > max_group_rows).select(*keys)
-    if large.isEmpty():
-        return rows, None
-    large = stage(large)
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
-
-
-def in_group_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Lay each group out as consecutive rows in ``order``, with its first row flagged."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(OPENS_GROUP, place == 1).sortWithinPartitions(*keys, *order)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    place = F.row_number().over(group)
+    return (
+        rows.withColumns({OPENS_GROUP: place == 1, "_is_copy": place > F.rank().over(group)})
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+        .sortWithinPartitions(*keys, *order)
+    )
 
 
 def extended_schema(rows: DataFrame, added_columns: str) -> StructType:

@@ -7,6 +7,7 @@ from slotwise.functions.calendar import parse_time, years_between
 from slotwise.functions.restaurant import damped_count
 from slotwise.operators.audit import REVIEWS, USERS
 from slotwise.operators.ordering import most_frequent
+from slotwise.operators.skew import lookup
 
 DEFAULT_RATING = 3.5
 
@@ -42,6 +43,7 @@ def with_favourite_cuisine(
     """Add the cuisine that each user reviewed most, if any, and the number of those reviews."""
     visits = REVIEWS.valid_rows(reviews).select("user_id", "business_id")
     cuisines = restaurants.select("business_id", "primary_cuisine")
-    favourites = most_frequent(visits.join(cuisines, "business_id"), "user_id", "primary_cuisine")
+    tasted = lookup(visits, cuisines, ["business_id"], "inner")
+    favourites = most_frequent(tasted, "user_id", "primary_cuisine")
     favourites = favourites.toDF("user_id", "top_cuisine_preference", "cuisine_reviews")
     return users.join(favourites, "user_id", "left").fillna({"cuisine_reviews": 0})

@@ -122,7 +122,8 @@ def encode_impressions(
         "category_codes",
     )
     filled = encoding.without_nulls(impressions, features)
-    return encoding.encode_categories(filled, features.sparse, codes).select(
+    tables = {name: encoding.codes_of(codes, name) for name in features.sparse}
+    return encoding.with_codes(filled, tables).select(
         "impression_id", "split", *features.names, encoding.as_label().alias("click")
     )
 

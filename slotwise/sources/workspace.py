@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.files import child
+from slotwise.sources.files import child, remove_at_exit
 
 logger = logging.getLogger(__name__)
 
@@ -48,9 +48,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, as Parquet.
 
-    Readers can then skip columns and partitions, and a join knows the true size of the table: it
-    is broadcast if that is small, and shuffled with hot keys split if not.
+    Readers can then skip columns and partitions, and a join knows the true size of the table. It
+    lies in a new folder of its own, which lasts until the application ends.
     """
     path = _new_folder(df.sparkSession, "stage")
     df.write.parquet(path, partitionBy=list(partition_by))
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

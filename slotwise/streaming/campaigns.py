@@ -22,6 +22,7 @@ from slotwise.operators.campaign_days import (
     paced_campaigns,
 )
 from slotwise.operators.encoding import as_label
+from slotwise.operators.skew import lookup
 from slotwise.sources import files
 from slotwise.sources.tables import read_table, stream_table
 from slotwise.sources.workspace import output_folder
@@ -111,7 +112,7 @@ def stream_campaign_windows(
 
 
 def _charge_balances(pacer: Pacer, stored: DataFrame, charges: DataFrame) -> DataFrame:
-    opening = charges.join(stored.select(*CAMPAIGN_DAY, "spend"), CAMPAIGN_DAY, "left")
+    opening = lookup(charges, stored.select(*CAMPAIGN_DAY, "spend"), CAMPAIGN_DAY)
     decided = gate(
         opening.fillna({"spend": 0.0}),
         CAMPAIGN_DAY,
@@ -166,9 +167,9 @@ def stream_budget_pacing(
 
     def charge_batch(impressions: DataFrame, batch_id: int) -> None:
         budgets = paced_campaigns(read_table(impressions.sparkSession, data_dir, "campaigns"))
+        priced = impressions.where(F.col("bid_amount") >= 0)
         charges = (
-            impressions.where(F.col("bid_amount") >= 0)
-            .join(budgets.drop("click_value"), "campaign_id")
+            lookup(priced, budgets.drop("click_value"), ["campaign_id"], "inner")
             .withColumn("day", F.col("logged_at").cast("date"))
             .withColumnRenamed("bid_amount", "price")
         )

@@ -49,7 +49,7 @@ def test_an_auction_needs_a_slot():
 @pytest.mark.parametrize("slots", [2, None])
 def test_long_requests_get_the_same_result_across_tasks(spark, tiny_tables, slots):
     bids, rules = read_table(spark, tiny_tables, "auction_bids"), AuctionRules(slots=slots)
-    assert_rows(run_auctions(bids, rules, max_list_length=4), run_auctions(bids, rules).collect())
+    assert_rows(run_auctions(bids, rules, max_request_rows=4), run_auctions(bids, rules).collect())
 
 
 def test_ordinary_requests_take_one_shuffle_after_a_filtered_scan(spark, tiny_tables):
