@@ -1,5 +1,7 @@
 """Looking into a stored click model: how it scores the log, and what drives those scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def encode_log(model: ClickModel, impressions: DataFrame) -> DataFrame:
     return model.vocabulary.encode(impressions.withColumns(inputs))
 
 
+def scored_log(model: ClickModel, impressions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each impression once: the ``keep`` columns as logged, its label and its raw ``y_prob``."""
+    encoded = encode_log(model, impressions.withColumn("logged", F.struct(*keep)))
+    score = model.probability(encoded).alias("y_prob")
+    once = encoded.select("logged", "click", *model.features.names).distinct()
+    return once.select("logged.*", as_label().alias("click"), score)
+
+
 def position_effect(model: ClickModel, impressions: DataFrame, positions: int = 10) -> DataFrame:
     """The mean raw and debiased prediction if all impressions were shown at each position."""
     # Each row is scored many times, and a split tends to lie in few files: spread the work first.
@@ -63,14 +73,17 @@ def pairwise_contribution(model: ClickModel, impressions: DataFrame) -> DataFram
     )
 
 
+def embedding_norms(embeddings: DataFrame) -> DataFrame:
+    """Per categorical ``feature``, the Euclidean ``norm`` of all its embeddings together."""
+    numbers = embeddings.select("feature", F.explode("embedding").alias("number"))
+    squares = F.sum(F.col("number") * F.col("number"))
+    return numbers.groupBy("feature").agg(F.sqrt(squares).alias("norm"))
+
+
 def weight_sizes(embeddings: DataFrame, layers: DataFrame, features: FeatureSet) -> DataFrame:
     """The inputs ranked by the norm of their embeddings, or the size of their linear weight."""
-    sparse = (
-        embeddings.where(F.col("feature").isin(*features.sparse))
-        .select("feature", F.explode("embedding").alias("number"))
-        .groupBy("feature", F.lit("sparse").alias("kind"))
-        .agg(F.sqrt(F.sum(F.col("number") * F.col("number"))).alias("strength"))
-    )
+    norms = embedding_norms(embeddings.where(F.col("feature").isin(*features.sparse)))
+    sparse = norms.select("feature", F.lit("sparse").alias("kind"), F.col("norm").alias("strength"))
     dense = (
         layers.where(F.col("layer") == "dense_linear")
         .select(F.posexplode("weights").alias("place", "weight"))

@@ -14,7 +14,7 @@ LISTING_COLUMNS = ("request_id", "position", "restaurant", "predicted_ctr", "pri
 def answer_requests(
     requests: DataFrame, model: ClickModel, store: FeatureStore | None = None
 ) -> DataFrame:
-    """Score, calibrate, rank and price the candidates of valid requests without copies.
+    """Score, calibrate, rank and price the candidates of valid requests, each request once.
 
     Every candidate is scored as if shown on top. A model trained on the feature store looks its
     inputs up in ``store``; any other finds them in the request.

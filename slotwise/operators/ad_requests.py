@@ -13,9 +13,12 @@ from slotwise.functions.nested import named
 from slotwise.operators.auction import AuctionRules, auction_short_requests, quality_ranking
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.reshape import aggregate_rows
+from slotwise.operators.skew import by_group_size
 
 # Served click rates are at least this, because prices are divided by them.
 MIN_CLICK_RATE = 1e-12
+# Up to this many copies of a request are cheaper to score than to remove with an extra shuffle.
+MAX_COPIES = 100
 REQUIRED_CANDIDATE_FIELDS = ("business_id", "campaign_id", "restaurant_id")
 LISTING_FIELDS = ("request_id", "list_index", "restaurant", "bid")
 
@@ -64,6 +67,11 @@ def each_request_once(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def without_floods(requests: DataFrame) -> DataFrame:
+    """The requests, with each that was sent more than ``MAX_COPIES`` times reduced to one row."""
+    return by_group_size(requests, ["request_id"], lambda few: few, each_request_once, MAX_COPIES)
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests that can be answered."""
     return requests.where(request_status() == "ok")
@@ -124,13 +132,16 @@ def clamped_codes(served: DataFrame, vocab_sizes: Mapping[str, int]) -> DataFram
 
 
 def price_listings(rated: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
-    """Rank and price ``candidate_rows`` that have a click ``rate``.
+    """Rank and price ``candidate_rows`` that have a click ``rate``. Copies count once.
 
     A request with no chance of any click gets no listings.
     """
     floored = F.greatest("rate", F.lit(MIN_CLICK_RATE))
     ads = (
-        rated.withColumn("best_rate", F.max("rate").over(Window.partitionBy("request_id")))
+        rated.repartition("request_id")
+        .groupBy(*LISTING_FIELDS)
+        .agg(F.max("rate").alias("rate"))
+        .withColumn("best_rate", F.max("rate").over(Window.partitionBy("request_id")))
         .where(F.col("best_rate") > 0)
         .select(*LISTING_FIELDS, floored.alias("predicted_ctr"))
     )

@@ -19,6 +19,11 @@ from slotwise.operators.ordering import top_rows
 from slotwise.operators.paced_replay import Offer, PacedReplay
 from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 
+# Paced bidding works for a campaign if it spends this share of the budget, at a cost per click
+# that is less than this share away from the target.
+MIN_UTILIZATION = 0.9
+MAX_CPA_DEVIATION = 0.2
+
 
 def chances_with_rivals(candidates: DataFrame) -> DataFrame:
     """Per request and campaign, its first eligible row and the best ad of any other campaign.
@@ -101,3 +106,23 @@ def backtest_campaigns(
         .withColumn("pacing_multiplier", F.col("state.multiplier"))
         .drop("state")
     )
+
+
+def judge_backtest(hours: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Whether each campaign of ``backtest_campaigns`` met its targets, over all its days."""
+    totals = hours.groupBy("campaign_id").agg(
+        F.count_if(F.col("round") == 0).alias("days"),
+        F.sum("round_spend").alias("total_spend"),
+        F.sum("expected_clicks").alias("expected_clicks"),
+    )
+    utilization = F.col("total_spend") / (F.col("days") * F.col("budget"))
+    cost_per_click, target = F.try_divide("total_spend", "expected_clicks"), F.col("click_value")
+    is_near_target = F.abs(cost_per_click - target) < MAX_CPA_DEVIATION * target
+    return totals.join(paced_campaigns(campaigns), "campaign_id").select(
+        *totals.columns,
+        utilization.alias("budget_utilization"),
+        cost_per_click.alias("expected_cpa"),
+        target.alias("target_cpa"),
+        (utilization >= MIN_UTILIZATION).alias("spends_budget"),
+        is_near_target.eqNullSafe(True).alias("cpa_on_target"),
+    )

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.calendar import hour_start
 from slotwise.functions.money import click_count, per, total
 from slotwise.functions.restaurant import OTHER_CUISINE
 from slotwise.operators.ordering import top_rows
 
+# How long after its showing an impression may be logged and still count in its hour.
+LATE_AFTER_MINUTES = 60
+
 
 def distinct_impressions(impressions: DataFrame, *columns: str) -> DataFrame:
     """Each impression once, with only the given columns, so that little is shuffled."""
@@ -38,3 +42,27 @@ def most_clicked_restaurants(distinct: DataFrame, count: int = 6) -> DataFrame:
     """The restaurants whose ads got the most clicks."""
     volumes = distinct.dropna(subset="business_id").groupBy("business_id").agg(*_volume())
     return top_rows(volumes, [], [F.desc("clicks"), "business_id"], count, "click_rank")
+
+
+def is_late(minutes: int = LATE_AFTER_MINUTES) -> Column:
+    """Whether an impression was logged more than ``minutes`` after it was shown."""
+    return F.col("logged_at") > F.col("shown_at") + F.make_dt_interval(mins=F.lit(minutes))
+
+
+def hourly_windows(distinct: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each campaign's totals per clock hour of showing, added to the ``earlier`` ones if given."""
+    rows = distinct.select(
+        "campaign_id",
+        hour_start(F.col("shown_at")).alias("window_start"),
+        F.lit(1).alias("impressions"),
+        F.col("click").eqNullSafe(1).cast("int").alias("clicks"),
+        F.col("bid_amount").alias("spend"),
+    )
+    if earlier is not None:
+        rows = rows.union(earlier.select(*rows.columns))
+    totals = rows.groupBy("campaign_id", "window_start").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        total(F.col("spend")).alias("spend"),
+    )
+    return _with_ctr(totals).withColumn("avg_cpc", per(F.col("spend"), F.col("clicks")))

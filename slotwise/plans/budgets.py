@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.functions.pacing import PidPacer, SmoothedPacer
 from slotwise.operators import campaign_days
-from slotwise.operators.backtest import backtest_campaigns
+from slotwise.operators.backtest import backtest_campaigns, judge_backtest
 from slotwise.sources.tables import read_table
 
 
@@ -75,3 +75,11 @@ def paced_campaign_backtest(
         read_table(spark, data_dir, "campaigns"),
         pacer=SmoothedPacer(alpha=alpha),
     )
+
+
+def paced_backtest_targets(
+    spark: SparkSession, data_dir: str, *, alpha: float = SmoothedPacer.alpha
+) -> DataFrame:
+    """Report which campaigns would spend their budget, near their target cost, if paced."""
+    hours = paced_campaign_backtest(spark, data_dir, alpha=alpha)
+    return judge_backtest(hours, read_table(spark, data_dir, "campaigns"))

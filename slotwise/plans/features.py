@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.operators import audit, restaurants, users
 from slotwise.operators.encoding import CONFIGURATION_SCHEMA, Scaling
 from slotwise.operators.feature_store import ENRICHMENT, FeatureStore, build_profiles, vocabularies
+from slotwise.operators.match_signals import match_signals
 from slotwise.operators.restaurants import RARE_CUISINE_THRESHOLD
+from slotwise.operators.skew import lookup
 from slotwise.operators.splits import sample_exactly
 from slotwise.sources.tables import local_table, read_table, write_table, write_tables
 from slotwise.sources.workspace import output_folder, stage
@@ -86,6 +88,18 @@ def interaction_features(
     return profiles.describe(audit.REVIEWS.valid_rows(reviews), "review_date", "review_id")
 
 
+def impression_match_signals(
+    spark: SparkSession, data_dir: str, *, rare_cuisine_threshold: int = RARE_CUISINE_THRESHOLD
+) -> DataFrame:
+    """Derive from the review history how well each impression's restaurant fits its viewer.
+
+    The signals serve logs that lack them, and as a check on those that the ad server logged.
+    """
+    tables = ("ad_impressions", "businesses", "reviews")
+    impressions, businesses, reviews = (read_table(spark, data_dir, name) for name in tables)
+    return match_signals(impressions, businesses, reviews, rare_cuisine_threshold)
+
+
 def fit_feature_store(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +122,7 @@ def fit_feature_store(
     businesses, reviews, accounts = tables
     if max_reviews:
         sample = sample_exactly(reviews.select("review_id"), "review_id", max_reviews, seed)
-        reviews = stage(reviews.join(sample, "review_id", "left_semi"))
+        reviews = stage(lookup(reviews, sample, ["review_id"], "left_semi"))
     store = FeatureStore.fit(businesses, reviews, accounts, folder, rare_cuisine_threshold)
     rows = [
         (name, *settings.values(), *store.scaling.get(name, Scaling(None, None)))

@@ -177,3 +177,24 @@ LEFT JOIN priced r USING (business_id)
 LEFT JOIN users u USING (user_id)
 LEFT JOIN tastes USING (user_id)
 """
+
+MATCH_SIGNALS = f"""{_PROFILES}, visited_cities AS (
+    SELECT user_id, city, count(*) AS visits, sum(price_range) AS prices
+    FROM valid_reviews JOIN priced USING (business_id) GROUP BY user_id, city
+), homes AS (
+    SELECT user_id, first(city ORDER BY visits DESC, city) AS home,
+        sum(prices) / sum(visits) AS usual_price
+    FROM visited_cities GROUP BY user_id
+), usual_cuisines AS (
+    SELECT user_id, primary_cuisine AS usual_cuisine
+    FROM valid_reviews JOIN priced USING (business_id) GROUP BY user_id, primary_cuisine
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, primary_cuisine) = 1
+)
+SELECT impression_id,
+    coalesce(nullif(primary_cuisine, 'Other') = usual_cuisine, false)::INT AS cuisine_match,
+    coalesce(nullif(city, 'Unknown') = home, false)::INT AS city_match,
+    abs(price_range - usual_price) AS price_distance
+FROM (SELECT impression_id, user_id, business_id FROM ad_impressions)
+LEFT JOIN priced USING (business_id)
+LEFT JOIN homes USING (user_id) LEFT JOIN usual_cuisines USING (user_id)
+"""

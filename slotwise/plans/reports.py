@@ -95,6 +95,15 @@ def top_restaurants_by_clicks(spark: SparkSession, data_dir: str, *, count: int
     return traffic.most_clicked_restaurants(shown, count)
 
 
+def campaign_hourly_windows(
+    spark: SparkSession, data_dir: str, *, late_after_minutes: int = traffic.LATE_AFTER_MINUTES
+) -> DataFrame:
+    """Compute the windows of ``stream_campaign_windows`` at once, to backfill or audit them."""
+    columns = ["campaign_id", "shown_at", "logged_at", "bid_amount", "click"]
+    shown = _distinct_impressions(spark, data_dir, *columns)
+    return traffic.hourly_windows(shown.where(~traffic.is_late(late_after_minutes)))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,9 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotwise.functions.probability import sigmoid
-from slotwise.models import inspection
+from slotwise.models import embeddings, inspection
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel, read_manifest
 from slotwise.models.listings import LISTING_COLUMNS, answer_requests
@@ -21,13 +22,14 @@ from slotwise.operators.feature_store import STORE_FEATURES, FeatureStore
 from slotwise.operators.splits import in_splits, training_sets
 from slotwise.plans.features import open_feature_store
 from slotwise.sources import files
+from slotwise.sources.schemas import SCHEMAS
 from slotwise.sources.tables import read_table, write_json_lines, write_table
 from slotwise.sources.workspace import output_folder, stage
 
 
 def _answerable(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "ad_requests")
-    return ad_requests.each_request_once(ad_requests.valid_requests(requests))
+    return ad_requests.valid_requests(ad_requests.without_floods(requests))
 
 
 def _quarantine_requests(spark: SparkSession, data_dir: str, folder: str) -> None:
@@ -36,7 +38,8 @@ def _quarantine_requests(spark: SparkSession, data_dir: str, folder: str) -> Non
 
 
 def _served(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame:
-    candidates = ad_requests.candidate_rows(_answerable(spark, data_dir))
+    valid = ad_requests.valid_requests(read_table(spark, data_dir, "ad_requests"))
+    candidates = ad_requests.candidate_rows(ad_requests.each_request_once(valid))
     return ad_requests.with_served_features(candidates, features)
 
 
@@ -123,6 +126,26 @@ def score_impressions(
     return model.with_terms(encoded).select("impression_id", *TERMS, probability)
 
 
+def score_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score the validation and test impressions into the table ``scored_impressions``.
+
+    That is the table which the evaluation, calibration and bidding jobs read, so with
+    ``output_dir`` as their data folder they judge the model in ``model_dir``.
+    """
+    model = ClickModel.load(spark, model_dir or data_dir)
+    held_out = in_splits(read_table(spark, data_dir, "ad_impressions"), "val", "test")
+    columns = StructType.fromDDL(SCHEMAS["scored_impressions"]).names
+    logged = [name for name in columns if name not in ("click", "y_prob")]
+    folder = output_folder(spark, output_dir, "score_holdout")
+    return write_table(inspection.scored_log(model, held_out, logged), folder, "scored_impressions")
+
+
 def debiased_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -172,3 +195,32 @@ def feature_strength(
         read_table(spark, folder, "model_layers"),
         features,
     )
+
+
+def feature_pair_strength(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Rank the pairs of categorical inputs by how far they move the scores of the log."""
+    folder = model_dir or data_dir
+    return embeddings.pair_strengths(
+        ClickModel.load(spark, folder),
+        read_table(spark, folder, "model_embeddings"),
+        read_table(spark, data_dir, "ad_impressions"),
+    )
+
+
+def embedding_map(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, feature: str = "cuisine"
+) -> DataFrame:
+    """Place a feature's values on a plane by their embeddings, next to their click rates.
+
+    Values that the model treats alike lie close together. The axes are the first two principal
+    components, so their signs carry no meaning.
+    """
+    folder = model_dir or data_dir
+    return embeddings.value_map(
+        ClickModel.load(spark, folder),
+        read_table(spark, folder, "model_embeddings"),
+        read_table(spark, data_dir, "ad_impressions"),
+        feature,
+    )

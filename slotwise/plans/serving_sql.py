@@ -1,5 +1,7 @@
 """The results of the jobs that use the stored model, stated in DuckDB SQL."""
 
+from itertools import combinations
+
 from slotwise.plans.shared_sql import auc_table, log_odds
 
 _CATEGORIES = ("cuisine", "city", "time_of_day")
@@ -70,6 +72,12 @@ SELECT impression_id, linear_term, pairwise_term, tower_term, probability
 FROM {_scored(_LOG, "coalesce(ad_position, 0)")}
 """
 
+HOLDOUT_SCORES = f"""
+SELECT DISTINCT impression_id, shown_at, user_id, campaign_id, restaurant_cuisine, campaign_city,
+    ad_position, bid_amount, split, coalesce(click, 0) AS click, probability AS y_prob
+FROM ad_impressions JOIN ({SCORE_TERMS}) USING (impression_id) WHERE split IN ('val', 'test')
+"""
+
 DEBIASED_SCORES = f"""
 SELECT impression_id, ad_position, probability AS neutral_proba, calibrated AS debiased_pred_proba
 FROM {_scored(_LOG, "1")}
@@ -109,6 +117,26 @@ SELECT *, row_number() OVER (ORDER BY strength DESC, feature)::INT AS strength_r
 )
 """
 
+_PAIR_TERMS = "UNION ALL".join(
+    f"""
+    SELECT '{first}' AS feature_a, '{second}' AS feature_b,
+        list_dot_product(a.embedding, b.embedding) AS term
+    FROM {_LOG} r
+    JOIN model_embeddings a ON a.feature = '{first}' AND a.code = r.{first}
+    JOIN model_embeddings b ON b.feature = '{second}' AND b.code = r.{second}
+    """
+    for first, second in combinations(_CATEGORIES, 2)
+)
+
+PAIR_STRENGTHS = f"""
+SELECT feature_a, feature_b, max(a.strength * b.strength) AS norm_product, avg(term) AS mean_term,
+    avg(abs(term)) AS mean_abs_term,
+    row_number() OVER (ORDER BY mean_abs_term DESC, feature_a, feature_b)::INT AS strength_rank
+FROM ({_PAIR_TERMS})
+JOIN ({WEIGHT_SIZES}) a ON a.feature = feature_a JOIN ({WEIGHT_SIZES}) b ON b.feature = feature_b
+GROUP BY feature_a, feature_b
+"""
+
 _REQUESTS = """
 WITH flagged AS (
     SELECT DISTINCT *, coalesce(list_transform(candidates, lambda c: c.business_id IS NULL

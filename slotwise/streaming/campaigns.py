@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.calendar import as_instant, hour_start
-from slotwise.functions.money import per, total
+from slotwise.functions.calendar import as_instant
 from slotwise.functions.pacing import Pacer, SmoothedPacer, pacer_states
+from slotwise.operators import traffic
 from slotwise.operators.budget_gate import gate
 from slotwise.operators.campaign_days import (
     CAMPAIGN_DAY,
@@ -21,11 +21,11 @@ from slotwise.operators.campaign_days import (
     hourly_arrays,
     paced_campaigns,
 )
-from slotwise.operators.encoding import as_label
 from slotwise.operators.skew import lookup
 from slotwise.sources import files
 from slotwise.sources.tables import read_table, stream_table
 from slotwise.sources.workspace import output_folder
+from slotwise.streaming.copies import thin_out_copies
 from slotwise.streaming.sinks import AppendTable, DailyTable, drain
 
 logger = logging.getLogger(__name__)
@@ -47,35 +47,19 @@ BALANCE_SCHEMA = """
 def _new_impressions(
     spark: SparkSession, data_dir: str, files_per_batch: int | None, *columns: str
 ) -> DataFrame:
-    return (
+    arrivals = (
         stream_table(spark, data_dir, "ad_impressions", files_per_batch)
         .select("impression_id", "logged_at", "campaign_id", "bid_amount", *columns)
+        .transform(thin_out_copies, "impression_id")
         .withColumn("arrival", as_instant(F.col("logged_at")))
         .withWatermark("arrival", DELIVERY_SLACK)
-        .dropDuplicates(["impression_id", "arrival"])
-        .drop("arrival")
     )
+    return arrivals.dropDuplicates(["impression_id", "arrival"]).drop("arrival")
 
 
 def _add_to_windows(stored: DataFrame, impressions: DataFrame) -> DataFrame:
-    increments = impressions.select(
-        *CAMPAIGN_DAY,
-        hour_start(F.col("shown_at")).alias("window_start"),
-        F.lit(1).alias("impressions"),
-        (as_label() == 1).cast("long").alias("clicks"),
-        F.col("bid_amount").alias("spend"),
-    )
-    return (
-        increments.unionByName(stored.select(*increments.columns))
-        .groupBy(*CAMPAIGN_DAY, "window_start")
-        .agg(
-            F.sum("impressions").alias("impressions"),
-            F.sum("clicks").alias("clicks"),
-            total(F.col("spend")).alias("spend"),
-        )
-        .withColumn("ctr", F.col("clicks") / F.col("impressions"))
-        .withColumn("avg_cpc", per(F.col("spend"), F.col("clicks")))
-    )
+    windows = traffic.hourly_windows(impressions, earlier=stored)
+    return windows.withColumn("day", F.col("window_start").cast("date"))
 
 
 def stream_campaign_windows(
@@ -83,7 +67,7 @@ def stream_campaign_windows(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    late_after_minutes: int = 60,
+    late_after_minutes: int = traffic.LATE_AFTER_MINUTES,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -95,8 +79,7 @@ def stream_campaign_windows(
     folder = output_folder(spark, output_dir, "stream_campaign_windows")
     windows = DailyTable(folder, "campaign_windows", WINDOW_SCHEMA)
     late = AppendTable(folder, "late_impressions", "impression_id bigint")
-    deadline = F.col("shown_at") + F.make_dt_interval(mins=F.lit(late_after_minutes))
-    is_late = F.col("logged_at") > deadline
+    is_late = traffic.is_late(late_after_minutes)
 
     def count_batch(impressions: DataFrame, batch_id: int) -> None:
         on_time = impressions.where(~is_late).withColumn("day", F.col("shown_at").cast("date"))

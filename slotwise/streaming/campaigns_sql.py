@@ -1,15 +1,6 @@
-"""What the campaign streams have stored once all impressions are in, stated in DuckDB SQL."""
+"""What the pacing stream has stored once all impressions are in, stated in DuckDB SQL."""
 
 from slotwise.plans.budgets_sql import campaign_days
-from slotwise.plans.shared_sql import CLICKS
-
-HOURLY_WINDOWS = f"""
-SELECT campaign_id, date_trunc('hour', shown_at) AS window_start, count(*) AS impressions,
-    {CLICKS} AS clicks, coalesce(sum(bid_amount), 0) AS spend, clicks / impressions AS ctr,
-    spend / greatest(clicks, 1) AS avg_cpc
-FROM (SELECT DISTINCT * FROM ad_impressions) WHERE logged_at <= shown_at + INTERVAL 1 HOUR
-GROUP BY 1, 2
-"""
 
 PACED_BALANCES = f"""{campaign_days("logged_at")}
 SELECT * EXCLUDE (round, m), m AS pacing_multiplier FROM (

@@ -1,0 +1,22 @@
+"""Keeping a flood of copies away from a stream's state store."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id in each Arrow batch, ahead of ``dropDuplicates``.
+
+    On a stream, that operator shuffles every row without combining any first. All copies from a
+    producer that is stuck resending one record would otherwise go through one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(first_rows, stream.schema)

@@ -8,6 +8,7 @@ from slotwise.operators import ad_requests
 from slotwise.operators.feature_store import FeatureStore
 from slotwise.sources.tables import stream_table
 from slotwise.sources.workspace import output_folder
+from slotwise.streaming.copies import thin_out_copies
 from slotwise.streaming.sinks import AppendTable, drain
 
 LISTING_SCHEMA = """
@@ -42,5 +43,6 @@ def stream_sponsored_listings(
         rejected.append(ad_requests.rejected_requests(requests), batch_id)
 
     arrivals = stream_table(spark, data_dir, "ad_requests", files_per_batch)
-    drain(ad_requests.each_request_once(arrivals), folder, answer, interval)
+    new_requests = ad_requests.each_request_once(thin_out_copies(arrivals, "request_id"))
+    drain(new_requests, folder, answer, interval)
     return listings.read(spark)

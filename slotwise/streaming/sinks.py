@@ -4,6 +4,7 @@ After a stop, Spark repeats the last micro-batch under the same id and with the
 sinks use that id to make the repeat harmless.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, table_path
 
+logger = logging.getLogger(__name__)
+
 
 def drain(
     stream: DataFrame,
@@ -47,6 +50,9 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        logger.warning("%d rows were older than the watermark and were taken for copies", dropped)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,19 @@
 """Ranking, pricing and daily settlement of auctions."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise.operators.auction import AuctionRules, run_auctions, without_exhausted
+from slotwise.operators.auction import (
+    AuctionRules,
+    quality_ranking,
+    run_auctions,
+    without_exhausted,
+)
+from slotwise.operators.auction_outcomes import platform_counts, with_drawn_clicks
+from slotwise.operators.auction_policies import random_ranking, weighted_ranking
+from slotwise.operators.auction_trials import totals_per_policy
 from slotwise.plans import auctions
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table
@@ -52,11 +62,30 @@ def test_long_requests_get_the_same_result_across_tasks(spark, tiny_tables, slot
     assert_rows(run_auctions(bids, rules, max_request_rows=4), run_auctions(bids, rules).collect())
 
 
+@pytest.mark.parametrize("max_request_rows", [10_000, 40], ids=["in one task", "in heats"])
+def test_policies_tried_together_earn_what_each_earns_alone(spark, max_request_rows):
+    rng = random.Random(5)
+    rows = [
+        (request, 3 * place - 7, rng.choice([None, 0.0, 1.0, 2.0]), rng.choice([0.0, 0.25, 0.5]))
+        for request, size in enumerate([400, 1, 2, *[6] * 60])
+        for place in range(size)
+    ]
+    schema = "request_id long, list_index int, bid double, predicted_ctr double"
+    bids = local_table(spark, [*rows, *rows[::3], *[(99, 0, 1.0, 0.5)] * 300], schema)
+    rankings = [quality_ranking(), random_ranking(1), weighted_ranking(0.3)]
+    alone = [with_drawn_clicks(run_auctions(bids, ranking=ranking), 42) for ranking in rankings]
+    assert_rows(
+        totals_per_policy(bids, rankings, max_request_rows=max_request_rows),
+        [(policy, *platform_counts(winners).first()) for policy, winners in enumerate(alone)],
+    )
+
+
 def test_ordinary_requests_take_one_shuffle_after_a_filtered_scan(spark, tiny_tables):
     plan = physical_plan(run_auctions(read_table(spark, tiny_tables, "auction_bids")))
     assert plan.count("Exchange") == 1
     assert "GreaterThan(predicted_ctr,0.0)" in plan
     assert "restaurant_id" not in plan
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
 def test_summary_reports_skipped_candidates_and_obeys_its_rules(spark, awkward_tables, tmp_path):

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from slotwise.functions.bids import BidRule, paced_value_bid
 from slotwise.functions.pacing import PidPacer, SmoothedPacer, pacer_states
 from slotwise.operators.backtest import backtest_campaigns
-from slotwise.operators.bidding import replay_paced_bids
+from slotwise.operators.bidding import plan_masked_bids, replay_paced_bids
 from slotwise.operators.budget_gate import gate
-from slotwise.plans import bidding, budgets
+from slotwise.operators.campaign_days import gate_impressions
+from slotwise.plans import bidding, bidding_sql, budgets, budgets_sql
 from slotwise.sources.tables import local_table, read_table
 from tests import by_hand
-from tests.support import assert_rows, store, stored
+from tests.support import assert_matches_sql, assert_rows, store, stored
 
 PACED_COLUMNS = ("impression_id", "campaign_id", "period", "multiplier", "bid", "won", "cost")
 
@@ -91,7 +92,8 @@ def test_paced_bids_of_a_campaign_too_large_for_one_task(spark, awkward_tables):
 
 
 def test_paced_summary_adds_up_the_bids(spark, any_tables):
-    clicks = {row["impression_id"]: row["click"] for row in stored(any_tables, "scored_impressions")}
+    scored = stored(any_tables, "scored_impressions")
+    clicks = {row["impression_id"]: row["click"] for row in scored}
     budget_of = {row["campaign_id"]: row["trial_budget"] for row in stored(any_tables, "campaigns")}
     bids = [dict(zip(PACED_COLUMNS, row)) for row in paced_by_hand(any_tables)]
     expected = []
@@ -111,6 +113,35 @@ def test_backtest_matches_a_plain_loop(spark, any_tables):
     assert_rows(budgets.paced_campaign_backtest(spark, any_tables), expected)
 
 
+def test_backtest_targets_sum_up_the_hours(spark, any_tables):
+    campaigns = {row["campaign_id"]: row for row in stored(any_tables, "campaigns")}
+    hours = by_hand.backtest(stored(any_tables, "auction_bids"), list(campaigns.values()))
+    expected = []
+    for name, own in by_hand.grouped(hours, lambda hour: hour[0]).items():
+        days, spend, clicks = len(own) // 24, sum(h[5] for h in own), sum(h[6] for h in own)
+        value = campaigns[name]["value_per_click"]
+        used = spend / days / campaigns[name]["daily_budget"]
+        cost, target = spend / clicks if clicks else None, 5.0 if value is None else value
+        on_target = cost is not None and abs(cost - target) < 0.2 * target
+        expected.append((name, days, spend, clicks, used, cost, target, used >= 0.9, on_target))
+    assert_rows(budgets.paced_backtest_targets(spark, any_tables), expected)
+
+
+def test_masked_bids_of_a_campaign_too_large_for_one_task(spark, awkward_tables):
+    scored = read_table(spark, awkward_tables, "scored_impressions")
+    campaigns = read_table(spark, awkward_tables, "campaigns")
+    planned = plan_masked_bids(scored, campaigns, max_group_rows=60)
+    assert_matches_sql(planned, bidding_sql.MASKED_BIDS, awkward_tables)
+
+
+def test_copies_count_once_in_a_day_too_large_for_one_task(spark, awkward_tables):
+    impressions = read_table(spark, awkward_tables, "ad_impressions")
+    campaigns = read_table(spark, awkward_tables, "campaigns")
+    decided = gate_impressions(impressions.union(impressions), campaigns, max_group_rows=40)
+    columns = ["impression_id", "campaign_id", "day", "accepted", "spend_so_far"]
+    assert_matches_sql(decided.select(*columns), budgets_sql.GATE_DECISIONS, awkward_tables)
+
+
 def test_backtest_of_days_too_large_for_one_task(spark, awkward_tables, tmp_path):
     bids = [
         row | {"requested_at": row["requested_at"].replace(hour=[0, 1, 3][row["request_id"] % 3])}

@@ -18,5 +18,6 @@ def test_help_lists_every_job():
 
 def test_a_job_runs_and_saves_its_result(spark, tiny_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["top_categories", tiny_tables, "--count", "3", "--save-as", f"{tmp_path}/top.parquet"])
+    saved = f"{tmp_path}/top.parquet"
+    cli.main(["top_categories", tiny_tables, "--count", "3", "--save-as", saved])
     assert [row["category_rank"] for row in stored(tmp_path, "top")] == [1, 2, 3]

@@ -99,7 +99,8 @@ def test_approximate_curve_is_exact_for_its_nearly_exact_edges(spark, any_tables
             assert sum(score < upper for score in scores) <= (share + 0.001) * len(scores)
             inside = [score for score in scores if lower < score <= upper]
             assert found["row_count"] == len(inside)
-            assert found["mean_pred"] == pytest.approx(sum(inside) / len(inside) if inside else None)
+            mean = sum(inside) / len(inside) if inside else None
+            assert found["mean_pred"] == pytest.approx(mean)
             lower = upper
         assert lower == max(scores)
 

@@ -34,7 +34,8 @@ def test_gradients_match_finite_differences(recipe):
 
     for name, gradient in evaluate(weights)[1].items():
         direction = np.random.default_rng(2).normal(size=weights[name].shape)
-        up, down = (evaluate(weights | {name: weights[name] + h * direction}) for h in (1e-6, -1e-6))
+        moved = [weights[name] + step * direction for step in (1e-6, -1e-6)]
+        up, down = (evaluate(weights | {name: values}) for values in moved)
         along = direction[batch[0]] if name.startswith("codes.") else direction
         assert (gradient * along).sum() == pytest.approx((up[0] - down[0]) / 2e-6 / 16, abs=1e-6)
 
@@ -58,7 +59,8 @@ def test_a_score_does_not_depend_on_the_rows_around_it():
 
 def test_learning_rate_halves_at_every_second_stalled_epoch():
     run = TrainingRun(Recipe(), "unused", learning_rate=8.0)
-    for loss, auc in [(1, 0.6), (0.99995, 0.7), (1, 0.7), (1, 0.6), (1, 0.6), (0.5, 0.6), (1, None)]:
+    epochs = [(1, 0.6), (0.99995, 0.7), (1, 0.7), (1, 0.6), (1, 0.6), (0.5, 0.6), (1, None)]
+    for loss, auc in epochs:
         run.record(1.0, loss, auc)
     assert [epoch.learning_rate for epoch in run.history] == [8, 8, 4, 4, 2, 2, 2]
     assert run.best.epoch == 2

@@ -1,14 +1,17 @@
 """Serving with a stored model: calibrators, missing files and the shape of the plan."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import ClickModel
 from slotwise.models.listings import answer_requests
 from slotwise.operators import ad_requests
-from slotwise.plans import serving
+from slotwise.plans import calibration, serving, serving_sql
 from slotwise.sources.tables import read_table
-from tests.support import physical_plan, records, store, stored
+from tests.support import assert_matches_sql, physical_plan, records, store, stored
 
 
 def test_missing_model_or_calibrator_is_named(spark, tiny_tables, tmp_path):
@@ -43,6 +46,38 @@ def test_a_model_without_calibrator_serves_its_raw_probability(spark, tiny_table
 def test_requests_are_shuffled_once_and_scored_once(spark, tiny_tables):
     requests = ad_requests.valid_requests(read_table(spark, tiny_tables, "ad_requests"))
     model = ClickModel.load(spark, tiny_tables)
-    plan = physical_plan(answer_requests(ad_requests.each_request_once(requests), model))
+    plan = physical_plan(answer_requests(ad_requests.without_floods(requests), model))
     assert plan.count("Exchange") == 1
     assert plan.count("click_model_terms") == 1
+
+
+def test_a_flood_of_copies_is_answered_once(spark, tiny_tables, tmp_path):
+    requests = stored(tiny_tables, "ad_requests")
+    flooded = store(tmp_path, "ad_requests", requests + requests[:5] * 150, tiny_tables)
+    listings = serving.sponsored_listings(spark, flooded, model_dir=tiny_tables)
+    assert_matches_sql(listings, serving_sql.PRICED_LISTINGS, tiny_tables)
+
+
+def test_holdout_scores_feed_the_calibration_jobs(spark, tiny_tables, tmp_path):
+    scored = records(serving.score_holdout(spark, tiny_tables, output_dir=tmp_path))
+    (study,) = records(calibration.calibration_study(spark, str(tmp_path)))
+    assert study["test_rows"] == sum(row["split"] == "test" for row in scored) > 0
+
+
+def test_embedding_map_shows_the_main_axes_and_the_traffic(spark, any_tables):
+    known = [row for row in stored(any_tables, "model_embeddings") if row["feature"] == "cuisine"]
+    known.sort(key=lambda row: row["code"])
+    mapped = {row["value_name"]: row for row in records(serving.embedding_map(spark, any_tables))}
+    places = np.array([[mapped[row["value_name"]][axis] for axis in "xy"] for row in known])
+    points = np.array([row["embedding"] for row in known])
+    directions, lengths, _ = np.linalg.svd(points - points.mean(axis=0))
+    assert abs(places - places.mean(axis=0)) == pytest.approx(abs(directions[:, :2] * lengths[:2]))
+
+    cuisines = [row["restaurant_cuisine"] for row in stored(any_tables, "ad_impressions")]
+    shown = Counter(name if name in mapped else known[0]["value_name"] for name in cuisines)
+    assert all(row["row_count"] == shown[name] for name, row in mapped.items())
+
+
+def test_embedding_map_names_the_features_that_the_model_has(spark, tiny_tables):
+    with pytest.raises(ValueError, match="time_of_day"):
+        serving.embedding_map(spark, tiny_tables, feature="weather")
