@@ -1,16 +1,18 @@
 """Calibrators: a straight line in log-odds that turns scores into honest click probabilities."""
 
-import math
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.probability import REPORT_EPSILON, TRAINING_EPSILON, logit, sigmoid
-from slotwise.models.newton import fit_logistic
+from slotwise.models.newton import fit_histogram, fit_logistic
 from slotwise.sources import files
 
 CALIBRATOR_FILE = "calibrator.json"
+# Clipped log-odds lie within 16.2 of zero, so their histogram has under 34,000 cells per class.
+_CELLS_PER_UNIT = 1024
 
 
 @dataclass(frozen=True)
@@ -41,19 +43,29 @@ def fit_platt(scored: DataFrame) -> Calibrator:
     """The calibrator under which the ``click`` of rows with a ``score`` is most likely.
 
     A single finite optimum exists exactly if the scores of the two classes overlap. If they do
-    not, the scores are left as they are.
+    not, the scores are left as they are. A histogram comes close enough to the optimum that the
+    exact fit usually needs just one more pass over the rows.
     """
-    log_odds, clicked = logit(F.col("score")), F.col("click") == 1
-    hits, misses = F.when(clicked, log_odds), F.when(~clicked, log_odds)
-    overlap, click_rate = scored.agg(
-        (F.min(hits) < F.max(misses)) & (F.min(misses) < F.max(hits)), F.avg("click")
-    ).first()
-    if not overlap:
+    log_odds = logit(F.col("score"))
+    cells = scored.groupBy(F.rint(log_odds * _CELLS_PER_UNIT), "click").agg(
+        F.count("*"), F.avg(log_odds), F.min(log_odds), F.max(log_odds)
+    )
+    _, labels, counts, means, lowest, highest = map(np.asarray, cells.toArrow().columns)
+    if not _classes_overlap(labels, lowest, highest):
         return Calibrator()
-    start = [0.0, math.log(click_rate / (1 - click_rate))]
+    start = [0.0, 0.0]
+    if _classes_overlap(labels, means, means):
+        start = fit_histogram(means, labels, counts)
     return Calibrator(*fit_logistic(scored, [log_odds], F.col("click"), start))
 
 
+def _classes_overlap(labels: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> bool:
+    return all(
+        lowest[one_class].min(initial=np.inf) < highest[~one_class].max(initial=-np.inf)
+        for one_class in (labels == 1, labels != 1)
+    )
+
+
 def fit_least_squares(scored: DataFrame) -> Calibrator | None:
     """The least-squares line of ``click`` on the log-odds, or ``None`` if they do not vary.
 

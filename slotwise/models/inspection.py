@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.nested import named
 from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel
 from slotwise.operators.encoding import FeatureSet, as_label, as_number, without_nulls
 from slotwise.operators.ordering import shuffle_width, top_rows
@@ -35,26 +36,20 @@ def scored_log(model: ClickModel, impressions: DataFrame, keep: Sequence[str]) -
 
 def position_effect(model: ClickModel, impressions: DataFrame, positions: int = 10) -> DataFrame:
     """The mean raw and debiased prediction if all impressions were shown at each position."""
-    # Each row is scored many times, and a split tends to lie in few files: spread the work first.
-    encoded = encode_log(model, impressions.repartition(shuffle_width(impressions)))
+    others = [name for name in model.features.names if name != "ad_position"]
+    # Each distinct input is scored many times, so its partitions are not sized by their bytes.
+    inputs = encode_log(model, impressions).groupBy(*others).count()
+    inputs = inputs.repartition(shuffle_width(inputs))
+    tried = range(1, positions + 1)
+    rates = {f"at_{at}": model.probability(inputs, ad_position=F.lit(at)) for at in tried}
     # A debiased prediction ignores the position, so one per impression serves for all of them.
-    debiased = encoded.withColumn("debiased", model.calibrated(model.neutral_probability(encoded)))
-    moved = debiased.withColumn("ad_position", F.explode(F.lit(list(range(1, positions + 1)))))
-    means = (
-        moved.withColumn("raw", model.probability(moved))
-        .groupBy("ad_position")
-        .agg(F.avg("raw").alias("raw"), F.avg("debiased").alias("debiased"))
-    )
-    rows = [
-        {
-            "ad_position": position,
-            "mean_raw": F.max(F.when(F.col("ad_position") == position, F.col("raw"))),
-            "mean_debiased": F.max(F.when(F.col("ad_position") == position, F.col("debiased"))),
-            "raw_spread": F.max("raw") - F.min("raw"),
-        }
-        for position in range(1, positions + 1)
-    ]
-    return aggregate_rows(means, rows)
+    rates["debiased"] = model.calibrated(model.neutral_probability(inputs))
+
+    means = {name: F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in rates}
+    raw = F.array(*[means[f"at_{at}"] for at in tried])
+    shared = {"mean_debiased": means["debiased"], "raw_spread": F.array_max(raw) - F.array_min(raw)}
+    rows = [{"ad_position": at, "mean_raw": means[f"at_{at}"], **shared} for at in tried]
+    return aggregate_rows(inputs.select("count", *named(rates)), rows)
 
 
 def pairwise_contribution(model: ClickModel, impressions: DataFrame) -> DataFrame:

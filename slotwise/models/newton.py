@@ -1,9 +1,11 @@
 """Unpenalized logistic regression on a handful of inputs, to full precision.
 
-Each Newton step is one aggregation of a few sums, and about six steps reach rounding error.
+Each Newton step is one aggregation of a few sums. About six steps reach rounding error from a
+rough start, and a single one from the optimum of a fine histogram.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,27 +36,44 @@ def fit_logistic(
     """The weights of ``inputs`` and then the intercept that make the 0/1 ``label`` most likely.
 
     ``offset`` is added to the log-odds with a fixed weight of 1. The caller makes sure that a
-    finite optimum exists. Of redundant inputs, the smallest change from ``start`` is taken.
+    finite optimum exists, and that ``df`` is cheap to read again. Of redundant inputs, the
+    smallest change from ``start`` is taken.
     """
     names = [f"input_{place}" for place in range(len(inputs))]
     rows = df.select(*named({**dict(zip(names, inputs)), "label": label, "offset": offset}))
-    terms = [*map(F.col, names), F.lit(1.0)]
-    rows.persist()
-    try:
-        weights = np.array(start, dtype=float)
-        here, step_share = _measure(rows, terms, weights), 1.0
-        for _ in range(MAX_PASSES):
-            step = np.linalg.lstsq(here.curvature, here.gradient, rcond=1e-12)[0]
-            if np.abs(step).max() < FINAL_STEP:
-                return (weights - step).tolist()
-            there = _measure(rows, terms, weights - step_share * step)
-            if there.loss <= here.loss * (1 + 1e-10):
-                weights, here, step_share = weights - step_share * step, there, 1.0
-            else:
-                step_share /= 2
-        return weights.tolist()
-    finally:
-        rows.unpersist()
+    return _descend(partial(_measure, rows, [*map(F.col, names), F.lit(1.0)]), start)
+
+
+def fit_histogram(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
+    """``fit_logistic`` for one input, on a histogram whose cells each hold one label."""
+    terms = np.stack([values, np.ones(len(values))])
+
+    def measure(weights: np.ndarray) -> _Surface:
+        log_odds = weights @ terms
+        rates = 0.5 + 0.5 * np.tanh(log_odds / 2)
+        return _Surface(
+            counts @ (np.logaddexp(0, log_odds) - labels * log_odds),
+            terms @ (counts * (rates - labels)),
+            terms * (counts * rates * (1 - rates)) @ terms.T,
+        )
+
+    return _descend(measure, [0.0, 0.0])
+
+
+def _descend(measure: Callable[[np.ndarray], _Surface], start: Sequence[float]) -> list[float]:
+    """Newton's method, halving any step that raises the loss."""
+    weights = np.array(start, dtype=float)
+    here, step_share = measure(weights), 1.0
+    for _ in range(MAX_PASSES):
+        step = np.linalg.lstsq(here.curvature, here.gradient, rcond=1e-12)[0]
+        if np.abs(step).max() < FINAL_STEP:
+            return (weights - step).tolist()
+        there = measure(weights - step_share * step)
+        if there.loss <= here.loss * (1 + 1e-10):
+            weights, here, step_share = weights - step_share * step, there, 1.0
+        else:
+            step_share /= 2
+    return weights.tolist()
 
 
 def _measure(rows: DataFrame, terms: Sequence[Column], weights: np.ndarray) -> _Surface:

@@ -1,5 +1,6 @@
 """The categorical values that a model has weights for."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from slotwise.operators.ordering import with_rank
 from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # A model travels to every task, so it must not grow with the log: at most this many values of a
 # feature get weights of their own. Rarer ones still take part, under the shared code 0.
 MAX_VALUES_PER_FEATURE = 65_536
@@ -36,6 +39,8 @@ class Vocabulary:
             listed = ranked.where(F.col("rank") < max_values).toArrow().sort_by("rank")
             for name, value in zip(listed["feature"].to_pylist(), listed["value"].to_pylist()):
                 values[name].append(value)
+        if full := [name for name in features if len(values[name]) == max_values]:
+            logger.warning("Values beyond the %d most frequent share a code: %s", max_values, full)
         return cls(values)
 
     @property

@@ -50,7 +50,7 @@ def gate(
 
     def replay_in_slices(large: DataFrame) -> DataFrame:
         large, cell = stage(large.distinct()), [*keys, SLICE]
-        sliced = large.withColumn(SLICE, range_slice(large, keys, order))
+        sliced = stage(large.withColumn(SLICE, range_slice(large, keys, order)))
         openings = _slice_openings(sliced, keys, order)
         opened = lookup(sliced.drop("_opening"), openings, cell, "inner")
         return _replay(opened, cell, order).drop(SLICE)

@@ -54,7 +54,7 @@ def range_slice(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     cuts = F.sort_array(F.from_json(cut_list, ArrayType(df.select(position).schema[0].dataType)))
 
     def cuts_up_to(here: Column) -> Column:
-        strides = [2**power for power in range(len(drawn).bit_length(), -1, -1)]
+        strides = [2**power for power in reversed(range(len(drawn).bit_length() or 1))]
         return F.aggregate(
             F.lit(strides),
             F.lit(0),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.concurrency import run_together
 from slotwise.operators import audit, restaurants, users
 from slotwise.operators.encoding import CONFIGURATION_SCHEMA, Scaling
 from slotwise.operators.feature_store import ENRICHMENT, FeatureStore, build_profiles, vocabularies
@@ -117,13 +118,15 @@ def fit_feature_store(
     tables = _source_tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "fit_feature_store")
     invalid = {f"invalid_{need.table}": need.invalid_rows(df) for need, df in zip(_SOURCES, tables)}
-    write_tables(invalid, folder)
-
     businesses, reviews, accounts = tables
     if max_reviews:
         sample = sample_exactly(reviews.select("review_id"), "review_id", max_reviews, seed)
         reviews = stage(lookup(reviews, sample, ["review_id"], "left_semi"))
-    store = FeatureStore.fit(businesses, reviews, accounts, folder, rare_cuisine_threshold)
+    store, _ = run_together(
+        spark,
+        lambda: FeatureStore.fit(businesses, reviews, accounts, folder, rare_cuisine_threshold),
+        lambda: write_tables(invalid, folder),
+    )
     rows = [
         (name, *settings.values(), *store.scaling.get(name, Scaling(None, None)))
         for name, settings in store.configuration.items()

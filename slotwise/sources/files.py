@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach (local, HDFS or an object store)."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """The path of a new folder in ``parent``, which is removed when the application ends."""
+    path = child(parent, f"scratch-{uuid.uuid4().hex}")
     file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

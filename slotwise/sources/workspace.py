@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.files import child, remove_at_exit
+from slotwise.sources.files import child, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -28,15 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return child(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder in the shared one."""
-    folder = _new_folder(spark, job) if output_dir is None else str(output_dir)
-    logger.info("%s writes to %s", job, folder)
-    return folder
+    if output_dir is None:
+        output_dir = child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    logger.info("%s writes to %s", job, output_dir)
+    return str(output_dir)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     Readers can then skip columns and partitions, and a join knows the true size of the table. It
     lies in a new folder of its own, which lasts until the application ends.
     """
-    path = _new_folder(df.sparkSession, "stage")
+    spark = df.sparkSession
+    path = child(scratch_folder(spark, shared_folder(spark)), "rows")
     df.write.parquet(path, partitionBy=list(partition_by))
-    remove_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
