@@ -140,14 +140,8 @@ def _numbers(profile: Mapping[str, Column], time: Column) -> dict[str, Column]:
     return {"is_weekend": calendar.is_weekend(time), **looked_up}
 
 
-def build_profiles(
-    businesses: DataFrame,
-    reviews: DataFrame,
-    users: DataFrame,
-    rare_cuisine_threshold: int = RARE_CUISINE_THRESHOLD,
-) -> Profiles:
-    """Derive the restaurant and user profiles from the three tables of the review site."""
-    restaurants = stage(describe_restaurants(businesses, rare_cuisine_threshold))
+def build_profiles(restaurants: DataFrame, reviews: DataFrame, users: DataFrame) -> Profiles:
+    """Derive both profiles. ``restaurants`` is the stored result of ``describe_restaurants``."""
     city_cuisines = top_cuisine_by_city(restaurants).select(
         "city", F.col("top_cuisine").alias("city_cuisine")
     )
@@ -228,20 +222,21 @@ class FeatureStore:
     ) -> "FeatureStore":
         """Fit the store on the valid rows of the three tables and save it in ``folder``."""
         spark = businesses.sparkSession
-        profiles = build_profiles(businesses, reviews, users, rare_cuisine_threshold)
-        described = profiles.describe(REVIEWS.valid_rows(reviews), "review_date")
-        codes, scaling = run_together(
+        restaurants = stage(describe_restaurants(businesses, rare_cuisine_threshold))
+        profiles, codes = run_together(
             spark,
-            lambda: write_table(vocabularies(profiles.restaurants), folder, "vocabularies"),
-            lambda: fit_scaling(described, SCALED_FEATURES),
+            lambda: build_profiles(restaurants, reviews, users),
+            lambda: write_table(vocabularies(restaurants), folder, "vocabularies"),
         )
+        described = profiles.describe(REVIEWS.valid_rows(reviews), "review_date")
         tables = {
             "restaurant_profiles": _coded(profiles.restaurants, codes),
             "user_profiles": _coded(profiles.users, codes),
             "city_defaults": profiles.restaurants.select("city", "city_cuisine").distinct(),
         }
-        sizes, default_codes, _ = run_together(
+        scaling, sizes, default_codes, _ = run_together(
             spark,
+            lambda: fit_scaling(described, SCALED_FEATURES),
             lambda: dict(codes.groupBy("feature").count().collect()),
             lambda: _default_codes(profiles.defaults, codes),
             lambda: write_tables(tables, folder),

@@ -15,7 +15,7 @@ from slotwise.operators.audit import BUSINESSES
 from slotwise.operators.ordering import most_frequent
 from slotwise.operators.quantiles import exact_median
 from slotwise.operators.skew import lookup
-from slotwise.sources.workspace import checkpoint
+from slotwise.sources.workspace import checkpoint, stage
 
 RARE_CUISINE_THRESHOLD = 50
 DEFAULT_PRICE = 2.0
@@ -90,24 +90,18 @@ def median_prices(restaurants: DataFrame) -> DataFrame:
 
 def with_filled_prices(restaurants: DataFrame) -> DataFrame:
     """Add ``price_range``, filled from the most similar group with a median, and its flag."""
-    medians = checkpoint(median_prices(restaurants))
-
-    def usable_medians(level: str) -> DataFrame:
-        usable = medians.where((F.col("level") == level) & (F.col("median_price") != 0))
-        return usable.select(*PRICE_LEVELS[level], F.col("median_price").alias(f"{level}_median"))
-
-    # The fallback is resolved once per group, so that the restaurants are joined only once.
-    groups = medians.where(F.col("level") == "city_cuisine").select(*_PRICE_GROUP)
-    fallbacks = []
+    medians = stage(median_prices(restaurants).where(F.col("median_price") != 0))
+    compared, fallbacks = restaurants, []
     for level, keys in PRICE_LEVELS.items():
+        name = f"{level}_median"
+        own = medians.where(F.col("level") == level).select(*keys, "median_price").toDF(*keys, name)
         if keys:
-            groups = groups.join(usable_medians(level), keys, "left")
-        fallbacks.append(F.col(f"{level}_median") if keys else usable_medians(level).scalar())
-    fills = groups.select(*_PRICE_GROUP, F.coalesce(*fallbacks, F.lit(DEFAULT_PRICE)).alias("fill"))
+            compared = lookup(compared, own, keys, census=restaurants)
+        fallbacks.append(F.col(name) if keys else own.scalar())
 
-    return lookup(restaurants, fills, _PRICE_GROUP).select(
+    return compared.select(
         *restaurants.columns,
-        F.coalesce("stated_price", "fill").alias("price_range"),
+        F.coalesce("stated_price", *fallbacks, F.lit(DEFAULT_PRICE)).alias("price_range"),
         F.col("stated_price").isNull().cast("int").alias("price_missing"),
     )
 

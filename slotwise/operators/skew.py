@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.sources.workspace import checkpoint, stage
+from slotwise.sources.workspace import stage
 
 # The most rows of one key that a single task is given.
 MAX_GROUP_ROWS = 1_000_000
-# What may be sent to every executor: a table by its stored size, heavy keys by their number.
-MAX_BROADCAST_BYTES = 16 * 2**20
+# The most that is sent to every executor, in stored bytes and in keys.
+MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,13 +27,13 @@ def _key(keys: Sequence[str]) -> Column:
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -> DataFrame | None:
     """Each ``_heavy_key`` with the number of ``_pieces`` that it needs; ``None`` without any."""
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
-    heavy_count = heavy.count()
-    if not heavy_count:
-        return None
-    pieces = F.ceil(F.col("count") / max_group_rows).cast("int")
-    heavy = checkpoint(heavy.select(_key(keys).alias("_heavy_key"), pieces.alias("_pieces")))
-    return F.broadcast(heavy) if heavy_count <= MAX_BROADCAST_KEYS else heavy
+    pieces = F.ceil(F.col("count") / max_group_rows).cast("int").alias("_pieces")
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
+    heavy = sizes.select(_key(keys).alias("_heavy_key"), pieces)
+    found = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(found) > MAX_BROADCAST_KEYS:
+        return stage(heavy)
+    return F.broadcast(rows.sparkSession.createDataFrame(found, heavy.schema)) if found else None
 
 
 def by_group_size(
@@ -77,9 +77,12 @@ def lookup(
     handling cannot stand in for this, as it skips joins that share a shuffle with a grouping.
     """
     keys = list(keys)
-    if _stored_bytes(table) > MAX_BROADCAST_BYTES:
+    is_small = _stored_bytes(table) <= MAX_BROADCAST_BYTES
+    if not is_small:
         table = stage(table)
-    if _stored_bytes(table) <= MAX_BROADCAST_BYTES:
+        is_compact = _stored_bytes(table) <= MAX_BROADCAST_BYTES
+        is_small = is_compact and table.count() <= MAX_BROADCAST_KEYS
+    if is_small:
         return rows.join(F.broadcast(table), keys, how)
 
     heavy = _heavy_keys(rows if census is None else census, keys, MAX_GROUP_ROWS)

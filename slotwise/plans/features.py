@@ -85,7 +85,8 @@ def interaction_features(
 ) -> DataFrame:
     """Join readable restaurant, user and time features to every valid review."""
     businesses, reviews, accounts = _source_tables(spark, data_dir)
-    profiles = build_profiles(businesses, reviews, accounts, rare_cuisine_threshold)
+    described = stage(restaurants.describe_restaurants(businesses, rare_cuisine_threshold))
+    profiles = build_profiles(described, reviews, accounts)
     return profiles.describe(audit.REVIEWS.valid_rows(reviews), "review_date", "review_id")
 
 

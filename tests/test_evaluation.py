@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise.functions.probability import score_bin
+from slotwise.functions.probability import logit, score_bin
 from slotwise.models.calibrator import Calibrator, fit_least_squares, fit_platt
 from slotwise.operators.ranking_quality import auc, ndcg
 from slotwise.operators.reliability import calibration_summary
@@ -63,6 +63,14 @@ def test_platt_leaves_scores_alone_without_a_single_optimum(spark, pairs):
     assert fit_platt(scored(spark, pairs)) == Calibrator(1.0, 0.0)
 
 
+def test_platt_finds_an_overlap_that_its_histogram_hides(spark):
+    pairs = [(0.2, 0), (0.49999, 0), (0.50002, 0), (0.50001, 1), (0.50003, 1), (0.7, 1)]
+    fitted = fit_platt(scored(spark, pairs))
+    error, log_odds = fitted.apply(F.col("score")) - F.col("click"), logit(F.col("score"))
+    slopes = scored(spark, pairs).agg(F.sum(error), F.sum(error * log_odds)).first()
+    assert tuple(slopes) == pytest.approx((0, 0), abs=1e-10)
+
+
 def test_least_squares_needs_two_different_scores(spark):
     assert fit_least_squares(scored(spark, [(0.3, 0), (0.3, 1), (0.3, 1)])) is None
 

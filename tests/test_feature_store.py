@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators.feature_store import ENRICHMENT, FeatureStore, build_profiles
+from slotwise.operators.restaurants import describe_restaurants
 from slotwise.plans import features
 from slotwise.sources.tables import local_table, read_table
 from tests.support import assert_rows, physical_plan, stored
@@ -34,7 +35,8 @@ def test_profiles_worked_out_by_hand(spark):
         "user_id string, business_id string",
     ).withColumn("at", F.lit("2024-02-03 13:30:00"))
 
-    profiles = build_profiles(businesses, reviews, users, rare_cuisine_threshold=3)
+    restaurants = describe_restaurants(businesses, rare_cuisine_threshold=3)
+    profiles = build_profiles(restaurants, reviews, users)
     described = profiles.describe(visits, "at", "user_id")
     columns = "primary_cuisine top_cuisine_preference price_range price_missing avg_rating_given"
     assert_rows(

@@ -48,6 +48,12 @@ def test_salted_lookup_equals_a_plain_join(as_if_huge, skewed_rows, names, how):
     assert_rows(skew.lookup(skewed_rows, names, ["key"], how), expected)
 
 
+def test_heavy_keys_need_not_fit_a_broadcast(as_if_huge, skewed_rows, names, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    expected = skewed_rows.join(names, "key", "left").collect()
+    assert_rows(skew.lookup(skewed_rows, names, ["key"]), expected)
+
+
 def test_no_task_gets_a_whole_heavy_key(as_if_huge, skewed_rows, names):
     joined = skew.lookup(skewed_rows, names, ["key"]).withColumn("task", F.spark_partition_id())
     assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < ROWS / 3

@@ -14,7 +14,7 @@ from slotwise.models.training import TrainingSettings, load_best_so_far, train_n
 from slotwise.models.vocabulary import UNLISTED, Vocabulary
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.splits import in_splits, training_sets
-from slotwise.plans import features, serving, training
+from slotwise.plans import evaluation, features, serving, training
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table
 from tests.by_hand import grouped, pair_auc
@@ -167,6 +167,15 @@ def test_boosted_trees_are_searched_refitted_and_explained(spark, sample_tables,
     assert sum(shares) == pytest.approx(1) and shares[-1] >= 0
 
 
+def test_new_models_can_be_compared_on_their_own_scores(spark, deep_model, sample_tables, tmp_path):
+    serving.score_holdout(spark, sample_tables, model_dir=deep_model[0], output_dir=tmp_path)
+    training.score_baselines(spark, sample_tables, output_dir=tmp_path)
+    compared = records(evaluation.model_comparison(spark, str(tmp_path)))
+    test_ids = {row["impression_id"] for row in deep_model[1]}
+    assert [row["row_count"] for row in compared] == [len(test_ids)] * 3
+    assert all(row["auc"] > 0.78 for row in compared)
+
+
 def test_rare_and_unseen_values_share_code_zero(spark):
     values = local_table(spark, [(value,) for value in [*"aaabbcd", UNLISTED]], "letter string")
     vocabulary = Vocabulary.fit(values, ["letter"], max_values=4)
