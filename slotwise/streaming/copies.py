@@ -16,7 +16,8 @@ def thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
 
     def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[id_column], return_index=True)
+            ids = batch[id_column].dictionary_encode(null_encoding="encode")
+            _, firsts = np.unique(ids.indices, return_index=True)
             yield batch.take(firsts)
 
     return stream.mapInArrow(first_rows, stream.schema)
