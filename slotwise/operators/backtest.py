@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.bids import paced_value_bid
 from slotwise.functions.money import total
 from slotwise.functions.pacing import Fields, Pacer, SmoothedPacer, pacer_states
-from slotwise.operators.auction import AuctionRules, expected_revenue, is_eligible
+from slotwise.operators.auction import MAX_REQUEST_ROWS, AuctionRules, expected_revenue, is_eligible
 from slotwise.operators.campaign_days import (
     CAMPAIGN_DAY,
     hourly_arrays,
@@ -18,6 +18,7 @@ from slotwise.operators.campaign_days import (
 from slotwise.operators.ordering import top_rows
 from slotwise.operators.paced_replay import Offer, PacedReplay
 from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
+from slotwise.sources.workspace import stage
 
 # Paced bidding works for a campaign if it spends this share of the budget, at a cost per click
 # that is less than this share away from the target.
@@ -25,27 +26,18 @@ MIN_UTILIZATION = 0.9
 MAX_CPA_DEVIATION = 0.2
 
 
-def chances_with_rivals(candidates: DataFrame) -> DataFrame:
+def chances_with_rivals(
+    candidates: DataFrame, max_request_rows: int = MAX_REQUEST_ROWS
+) -> DataFrame:
     """Per request and campaign, its first eligible row and the best ad of any other campaign.
 
     That rival is one of the request's two leading campaigns, so no pairs of campaigns are formed.
     """
-    entrants = (
-        candidates.where(is_eligible())
-        .groupBy("request_id", "campaign_id")
-        .agg(
-            F.min(F.struct("list_index", "requested_at", "predicted_ctr")).alias("first"),
-            F.min(F.struct((-expected_revenue()).alias("negated_score"), "bid")).alias("best"),
-        )
-    )
-    leaders = (
-        top_rows(entrants, ["request_id"], ["best", "campaign_id"], 2, "place")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("best", "campaign_id"))).alias("leaders"))
+    ads, rival = candidates.where(is_eligible()), F.col("rival")
+    opposed = by_group_size(
+        ads, ["request_id"], _rivals_in_short_requests, _rivals_in_crowds, max_request_rows
     )
-    is_leader = F.col("leaders")[0]["campaign_id"] == F.col("campaign_id")
-    rival = F.get("leaders", is_leader.cast("int"))["best"]
-    return lookup(entrants, leaders, ["request_id"], "inner", census=candidates).select(
+    return opposed.select(
         "request_id",
         "campaign_id",
         "first.requested_at",
@@ -56,6 +48,32 @@ def chances_with_rivals(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _entrants(ads: DataFrame) -> DataFrame:
+    return ads.groupBy("request_id", "campaign_id").agg(
+        F.min(F.struct("list_index", "requested_at", "predicted_ctr")).alias("first"),
+        F.min(F.struct((-expected_revenue()).alias("negated_score"), "bid")).alias("best"),
+    )
+
+
+def _rivals_in_short_requests(ads: DataFrame) -> DataFrame:
+    best_first = Window.partitionBy("request_id").orderBy("best", "campaign_id")
+    leader, runner_up = F.first("best").over(best_first), F.lead("best").over(best_first)
+    rival = F.when(F.row_number().over(best_first) == 1, runner_up).otherwise(leader)
+    return _entrants(ads.repartition("request_id")).withColumn("rival", rival)
+
+
+def _rivals_in_crowds(ads: DataFrame) -> DataFrame:
+    entrants = stage(_entrants(ads))
+    leaders = (
+        top_rows(entrants, ["request_id"], ["best", "campaign_id"], 2, "place")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("best", "campaign_id"))).alias("leaders"))
+    )
+    is_leader = F.col("leaders")[0]["campaign_id"] == F.col("campaign_id")
+    rival = F.get("leaders", is_leader.cast("int"))["best"]
+    return lookup(entrants, leaders, ["request_id"]).withColumn("rival", rival).drop("leaders")
+
+
 def _offer_against_rival(rules: AuctionRules, row: Fields, state: Fields) -> Offer:
     rate, to_beat = row["predicted_ctr"], row["rival_score"]
     bid = paced_value_bid(row["click_value"], rate, state["multiplier"])

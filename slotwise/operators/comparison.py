@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.concurrency import run_together
 from slotwise.functions.probability import TRAINING_EPSILON, log_loss
 from slotwise.operators.ordering import with_rank
 from slotwise.operators.ranking_quality import auc
@@ -20,30 +21,32 @@ MODELS = tuple(SCORE_COLUMNS)
 _DEEP_AND_TREES = ("deep", "boosted_trees")
 
 
-def matched_scores(
-    scored: DataFrame, baselines: DataFrame, models: Sequence[str] = MODELS, *keep: str
-) -> DataFrame:
-    """The test impressions that all of ``models`` scored, with the scores side by side."""
-    scores = [SCORE_COLUMNS[model] for model in models]
-    matched = in_splits(scored, "test").join(baselines, "impression_id").dropna(subset=scores)
-    return matched.select(*keep, "click", *scores)
+def in_both(scored: DataFrame, baselines: DataFrame, *keep: str) -> DataFrame:
+    """The test impressions that both tables hold, with their scores side by side. Stored once."""
+    joined = in_splits(scored, "test").join(baselines, "impression_id")
+    return checkpoint(joined.select(*keep, "click", *SCORE_COLUMNS.values()))
+
 
+def scored_by_all(shared: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The rows of ``in_both`` that have a score from each of ``models``."""
+    return shared.dropna(subset=[SCORE_COLUMNS[model] for model in models])
 
-def per_model(matched: DataFrame, *keep: str) -> DataFrame:
-    """One row per impression and ``model``, with its ``score``. The match is computed once."""
-    scores = {m: F.col(column) for m, column in SCORE_COLUMNS.items() if column in matched.columns}
-    return stack(checkpoint(matched), scores, "model", "score", keep=[*keep, "click"])
 
+def per_model(shared: DataFrame, models: Sequence[str] = MODELS, *keep: str) -> DataFrame:
+    """One row per ``model`` and impression that all ``models`` scored, with its ``score``."""
+    scores = {model: F.col(SCORE_COLUMNS[model]) for model in models}
+    return stack(scored_by_all(shared, models), scores, "model", "score", keep=[*keep, "click"])
 
-def unmatched_counts(scored: DataFrame, baselines: DataFrame) -> dict[str, int]:
-    """How many test impressions each of the two score tables lacks."""
-    deep = in_splits(scored, "test").select("impression_id", F.lit(True).alias("in_deep"))
-    simple = baselines.select("impression_id", F.lit(True).alias("in_baselines"))
-    counts = deep.join(simple, "impression_id", "full").agg(
-        F.count_if(F.col("in_deep").isNull()).alias("missing_from_scored_impressions"),
-        F.count_if(F.col("in_baselines").isNull()).alias("missing_from_baseline_scores"),
+
+def unmatched_counts(scored: DataFrame, baselines: DataFrame, shared: DataFrame) -> dict[str, int]:
+    """How many test impressions each score table lacks, given the result of ``in_both``."""
+    deep, simple, both = run_together(
+        scored.sparkSession, in_splits(scored, "test").count, baselines.count, shared.count
     )
-    return counts.first().asDict()
+    return {
+        "missing_from_scored_impressions": simple - both,
+        "missing_from_baseline_scores": deep - both,
+    }
 
 
 def auc_of(model: str) -> Column:
@@ -51,9 +54,9 @@ def auc_of(model: str) -> Column:
     return F.max(F.when(F.col("model") == model, F.col("auc")))
 
 
-def compare_models(scored: DataFrame, baselines: DataFrame) -> DataFrame:
+def compare_models(shared: DataFrame) -> DataFrame:
     """Each model's AUC and log loss, and its AUC gain over the logistic baseline."""
-    rows = per_model(matched_scores(scored, baselines))
+    rows = per_model(shared)
     loss = log_loss(F.col("score"), F.col("click"), TRAINING_EPSILON)
     measured = auc(rows, ["model"]).unionByName(
         rows.groupBy("model").agg(F.avg(loss).alias("logloss")), allowMissingColumns=True
@@ -74,7 +77,7 @@ def compare_models(scored: DataFrame, baselines: DataFrame) -> DataFrame:
 def _gain_over_trees(matched: DataFrame, segment: str) -> DataFrame:
     deep, trees = map(auc_of, _DEEP_AND_TREES)
     return (
-        auc(per_model(matched, segment), [segment, "model"])
+        auc(per_model(matched, _DEEP_AND_TREES, segment), [segment, "model"])
         .groupBy(segment)
         .agg(
             F.max("row_count").alias("row_count"),
@@ -87,9 +90,9 @@ def _gain_over_trees(matched: DataFrame, segment: str) -> DataFrame:
 
 def gain_by_cuisine(scored: DataFrame, baselines: DataFrame, count: int = 10) -> DataFrame:
     """The deep model's AUC gain over boosted trees in the most frequent cuisines."""
-    matched = matched_scores(scored, baselines, _DEEP_AND_TREES, "restaurant_cuisine")
+    matched = in_both(scored, baselines, "restaurant_cuisine")
     labelled = matched.withColumn("cuisine", as_category("restaurant_cuisine"))
-    gains = _gain_over_trees(labelled.drop("restaurant_cuisine"), "cuisine")
+    gains = _gain_over_trees(labelled, "cuisine")
     return gains.orderBy(F.desc("row_count"), "cuisine").limit(count)
 
 
@@ -98,13 +101,13 @@ def gain_by_user_activity(
 ) -> DataFrame:
     """The same gain in three equally large bands of how often training saw the user."""
     activity = in_splits(impressions, "train").groupBy("user_id").count()
-    matched = matched_scores(scored, baselines, _DEEP_AND_TREES, "impression_id", "user_id")
-    active = lookup(matched, activity, ["user_id"], census=scored).fillna({"count": 0})
+    matched = scored_by_all(in_both(scored, baselines, "impression_id", "user_id"), _DEEP_AND_TREES)
+    active = lookup(matched, activity, ["user_id"]).fillna({"count": 0})
     ranked = with_rank(checkpoint(active.drop("user_id")), [], ["count", "impression_id"])
     place = F.try_divide(3 * (F.col("rank") - 1), F.col("group_size") - 1)
     band = F.when(place >= 2, "high").when(place >= 1, "mid").otherwise("low")
     banded = ranked.select(band.alias("user_segment"), "click", "y_prob", "gbt_prob")
-    return _gain_over_trees(banded, "user_segment")
+    return _gain_over_trees(checkpoint(banded), "user_segment")
 
 
 def tree_error_analysis(

@@ -16,7 +16,7 @@ from slotwise.sources.workspace import stage
 
 
 def dining_habits(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Each reviewer's most reviewed city and cuisine, and the mean price level that they visit."""
+    """Each user's most reviewed city and cuisine, and the mean price level that they visit."""
     reviewed = REVIEWS.valid_rows(reviews).select("user_id", "business_id")
     visits = stage(lookup(reviewed, restaurants, ["business_id"], "inner").drop("business_id"))
 

@@ -77,7 +77,8 @@ def with_running_totals(
     """Add, per amount, its sum up to each row as ``name`` and over the group as ``name_overall``.
 
     ``order`` is ascending and must tell the rows of a group apart; amounts must not be null.
-    Callers that have checked the size of every group pass ``small_groups`` to skip the slicing.
+    ``df`` is read three times, so it should be stored. Callers that have checked the size of every
+    group pass ``small_groups`` to skip the slicing, and it is then read once.
     """
     if small_groups:
         running = up_to_row(keys, order)

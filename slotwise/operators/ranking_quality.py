@@ -20,6 +20,7 @@ from slotwise.operators.ordering import (
     top_rows,
     with_running_totals,
 )
+from slotwise.sources.workspace import checkpoint
 
 NDCG_DEPTH = 10
 
@@ -80,7 +81,8 @@ def approximate_auc(scored: DataFrame, keys: Sequence[str], bands: int = 2048) -
 def roc_curve(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, one point of the ROC curve for each distinct score, from the highest down."""
     amounts = {"point_no": F.lit(1), "hits": F.col("clicked"), "misses": F.col("unclicked")}
-    return with_running_totals(_tallies(scored, keys), keys, [-F.col("score")], amounts).select(
+    tallies = checkpoint(_tallies(scored, keys))
+    return with_running_totals(tallies, keys, [-F.col("score")], amounts).select(
         *keys,
         "point_no",
         F.col("score").alias("threshold"),

@@ -84,7 +84,7 @@ def split_by_time(impressions: DataFrame, train_pct: int = 70, val_pct: int = 15
     Only counts per distinct time are shuffled to find the two cuts. Equal times share a set.
     """
     time = F.col("shown_at")
-    counts = impressions.groupBy("shown_at").count()
+    counts = checkpoint(impressions.groupBy("shown_at").count())
     running = with_running_totals(counts, [], ["shown_at"], {"rows": F.col("count")})
 
     def time_reaching(pct: int) -> Column:

@@ -86,7 +86,7 @@ def reliability_bins(spark: SparkSession, data_dir: str, *, bins: int = SCORE_BI
 
 def calibration_curves(spark: SparkSession, data_dir: str, *, bins: int = SCORE_BINS) -> DataFrame:
     """Compare the three models' calibration in score bins of equal frequency."""
-    matched = comparison.matched_scores(
+    matched = comparison.in_both(
         read_table(spark, data_dir, "scored_impressions"),
         read_table(spark, data_dir, "baseline_scores"),
     )

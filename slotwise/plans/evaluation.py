@@ -110,16 +110,17 @@ def model_comparison(
     How many impressions either score table lacks is logged and saved in ``unmatched.json``.
     """
     scored, baselines = _score_tables(spark, data_dir)
-    unmatched = comparison.unmatched_counts(scored, baselines)
+    shared = comparison.in_both(scored, baselines)
+    unmatched = comparison.unmatched_counts(scored, baselines, shared)
     logger.info("Test impressions left out of the comparison: %s", unmatched)
     folder = output_folder(spark, output_dir, "model_comparison")
     files.write_json(spark, files.child(folder, "unmatched.json"), unmatched)
-    return comparison.compare_models(scored, baselines)
+    return comparison.compare_models(shared)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC curves of the deep model and both baselines."""
-    rows = comparison.per_model(comparison.matched_scores(*_score_tables(spark, data_dir)))
+    rows = comparison.per_model(comparison.in_both(*_score_tables(spark, data_dir)))
     return ranking_quality.roc_curve(rows, ["model"])
 
 
@@ -158,8 +159,8 @@ def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         return revenue_lift(read_table(spark, data_dir, "auction_bids")).first()["mean_lift"]
 
     def auc_gain() -> float | None:
-        matched = comparison.matched_scores(table, baselines, ["deep", "logistic"])
-        aucs = ranking_quality.auc(comparison.per_model(matched), ["model"])
+        rows = comparison.per_model(comparison.in_both(table, baselines), ["deep", "logistic"])
+        aucs = ranking_quality.auc(rows, ["model"])
         return aucs.agg(comparison.auc_of("deep") - comparison.auc_of("logistic")).first()[0]
 
     values = run_together(spark, val_auc, test_ece, mean_lift, auc_gain)

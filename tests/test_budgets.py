@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.bids import BidRule, paced_value_bid
 from slotwise.functions.pacing import PidPacer, SmoothedPacer, pacer_states
-from slotwise.operators.backtest import backtest_campaigns
+from slotwise.operators.backtest import backtest_campaigns, chances_with_rivals
 from slotwise.operators.bidding import plan_masked_bids, replay_paced_bids
 from slotwise.operators.budget_gate import gate
 from slotwise.operators.campaign_days import gate_impressions
@@ -113,6 +113,11 @@ def test_backtest_matches_a_plain_loop(spark, any_tables):
     assert_rows(budgets.paced_campaign_backtest(spark, any_tables), expected)
 
 
+def test_rivals_are_the_same_in_crowded_requests(spark, awkward_tables):
+    bids = read_table(spark, awkward_tables, "auction_bids")
+    assert_rows(chances_with_rivals(bids, max_request_rows=2), chances_with_rivals(bids).collect())
+
+
 def test_backtest_targets_sum_up_the_hours(spark, any_tables):
     campaigns = {row["campaign_id"]: row for row in stored(any_tables, "campaigns")}
     hours = by_hand.backtest(stored(any_tables, "auction_bids"), list(campaigns.values()))
