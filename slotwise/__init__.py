@@ -5,5 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few NumPy helpers that run inside tasks travel with the task, so executors do not need the
-# package installed.
+# package installed. Task code imports them by name, as a module that it names travels whole.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

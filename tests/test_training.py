@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from slotwise.models import inspection
+from slotwise.models import boosting, inspection, shards
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import ClickModel
 from slotwise.models.logistic import LogisticBaseline
@@ -109,6 +109,30 @@ def test_a_diverging_recipe_does_not_stop_the_others(spark, tiny_tables, tmp_pat
         wild.model()
 
 
+def test_models_come_out_the_same_if_cached_shards_are_lost(
+    spark, tiny_tables, tmp_path, monkeypatch
+):
+    inputs = FeatureSet(("campaign_id", "time_of_day"), ("ad_position", "norm_rating"))
+    sets = training_sets(read_table(spark, tiny_tables, "ad_impressions"), inputs, "train", "val")
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+
+    def train_both():
+        recipes = {str(tmp_path): Recipe(4, (8,))}
+        (run,) = train_networks(*sets, inputs, recipes, TrainingSettings(epochs=2))
+        forest = boosting.fit_boosted_trees(sets[0], inputs, boosting.TreeSetting(2, 40, 0.1))
+        return run.history, forest.leaves.tolist()
+
+    def pass_after_losing_the_cache(*arguments):
+        context = spark.sparkContext._jsc
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        return usual_pass(*arguments)
+
+    undisturbed, usual_pass = train_both(), shards.merge_results
+    monkeypatch.setattr(shards, "merge_results", pass_after_losing_the_cache)
+    assert train_both() == undisturbed
+
+
 def test_deep_grid_ranks_all_shapes(spark, tiny_tables, tmp_path):
     rows = records(training.deep_model_grid(spark, tiny_tables, output_dir=tmp_path, epochs=1))
     assert [row["grid_rank"] for row in rows] == list(range(1, 28))
