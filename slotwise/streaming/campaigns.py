@@ -45,14 +45,14 @@ BALANCE_SCHEMA = """
 
 
 def _new_impressions(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None, *columns: str
+    spark: SparkSession, data_dir: str, files_per_batch: int | None, slack: str, *columns: str
 ) -> DataFrame:
     arrivals = (
         stream_table(spark, data_dir, "ad_impressions", files_per_batch)
         .select("impression_id", "logged_at", "campaign_id", "bid_amount", *columns)
         .transform(thin_out_copies, "impression_id")
         .withColumn("arrival", as_instant(F.col("logged_at")))
-        .withWatermark("arrival", DELIVERY_SLACK)
+        .withWatermark("arrival", slack)
     )
     return arrivals.dropDuplicates(["impression_id", "arrival"]).drop("arrival")
 
@@ -68,13 +68,15 @@ def stream_campaign_windows(
     *,
     output_dir: str | None = None,
     late_after_minutes: int = traffic.LATE_AFTER_MINUTES,
+    delivery_slack: str = DELIVERY_SLACK,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each campaign's hourly spend and clicks in ``campaign_windows`` as impressions arrive.
 
     An impression logged too long after it was shown goes to ``late_impressions`` instead. Their
-    number is logged and saved in ``late.json``.
+    number is logged and saved in ``late.json``. Files may come out of order by ``delivery_slack``;
+    older rows are taken for copies.
     """
     folder = output_folder(spark, output_dir, "stream_campaign_windows")
     windows = DailyTable(folder, "campaign_windows", WINDOW_SCHEMA)
@@ -86,7 +88,8 @@ def stream_campaign_windows(
         windows.update(on_time, batch_id, _add_to_windows)
         late.append(impressions.where(is_late), batch_id)
 
-    arrivals = _new_impressions(spark, data_dir, files_per_batch, "shown_at", "click")
+    columns = ["shown_at", "click"]
+    arrivals = _new_impressions(spark, data_dir, files_per_batch, delivery_slack, *columns)
     drain(arrivals, folder, count_batch, interval)
     late_count = late.read(spark).count()
     logger.info("%d impressions have come too late to be counted", late_count)
@@ -137,13 +140,15 @@ def stream_budget_pacing(
     *,
     output_dir: str | None = None,
     alpha: float = SmoothedPacer.alpha,
+    delivery_slack: str = DELIVERY_SLACK,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Enforce daily budgets, and keep each campaign's pacing multiplier current.
 
     Impressions are charged on arrival. The table ``campaign_pacing`` holds each campaign's day so
-    far, with the multiplier that was in force at its latest impression.
+    far, with the multiplier that was in force at its latest impression. Rows that trail the newest
+    by more than ``delivery_slack`` are taken for copies.
     """
     folder = output_folder(spark, output_dir, "stream_budget_pacing")
     balances = DailyTable(folder, "campaign_pacing", BALANCE_SCHEMA)
@@ -158,7 +163,8 @@ def stream_budget_pacing(
         )
         balances.update(charges, batch_id, partial(_charge_balances, SmoothedPacer(alpha=alpha)))
 
-    drain(_new_impressions(spark, data_dir, files_per_batch), folder, charge_batch, interval)
+    arrivals = _new_impressions(spark, data_dir, files_per_batch, delivery_slack)
+    drain(arrivals, folder, charge_batch, interval)
     return balances.read(spark).select(
         *CAMPAIGN_DAY, "accepted", "refused", "spend", "pacing_multiplier"
     )

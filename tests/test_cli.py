@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from slotwise import cli
 from tests.support import stored
 
@@ -16,6 +18,11 @@ def test_help_lists_every_job():
     assert all(name in text for name in cli.jobs())
 
 
+def test_the_guide_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(f"`{name}`" in text for name in cli.jobs())
+
+
 def test_a_job_runs_and_saves_its_result(spark, tiny_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     saved = f"{tmp_path}/top.parquet"

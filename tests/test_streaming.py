@@ -69,6 +69,20 @@ def test_stream_survives_restarts_and_a_failure_after_writing(
     assert_matches_sql(result, STATEMENTS[job], awkward_tables)
 
 
+def test_files_out_of_order_count_within_the_slack_and_warn_beyond(
+    spark, tiny_tables, tmp_path, caplog
+):
+    job = campaigns.stream_campaign_windows
+    feed = Feed(tiny_tables, tmp_path / "data", "ad_impressions", ["logged_at"])
+    for third in (2, 1, 0):
+        feed.deliver(third)
+    result = job(spark, feed.folder, files_per_batch=1, delivery_slack="30 days")
+    assert_matches_sql(result, STATEMENTS[job], tiny_tables)
+    assert "taken for copies" not in caplog.text
+    job(spark, feed.folder, files_per_batch=1)
+    assert "taken for copies" in caplog.text
+
+
 def test_late_impressions_are_set_aside_and_counted(spark, awkward_tables, tmp_path):
     campaigns.stream_campaign_windows(spark, awkward_tables, output_dir=tmp_path)
     _, late = run_sql(
