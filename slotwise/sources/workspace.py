@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 import logging
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,19 @@ from slotwise.sources.files import child, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Actions that run side by side must agree on one folder.
+_FIRST_USE = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="slotwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _FIRST_USE:
+        if context.getCheckpointDir() is None:
+            if configured is None and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="slotwise-"))
+    return configured or context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
