@@ -8,6 +8,7 @@ groups take one distributed pass per step.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -56,10 +57,11 @@ class PacedReplay:
 
     def small_groups(self, rows: DataFrame) -> DataFrame:
         """Replay groups that are known to fit one task, with one shuffle."""
+        replay_batch = partial(_replay_batch, self.pacer, self.inputs, self.offer)
 
         def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in whole_groups(batches):
-                yield with_arrays(batch, self._replay_batch(batch))
+                yield with_arrays(batch, replay_batch(batch))
 
         ordered = in_group_order(rows, self.keys, self.order)
         schema = extended_schema(ordered, "multiplier double, bid double, won boolean, cost double")
@@ -99,31 +101,37 @@ class PacedReplay:
             states = states.join(costs, keys, "left").withColumns(advanced).drop("cost")
         return union_all(replayed)
 
-    def _replay_batch(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Take all groups of a batch through the steps together, with one state entry per group."""
-        columns = {name: column_array(batch, name) for name in ("budget", *self.inputs)}
-        steps, opens_group = column_array(batch, "step"), column_array(batch, OPENS_GROUP)
-        group_of_row = np.cumsum(opens_group) - 1
-        budgets = columns["budget"][opens_group]
-        states = {name: np.full(len(budgets), v) for name, v in self.pacer.initial.items()}
-        multiplier, bid, cost = np.zeros((3, len(batch)))
-        won = np.zeros(len(batch), dtype=bool)
-
-        for step in range(steps.max() + 1):
-            rows = np.flatnonzero(steps == step)
-            groups = group_of_row[rows]
-            state = {name: values[groups] for name, values in states.items()}
-            offer = self.offer({name: values[rows] for name, values in columns.items()}, state)
-            multiplier[rows], bid[rows] = state["multiplier"], offer.bid
-
-            payers = groups[offer.is_highest]
-            won[rows[offer.is_highest]], _ = charge_in_order(
-                offer.price[offer.is_highest],
-                budgets[payers] + TOLERANCE,
-                states["spent"][payers],
-                np.diff(payers, prepend=-1) != 0,
-            )
-            cost[rows] = np.where(won[rows], offer.price, 0.0)
-            spend = np.bincount(groups, weights=cost[rows], minlength=len(budgets))
-            states = self.pacer.advance(states, step, spend, budgets)
-        return {"multiplier": multiplier, "bid": bid, "won": won, "cost": cost}
+
+def _replay_batch(
+    pacer: Pacer,
+    inputs: Sequence[str],
+    make_offer: Callable[[Fields, Fields], Offer],
+    batch: pa.RecordBatch,
+) -> dict[str, np.ndarray]:
+    """Take all groups of a batch through the steps together, with one state entry per group."""
+    columns = {name: column_array(batch, name) for name in ("budget", *inputs)}
+    steps, opens_group = column_array(batch, "step"), column_array(batch, OPENS_GROUP)
+    group_of_row = np.cumsum(opens_group) - 1
+    budgets = columns["budget"][opens_group]
+    states = {name: np.full(len(budgets), v) for name, v in pacer.initial.items()}
+    multiplier, bid, cost = np.zeros((3, len(batch)))
+    won = np.zeros(len(batch), dtype=bool)
+
+    for step in range(steps.max() + 1):
+        rows = np.flatnonzero(steps == step)
+        groups = group_of_row[rows]
+        state = {name: values[groups] for name, values in states.items()}
+        offer = make_offer({name: values[rows] for name, values in columns.items()}, state)
+        multiplier[rows], bid[rows] = state["multiplier"], offer.bid
+
+        payers = groups[offer.is_highest]
+        won[rows[offer.is_highest]], _ = charge_in_order(
+            offer.price[offer.is_highest],
+            budgets[payers] + TOLERANCE,
+            states["spent"][payers],
+            np.diff(payers, prepend=-1) != 0,
+        )
+        cost[rows] = np.where(won[rows], offer.price, 0.0)
+        spend = np.bincount(groups, weights=cost[rows], minlength=len(budgets))
+        states = pacer.advance(states, step, spend, budgets)
+    return {"multiplier": multiplier, "bid": bid, "won": won, "cost": cost}
