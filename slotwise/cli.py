@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -49,11 +50,11 @@ def _is_job(member: object) -> bool:
     return inspect.getfullargspec(member).args == ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of the modules by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if getattr(member, "__module__", None) == module.__name__ and _is_job(member)
     }
@@ -70,11 +71,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="slotwise", description="Run a sponsored-listings job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -86,13 +87,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, and save its result or show its first rows."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("slotwise").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, data_dir, save_as = options.pop("job"), options.pop("data_dir"), options.pop("save_as")
-    result = jobs()[name](build_session(f"slotwise {name}"), data_dir, **options)
+    result = jobs(modules)[name](build_session(f"slotwise {name}"), data_dir, **options)
     if save_as is None:
         result.show(truncate=False)
     else:

@@ -44,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its absolute path with the store's scheme."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def scratch_folder(spark: SparkSession, parent: str) -> str:
     """The path of a new folder in ``parent``, which is removed when the application ends."""
     path = child(parent, f"scratch-{uuid.uuid4().hex}")
