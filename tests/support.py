@@ -45,9 +45,8 @@ def store(folder: Path, name: str, rows: Sequence[Mapping], like: str) -> str:
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if Path(folder, f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
