@@ -17,6 +17,7 @@ BLOCK_ELEMENTS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup legend li main menu nav ol p pre search section"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+WRAPPERS = frozenset("article center div form main section td".split())
 VOID_ELEMENTS = frozenset("area base col embed img input link meta param source track wbr".split())
 LINE_BREAKS = frozenset("br hr body html".split())
 RAW_TEXT_ELEMENTS = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -50,18 +51,19 @@ RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in R
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A generated name such as "x7ad3f" means nothing, even where its letters spell a word.
 GENERATED_NAME = re.compile(r"(?<![a-zA-Z\d])(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+")
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A path from the root. Elements share it if their tags and labels agree all the way up."""
+    """A path from the root. Paths whose tags and classes agree all the way up are of one ``kind``."""
 
     parent: "TagPath | None"
     tag: str
-    labels: frozenset[str]
+    kind: int
+    labels: frozenset[str] = frozenset()
     is_hidden: bool = False
-    elements: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
@@ -73,22 +75,33 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that label an element, and whether it is hidden from readers."""
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's classes, the words that label it, and whether it is hidden from readers."""
     if not attributes:
-        return frozenset(), False
+        return "", frozenset(), False
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    # The id of a heading or of inline text is a link target, which is named after what it says.
+    is_target = tag in HEADINGS or tag not in BLOCK_ELEMENTS
+    classes = values.get("class", "")
+    names = " ".join([classes, values.get("role", ""), "" if is_target else values.get("id", "")])
     labels = frozenset(map(str.lower, LABEL_WORD.findall(GENERATED_NAME.sub("", names))))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return labels, is_hidden or bool(HIDING_STYLE.search(values.get("style", "")))
+    return classes, labels, is_hidden or bool(HIDING_STYLE.search(values.get("style", "")))
+
+
+def _decode_references(raw: str) -> str:
+    try:
+        return unescape(raw)
+    except ValueError:
+        return unescape(ENDLESS_REFERENCE.sub("\ufffd", raw))
 
 
 class _Scanner:
     """The open elements at one place in a page, and the paths and blocks found up to it."""
 
     def __init__(self) -> None:
-        self.path = TagPath(None, "body", frozenset(), elements=1)
+        self.path = TagPath(None, "body", 0)
+        self.kinds, self.wrappers = {}, 0
         self.paths, self.blocks, self.open_tags = [self.path], [], Counter()
         self.parts, self.link_chars, self.in_link = [], 0, False
         # An inline element whose text is skipped: its tag, its nesting depth and where it began.
@@ -96,7 +109,7 @@ class _Scanner:
 
     def add_text(self, raw: str) -> None:
         if raw and not self.muted_depth:
-            self.parts.append(text := unescape(raw))
+            self.parts.append(text := _decode_references(raw))
             if self.in_link:
                 self.link_chars += len(text.strip())
 
@@ -118,12 +131,15 @@ class _Scanner:
         ended = HEADINGS if tag == "p" or tag in HEADINGS else IMPLIED_ENDS.get(tag, ())
         while self.path.tag == "p" or self.path.tag in ended:
             self._leave()
-        step = (tag, *_describe(attributes))
+        names, labels, is_hidden = _describe(tag, attributes)
+        # The regions of a page often look alike, so wrappers are also told apart by their place.
+        self.wrappers += tag in WRAPPERS
+        kind = self.kinds.setdefault((self.path.kind, tag, names), len(self.kinds) + 1)
+        step = (kind, labels, is_hidden, self.wrappers if tag in WRAPPERS else None)
         if step not in self.path.children:
-            self.path.children[step] = TagPath(self.path, *step)
+            self.path.children[step] = TagPath(self.path, tag, kind, labels, is_hidden)
             self.paths.append(self.path.children[step])
         self.path = self.path.children[step]
-        self.path.elements += 1
         self.open_tags[tag] += 1
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -136,8 +152,10 @@ class _Scanner:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag not in VOID_ELEMENTS and not attributes.endswith("/"):
-            labels, is_hidden = _describe(attributes)
-            if is_hidden or tag in TEXTLESS_ELEMENTS or labels & FURNITURE_WORDS:
+            _, labels, is_hidden = _describe(tag, attributes)
+            # In preformatted text, classes such as "comment" only colour source code.
+            is_furniture = labels & FURNITURE_WORDS and not self.open_tags["pre"]
+            if is_hidden or is_furniture or tag in TEXTLESS_ELEMENTS:
                 self.muted_tag, self.muted_depth, self.muted_in = tag, 1, self.path
 
     def end_tag(self, tag: str) -> None:

@@ -17,7 +17,7 @@ After Wu, Li, Hu and Wu, "Web news extraction via path ratios", CIKM 2013.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from slotwise.llm.blocks import by_block
-from slotwise.llm.html_blocks import FURNITURE_WORDS, HEADINGS, Block, TagPath, scan_page
+from slotwise.llm.html_blocks import FURNITURE_WORDS, HEADINGS, WRAPPERS, Block, TagPath, scan_page
 from slotwise.llm.text import whole_text
 
 # A path is content if it scores at least this share of the page's best path.
@@ -34,11 +34,14 @@ THRESHOLD = 0.35
 # The share of the evidence that smoothing carries out of an element that only groups others, into
 # one, and to text that stands in one without any paragraph or list around it.
 OUT_OF_WRAPPER, INTO_WRAPPER, TO_BARE_TEXT = 0.2, 0.3, 0.3
-# The weight of text outside the element that holds the headline and its prose.
-AWAY_FROM_HEADLINE = 0.15
+# The headline's home is the nearest element with this many times its text. What lies outside of
+# that has less weight.
+HOME_PROSE, AWAY_FROM_HEADLINE = 3, 0.15
 
-WRAPPERS = frozenset("article center div form main td".split())
+# What an article sets off from its prose, often inside a wrapper of its own.
+DISPLAYS = frozenset("blockquote figure pre table".split())
 FURNITURE_ELEMENTS = frozenset("aside dialog fieldset footer form header menu nav search".split())
+LANDMARKS = ("h1", "article", "main")
 ASIDE_ELEMENTS = frozenset("aside dialog footer nav".split())
 # Sentence punctuation in Latin, Arabic, Devanagari and East Asian scripts.
 PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
@@ -83,45 +86,52 @@ def _is_article(path: TagPath) -> bool:
 
 
 def _is_furniture(path: TagPath) -> bool:
-    return path.tag in FURNITURE_ELEMENTS or bool(path.labels & FURNITURE_WORDS)
+    return path.is_hidden or path.tag in FURNITURE_ELEMENTS or bool(path.labels & FURNITURE_WORDS)
+
+
+def _landmark(
+    paths: list[TagPath], prose: Scores, marked: set[TagPath], in_article: set[TagPath]
+) -> TagPath | None:
+    """The likeliest headline, or failing that what the page declares to be its article."""
+    aside = _below(paths, {p for p in marked if p.is_hidden or p.tag in ASIDE_ELEMENTS})
+    in_marked = _below(paths, marked)
+
+    def doubt(path: TagPath) -> tuple:
+        is_headline = path.tag == "h1"
+        size = prose[path.parent if is_headline else path]
+        is_titled_article = is_headline and path in in_article
+        return not is_titled_article, path in in_marked, LANDMARKS.index(path.tag), -size
+
+    found = (p for p in paths if p.tag in LANDMARKS and prose[p] and p not in aside)
+    return min(found, key=doubt, default=None)
 
 
 def _weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
     """How far the page's own markup lets each path count: from 0 for furniture to 1."""
-    prose = {path: totals[path].prose_chars if path in totals else 0 for path in paths}
+    root, prose = paths[0], {p: totals[p].prose_chars if p in totals else 0 for p in paths}
     for path in reversed(paths[1:]):
         prose[path.parent] += prose[path]
-    marked = {path for path in paths if path.is_hidden or _is_furniture(path)}
-    aside = _below(paths, {p for p in marked if p.is_hidden or p.tag in ASIDE_ELEMENTS})
-    in_marked, in_article = _below(paths, marked), _below(paths, set(filter(_is_article, paths)))
-
-    # The landmark is the headline, or failing that what the page declares to be its article.
-    landmark = min(
-        (p for p in paths if prose[p] and p not in aside and (p.tag == "h1" or _is_article(p))),
-        key=lambda p: (
-            not (p.tag == "h1" and p in in_article),
-            p in in_marked,
-            ("h1", "article", "main").index(p.tag),
-        ),
-        default=None,
-    )
+    marked = set(filter(_is_furniture, paths))
+    in_article = _below(paths, set(filter(_is_article, paths)))
+    landmark = _landmark(paths, prose, marked, in_article) or root
     spine = list(_lineage(landmark))
-    is_titled = landmark in in_article and landmark.tag == "h1"
-    # A label such as "has-sidebar" on what encloses the article does not make that furniture.
-    if is_titled:
-        marked -= set(spine)
-    elif spine and not _is_furniture(landmark):
-        marked -= {p for p in spine if 2 * (prose[p] - prose[landmark]) > prose[paths[0]]}
-        marked -= set(spine) if landmark.tag == "main" else set()
-    furniture = _below(paths, marked)
+    is_titled = landmark.tag == "h1" and landmark in in_article
 
-    if landmark is None or landmark in furniture:
-        home = paths[0]
-    elif landmark in in_article:
+    if landmark in in_article:
         home = next(filter(_is_article, spine))
     else:
-        home = next((p for p in spine if prose[p] > 3 * prose[landmark]), paths[0])
-    at_home = _below(paths, {home})
+        home = next((p for p in spine if prose[p] > HOME_PROSE * prose[landmark]), root)
+    # A label such as "has-sidebar" on what encloses the article does not make that furniture.
+    if is_titled or landmark.tag == "main":
+        marked -= set(spine)
+    elif landmark not in marked:
+        marked -= {p for p in spine if 2 * prose[p] > prose[root] and prose[p] >= prose[home]}
+    if is_titled and home.tag == "article":
+        # Any other article is a comment on this one, or a teaser.
+        marked |= {p for p in paths if p.tag == "article"} - set(spine)
+
+    furniture = _below(paths, marked)
+    at_home = _below(paths, {root if landmark in furniture else home})
     away = 0.0 if is_titled and prose[home] > prose[landmark] else AWAY_FROM_HEADLINE
     return {p: 0.0 if p in furniture else 1.0 if p in at_home else away for p in paths}
 
@@ -130,17 +140,17 @@ def _smooth(paths: list[TagPath], ratios: Scores) -> Scores:
     """Give each path the strongest ratio of any path, weakened by the wrappers between them."""
     in_article = _below(paths, {path for path in paths if path.tag == "article"})
 
-    def is_wrapper(path: TagPath) -> bool:
-        if path.parent in in_article:
-            return path.tag == "article"
-        return path.tag in WRAPPERS or (path.tag == "section" and path.parent is paths[0])
+    def divides(path: TagPath) -> bool:
+        return path.tag == "article" if path.parent in in_article else path.tag in WRAPPERS
 
     smoothed = dict.fromkeys(paths, 0.0) | ratios
     for path in reversed(paths[1:]):
-        passed = smoothed[path] * (OUT_OF_WRAPPER if is_wrapper(path) else 1)
+        passed = smoothed[path] * (OUT_OF_WRAPPER if divides(path) else 1)
         smoothed[path.parent] = max(smoothed[path.parent], passed)
     for path in paths[1:]:
-        passed = smoothed[path.parent] * (INTO_WRAPPER if is_wrapper(path) else 1)
+        inner = {child.tag for child in path.children.values()}
+        is_display = path.tag == "td" or (inner and inner <= DISPLAYS)
+        passed = smoothed[path.parent] * (INTO_WRAPPER if divides(path) and not is_display else 1)
         smoothed[path] = max(smoothed[path], passed)
     return {
         path: max(own, smoothed[path] * (TO_BARE_TEXT if path.tag == "div" else 1))
@@ -150,20 +160,18 @@ def _smooth(paths: list[TagPath], ratios: Scores) -> Scores:
 
 def _path_scores(paths: list[TagPath], blocks: list[Block]) -> Scores:
     totals = _path_totals(blocks)
-    weights = _weights(paths, totals)
+    weights, containers = _weights(paths, totals), Counter(path.kind for path in totals)
     text_ratios, punctuation_ratios = {}, {}
     for path, total in totals.items():
         if weights[path]:
             # Halfway, on a log scale, between the plain sum and the mean per node and container.
-            scale = weights[path] / math.sqrt(total.nodes * (path.parent or path).elements)
+            scale = weights[path] / math.sqrt(total.nodes * containers[path.kind])
             text_ratios[path] = scale * total.prose_chars
             punctuation_ratios[path] = scale * (total.punctuation + 1)
 
     text, punctuation = _smooth(paths, text_ratios), _smooth(paths, punctuation_ratios)
-    return {
-        path: math.sqrt(text[path] * punctuation[path]) * totals[path].prose_chars / totals[path].chars
-        for path in text
-    }
+    prose_shares = {path: total.prose_chars / total.chars for path, total in totals.items()}
+    return {path: math.sqrt(text[path] * punctuation[path]) * prose_shares[path] for path in text}
 
 
 def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
