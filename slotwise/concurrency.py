@@ -15,6 +15,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     They inherit the caller's job group and tags, and are cancelled along with it.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

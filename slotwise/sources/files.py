@@ -51,13 +51,19 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """The path of a new folder in ``parent``, which is removed when the application ends."""
-    path = child(parent, f"scratch-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new folder in ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = child(parent, f"scratch-{uuid.uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -7,13 +7,19 @@ cluster names in ``spark.checkpoint.dir``.
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from slotwise.sources.files import child, scratch_folder
+from slotwise.sources.files import ScratchFolder, child
 
 logger = logging.getLogger(__name__)
 
+_staged_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -39,13 +45,50 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, as Parquet.
+def stage(df: DataFrame, *partition_by: str, read_as: StructType | None = None) -> DataFrame:
+    """Like ``checkpoint``, as Parquet, which is read back with its own schema or ``read_as``.
 
     Readers can then skip columns and partitions, and a join knows the true size of the table. It
-    lies in a new folder of its own, which lasts until the application ends.
+    lies in a new folder of its own, which lasts until the application or ``staging_scope`` ends.
     """
     spark = df.sparkSession
-    path = child(scratch_folder(spark, shared_folder(spark)), "rows")
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _staged_in_scope.get([]).append(folder)
+    path = child(folder.path, "rows")
     df.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(read_as or df.schema).parquet(path)
+
+
+@contextmanager
+def _recording(folders: list[ScratchFolder]) -> Iterator[None]:
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free the tables that are staged within the block when it ends, as a long-lived job must."""
+    folders = []
+    try:
+        with _recording(folders):
+            yield
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
+def staged_steps(
+    df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> Iterator[DataFrame]:
+    """The staged result of each step on the one before it, which is freed once it is superseded."""
+    superseded = []
+    for step in steps:
+        with _recording(folders := []):
+            df = stage(step(df))
+        for folder in superseded:
+            folder.remove()
+        superseded = folders
+        yield df

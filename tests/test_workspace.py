@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from slotwise.sources.workspace import output_folder, shared_folder, stage
+from slotwise.sources import files
+from slotwise.sources.workspace import output_folder, shared_folder, stage, staging_scope
 
 
 def test_staged_tables_and_default_outputs_lie_in_the_shared_folder(spark):
@@ -14,6 +15,13 @@ def test_staged_tables_and_default_outputs_lie_in_the_shared_folder(spark):
     assert folder in output_folder(spark, None, "job") != output_folder(spark, None, "job")
 
 
+def test_a_scope_frees_only_what_was_staged_in_it(spark):
+    outside = stage(spark.range(5))
+    with staging_scope():
+        (inside,) = stage(outside.coalesce(1)).inputFiles()
+    assert outside.count() == 5 and not files.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
