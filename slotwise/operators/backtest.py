@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.bids import paced_value_bid
+from slotwise.functions.bids import MAX_PACED_BID, MIN_BID, paced_value_bid
 from slotwise.functions.money import total
 from slotwise.functions.pacing import Fields, Pacer, SmoothedPacer, pacer_states
 from slotwise.operators.auction import MAX_REQUEST_ROWS, AuctionRules, expected_revenue, is_eligible
@@ -74,9 +74,11 @@ def _rivals_in_crowds(ads: DataFrame) -> DataFrame:
     return lookup(entrants, leaders, ["request_id"]).withColumn("rival", rival).drop("leaders")
 
 
-def _offer_against_rival(rules: AuctionRules, row: Fields, state: Fields) -> Offer:
+def _offer_against_rival(
+    rules: AuctionRules, bid_limits: tuple[float, float], row: Fields, state: Fields
+) -> Offer:
     rate, to_beat = row["predicted_ctr"], row["rival_score"]
-    bid = paced_value_bid(row["click_value"], rate, state["multiplier"])
+    bid = paced_value_bid(row["click_value"], rate, state["multiplier"], *bid_limits)
     ahead = (bid * rate > to_beat) | ((bid * rate == to_beat) & (bid <= row["rival_bid"]))
     return Offer(bid, row["unopposed"] | ahead, rules.price(bid, rate, to_beat, row["unopposed"]))
 
@@ -87,6 +89,7 @@ def backtest_campaigns(
     rules: AuctionRules = AuctionRules(slots=1),
     pacer: Pacer = SmoothedPacer(),
     max_group_rows: int = MAX_GROUP_ROWS,
+    bid_limits: tuple[float, float] = (MIN_BID, MAX_PACED_BID),
 ) -> DataFrame:
     """Hour by hour, what each campaign would have won had it bid its paced expected value."""
     day = F.col("requested_at").cast("date")
@@ -103,7 +106,7 @@ def backtest_campaigns(
         order=["requested_at", "request_id"],
         pacer=pacer,
         inputs=["click_value", "predicted_ctr", "unopposed", "rival_score", "rival_bid"],
-        offer=partial(_offer_against_rival, rules),
+        offer=partial(_offer_against_rival, rules, bid_limits),
     )
     replay_large = partial(replay.large_groups, max_group_rows=max_group_rows)
     replayed = by_group_size(

@@ -1,6 +1,7 @@
 """Bidding on scored impressions, whose logged ``bid_amount`` stands for the market price."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -70,12 +71,12 @@ def replay_bids(scored: DataFrame, rule: BidRule = BidRule()) -> DataFrame:
     )
 
 
-def compare_auction_types(scored: DataFrame, click_value: float = CLICK_VALUE) -> DataFrame:
+def compare_auction_types(scored: DataFrame, rule: BidRule = BidRule()) -> DataFrame:
     """The totals of ``replay_bids`` under the bid rule of each auction type."""
 
     def totals(auction_type: str) -> dict:
-        won = BidRule(click_value, auction_type).bid(F.col("y_prob")) >= F.col("bid_amount")
-        return {"auction_type": auction_type, **_win_counts(won), **_earnings(won, click_value)}
+        won = replace(rule, auction_type=auction_type).bid(F.col("y_prob")) >= F.col("bid_amount")
+        return {"auction_type": auction_type} | _win_counts(won) | _earnings(won, rule.click_value)
 
     return aggregate_rows(biddable(scored), map(totals, AUCTION_TYPES))
 

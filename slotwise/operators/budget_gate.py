@@ -1,10 +1,10 @@
 """The budget gate: go through a group's charges in order and accept each one that still fits.
 
-This is not a running sum, because a refused charge leaves its money to later, cheaper ones.
+This is not a running sum, because a refused charge leaves its money to later, cheaper ones. It is
+one only in groups that can pay for all their charges, and those stay in the JVM.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import TOLERANCE, total
-from slotwise.operators.ordering import SLICE, before_row, range_slice
+from slotwise.functions.nested import named
+from slotwise.operators.ordering import SLICE, before_row, range_slice, with_running_totals
 from slotwise.operators.reshape import union_all
 from slotwise.operators.sequential import (
     OPENS_GROUP,
@@ -21,7 +22,7 @@ from slotwise.operators.sequential import (
     in_group_order,
     with_arrays,
 )
-from slotwise.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
+from slotwise.operators.skew import MAX_GROUP_ROWS, lookup
 from slotwise.sources.workspace import checkpoint, stage
 
 
@@ -31,15 +32,14 @@ def gate(
     order: Sequence[str],
     *,
     already_spent: str | None = None,
-    census: DataFrame | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``accepted`` and ``spend_so_far`` to rows that have a ``price`` and a ``budget``.
 
     ``keys`` are never null, and rows that tie in ``order`` are copies that count once. ``budget``
     (null: no limit) and the optional column ``already_spent`` are the same throughout a group.
-    ``census`` is any cheaper superset of the rows to count the groups in. Groups above
-    ``max_group_rows`` are cut into slices that are replayed in parallel.
+    Groups are summed up first, so ``charges`` should be cheap to read again. Those above
+    ``max_group_rows`` are cut into slices that are worked on in parallel.
     """
     rows = charges.withColumns(
         {
@@ -47,17 +47,32 @@ def gate(
             "_opening": F.lit(0.0) if already_spent is None else F.col(already_spent),
         }
     )
-
-    def replay_in_slices(large: DataFrame) -> DataFrame:
-        large, cell = stage(large.distinct()), [*keys, SLICE]
-        sliced = stage(large.withColumn(SLICE, range_slice(large, keys, order)))
-        openings = _slice_openings(sliced, keys, order)
-        opened = lookup(sliced.drop("_opening"), openings, cell, "inner")
-        return _replay(opened, cell, order).drop(SLICE)
-
-    replay_whole = partial(_replay, keys=keys, order=order)
-    decided = by_group_size(rows, keys, replay_whole, replay_in_slices, max_group_rows, census)
-    return decided.drop("_limit", "_opening")
+    asked = F.max("_opening") + total(F.when(F.col("price") > 0, F.col("price")))
+    kinds = {"_is_short": asked > F.max("_limit"), "_is_large": F.count("*") > max_group_rows}
+    groups = rows.groupBy(*keys).agg(*named(kinds))
+    unusual = stage(groups.where(F.col("_is_short") | F.col("_is_large")))
+    marked = lookup(rows, unusual, keys).fillna(False, subset=list(kinds))
+
+    def decide(is_short: bool, is_large: bool) -> DataFrame:
+        own = marked.where((F.col("_is_short") == is_short) & (F.col("_is_large") == is_large))
+        own = stage(own.drop(*kinds).distinct()) if is_large else own.drop(*kinds)
+        if is_short:
+            return (_replay_in_slices if is_large else _replay)(own, keys, order)
+        once = own if is_large else in_group_order(own, keys, order).drop(OPENS_GROUP)
+        prices = {"spend_so_far": F.col("price")}
+        summed = with_running_totals(once, keys, order, prices, small_groups=not is_large)
+        spent = F.col("_opening") + F.col("spend_so_far")
+        return summed.select(*own.columns, *named({"accepted": True, "spend_so_far": spent}))
+
+    present = [(False, False), *unusual.select(*kinds).distinct().collect()]
+    return union_all(decide(*kind) for kind in present).drop("_limit", "_opening")
+
+
+def _replay_in_slices(large: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    cell = [*keys, SLICE]
+    sliced = stage(large.withColumn(SLICE, range_slice(large, keys, order)))
+    opened = lookup(sliced.drop("_opening"), _slice_openings(sliced, keys, order), cell, "inner")
+    return _replay(opened, cell, order).drop(SLICE)
 
 
 def charge_in_order(

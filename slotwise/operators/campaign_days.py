@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.bids import paced_value_bid
+from slotwise.functions.bids import MAX_PACED_BID, MIN_BID, paced_value_bid
 from slotwise.functions.calendar import HOURS_PER_DAY
 from slotwise.functions.money import CLICK_VALUE, per, total
 from slotwise.functions.nested import named
@@ -44,7 +44,6 @@ def _gate_days(
         lookup(charges, budgets, ["campaign_id"], how),
         CAMPAIGN_DAY,
         ["shown_at", "impression_id"],
-        census=charges,
         max_group_rows=max_group_rows,
     )
 
@@ -157,7 +156,11 @@ def pacing_schedule(decisions: DataFrame, pacer: Pacer) -> DataFrame:
 
 
 def paced_bids(
-    scored: DataFrame, campaigns: DataFrame, decisions: DataFrame, pacer: Pacer = SmoothedPacer()
+    scored: DataFrame,
+    campaigns: DataFrame,
+    decisions: DataFrame,
+    pacer: Pacer = SmoothedPacer(),
+    bid_limits: tuple[float, float] = (MIN_BID, MAX_PACED_BID),
 ) -> DataFrame:
     """Bid on each scored impression with the multiplier that was in force in its hour."""
     multipliers = _pacing_days(decisions, pacer).select(*CAMPAIGN_DAY, "state.multiplier")
@@ -170,5 +173,5 @@ def paced_bids(
         "impression_id",
         click_value().alias("value_per_click"),
         in_force.alias("pacing_multiplier"),
-        paced_value_bid(click_value(), F.col("y_prob"), in_force).alias("bid"),
+        paced_value_bid(click_value(), F.col("y_prob"), in_force, *bid_limits).alias("bid"),
     )

@@ -5,6 +5,7 @@ keeps that effect, while all requests of a day are still auctioned in parallel.
 """
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,39 +33,44 @@ def settle_days(
     """Auction each day, up to ``through``, and return every campaign's balance after each day.
 
     Each day's balances are one partition of the table at ``ledger_path``, derived from the
-    partition before it. A rerun starts after the last committed partition, so no day is charged
+    partition before it. A rerun settles again from the first day whose bids have changed, or from
+    the start if budgets or rules have, so it gives the result of a fresh run and charges no day
     twice. A campaign takes part for the whole of a day that it starts with money left.
     """
     spark = candidates.sparkSession
-    reader = spark.read.schema(BALANCE_SCHEMA)
-    settled = [
-        name
-        for name in files.list_names(spark, ledger_path)
-        if files.exists(spark, files.child(ledger_path, name, "_SUCCESS"))
-    ]
-    if settled:
-        balances = reader.parquet(files.child(ledger_path, settled[-1]))
-    else:
-        balances = _opening_balances(campaigns)
-
-    pending = _with_request_day(candidates)
-    if settled:
-        pending = pending.where(F.col("day") > date.fromisoformat(settled[-1].removeprefix("day=")))
-    if through is not None:
-        pending = pending.where(F.col("day") <= through)
-    pending = stage(pending, "day")
-
-    for day in sorted(row.day for row in pending.select("day").distinct().collect()):
-        path = files.child(ledger_path, f"day={day}")
-        _settle(pending.where(F.col("day") == day), balances, rules).write.parquet(
-            path, mode="overwrite"
-        )
-        balances = reader.parquet(path)
+    ads, balances = _with_request_day(candidates), _opening_balances(campaigns)
+    by_day = ads.groupBy("day").agg(*_checksums(ads)).collect()
+    bids_of = {day: tuple(sums) for day, *sums in by_day}
+    # A day can lose all its bids, to earlier rows of its requests that arrive late.
+    stored = (name.removeprefix("day=") for name in files.list_names(spark, ledger_path))
+    known = {*bids_of, *map(date.fromisoformat, stored)}
+    days = sorted(day for day in known if through is None or day <= through)
+
+    history = sha256(repr((rules, tuple(balances.agg(*_checksums(balances)).first()))).encode())
+    paths, seals = {day: files.child(ledger_path, f"day={day}") for day in days}, {}
+    for day in days:
+        history.update(repr((day, bids_of.get(day))).encode())
+        # An empty file, written last, names the digest of all that the day's balances follow from.
+        seals[day] = files.child(paths[day], f"_settled_{history.hexdigest()}")
+    open_days = [day for day in days if not files.exists(spark, seals[day])]
+
+    pending = stage(ads.where(F.col("day").isin(open_days)), "day")
+    for day in days:
+        if day in open_days:
+            settled = _settle(pending.where(F.col("day") == day), balances, rules)
+            settled.write.parquet(paths[day], mode="overwrite")
+            files.write_bytes(spark, seals[day], b"")
+        balances = spark.read.schema(BALANCE_SCHEMA).parquet(paths[day])
 
     ledger_schema = f"{BALANCE_SCHEMA}, day date"
-    if not files.exists(spark, ledger_path):
+    if not days:
         return local_table(spark, [], ledger_schema)
-    return spark.read.schema(ledger_schema).parquet(ledger_path)
+    return spark.read.schema(ledger_schema).option("basePath", ledger_path).parquet(*paths.values())
+
+
+def _checksums(df: DataFrame) -> list[Column]:
+    """Aggregates that change if any row is added, removed or altered, whatever the row order."""
+    return [F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))]
 
 
 def _with_request_day(candidates: DataFrame) -> DataFrame:

@@ -90,7 +90,6 @@ class PacedReplay:
                 keys,
                 self.order,
                 already_spent="spent",
-                census=current,
                 max_group_rows=max_group_rows,
             ).withColumns(outcomes)
             replayed.append(stage(decided.select(*rows.columns, "multiplier", "bid", *outcomes)))

@@ -25,11 +25,18 @@ def bid_replay(
 
 
 def bid_replay_summary(
-    spark: SparkSession, data_dir: str, *, click_value: float = CLICK_VALUE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    click_value: float = CLICK_VALUE,
+    shading: float = BidRule.shading,
+    min_bid: float = BidRule.min_bid,
+    max_bid: float = BidRule.max_bid,
 ) -> DataFrame:
     """Sum up bidding without a budget under the second-price, first-price and VCG bid rules."""
     scored = read_table(spark, data_dir, "scored_impressions")
-    return bidding.compare_auction_types(scored, click_value)
+    rule = BidRule(click_value, shading=shading, min_bid=min_bid, max_bid=max_bid)
+    return bidding.compare_auction_types(scored, rule)
 
 
 def bidding_strategy_revenue(
@@ -54,37 +61,62 @@ def bidding_strategy_budgeted(
 
 
 def budget_masked_bids(
-    spark: SparkSession, data_dir: str, *, click_value: float = CLICK_VALUE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    click_value: float = CLICK_VALUE,
+    auction_type: str = BidRule.auction_type,
+    shading: float = BidRule.shading,
+    min_bid: float = BidRule.min_bid,
+    max_bid: float = BidRule.max_bid,
 ) -> DataFrame:
     """Plan each campaign's bids ahead, at the minimum bid once they would pass its budget."""
     return bidding.plan_masked_bids(
         read_table(spark, data_dir, "scored_impressions"),
         read_table(spark, data_dir, "campaigns"),
-        BidRule(click_value),
+        BidRule(click_value, auction_type, shading, min_bid, max_bid),
     )
 
 
-def _paced_bids(spark: SparkSession, data_dir: str, click_value: float, periods: int) -> DataFrame:
+def _paced_bids(spark: SparkSession, data_dir: str, rule: BidRule, periods: int) -> DataFrame:
     return bidding.replay_paced_bids(
         read_table(spark, data_dir, "scored_impressions"),
         read_table(spark, data_dir, "campaigns"),
-        BidRule(click_value),
+        rule,
         periods,
     )
 
 
 def paced_bid_replay(
-    spark: SparkSession, data_dir: str, *, click_value: float = CLICK_VALUE, periods: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    click_value: float = CLICK_VALUE,
+    auction_type: str = BidRule.auction_type,
+    shading: float = BidRule.shading,
+    min_bid: float = BidRule.min_bid,
+    max_bid: float = BidRule.max_bid,
+    periods: int = 10,
 ) -> DataFrame:
     """Replay each campaign's bids under its trial budget, rescaled from period to period."""
-    return _paced_bids(spark, data_dir, click_value, periods).select(
+    rule = BidRule(click_value, auction_type, shading, min_bid, max_bid)
+    return _paced_bids(spark, data_dir, rule, periods).select(
         "impression_id", "campaign_id", "period", "multiplier", "bid", "won", "cost"
     )
 
 
 def paced_replay_summary(
-    spark: SparkSession, data_dir: str, *, click_value: float = CLICK_VALUE, periods: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    click_value: float = CLICK_VALUE,
+    auction_type: str = BidRule.auction_type,
+    shading: float = BidRule.shading,
+    min_bid: float = BidRule.min_bid,
+    max_bid: float = BidRule.max_bid,
+    periods: int = 10,
 ) -> DataFrame:
     """Report each campaign's wins, profit and budget use under paced bidding."""
-    replayed = _paced_bids(spark, data_dir, click_value, periods)
+    rule = BidRule(click_value, auction_type, shading, min_bid, max_bid)
+    replayed = _paced_bids(spark, data_dir, rule, periods)
     return bidding.summarize_paced_bids(replayed, click_value)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.functions.bids import MAX_PACED_BID, MIN_BID
 from slotwise.functions.pacing import PidPacer, SmoothedPacer
 from slotwise.operators import campaign_days
+from slotwise.operators.auction import AuctionRules
 from slotwise.operators.backtest import backtest_campaigns, judge_backtest
 from slotwise.sources.tables import read_table
 
@@ -55,7 +57,12 @@ def pacing_pid(
 
 
 def value_bids(
-    spark: SparkSession, data_dir: str, *, alpha: float = SmoothedPacer.alpha
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alpha: float = SmoothedPacer.alpha,
+    min_bid: float = MIN_BID,
+    max_bid: float = MAX_PACED_BID,
 ) -> DataFrame:
     """Bid on each scored impression from its campaign's click value and current multiplier."""
     return campaign_days.paced_bids(
@@ -63,23 +70,48 @@ def value_bids(
         read_table(spark, data_dir, "campaigns"),
         _paced_decisions(spark, data_dir),
         SmoothedPacer(alpha=alpha),
+        (min_bid, max_bid),
     )
 
 
 def paced_campaign_backtest(
-    spark: SparkSession, data_dir: str, *, alpha: float = SmoothedPacer.alpha
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reserve_price: float = AuctionRules.reserve_price,
+    increment: float = AuctionRules.increment,
+    alpha: float = SmoothedPacer.alpha,
+    min_bid: float = MIN_BID,
+    max_bid: float = MAX_PACED_BID,
 ) -> DataFrame:
     """Back-test paced value bidding for every campaign against its logged rivals, for one slot."""
     return backtest_campaigns(
         read_table(spark, data_dir, "auction_bids"),
         read_table(spark, data_dir, "campaigns"),
-        pacer=SmoothedPacer(alpha=alpha),
+        AuctionRules(reserve_price, increment, slots=1),
+        SmoothedPacer(alpha=alpha),
+        bid_limits=(min_bid, max_bid),
     )
 
 
 def paced_backtest_targets(
-    spark: SparkSession, data_dir: str, *, alpha: float = SmoothedPacer.alpha
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reserve_price: float = AuctionRules.reserve_price,
+    increment: float = AuctionRules.increment,
+    alpha: float = SmoothedPacer.alpha,
+    min_bid: float = MIN_BID,
+    max_bid: float = MAX_PACED_BID,
 ) -> DataFrame:
     """Report which campaigns would spend their budget, near their target cost, if paced."""
-    hours = paced_campaign_backtest(spark, data_dir, alpha=alpha)
+    hours = paced_campaign_backtest(
+        spark,
+        data_dir,
+        reserve_price=reserve_price,
+        increment=increment,
+        alpha=alpha,
+        min_bid=min_bid,
+        max_bid=max_bid,
+    )
     return judge_backtest(hours, read_table(spark, data_dir, "campaigns"))

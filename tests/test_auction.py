@@ -18,7 +18,7 @@ from slotwise.plans import auctions
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table
 from tests import by_hand
-from tests.support import assert_rows, physical_plan, records, stored
+from tests.support import assert_rows, physical_plan, records, store, stored
 
 FIVE_ADS = [("a", 2.0, 0.1), ("b", 3.0, 0.2), ("c", 1.5, 0.3), ("d", 5.0, 0.05), ("e", 4.0, 0.15)]
 
@@ -125,3 +125,45 @@ def test_daily_settlement_resumes_without_charging_twice(spark, awkward_tables,
     for _ in range(2):
         assert_rows(settle(), settled_by_hand(awkward_tables))
     assert read_table(spark, tmp_path, "campaign_balances").agg(F.min("balance")).first()[0] == 0
+
+
+def test_bids_that_arrive_for_a_settled_day_are_auctioned(spark, awkward_tables, tmp_path):
+    bids = sorted(stored(awkward_tables, "auction_bids"), key=lambda row: row["requested_at"])
+    first_day = bids[0]["requested_at"].date()
+    early = {row["request_id"] for row in bids if row["requested_at"].date() == first_day}
+    store(tmp_path, "campaigns", stored(awkward_tables, "campaigns"), awkward_tables)
+
+    def settle(rows):
+        folder = store(tmp_path, "auction_bids", rows, awkward_tables)
+        result = auctions.auction_daily_budget_rounds(spark, folder, output_dir=tmp_path)
+        assert_rows(result, settled_by_hand(folder))
+        return set((tmp_path / "campaign_balances.parquet" / f"day={first_day}").iterdir())
+
+    half = [row for row in bids if row["request_id"] in early or row["request_id"] % 2]
+    assert len(half) < len(bids)
+    assert settle(half) == settle(bids)
+
+
+@pytest.mark.parametrize(
+    ("job", "revenue"),
+    [
+        (auctions.auction_platform_totals, "total_revenue"),
+        (auctions.auction_budget_replay, "spend"),
+        (auctions.auction_daily_budget_rounds, "spend"),
+        (auctions.ranking_strategy_comparison, "total_revenue"),
+        (auctions.revenue_lift_over_seeds, "quality_revenue"),
+        (auctions.quality_weight_sweep, "total_revenue"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_one_slot_without_a_reserve_earns_nothing(spark, awkward_tables, job, revenue):
+    rows = records(job(spark, awkward_tables, slots=1, reserve_price=0.0))
+    assert rows and all(row[revenue] <= 0 for row in rows)
+
+
+def test_all_candidates_are_priced_with_the_given_increment(spark, awkward_tables):
+    bids = {(r["request_id"], r["list_index"]): r for r in stored(awkward_tables, "auction_bids")}
+    priced = records(
+        auctions.gsp_price_all(spark, awkward_tables, increment=1e9, reserve_price=1e9)
+    )
+    assert all(row["price"] == bids[row["request_id"], row["list_index"]]["bid"] for row in priced)

@@ -14,7 +14,7 @@ from slotwise.operators.campaign_days import gate_impressions
 from slotwise.plans import bidding, bidding_sql, budgets, budgets_sql
 from slotwise.sources.tables import local_table, read_table
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, store, stored
+from tests.support import assert_matches_sql, assert_rows, physical_plan, records, store, stored
 
 PACED_COLUMNS = ("impression_id", "campaign_id", "period", "multiplier", "bid", "won", "cost")
 
@@ -39,6 +39,18 @@ def test_gate_lets_cheaper_charges_in_after_a_refusal(spark, max_group_rows):
     assert_rows(decided.select("key", "turn", "accepted", "spend_so_far"), expected)
 
 
+@pytest.mark.parametrize("max_group_rows", [10_000, 5], ids=["in one task", "sliced"])
+def test_groups_within_their_budget_never_enter_python(spark, max_group_rows):
+    rows = [
+        (key, n, 1.0, budget, 2.0) for key, budget in (("a", None), ("b", 12.0)) for n in range(10)
+    ]
+    schema = "key string, turn int, price double, budget double, spent double"
+    charges = local_table(spark, rows, schema)
+    decided = gate(charges, ["key"], ["turn"], already_spent="spent", max_group_rows=max_group_rows)
+    assert "Arrow" not in physical_plan(decided)
+    assert_rows(decided, [(*row, True, row[1] + 3.0) for row in rows])
+
+
 def test_smoothed_pacer_steers_toward_the_even_schedule():
     def at_noon(spent):
         return SmoothedPacer().advance(SmoothedPacer.initial, 11, spent, 100.0)["multiplier"]
@@ -72,6 +84,25 @@ def test_bid_rules():
         BidRule(auction_type="dutch")
 
 
+@pytest.mark.parametrize("job", [bidding.paced_bid_replay, bidding.budget_masked_bids])
+def test_shading_by_half_bids_like_half_the_click_value(spark, awkward_tables, job):
+    shaded = job(spark, awkward_tables, auction_type="first_price", shading=0.5)
+    assert_rows(shaded, job(spark, awkward_tables, click_value=2.5).collect())
+
+
+def test_bid_limits_and_prices_reach_the_summaries_and_the_backtest(spark, awkward_tables):
+    flat = {"min_bid": 0.25, "max_bid": 0.25}
+    bids = records(budgets.value_bids(spark, awkward_tables, **flat))
+    assert {row["bid"] for row in bids} == {0.25}
+    by_type = records(bidding.bid_replay_summary(spark, awkward_tables, **flat))
+    assert len({row["won_impressions"] for row in by_type}) == 1
+    paced = records(bidding.paced_replay_summary(spark, awkward_tables, **flat))
+    assert all(row["total_cost"] <= 0.25 * row["won_impressions"] for row in paced)
+    dear = {"reserve_price": 1e9, "increment": 1e9, **flat}
+    hours = records(budgets.paced_campaign_backtest(spark, awkward_tables, **dear))
+    assert all(row["round_spend"] == 0.25 * row["round_impressions"] for row in hours)
+
+
 def paced_by_hand(folder, periods=10):
     tables = stored(folder, "scored_impressions"), stored(folder, "campaigns")
     return list(by_hand.paced_bids(*tables, periods))
