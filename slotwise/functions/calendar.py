@@ -61,8 +61,3 @@ def hour_start(time: Column) -> Column:
 def years_between(start: Column, end: Column) -> Column:
     """The elapsed 24-hour days, rounded down, in years of 365.25 days."""
     return F.floor((end - start).cast("long") / 86_400) / 365.25
-
-
-def as_instant(time: Column) -> Column:
-    """A wall-clock time read as UTC, to the second: the type that watermarks need."""
-    return F.timestamp_seconds((time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long"))

@@ -1,8 +1,8 @@
 """Campaign spend on the live impression stream: hourly windows, budgets and pacing.
 
-Spark's state store only remembers recent impression ids, to drop copies. Totals and balances live
-in stored tables and are updated by the batch operators, so a hot campaign is pre-aggregated or
-sliced as it is in a batch job, and never tied to one state partition.
+Copies are recognised in a stored log of arrivals, so files may come in any order and at any delay.
+Totals and balances live in stored tables and are updated by the batch operators, so a hot campaign
+is pre-aggregated or sliced as it is in a batch job, and never tied to one state partition.
 """
 
 import logging
@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.calendar import as_instant
+from slotwise.concurrency import run_together
+from slotwise.functions.calendar import HOURS_PER_DAY
 from slotwise.functions.pacing import Pacer, SmoothedPacer, pacer_states
 from slotwise.operators import traffic
 from slotwise.operators.budget_gate import gate
@@ -24,42 +25,43 @@ from slotwise.operators.campaign_days import (
 from slotwise.operators.skew import lookup
 from slotwise.sources import files
 from slotwise.sources.tables import read_table, stream_table
-from slotwise.sources.workspace import output_folder
-from slotwise.streaming.copies import thin_out_copies
-from slotwise.streaming.sinks import AppendTable, DailyTable, drain
+from slotwise.sources.workspace import output_folder, stage
+from slotwise.streaming.sinks import AppendTable, ArrivalLog, MergedTable, drain
 
 logger = logging.getLogger(__name__)
 
-# Impressions come in the order of ``logged_at``. A file may trail newer ones by this much, and ids
-# are remembered for as long; anything older can only be a copy.
-DELIVERY_SLACK = "1 day"
+# Windows are stored by periods of this many hours, and a micro-batch rewrites only its own.
+PERIOD_HOURS = 4
+CHARGE_ORDER = ("logged_at", "impression_id")
 
 WINDOW_SCHEMA = """
     campaign_id string, window_start timestamp_ntz, impressions bigint, clicks bigint,
-    spend double, ctr double, avg_cpc double, day date
+    spend double, ctr double, avg_cpc double, period int
 """
 BALANCE_SCHEMA = """
     campaign_id string, accepted bigint, refused bigint, spend double, pacing_multiplier double,
-    last_hour int, hourly_spend array<double>, day date
+    last_charge struct<logged_at: timestamp_ntz, impression_id: bigint>,
+    hourly_spend array<double>, day date
 """
 
 
-def _new_impressions(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None, slack: str, *columns: str
-) -> DataFrame:
-    arrivals = (
-        stream_table(spark, data_dir, "ad_impressions", files_per_batch)
-        .select("impression_id", "logged_at", "campaign_id", "bid_amount", *columns)
-        .transform(thin_out_copies, "impression_id")
-        .withColumn("arrival", as_instant(F.col("logged_at")))
-        .withWatermark("arrival", slack)
-    )
-    return arrivals.dropDuplicates(["impression_id", "arrival"]).drop("arrival")
+def _impressions(
+    spark: SparkSession, data_dir: str, folder: str, files_per_batch: int | None, *columns: str
+) -> tuple[DataFrame, ArrivalLog]:
+    """The stream of impressions, and the log in which its arrivals are kept."""
+    stream = stream_table(spark, data_dir, "ad_impressions", files_per_batch)
+    stream = stream.select(*CHARGE_ORDER, "campaign_id", "bid_amount", *columns)
+    return stream, ArrivalLog.of(stream, folder, "impression_id", "logged_at")
+
+
+def _period(time: str) -> Column:
+    hours = F.unix_date(F.col(time).cast("date")) * HOURS_PER_DAY + F.hour(time)
+    return F.floor(hours / PERIOD_HOURS).cast("int")
 
 
 def _add_to_windows(stored: DataFrame, impressions: DataFrame) -> DataFrame:
     windows = traffic.hourly_windows(impressions, earlier=stored)
-    return windows.withColumn("day", F.col("window_start").cast("date"))
+    return windows.withColumn("period", _period("window_start"))
 
 
 def stream_campaign_windows(
@@ -68,44 +70,72 @@ def stream_campaign_windows(
     *,
     output_dir: str | None = None,
     late_after_minutes: int = traffic.LATE_AFTER_MINUTES,
-    delivery_slack: str = DELIVERY_SLACK,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each campaign's hourly spend and clicks in ``campaign_windows`` as impressions arrive.
 
     An impression logged too long after it was shown goes to ``late_impressions`` instead. Their
-    number is logged and saved in ``late.json``. Files may come out of order by ``delivery_slack``;
-    older rows are taken for copies.
+    number is logged and saved in ``late.json``. No other row is lost, whenever its file comes.
     """
     folder = output_folder(spark, output_dir, "stream_campaign_windows")
-    windows = DailyTable(folder, "campaign_windows", WINDOW_SCHEMA)
+    stream, arrivals = _impressions(spark, data_dir, folder, files_per_batch, "shown_at", "click")
+    windows = MergedTable(folder, "campaign_windows", WINDOW_SCHEMA, "period")
     late = AppendTable(folder, "late_impressions", "impression_id bigint")
     is_late = traffic.is_late(late_after_minutes)
 
-    def count_batch(impressions: DataFrame, batch_id: int) -> None:
-        on_time = impressions.where(~is_late).withColumn("day", F.col("shown_at").cast("date"))
-        windows.update(on_time, batch_id, _add_to_windows)
-        late.append(impressions.where(is_late), batch_id)
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        new = arrivals.admit(batch, batch_id)
+        on_time = new.where(~is_late).withColumn("period", _period("shown_at"))
+        run_together(
+            batch.sparkSession,
+            lambda: windows.update(on_time, batch_id, _add_to_windows),
+            lambda: late.append(new.where(is_late), batch_id),
+        )
 
-    columns = ["shown_at", "click"]
-    arrivals = _new_impressions(spark, data_dir, files_per_batch, delivery_slack, *columns)
-    drain(arrivals, folder, count_batch, interval)
+    drain(stream, folder, count_batch, interval)
     late_count = late.read(spark).count()
     logger.info("%d impressions have come too late to be counted", late_count)
     files.write_json(spark, files.child(folder, "late.json"), {"late_impressions": late_count})
-    return windows.read(spark).drop("day")
+    return windows.read(spark).drop("period")
 
 
-def _charge_balances(pacer: Pacer, stored: DataFrame, charges: DataFrame) -> DataFrame:
-    opening = lookup(charges, stored.select(*CAMPAIGN_DAY, "spend"), CAMPAIGN_DAY)
-    decided = gate(
-        opening.fillna({"spend": 0.0}),
-        CAMPAIGN_DAY,
-        ["logged_at", "impression_id"],
-        already_spent="spend",
-        census=charges,
+def _charges(impressions: DataFrame, budgets: DataFrame) -> DataFrame:
+    priced = impressions.where(F.col("bid_amount") >= 0)
+    charges = priced.select(*CAMPAIGN_DAY, *CHARGE_ORDER, F.col("bid_amount").alias("price"))
+    return lookup(charges, budgets, ["campaign_id"], "inner")
+
+
+def _charge_in_order(
+    pacer: Pacer, arrivals: ArrivalLog, budgets: DataFrame, stored: DataFrame, charges: DataFrame
+) -> DataFrame:
+    """Add charges to the stored balances.
+
+    If one precedes a charge that was already made, later decisions may change, so that campaign's
+    day is replayed from the log of arrivals.
+    """
+    position = F.struct(*CHARGE_ORDER)
+    spans = charges.groupBy(*CAMPAIGN_DAY).agg(
+        F.min(position).alias("first_new"), F.max(position).alias("last_new")
     )
+    spans = stage(spans.join(stored.select(*CAMPAIGN_DAY, "last_charge"), CAMPAIGN_DAY, "full"))
+    upset = spans.where(F.col("first_new") < F.col("last_charge")).select(*CAMPAIGN_DAY)
+    if days := [row.day for row in upset.select("day").distinct().collect()]:
+        whole_days = _charges(arrivals.of_days(charges.sparkSession, days), budgets)
+        replayed = lookup(whole_days, upset, CAMPAIGN_DAY, "left_semi")
+        charges = stage(lookup(charges, upset, CAMPAIGN_DAY, "left_anti").unionByName(replayed))
+        stored = lookup(stored, upset, CAMPAIGN_DAY, "left_anti")
+
+    latest = spans.select(*CAMPAIGN_DAY, F.greatest("last_charge", "last_new").alias("last_charge"))
+    return _charge_balances(pacer, stored.drop("last_charge"), charges, latest)
+
+
+def _charge_balances(
+    pacer: Pacer, stored: DataFrame, charges: DataFrame, latest: DataFrame
+) -> DataFrame:
+    opening = lookup(charges, stored.select(*CAMPAIGN_DAY, "spend"), CAMPAIGN_DAY)
+    opening = opening.fillna({"spend": 0.0})
+    decided = gate(opening, CAMPAIGN_DAY, CHARGE_ORDER, already_spent="spend")
     measures = {"tried": F.count("*"), "taken": F.count_if("accepted"), "paid": accepted_spend()}
     added = hourly_arrays(decided, [*CAMPAIGN_DAY, "budget"], F.hour("logged_at"), measures)
 
@@ -116,20 +146,20 @@ def _charge_balances(pacer: Pacer, stored: DataFrame, charges: DataFrame) -> Dat
         return F.coalesce(name, F.lit(0)) + amount
 
     hourly_spend = F.coalesce(F.zip_with("hourly_spend", "paid", lambda a, b: a + b), "paid")
-    active_hours = F.transform("tried", lambda tried, hour: F.when(tried > 0, hour))
-    last_hour = F.greatest("last_hour", F.array_max(active_hours))
+    last_hour = F.hour("last_charge.logged_at")
     state = F.get(pacer_states(pacer, hourly_spend, F.col("budget")), last_hour - 1)
     updates = {
         "accepted": plus_stored("accepted", day_total("taken", "long")),
         "refused": plus_stored("refused", day_total("tried", "long") - day_total("taken", "long")),
         "spend": day_total(hourly_spend, "double"),
         "pacing_multiplier": F.coalesce(state["multiplier"], F.lit(1.0)),
-        "last_hour": last_hour,
         "hourly_spend": hourly_spend,
     }
     untouched = F.col("tried").isNull()
-    return stored.join(added, CAMPAIGN_DAY, "full").select(
+    merged = latest.join(stored, CAMPAIGN_DAY, "left").join(added, CAMPAIGN_DAY, "left")
+    return merged.select(
         *CAMPAIGN_DAY,
+        "last_charge",
         *[F.when(untouched, F.col(name)).otherwise(v).alias(name) for name, v in updates.items()],
     )
 
@@ -140,31 +170,26 @@ def stream_budget_pacing(
     *,
     output_dir: str | None = None,
     alpha: float = SmoothedPacer.alpha,
-    delivery_slack: str = DELIVERY_SLACK,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Enforce daily budgets, and keep each campaign's pacing multiplier current.
 
-    Impressions are charged on arrival. The table ``campaign_pacing`` holds each campaign's day so
-    far, with the multiplier that was in force at its latest impression. Rows that trail the newest
-    by more than ``delivery_slack`` are taken for copies.
+    Impressions are charged in the order in which they were logged, whenever their files come. The
+    table ``campaign_pacing`` holds each campaign's day so far, with the multiplier that was in
+    force at its latest impression.
     """
     folder = output_folder(spark, output_dir, "stream_budget_pacing")
-    balances = DailyTable(folder, "campaign_pacing", BALANCE_SCHEMA)
-
-    def charge_batch(impressions: DataFrame, batch_id: int) -> None:
-        budgets = paced_campaigns(read_table(impressions.sparkSession, data_dir, "campaigns"))
-        priced = impressions.where(F.col("bid_amount") >= 0)
-        charges = (
-            lookup(priced, budgets.drop("click_value"), ["campaign_id"], "inner")
-            .withColumn("day", F.col("logged_at").cast("date"))
-            .withColumnRenamed("bid_amount", "price")
-        )
-        balances.update(charges, batch_id, partial(_charge_balances, SmoothedPacer(alpha=alpha)))
+    stream, arrivals = _impressions(spark, data_dir, folder, files_per_batch)
+    balances = MergedTable(folder, "campaign_pacing", BALANCE_SCHEMA)
+
+    def charge_batch(batch: DataFrame, batch_id: int) -> None:
+        campaigns = read_table(batch.sparkSession, data_dir, "campaigns")
+        budgets = paced_campaigns(campaigns).drop("click_value")
+        merge = partial(_charge_in_order, SmoothedPacer(alpha=alpha), arrivals, budgets)
+        balances.update(_charges(arrivals.admit(batch, batch_id), budgets), batch_id, merge)
 
-    arrivals = _new_impressions(spark, data_dir, files_per_batch, delivery_slack)
-    drain(arrivals, folder, charge_batch, interval)
+    drain(stream, folder, charge_batch, interval)
     return balances.read(spark).select(
         *CAMPAIGN_DAY, "accepted", "refused", "spend", "pacing_multiplier"
     )

@@ -8,7 +8,7 @@ from slotwise.functions.probability import calibration_error, log_loss
 from slotwise.operators.reliability import MAX_CALIBRATION_ERROR
 from slotwise.sources.tables import stream_table
 from slotwise.sources.workspace import output_folder
-from slotwise.streaming.sinks import DailyTable, drain
+from slotwise.streaming.sinks import MergedTable, drain
 
 DAILY_CALIBRATION_SCHEMA = """
     day date, row_count bigint, clicks bigint, mean_pred double, logloss double, ece double,
@@ -42,11 +42,7 @@ def stream_calibration_monitor(
     The state is a few sums per day, so no watermark is needed and every row counts, however late.
     """
     folder = output_folder(spark, output_dir, "stream_calibration_monitor")
-    table = DailyTable(folder, "daily_calibration", DAILY_CALIBRATION_SCHEMA)
-
-    def replace_days(updated: DataFrame, batch_id: int) -> None:
-        table.update(updated, batch_id, lambda stored, changes: changes)
-
+    table = MergedTable(folder, "daily_calibration", DAILY_CALIBRATION_SCHEMA)
     days = daily_calibration(stream_table(spark, data_dir, "scored_impressions", files_per_batch))
-    drain(days, folder, replace_days, interval, output_mode="update")
+    drain(days, folder, lambda updated, _: table.replace(updated), interval, output_mode="update")
     return table.read(spark).select(*days.columns)

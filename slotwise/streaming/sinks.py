@@ -1,20 +1,22 @@
 """Parquet sinks that a stream can feed exactly once.
 
-After a stop, Spark repeats the last micro-batch under the same id and with the same rows. Both
-sinks use that id to make the repeat harmless.
+After a stop, Spark repeats the last micro-batch under the same id and with the same rows. All sinks
+use that id to make the repeat harmless.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, table_path
+from slotwise.sources.workspace import staging_scope
 
-logger = logging.getLogger(__name__)
+# The day under which rows without a time are logged.
+_UNDATED = date(1970, 1, 1)
 
 
 def drain(
@@ -27,20 +29,17 @@ def drain(
     """Feed ``write_batch`` from where the last run in ``folder`` stopped.
 
     Ends once the files present at the start are done; with an ``interval``, such as
-    ``"1 minute"``, it looks for new files that often until it is stopped.
+    ``"1 minute"``, it looks for new files that often until it is stopped. What a micro-batch
+    stages is freed when it ends.
     """
 
-    def write_once_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def write_and_free(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope():
+            write_batch(batch, batch_id)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     query = (
-        stream.writeStream.foreachBatch(write_once_computed)
+        stream.writeStream.foreachBatch(write_and_free)
         .outputMode(output_mode)
         .option("checkpointLocation", files.child(folder, "progress"))
         .trigger(**trigger)
@@ -50,9 +49,6 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%d rows were older than the watermark and were taken for copies", dropped)
 
 
 @dataclass(frozen=True)
@@ -71,6 +67,18 @@ class _Table:
             return local_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
+    def _partitions(self, spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+        """The rows of some partitions, without listing the files of the others."""
+        stored = {f"{column}={value}" for value in values} & set(files.list_names(spark, self.path))
+        if not stored:
+            return local_table(spark, [], self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[files.child(self.path, name) for name in sorted(stored)])
+
+    def _replace_partitions(self, rows: DataFrame, *columns: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).parquet(self.path)
+
 
 class AppendTable(_Table):
     """A table that only grows. Each micro-batch owns one partition of it."""
@@ -80,13 +88,57 @@ class AppendTable(_Table):
         rows.write.mode("overwrite").parquet(files.child(self.path, f"batch={batch_id}"))
 
 
-class DailyTable(_Table):
-    """A table partitioned by ``day``, of which a micro-batch rewrites only the days it touches."""
+@dataclass(frozen=True)
+class ArrivalLog(_Table):
+    """Each row that a stream has delivered, once, partitioned by ``day`` and ``batch``.
+
+    Copies share their id and their time, so a micro-batch is compared only with the stored rows of
+    its own days and span of time. That needs no watermark: a row counts however late it comes.
+    """
+
+    id_column: str
+    time_column: str
+
+    @classmethod
+    def of(cls, stream: DataFrame, folder: str, id_column: str, time_column: str) -> "ArrivalLog":
+        """The table ``arrivals`` in ``folder``, for the rows of a stream."""
+        schema = f"{stream.schema.toDDL()}, day date, batch bigint"
+        return cls(folder, "arrivals", schema, id_column, time_column)
+
+    def of_days(self, spark: SparkSession, days: Iterable) -> DataFrame:
+        """The stored rows of some days."""
+        return self._partitions(spark, "day", days)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows that no earlier micro-batch had, without their copies."""
+        spark, time = batch.sparkSession, F.col(self.time_column)
+        dated = batch.withColumn("day", F.coalesce(time.cast("date"), F.lit(_UNDATED)))
+        days, first, last = dated.agg(
+            F.collect_set(F.col("day").cast("string")),
+            F.min(time).cast("string"),
+            F.max(time).cast("string"),
+        ).first()
+        span = [F.lit(end).cast("timestamp_ntz") for end in (first, last)]
+        in_span = time.isNull() | time.between(*span)
+        earlier = self.of_days(spark, days).where(in_span & (F.col("batch") < batch_id))
+
+        # Whole rows are combined before the shuffle, so a flood of copies never meets in one task.
+        new = dated.distinct().join(earlier.select(self.id_column), self.id_column, "left_anti")
+        stamped = new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
+        self._replace_partitions(stamped, "day", "batch")
+        return self.of_days(spark, days).where(F.col("batch") == batch_id).drop("batch")
+
+
+@dataclass(frozen=True)
+class MergedTable(_Table):
+    """A table of which a micro-batch rewrites only the values of ``partition`` that it touches."""
+
+    partition: str = "day"
 
     def update(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the days that occur in ``changes`` by ``merge(their stored rows, changes)``.
+        """Replace the partitions that occur in ``changes`` by ``merge(their rows, changes)``.
 
         The new rows are first written aside and marked with the batch id. A repeated batch finds
         them there and only publishes them again, so it never merges into its own result.
@@ -95,10 +147,12 @@ class DailyTable(_Table):
         pending = files.child(self.folder, f"{self.name}.pending")
         complete = files.child(pending, f"_batch_{batch_id}")
         if not files.exists(spark, complete):
-            days = [row.day for row in changes.select("day").distinct().collect()]
-            stored = self.read(spark).where(F.col("day").isin(days))
-            merge(stored, changes).write.mode("overwrite").parquet(pending)
+            touched = [value for (value,) in changes.select(self.partition).distinct().collect()]
+            merged = merge(self._partitions(spark, self.partition, touched), changes)
+            merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(pending)
             files.write_bytes(spark, complete, b"")
-        merged = spark.read.schema(self.schema).parquet(pending)
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day").parquet(self.path)
+        self.replace(spark.read.schema(self.schema).parquet(pending))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which is harmless to repeat."""
+        self._replace_partitions(rows, self.partition)

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever their batches, redeliveries and failures."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotwise.sources import files
+from slotwise.sources.workspace import shared_folder
 from slotwise.streaming import campaigns, listings, monitor, sinks
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, run_sql, stored
@@ -58,7 +61,7 @@ def test_stream_survives_restarts_and_a_failure_after_writing(
 
     feed.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks.DailyTable, "update", fail_after(sinks.DailyTable.update))
+        patch.setattr(sinks.MergedTable, "replace", fail_after(sinks.MergedTable.replace))
         patch.setattr(sinks.AppendTable, "append", fail_after(sinks.AppendTable.append))
         job(spark, feed.folder, output_dir=output)
 
@@ -69,18 +72,39 @@ def test_stream_survives_restarts_and_a_failure_after_writing(
     assert_matches_sql(result, STATEMENTS[job], awkward_tables)
 
 
-def test_files_out_of_order_count_within_the_slack_and_warn_beyond(
-    spark, tiny_tables, tmp_path, caplog
+@pytest.mark.parametrize(
+    "job", [campaigns.stream_campaign_windows, campaigns.stream_budget_pacing], ids=[
+        "windows", "pacing"
+    ]
+)
+def test_files_in_every_order_with_a_restart_and_redelivery_lose_nothing(
+    spark, awkward_tables, tmp_path, job
 ):
-    job = campaigns.stream_campaign_windows
-    feed = Feed(tiny_tables, tmp_path / "data", "ad_impressions", ["logged_at"])
+    def deliver_in(order):
+        folder = tmp_path / "".join(map(str, order))
+        feed = Feed(awkward_tables, folder / "data", *FEEDS[job][:2])
+        for thirds in (order[:2], (order[2], order[0])):
+            for third in thirds:
+                feed.deliver(third)
+            files_per_batch = 1 if thirds == order[:2] else None
+            result = job(spark, feed.folder, output_dir=folder, files_per_batch=files_per_batch)
+        assert_matches_sql(result, STATEMENTS[job], awkward_tables)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(deliver_in, permutations(range(3))))
+
+
+def test_a_file_that_is_many_days_behind_counts_and_staged_tables_are_freed(
+    spark, tiny_tables, tmp_path
+):
+    job = campaigns.stream_budget_pacing
+    feed = Feed(tiny_tables, tmp_path / "data", *FEEDS[job][:2])
     for third in (2, 1, 0):
         feed.deliver(third)
-    result = job(spark, feed.folder, files_per_batch=1, delivery_slack="30 days")
+    before = files.list_names(spark, shared_folder(spark))
+    result = job(spark, feed.folder, output_dir=tmp_path, files_per_batch=1)
     assert_matches_sql(result, STATEMENTS[job], tiny_tables)
-    assert "taken for copies" not in caplog.text
-    job(spark, feed.folder, files_per_batch=1)
-    assert "taken for copies" in caplog.text
+    assert set(files.list_names(spark, shared_folder(spark))) <= set(before)
 
 
 def test_late_impressions_are_set_aside_and_counted(spark, awkward_tables, tmp_path):
