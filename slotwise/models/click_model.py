@@ -2,27 +2,30 @@
 
 A model is stored as the tables ``model_embeddings`` (one row per categorical value) and
 ``model_layers`` (one row per unit). Trained models add ``model.json``, which names their inputs.
+The layers have the size that their recipe gives them. The embeddings grow with the log, so they
+travel to the tasks only if they are few, and are otherwise joined to the rows that use them.
 """
 
 import io
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.probability import sigmoid
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.network import NEUTRAL_PARTS, Weights, score_terms
-from slotwise.models.shards import input_columns, input_matrices
 from slotwise.models.vocabulary import Vocabulary
-from slotwise.operators.encoding import FeatureSet
+from slotwise.operators.encoding import FeatureSet, codes_of
+from slotwise.operators.skew import lookup
 from slotwise.sources import files
-from slotwise.sources.tables import read_table, table_path
+from slotwise.sources.tables import read_table, table_path, write_table
 
 # The inputs of a model whose tables come without a ``model.json``.
 SERVING_FEATURES = FeatureSet(
@@ -31,86 +34,104 @@ SERVING_FEATURES = FeatureSet(
 )
 TERMS = ("linear_term", "pairwise_term", "tower_term")
 TOP_POSITION = 1.0
-# Models are broadcast, so larger tables are refused. Trained models stay far below this.
-MAX_TABLE_ROWS = 2_000_000
+# Embeddings of up to this many codes are broadcast.
+MAX_BROADCAST_CODES = 65_536
 MANIFEST = "model.json"
 _CALIBRATOR_LAYER = "platt"
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """The inputs, vocabulary and weights of a model, and its calibrator if it has one.
+    """The inputs, vocabulary, embedding table and layer weights of a model, and its calibrator.
 
-    Codes are clamped to the vocabulary. Numbers are clamped to ``number_limits``, if given: the
-    lowest values of all numeric inputs, and their highest.
+    A model that ``takes_request_codes`` is the one whose codes the ad server sends in requests.
     """
 
     features: FeatureSet
     vocabulary: Vocabulary
+    embeddings: DataFrame
     weights: Weights
     calibrator: Calibrator | None = None
     factorized: bool = True
-    number_limits: Sequence[Sequence[float]] | None = None
-
-    def with_terms(self, encoded: DataFrame) -> DataFrame:
-        """Add the three ``TERMS`` of the log-odds to rows that hold codes and numbers."""
-        terms = self._terms(encoded)
-        return encoded.withColumns({name: terms[name] for name in TERMS})
-
-    def probability(self, encoded: DataFrame, **replaced: Column) -> Column:
-        """The uncalibrated click probability of each row, with some inputs ``replaced``."""
-        terms = self._terms(encoded, **replaced)
+    takes_request_codes: bool = False
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Make rows that hold the inputs as values and numbers ready to be scored."""
+        return self.with_embeddings(self.vocabulary.encode(rows))
+
+    def with_embeddings(self, encoded: DataFrame) -> DataFrame:
+        """Make rows that hold codes and numbers ready to be scored. Codes are clamped."""
+        if self._is_small:
+            return encoded
+        joined = keyed = encoded.withColumns(
+            {f"_code_{name}": self.vocabulary.clamped(name) for name in self.features.sparse}
+        )
+        for name in self.features.sparse:
+            key = f"_code_{name}"
+            own = codes_of(self.embeddings, name).select("code", _code_weights())
+            own = own.toDF(key, f"_weights_{name}")
+            joined = lookup(joined, own, [key], census=keyed).drop(key)
+        return joined
+
+    def with_terms(self, ready: DataFrame) -> DataFrame:
+        """Add the three ``TERMS`` of the log-odds to rows that are ready to be scored."""
+        terms = self._terms()
+        return ready.withColumns({name: terms[name] for name in TERMS})
+
+    def probability(self, **replaced: Column) -> Column:
+        """The uncalibrated click probability of a ready row, with some numbers ``replaced``."""
+        terms = self._terms(**replaced)
         return sigmoid(sum(terms[name] for name in TERMS))
 
-    def neutral_probability(self, encoded: DataFrame) -> Column:
+    def neutral_probability(self) -> Column:
         """``probability`` as if shown on top, so that an ad's past position does not favour it."""
-        return self.probability(encoded, ad_position=F.lit(TOP_POSITION))
+        return self.probability(ad_position=F.lit(TOP_POSITION))
 
     def calibrated(self, probability: Column) -> Column:
         """A probability after the model's calibrator, if there is one."""
         return probability if self.calibrator is None else self.calibrator.apply(probability)
 
-    def _terms(self, encoded: DataFrame, **replaced: Column) -> Column:
-        weights = encoded.sparkSession.sparkContext.broadcast(self.weights)
-        offsets, factorized = self.vocabulary.offsets, self.factorized
-        last_codes = np.array(list(self.vocabulary.sizes.values()), dtype=int) - 1
-        lowest, highest = self.number_limits or (-np.inf, np.inf)
+    @property
+    def _is_small(self) -> bool:
+        return sum(self.vocabulary.sizes.values()) <= MAX_BROADCAST_CODES
+
+    @cached_property
+    def _shared_weights(self) -> Broadcast:
+        """The layers, and for a small model the weights of all codes in the order of their ids."""
+        matrix = None
+        if self._is_small:
+            place = F.array_position(F.lit(list(self.features.sparse)), F.col("feature"))
+            listed = self.embeddings.select(place.alias("place"), "code", _code_weights())
+            in_order = [("place", "ascending"), ("code", "ascending")]
+            matrix = _as_matrix(listed.where("place > 0").toArrow().sort_by(in_order)["weights"])
+        return self.embeddings.sparkSession.sparkContext.broadcast((self.weights, matrix))
+
+    def _terms(self, **replaced: Column) -> Column:
+        shared, factorized, sparse = self._shared_weights, self.factorized, self.features.sparse
 
         @F.arrow_udf(", ".join(f"{name} double" for name in TERMS))
         def click_model_terms(*inputs: pa.Array) -> pa.Array:
-            codes, numbers = input_matrices(len(offsets), inputs)
-            ids = np.clip(codes, 0, last_codes) + offsets
-            terms = score_terms(weights.value, ids, np.clip(numbers, lowest, highest), factorized)
+            (layers, matrix), categories, rows = shared.value, inputs[: len(sparse)], len(inputs[0])
+            if matrix is None:
+                matrix = np.vstack([_as_matrix(joined) for joined in categories])
+                categories = np.arange(len(matrix)).reshape(-1, rows)
+            of_codes = {"codes.linear_weight": matrix[:, 0], "codes.embedding": matrix[:, 1:]}
+            numbers = np.column_stack([np.empty((rows, 0)), *inputs[len(sparse) :]])
+            terms = score_terms(layers | of_codes, np.column_stack(categories), numbers, factorized)
             return pa.StructArray.from_arrays(list(terms), TERMS)
 
-        return click_model_terms(*input_columns(self.features, **replaced))
+        categories = self.vocabulary.ids() if self._is_small else [f"_weights_{n}" for n in sparse]
+        numbers = [replaced.get(name, F.col(name)).cast("double") for name in self.features.dense]
+        return click_model_terms(*categories, *numbers)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model. Its manifest comes last, so a folder that has one is complete."""
-        tables = {"model_embeddings": self._embeddings(), "model_layers": self._layers()}
-        for name, table in tables.items():
-            content = io.BytesIO()
-            pq.write_table(table, content)
-            files.write_bytes(spark, table_path(folder, name), content.getvalue())
-        manifest = {
-            "sparse": self.features.sparse,
-            "dense": self.features.dense,
-            "factorized": self.factorized,
-            "number_limits": self.number_limits,
-        }
-        files.write_json(spark, files.child(folder, MANIFEST), manifest)
-
-    def _embeddings(self) -> pa.Table:
-        listed = self.vocabulary.values
-        return pa.table(
-            {
-                "feature": [name for name, values in listed.items() for _ in values],
-                "code": np.hstack([np.arange(len(v), dtype=np.int32) for v in listed.values()]),
-                "value_name": [value for values in listed.values() for value in values],
-                "linear_weight": self.weights["codes.linear_weight"],
-                "embedding": list(self.weights["codes.embedding"]),
-            }
-        )
+        write_table(self.embeddings, folder, "model_embeddings")
+        content = io.BytesIO()
+        pq.write_table(self._layers(), content)
+        files.write_bytes(spark, table_path(folder, "model_layers"), content.getvalue())
+        settings = {"factorized": self.factorized, "takes_request_codes": self.takes_request_codes}
+        files.write_json(spark, files.child(folder, MANIFEST), asdict(self.features) | settings)
 
     def _layers(self) -> pa.Table:
         layers = [name.removesuffix(".bias") for name in self.weights if name.endswith(".bias")]
@@ -127,20 +148,13 @@ class ClickModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
-        """Read a stored model, taking all layer sizes from its weights."""
+        """Open a stored model, taking all layer sizes from its weights."""
         features, settings = read_manifest(spark, folder)
-        embeddings = _read_bounded(spark, folder, "model_embeddings").sort_by("code")
-        units = _read_bounded(spark, folder, "model_layers").sort_by("unit")
-
-        listed = {name: embeddings.filter(pc.field("feature") == name) for name in features.sparse}
-        if absent := [name for name, rows in listed.items() if not rows.num_rows]:
-            raise ValueError(f"The model in {folder} has no embeddings for {', '.join(absent)}")
-        in_order = pa.concat_tables(listed.values())
-        weights = {
-            "codes.embedding": _as_matrix(in_order["embedding"]),
-            "codes.linear_weight": in_order["linear_weight"].to_numpy(),
-        }
-        calibrator = None
+        embeddings = read_table(spark, folder, "model_embeddings")
+        vocabulary = stored_vocabulary(embeddings, features)
+        units = read_table(spark, folder, "model_layers").toArrow().sort_by("unit")
+
+        weights, calibrator = {}, None
         for layer in sorted(units["layer"].unique().to_pylist()):
             own = units.filter(pc.field("layer") == layer)
             if layer == _CALIBRATOR_LAYER:
@@ -148,25 +162,31 @@ class ClickModel:
                 continue
             weights[f"{layer}.weights"] = _as_matrix(own["weights"])
             weights |= {f"{layer}.{part}": own[part].to_numpy() for part in NEUTRAL_PARTS}
-        vocabulary = Vocabulary({name: t["value_name"].to_pylist() for name, t in listed.items()})
-        return cls(features, vocabulary, weights, calibrator, **settings)
+        return cls(features, vocabulary, embeddings, weights, calibrator, **settings)
+
+
+def stored_vocabulary(embeddings: DataFrame, features: FeatureSet) -> Vocabulary:
+    """The vocabulary in a table ``model_embeddings``, which must list each categorical input."""
+    codes = embeddings.select("feature", F.col("value_name").alias("value"), "code")
+    vocabulary = Vocabulary.of(codes, features.sparse)
+    if absent := [name for name, size in vocabulary.sizes.items() if not size]:
+        raise ValueError(f"The model has no embeddings for {', '.join(absent)}")
+    return vocabulary
 
 
 def read_manifest(spark: SparkSession, folder: str) -> tuple[FeatureSet, dict]:
     """The inputs of the model stored in ``folder``, and its other settings."""
     path = files.child(folder, MANIFEST)
     if not files.exists(spark, path):
-        return SERVING_FEATURES, {}
+        return SERVING_FEATURES, {"takes_request_codes": True}
     manifest = files.read_json(spark, path)
-    return FeatureSet(tuple(manifest.pop("sparse")), tuple(manifest.pop("dense"))), manifest
+    inputs = [tuple(manifest.pop(name)) for name in ("sparse", "dense", "from_store")]
+    return FeatureSet(*inputs), manifest
 
 
-def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _code_weights() -> Column:
+    return F.array_prepend("embedding", F.col("linear_weight")).alias("weights")
 
 
-def _read_bounded(spark: SparkSession, folder: str, name: str) -> pa.Table:
-    table = read_table(spark, folder, name).limit(MAX_TABLE_ROWS + 1).toArrow()
-    if table.num_rows > MAX_TABLE_ROWS:
-        raise ValueError(f"{table_path(folder, name)} has more than {MAX_TABLE_ROWS} rows")
-    return table
+def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

@@ -1,7 +1,4 @@
-"""What a model's category embeddings say about the traffic that it scores.
-
-``embeddings`` is the model's table ``model_embeddings``.
-"""
+"""What a model's category embeddings say about the traffic that it scores."""
 
 from itertools import combinations
 
@@ -18,7 +15,7 @@ from slotwise.operators.ordering import top_rows
 from slotwise.operators.skew import lookup
 
 
-def pair_strengths(model: ClickModel, embeddings: DataFrame, impressions: DataFrame) -> DataFrame:
+def pair_strengths(model: ClickModel, impressions: DataFrame) -> DataFrame:
     """Per pair of categorical features, its mean part in the pairwise term of the impressions.
 
     ``norm_product`` is what the weights alone suggest. It counts rare and frequent values alike,
@@ -32,8 +29,8 @@ def pair_strengths(model: ClickModel, embeddings: DataFrame, impressions: DataFr
     ]
     met = encode_log(model, impressions).select(F.inline(F.array(*pairs)))
     met = met.groupBy(*met.columns).count()
-    known = embeddings.select("feature", "code", "embedding")
-    known = known.join(embedding_norms(embeddings), "feature")
+    known = model.embeddings.select("feature", "code", "embedding")
+    known = known.join(embedding_norms(model.embeddings), "feature")
     for side in "ab":
         own = known.toDF(*[f"{name}_{side}" for name in known.columns])
         met = lookup(met, own, [f"feature_{side}", f"code_{side}"], "inner")
@@ -49,13 +46,11 @@ def pair_strengths(model: ClickModel, embeddings: DataFrame, impressions: DataFr
     return top_rows(strengths, [], order, len(pairs), "strength_rank")
 
 
-def value_map(
-    model: ClickModel, embeddings: DataFrame, impressions: DataFrame, feature: str
-) -> DataFrame:
+def value_map(model: ClickModel, impressions: DataFrame, feature: str) -> DataFrame:
     """Each value of ``feature`` on the two main axes of its embeddings, with its traffic."""
     if feature not in model.features.sparse:
         raise ValueError(f"{feature!r} is not one of the model's {model.features.sparse}")
-    values = embeddings.where(F.col("feature") == feature)
+    values = model.embeddings.where(F.col("feature") == feature)
     values = values.select("code", "value_name", array_to_vector(F.col("embedding")).alias("point"))
     placed = PCA(k=2, inputCol="point", outputCol="place").fit(values).transform(values)
     traffic = (

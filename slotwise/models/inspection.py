@@ -14,14 +14,14 @@ from slotwise.operators.reshape import aggregate_rows, stack
 from slotwise.sources.workspace import checkpoint
 
 # The columns of the impression log that hold the categories which requests send as codes.
-_LOGGED_AS = {"cuisine": "restaurant_cuisine", "city": "restaurant_city"}
+LOGGED_AS = {"cuisine": "restaurant_cuisine", "city": "restaurant_city"}
 
 
 def encode_log(model: ClickModel, impressions: DataFrame) -> DataFrame:
     """The impression log with the model's inputs as codes and numbers."""
     if model.features != SERVING_FEATURES:
         return model.vocabulary.encode(without_nulls(impressions, model.features))
-    inputs = {name: F.col(column) for name, column in _LOGGED_AS.items()}
+    inputs = {name: F.col(column) for name, column in LOGGED_AS.items()}
     inputs |= {name: as_number(name) for name in model.features.dense}
     return model.vocabulary.encode(impressions.withColumns(inputs))
 
@@ -29,9 +29,9 @@ def encode_log(model: ClickModel, impressions: DataFrame) -> DataFrame:
 def scored_log(model: ClickModel, impressions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each impression once: the ``keep`` columns as logged, its label and its raw ``y_prob``."""
     encoded = encode_log(model, impressions.withColumn("logged", F.struct(*keep)))
-    score = model.probability(encoded).alias("y_prob")
+    score = model.probability().alias("y_prob")
     once = encoded.select("logged", "click", *model.features.names).distinct()
-    return once.select("logged.*", as_label().alias("click"), score)
+    return model.with_embeddings(once).select("logged.*", as_label().alias("click"), score)
 
 
 def position_effect(model: ClickModel, impressions: DataFrame, positions: int = 10) -> DataFrame:
@@ -39,11 +39,11 @@ def position_effect(model: ClickModel, impressions: DataFrame, positions: int =
     others = [name for name in model.features.names if name != "ad_position"]
     # Each distinct input is scored many times, so its partitions are not sized by their bytes.
     inputs = encode_log(model, impressions).groupBy(*others).count()
-    inputs = inputs.repartition(shuffle_width(inputs))
+    inputs = model.with_embeddings(inputs).repartition(shuffle_width(inputs))
     tried = range(1, positions + 1)
-    rates = {f"at_{at}": model.probability(inputs, ad_position=F.lit(at)) for at in tried}
+    rates = {f"at_{at}": model.probability(ad_position=F.lit(at)) for at in tried}
     # A debiased prediction ignores the position, so one per impression serves for all of them.
-    rates["debiased"] = model.calibrated(model.neutral_probability(inputs))
+    rates["debiased"] = model.calibrated(model.neutral_probability())
 
     means = {name: F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in rates}
     raw = F.array(*[means[f"at_{at}"] for at in tried])
@@ -55,7 +55,7 @@ def position_effect(model: ClickModel, impressions: DataFrame, positions: int =
 def pairwise_contribution(model: ClickModel, impressions: DataFrame) -> DataFrame:
     """The model's AUC with and without its pairwise term. Nothing is retrained."""
     linear, pairwise, tower = map(F.col, TERMS)
-    scored = model.with_terms(encode_log(model, impressions))
+    scored = model.with_terms(model.with_embeddings(encode_log(model, impressions)))
     scored = checkpoint(scored.select(*TERMS, as_label().alias("click")))
     variants = {"full": linear + pairwise + tower, "ablated": linear + tower}
     aucs = auc(stack(scored, variants, "variant", "score", keep=["click"]), ["variant"])

@@ -1,33 +1,88 @@
-"""Answering ad requests with a click model."""
+"""Answering ad requests with any click model, whichever inputs it was trained on."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.models.click_model import ClickModel
+from slotwise.functions import calendar
+from slotwise.models.click_model import SERVING_FEATURES, ClickModel, stored_vocabulary
+from slotwise.models.inspection import LOGGED_AS
+from slotwise.models.vocabulary import Vocabulary
 from slotwise.operators import ad_requests
 from slotwise.operators.encoding import without_nulls
-from slotwise.operators.feature_store import STORE_FEATURES, FeatureStore
+from slotwise.operators.feature_store import FeatureStore, open_store, with_store_features
+from slotwise.operators.skew import lookup
+from slotwise.sources.tables import read_table
 
 LISTING_COLUMNS = ("request_id", "position", "restaurant", "predicted_ctr", "price")
+_CAMPAIGN_TARGETS = ("campaign_city", "campaign_cuisine")
+# The inputs that follow from the codes in a request.
+_FROM_CODES = {*SERVING_FEATURES.sparse, *LOGGED_AS.values(), "is_evening"}
+
+
+@dataclass(frozen=True)
+class Ranker:
+    """A click model, and the tables in which it finds the inputs that requests do not carry."""
+
+    model: ClickModel
+    store: FeatureStore | None = None
+    request_codes: Vocabulary | None = None
+    campaigns: DataFrame | None = None
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, data_dir: str, model: ClickModel, store_dir: str | None = None
+    ) -> "Ranker":
+        """Open just the tables that the model needs.
+
+        The codes in requests are those of the table ``model_embeddings`` in ``data_dir``.
+        """
+        wanted = set(model.features.names) - set(model.features.from_store)
+        request_codes = campaigns = None
+        if wanted & _FROM_CODES and not model.takes_request_codes:
+            listed = read_table(spark, data_dir, "model_embeddings")
+            request_codes = stored_vocabulary(listed, SERVING_FEATURES)
+        if wanted.intersection(_CAMPAIGN_TARGETS):
+            campaigns = read_table(spark, data_dir, "campaigns")
+        return cls(model, open_store(spark, store_dir), request_codes, campaigns)
+
+    def encode(self, requests: DataFrame) -> DataFrame:
+        """One row per candidate of valid requests, with the model's inputs as codes and numbers.
+
+        An input comes from the feature store if the model was trained on that, else from the
+        request, its time or its campaign. What none of them has is missing, as in the log: a value
+        of its own, or 0. A value that the model does not know gets the code -1, and so is clamped.
+        """
+        features = self.model.features
+        candidates = ad_requests.candidate_rows(requests)
+        rows = ad_requests.with_served_features(candidates, SERVING_FEATURES)
+        if self.model.takes_request_codes:
+            return rows
 
+        time = F.col("requested_at")
+        known = {
+            "business_id": F.col("candidate.business_id"),
+            "campaign_id": F.col("candidate.campaign_id"),
+            "day_of_week": calendar.weekday_name(time),
+            "is_weekend": calendar.is_weekend(time),
+        }
+        if self.request_codes is not None:
+            rows = self.request_codes.decode(rows)
+            known |= {logged: F.col(name) for name, logged in LOGGED_AS.items()}
+            known["is_evening"] = (F.col("time_of_day") == "evening").cast("int")
+        rows = rows.withColumns(known)
+        if self.campaigns is not None:
+            targets = self.campaigns.select("campaign_id", *_CAMPAIGN_TARGETS)
+            rows = lookup(rows, targets, ["campaign_id"])
+        rows = with_store_features(rows, features, self.store, "requested_at")
+        others = [name for name in features.names if name not in rows.columns]
+        rows = rows.withColumns({name: ad_requests.first_given(rows, name) for name in others})
+        return self.model.vocabulary.encode(without_nulls(rows, features), unlisted=-1)
 
-def answer_requests(
-    requests: DataFrame, model: ClickModel, store: FeatureStore | None = None
-) -> DataFrame:
-    """Score, calibrate, rank and price the candidates of valid requests, each request once.
-
-    Every candidate is scored as if shown on top. A model trained on the feature store looks its
-    inputs up in ``store``; any other finds them in the request.
-    """
-    candidates = ad_requests.candidate_rows(requests)
-    if model.features != STORE_FEATURES:
-        inputs = ad_requests.with_served_features(candidates, model.features)
-    elif store is None:
-        raise ValueError("The model was trained on a feature store, but none was given")
-    else:
-        visits = candidates.withColumn("business_id", F.col("candidate.business_id"))
-        looked_up = store.transform(visits, "requested_at", *ad_requests.LISTING_FIELDS)
-        inputs = model.vocabulary.encode(without_nulls(looked_up, model.features))
-
-    scored = inputs.withColumn("rate", model.neutral_probability(inputs))
-    return ad_requests.price_listings(scored.withColumn("rate", model.calibrated(F.col("rate"))))
+    def rate(self, requests: DataFrame) -> DataFrame:
+        """Each candidate of valid requests, with its calibrated click ``rate`` as if on top."""
+        ready = self.model.with_embeddings(self.encode(requests))
+        raw = self.model.neutral_probability().alias("rate")
+        scored = ready.select(*ad_requests.LISTING_FIELDS, raw)
+        return scored.withColumn("rate", self.model.calibrated(F.col("rate")))

@@ -7,6 +7,7 @@ Guo et al., "DeepFM", IJCAI 2017. Weights are a flat dictionary of arrays, named
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,7 +29,7 @@ _TILE_ROWS = 768
 
 @dataclass(frozen=True)
 class Recipe:
-    """The size of a model and the learning rate that it starts with.
+    """The size of a model, the learning rate that it starts with and its L2 weight decay.
 
     Without hidden layers it has no network term; without ``factorized``, nothing but that term.
     """
@@ -38,17 +39,29 @@ class Recipe:
     dropout: float = 0.3
     learning_rate: float = 0.001
     factorized: bool = True
+    weight_decay: float = 0.0
 
 
-def initial_weights(
-    recipe: Recipe, code_counts: list[int], number_count: int, base_log_odds: float, seed: int
+class AdamState(NamedTuple):
+    """Weights, the running means of their gradients and of the squares, and the steps so far."""
+
+    weights: Weights
+    means: Weights
+    squares: Weights
+    steps: float
+
+    @classmethod
+    def at(cls, weights: Weights) -> "AdamState":
+        """The state before the first step."""
+        means, squares = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
+        return cls(weights, means, squares, 0)
+
+
+def initial_layers(
+    recipe: Recipe, category_count: int, number_count: int, base_log_odds: float, seed: int
 ) -> Weights:
-    """Small random weights that start out predicting about the base click rate."""
-    random = np.random.default_rng(seed)
-    weights = {
-        "codes.embedding": random.normal(0.0, 0.01, (sum(code_counts), recipe.embedding_dim)),
-        "codes.linear_weight": np.zeros(sum(code_counts)),
-    }
+    """Small random weights for all layers, which start out predicting about the base click rate."""
+    random, weights = np.random.default_rng(seed), {}
 
     def add_layer(name: str, inputs: int, units: int, spread: float) -> None:
         weights[f"{name}.weights"] = random.normal(0.0, spread, (units, inputs))
@@ -56,7 +69,7 @@ def initial_weights(
 
     add_layer("dense_linear", number_count, 1, 0.0)
     weights["dense_linear.bias"] += base_log_odds
-    width = len(code_counts) * recipe.embedding_dim + number_count
+    width = category_count * recipe.embedding_dim + number_count
     for depth, units in enumerate(recipe.hidden_layers, start=1):
         add_layer(f"hidden_{depth}", width, units, (2 / (width + units)) ** 0.5)
         width = units
@@ -162,24 +175,26 @@ def batch_gradients(
 
 
 def adam_pass(
-    start: Weights,
+    state: AdamState,
     recipe: Recipe,
     rows: tuple[np.ndarray, np.ndarray, np.ndarray],
     learning_rate: float,
     batch_size: int,
     random: np.random.Generator,
-) -> tuple[float, Weights]:
-    """One pass of Adam over ids, numbers and labels: the summed log loss and the new weights."""
-    weights = {name: values.copy() for name, values in start.items()}
-    moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in start.items()}
-    order = random.permutation(len(rows[0]))
-    total_loss = 0.0
-    for step, chosen in enumerate(np.array_split(order, -(-len(order) // batch_size)), start=1):
-        batch = tuple(part[chosen] for part in rows)
+) -> tuple[float, AdamState]:
+    """One pass of Adam over ids, numbers and labels: the summed log loss and the new state.
+
+    The arrays of ``state`` are updated in place. A short last batch counts by its share of a batch.
+    """
+    weights, means, squares, step = state
+    order, total_loss = random.permutation(len(rows[0])), 0.0
+    for first in range(0, len(order), batch_size):
+        batch = tuple(part[order[first : first + batch_size]] for part in rows)
         loss, gradients, statistics = batch_gradients(weights, recipe, batch, random)
+        share, step = len(batch[0]) / min(batch_size, len(order)), step + 1
         total_loss += loss
         for name, seen in statistics.items():
-            weights[name] += max(1 / step, 0.1) * (seen - weights[name])
+            weights[name] += share * max(1 / step, 0.1) * (seen - weights[name])
 
         # Only the codes that occur in the batch are updated, however large the vocabulary is.
         occurring, place = np.unique(batch[0].ravel(), return_inverse=True)
@@ -189,9 +204,10 @@ def adam_pass(
                 part, per_id = occurring, gradient.reshape(-1, *gradient.shape[2:])
                 gradient = np.zeros_like(weights[name][part])
                 np.add.at(gradient, place, per_id)
-            mean, square = moments[name]
+            gradient = share * (gradient + recipe.weight_decay * weights[name][part])
+            mean, square = means[name], squares[name]
             mean[part] += 0.1 * (gradient - mean[part])
             square[part] += 0.001 * (gradient**2 - square[part])
             spread = np.sqrt(square[part] / (1 - 0.999**step)) + 1e-8
             weights[name][part] -= learning_rate / (1 - 0.9**step) * mean[part] / spread
-    return total_loss, weights
+    return total_loss, state._replace(steps=step)

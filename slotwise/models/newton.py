@@ -1,11 +1,11 @@
-"""Unpenalized logistic regression on a handful of inputs, to full precision.
+"""Logistic regression on a handful of inputs, to full precision.
 
 Each Newton step is one aggregation of a few sums. About six steps reach rounding error from a
 rough start, and a single one from the optimum of a fine histogram.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,16 +32,31 @@ def fit_logistic(
     label: Column,
     start: Sequence[float],
     offset: Column | float = 0.0,
+    penalty: float = 0.0,
 ) -> list[float]:
     """The weights of ``inputs`` and then the intercept that make the 0/1 ``label`` most likely.
 
-    ``offset`` is added to the log-odds with a fixed weight of 1. The caller makes sure that a
-    finite optimum exists, and that ``df`` is cheap to read again. Of redundant inputs, the
-    smallest change from ``start`` is taken.
+    ``offset`` is added to the log-odds with a fixed weight of 1, and ``df`` should be cheap to read
+    again. Of redundant inputs, the smallest change from ``start`` is taken. Without a finite
+    optimum this raises ``ArithmeticError``. One always exists with a ``penalty``, which is put on
+    half the squared distance from ``start``.
     """
     names = [f"input_{place}" for place in range(len(inputs))]
     rows = df.select(*named({**dict(zip(names, inputs)), "label": label, "offset": offset}))
-    return _descend(partial(_measure, rows, [*map(F.col, names), F.lit(1.0)]), start)
+
+    def measure(weights: np.ndarray) -> _Surface:
+        loss, gradient, curvature = _measure(rows, [*map(F.col, names), F.lit(1.0)], weights)
+        # One row on the wrong side costs log 2. Below that, scaling all weights up always helps.
+        if not penalty and inputs and loss < math.log(2):
+            raise ArithmeticError("The classes are separable, so no weights are the most likely")
+        moved = weights - start
+        return _Surface(
+            loss + penalty * (moved @ moved) / 2,
+            gradient + penalty * moved,
+            curvature + penalty * np.eye(len(moved)),
+        )
+
+    return _descend(measure, start)
 
 
 def fit_histogram(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
@@ -73,7 +88,7 @@ def _descend(measure: Callable[[np.ndarray], _Surface], start: Sequence[float])
             weights, here, step_share = weights - step_share * step, there, 1.0
         else:
             step_share /= 2
-    return weights.tolist()
+    raise ArithmeticError("The logistic fit does not converge; its classes may be separable")
 
 
 def _measure(rows: DataFrame, terms: Sequence[Column], weights: np.ndarray) -> _Surface:

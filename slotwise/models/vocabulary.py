@@ -1,62 +1,71 @@
-"""The categorical values that a model has weights for."""
+"""The categorical values that a model has weights for, kept as a table of any size."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.encoding import value_counts, with_codes
-from slotwise.operators.ordering import with_rank
+from slotwise.operators.encoding import codes_of, number_values, value_counts, with_codes
+from slotwise.operators.skew import lookup
 from slotwise.sources.tables import local_table
-from slotwise.sources.workspace import checkpoint
-
-logger = logging.getLogger(__name__)
-
-# A model travels to every task, so it must not grow with the log: at most this many values of a
-# feature get weights of their own. Rarer ones still take part, under the shared code 0.
-MAX_VALUES_PER_FEATURE = 65_536
-UNLISTED = "<unlisted>"
+from slotwise.sources.workspace import stage
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Per feature, its values in code order. Code 0 also stands for every value not listed."""
+    """The stored ``feature``, ``value`` and ``code`` of all values, and each feature's code count.
+
+    Code 0 also stands for every value that is not listed.
+    """
 
-    values: Mapping[str, Sequence[str]]
+    codes: DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def of(cls, codes: DataFrame, features: Sequence[str]) -> "Vocabulary":
+        """The vocabulary in a stored table whose codes count from 0 without gaps."""
+        counts = dict(codes.groupBy("feature").count().collect())
+        return cls(codes, {name: counts.get(name, 0) for name in features})
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, features: Sequence[str], max_values: int = MAX_VALUES_PER_FEATURE
-    ) -> "Vocabulary":
-        """List each feature's values from the most frequent down."""
-        values = {name: [UNLISTED] for name in features}
+    def fit(cls, df: DataFrame, features: Sequence[str]) -> "Vocabulary":
+        """Give every value a code of its own, from 1. Code 0 has no value: it is for new ones."""
+        unseen = [(name, None, 0) for name in features]
+        codes = local_table(df.sparkSession, unseen, "feature string, value string, code int")
         if features:
-            counts = value_counts(df, features).where(F.col("value") != UNLISTED)
-            ranked = with_rank(checkpoint(counts), ["feature"], [-F.col("count"), "value"])
-            listed = ranked.where(F.col("rank") < max_values).toArrow().sort_by("rank")
-            for name, value in zip(listed["feature"].to_pylist(), listed["value"].to_pylist()):
-                values[name].append(value)
-        if full := [name for name in features if len(values[name]) == max_values]:
-            logger.warning("Values beyond the %d most frequent share a code: %s", max_values, full)
-        return cls(values)
+            seen = number_values(value_counts(df, features))
+            codes = codes.union(seen.withColumn("code", (F.col("code") + 1).cast("int")))
+        return cls.of(stage(codes), features)
 
     @property
-    def sizes(self) -> dict[str, int]:
-        """The number of codes of each feature."""
-        return {name: len(values) for name, values in self.values.items()}
+    def offsets(self) -> dict[str, int]:
+        """Where each feature starts if the codes of all features are numbered through, as ids."""
+        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
 
-    @property
-    def offsets(self) -> np.ndarray:
-        """Where each feature starts in a table that has one row per code of every feature."""
-        return np.cumsum([0, *self.sizes.values()])[:-1]
+    def with_ids(self) -> DataFrame:
+        """The table of codes, with the ``id`` of each."""
+        offsets = F.map_from_arrays(F.lit(list(self.offsets)), F.lit(list(self.offsets.values())))
+        return self.codes.withColumn("id", offsets[F.col("feature")] + F.col("code").cast("long"))
+
+    def clamped(self, name: str) -> Column:
+        """A feature's column of codes, each moved to the nearest one that exists."""
+        return F.least(F.greatest(name, F.lit(0)), F.lit(self.sizes[name] - 1))
 
-    def encode(self, df: DataFrame) -> DataFrame:
+    def ids(self) -> list[Column]:
+        """The id of each feature's clamped code."""
+        return [self.clamped(name).cast("long") + first for name, first in self.offsets.items()]
+
+    def encode(self, df: DataFrame, unlisted: int = 0) -> DataFrame:
         """Replace each feature's column of text by its codes."""
-        tables = {
-            name: local_table(df.sparkSession, enumerate(values), "code int, value string")
-            for name, values in self.values.items()
-        }
-        return with_codes(df, tables).fillna(0, subset=list(self.values))
+        tables = {name: codes_of(self.codes, name) for name in self.sizes}
+        return with_codes(df, tables).fillna(unlisted, subset=list(self.sizes))
+
+    def decode(self, df: DataFrame) -> DataFrame:
+        """Replace each feature's column of codes by the values of the clamped codes."""
+        for name in self.sizes:
+            values = codes_of(self.codes, name).select("code", "value").toDF(name, "_value")
+            named = lookup(df.withColumn(name, self.clamped(name)), values, [name])
+            df = named.withColumn(name, F.col("_value")).drop("_value")
+        return df

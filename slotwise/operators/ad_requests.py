@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import per
-from slotwise.functions.nested import named
 from slotwise.operators.auction import AuctionRules, auction_short_requests, quality_ranking
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.reshape import aggregate_rows
@@ -91,27 +90,30 @@ def candidate_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def first_given(candidates: DataFrame, name: str) -> Column:
+    """A field of the candidate, else of the page, else of the user's profile; null if in none."""
+    sources = [
+        F.col(source)[name]
+        for source in ("candidate", "page_context", "user_profile")
+        if name in candidates.schema[source].dataType.names
+    ]
+    return F.coalesce(*sources, F.lit(None))
+
+
 def with_served_features(candidates: DataFrame, features: FeatureSet) -> DataFrame:
-    """Add each model input from the candidate, else the page, else the user's profile, else 0.
+    """Add each model input as ``first_given``, with 0 for what is missing or unreadable.
 
     The bid is the candidate's own, and the position is the page's or else the top one.
     """
+    position = F.coalesce("page_context.ad_position", F.lit(1))
+    fixed = {"bid_amount": F.col("bid"), "ad_position": position}
 
-    def first_given(name: str) -> Column:
-        if name == "bid_amount":
-            return F.col("bid")
-        if name == "ad_position":
-            return F.coalesce("page_context.ad_position", F.lit(1))
-        sources = [
-            F.col(source)[name]
-            for source in ("candidate", "page_context", "user_profile")
-            if name in candidates.schema[source].dataType.names
-        ]
-        return F.coalesce(*sources, F.lit(0))
+    def served(name: str, kind: str) -> Column:
+        given = fixed[name] if name in fixed else first_given(candidates, name)
+        return F.coalesce(given.try_cast(kind), F.lit(0)).alias(name)
 
-    codes = {name: first_given(name).cast("int") for name in features.sparse}
-    numbers = {name: first_given(name).cast("double") for name in features.dense}
-    return candidates.select("*", *named(codes | numbers))
+    codes = [served(name, "int") for name in features.sparse]
+    return candidates.select("*", *codes, *[served(name, "double") for name in features.dense])
 
 
 def clamped_codes(served: DataFrame, vocab_sizes: Mapping[str, int]) -> DataFrame:
@@ -131,10 +133,16 @@ def clamped_codes(served: DataFrame, vocab_sizes: Mapping[str, int]) -> DataFram
     return aggregate_rows(served, map(counts, vocab_sizes))
 
 
+def hopeless_requests(rated: DataFrame) -> DataFrame:
+    """The requests in which no candidate has a positive click ``rate``, with that ``reason``."""
+    best = rated.groupBy("request_id").agg(F.max("rate").alias("rate"))
+    return best.where(F.col("rate") <= 0).select("request_id", F.lit("zero_rates").alias("reason"))
+
+
 def price_listings(rated: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
     """Rank and price ``candidate_rows`` that have a click ``rate``. Copies count once.
 
-    A request with no chance of any click gets no listings.
+    The ``hopeless_requests`` get no listings.
     """
     floored = F.greatest("rate", F.lit(MIN_CLICK_RATE))
     ads = (

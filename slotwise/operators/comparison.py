@@ -90,10 +90,11 @@ def _gain_over_trees(matched: DataFrame, segment: str) -> DataFrame:
 
 def gain_by_cuisine(scored: DataFrame, baselines: DataFrame, count: int = 10) -> DataFrame:
     """The deep model's AUC gain over boosted trees in the most frequent cuisines."""
-    matched = in_both(scored, baselines, "restaurant_cuisine")
+    matched = scored_by_all(in_both(scored, baselines, "restaurant_cuisine"), _DEEP_AND_TREES)
     labelled = matched.withColumn("cuisine", as_category("restaurant_cuisine"))
-    gains = _gain_over_trees(labelled, "cuisine")
-    return gains.orderBy(F.desc("row_count"), "cuisine").limit(count)
+    largest = labelled.groupBy("cuisine").count().orderBy(F.desc("count"), "cuisine").take(count)
+    chosen = labelled.where(F.col("cuisine").isin([row.cuisine for row in largest]))
+    return _gain_over_trees(chosen, "cuisine")
 
 
 def gain_by_user_activity(

@@ -1,7 +1,7 @@
 """Turning columns into model inputs: integer codes for categories, scaled numbers for the rest."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,19 @@ CONFIGURATION_SCHEMA = "feature string, feature_type string, vocab_size bigint,
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The names of a model's categorical (sparse) and numeric (dense) inputs."""
+    """The names of a model's categorical (sparse) and numeric (dense) inputs.
+
+    Those in ``from_store`` are looked up in the feature store, and not taken from a log or request.
+    """
 
     sparse: tuple[str, ...]
     dense: tuple[str, ...]
+    from_store: tuple[str, ...] = ()
+
+    def __or__(self, other: "FeatureSet") -> "FeatureSet":
+        """The inputs of both. Where they share a name, the store's version is used."""
+        both = zip(astuple(self), astuple(other))
+        return FeatureSet(*(tuple(dict.fromkeys(ours + theirs)) for ours, theirs in both))
 
     @property
     def names(self) -> tuple[str, ...]:

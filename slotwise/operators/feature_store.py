@@ -15,7 +15,7 @@ from slotwise.concurrency import run_together
 from slotwise.functions import calendar
 from slotwise.functions.nested import named
 from slotwise.functions.restaurant import OTHER_CUISINE, UNKNOWN_CITY
-from slotwise.operators.audit import REVIEWS, interaction_requirements, require_columns
+from slotwise.operators.audit import interaction_requirements, require_columns
 from slotwise.operators.encoding import (
     EMBEDDING_DIM,
     FeatureSet,
@@ -35,7 +35,12 @@ from slotwise.operators.restaurants import (
     with_filled_prices,
 )
 from slotwise.operators.skew import lookup
-from slotwise.operators.users import DEFAULT_RATING, describe_users, with_favourite_cuisine
+from slotwise.operators.users import (
+    DEFAULT_RATING,
+    describe_users,
+    review_history,
+    with_favourite_cuisine,
+)
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table, write_table, write_tables
 from slotwise.sources.workspace import stage
@@ -51,16 +56,15 @@ SCALED_FEATURES = (
     "user_log_review_count",
     "account_age_years",
 )
-STORE_FEATURES = FeatureSet(
-    sparse=(
-        "primary_cuisine",
-        "city_encoded",
-        "top_cuisine_preference",
-        "time_of_day",
-        "day_of_week",
-    ),
-    dense=("is_weekend", "price_missing", *SCALED_FEATURES),
+_CATEGORIES = (
+    "primary_cuisine",
+    "city_encoded",
+    "top_cuisine_preference",
+    "time_of_day",
+    "day_of_week",
 )
+_NUMBERS = ("is_weekend", "price_missing", *SCALED_FEATURES)
+STORE_FEATURES = FeatureSet(_CATEGORIES, _NUMBERS, from_store=_CATEGORIES + _NUMBERS)
 
 # What is assumed of a restaurant or a user that the store does not know.
 COLD_START = {
@@ -140,8 +144,8 @@ def _numbers(profile: Mapping[str, Column], time: Column) -> dict[str, Column]:
     return {"is_weekend": calendar.is_weekend(time), **looked_up}
 
 
-def build_profiles(restaurants: DataFrame, reviews: DataFrame, users: DataFrame) -> Profiles:
-    """Derive both profiles. ``restaurants`` is the stored result of ``describe_restaurants``."""
+def build_profiles(restaurants: DataFrame, history: DataFrame, users: DataFrame) -> Profiles:
+    """Derive both profiles from the stored ``describe_restaurants`` and ``review_history``."""
     city_cuisines = top_cuisine_by_city(restaurants).select(
         "city", F.col("top_cuisine").alias("city_cuisine")
     )
@@ -154,7 +158,7 @@ def build_profiles(restaurants: DataFrame, reviews: DataFrame, users: DataFrame)
         )
 
     def user_profiles() -> DataFrame:
-        described = with_favourite_cuisine(describe_users(users, reviews), reviews, restaurants)
+        described = with_favourite_cuisine(describe_users(users, history), history, restaurants)
         names = {
             "review_count": "user_review_count",
             "log_review_count": "user_log_review_count",
@@ -220,15 +224,22 @@ class FeatureStore:
         folder: str,
         rare_cuisine_threshold: int = RARE_CUISINE_THRESHOLD,
     ) -> "FeatureStore":
-        """Fit the store on the valid rows of the three tables and save it in ``folder``."""
+        """Fit the store on the valid rows of the three tables and save it in ``folder``.
+
+        The reviews are read, checked and parsed once.
+        """
         spark = businesses.sparkSession
-        restaurants = stage(describe_restaurants(businesses, rare_cuisine_threshold))
+        restaurants, history = run_together(
+            spark,
+            lambda: stage(describe_restaurants(businesses, rare_cuisine_threshold)),
+            lambda: stage(review_history(reviews)),
+        )
         profiles, codes = run_together(
             spark,
-            lambda: build_profiles(restaurants, reviews, users),
+            lambda: build_profiles(restaurants, history, users),
             lambda: write_table(vocabularies(restaurants), folder, "vocabularies"),
         )
-        described = profiles.describe(REVIEWS.valid_rows(reviews), "review_date")
+        described = profiles.describe(history, "reviewed_at")
         tables = {
             "restaurant_profiles": _coded(profiles.restaurants, codes),
             "user_profiles": _coded(profiles.users, codes),
@@ -266,8 +277,12 @@ class FeatureStore:
     def transform(self, interactions: DataFrame, time_column: str, *keep: str) -> DataFrame:
         """The ``keep`` columns and the thirteen coded and scaled features of valid interactions."""
         valid = interaction_requirements(time_column).valid_rows(interactions)
+        return self.look_up(valid, time_column, *keep)
+
+    def look_up(self, interactions: DataFrame, time_column: str, *keep: str) -> DataFrame:
+        """``transform`` for all rows: a missing user or restaurant counts as an unknown one."""
         time = calendar.parse_time(F.col(time_column))
-        joined, profile = self.profiles.join_to(valid)
+        joined, profile = self.profiles.join_to(interactions)
         codes = {
             "primary_cuisine": profile["primary_cuisine_code"],
             "city_encoded": profile["city_code"],
@@ -284,3 +299,21 @@ class FeatureStore:
         joined, profile = self.profiles.join_to(log)
         added = {name: profile[ENRICHMENT[name]] for name in ENRICHMENT if name not in log.columns}
         return joined.select(*log.columns, *named(added))
+
+
+def open_store(spark: SparkSession, store_dir: str | None) -> FeatureStore | None:
+    """The store saved in ``store_dir``, if a folder is given."""
+    return None if store_dir is None else FeatureStore.load(spark, store_dir)
+
+
+def with_store_features(
+    rows: DataFrame, features: FeatureSet, store: FeatureStore | None, time_column: str
+) -> DataFrame:
+    """Add the inputs that ``features`` takes from the store, in place of columns of their names."""
+    if not features.from_store:
+        return rows
+    if store is None:
+        raise ValueError("The model was trained on a feature store, but none was given")
+    own = F.struct(*[name for name in rows.columns if name not in features.from_store])
+    looked_up = store.look_up(rows.withColumn("_own", own), time_column, "_own")
+    return looked_up.select("_own.*", *features.from_store)

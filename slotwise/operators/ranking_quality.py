@@ -59,13 +59,16 @@ def _share_in_order(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def auc(scored: DataFrame, keys: Sequence[str] = (), *, small_groups: bool = False) -> DataFrame:
     """Per group, ``row_count``, ``clicks`` and ``auc``, which is null if a class is absent.
 
     AUC is the share of (clicked, unclicked) pairs in which the click scores higher, ties counting
     half. Pairs are counted, never formed: per score, then per slice of scores, then per group.
+    Callers that have checked the size of every group pass ``small_groups`` to skip the slices.
     """
     tallies = _with_tied_pairs(_tallies(scored, keys))
+    if small_groups:
+        return _share_in_order(_merge_bands(tallies, keys, "score"), keys)
     sliced = tallies.withColumn(SLICE, range_slice(scored, keys, ["score"]))
     per_slice = _merge_bands(sliced, [*keys, SLICE], "score")
     return _share_in_order(_merge_bands(per_slice, keys, SLICE), keys)

@@ -4,7 +4,8 @@ Rows have an ``impression_id``, a non-null ``score`` and a ``click``. Several se
 stacked and evaluated together, so the number of passes does not grow with them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +13,23 @@ from pyspark.sql.types import NumericType
 
 from slotwise.concurrency import run_together
 from slotwise.functions.nested import named
-from slotwise.functions.probability import log_loss
+from slotwise.functions.probability import calibration_error, log_loss
 from slotwise.operators.encoding import as_label
 from slotwise.operators.ordering import top_rows, with_rank
 from slotwise.operators.quantiles import exact_quantiles
 from slotwise.operators.ranking_quality import NDCG_DEPTH, auc, ndcg
 from slotwise.operators.reliability import calibration_summary, edges_below
-from slotwise.operators.reshape import as_category, stack, union_all
-from slotwise.sources.workspace import checkpoint, stage
+from slotwise.operators.reshape import as_category, stack
+from slotwise.sources.tables import local_table
+from slotwise.sources.workspace import stage
 
 LARGEST_SEGMENTS = 20
 # Smaller segments are too noisy to report.
 MIN_ROWS_FOR_AUC = 10
 MIN_ROWS_FOR_ECE = 50
+REPORT_SCHEMA = "metric string, segment_column string, segment string, value double"
 
+_ALL = "all"
 _SCORED = ("impression_id", "score", "click")
 _SEGMENT = ["segment_column", "segment"]
 
@@ -51,11 +55,39 @@ def _largest(segments: DataFrame, min_rows: int) -> DataFrame:
     return top_rows(large_enough, ["segment_column"], order, LARGEST_SEGMENTS, "rank").drop("rank")
 
 
+def _largest_segments(
+    scored: DataFrame, columns: Sequence[str]
+) -> dict[str, list[tuple[str, int]]]:
+    """Per column, its most frequent values with their numbers of rows."""
+    found = {name: [] for name in columns}
+    if columns:
+        segments = _by_category(scored, columns).groupBy(*_SEGMENT)
+        counts = segments.agg(F.count("*").alias("row_count"))
+        for name, segment, row_count in _largest(counts, 0).collect():
+            found[name].append((segment, row_count))
+    return found
+
+
+def _chosen(largest: Mapping[str, list[tuple[str, int]]], min_rows: int) -> dict[str, Column]:
+    """Per column, a row's segment, or null if that is too small to be reported."""
+    chosen = {}
+    for name, sizes in largest.items():
+        reported = [segment for segment, row_count in sizes if row_count >= min_rows]
+        chosen[name] = F.when(as_category(name).isin(reported), as_category(name))
+    return chosen
+
+
+def _in_segments(scored: DataFrame, segments: Mapping[str, Column]) -> DataFrame:
+    named_segments = {name: segment.cast("string") for name, segment in segments.items()}
+    return stack(scored, named_segments, *_SEGMENT, keep=_SCORED).dropna(subset="segment")
+
+
 def auc_by_category(
     scored: DataFrame, columns: Sequence[str], min_rows: int = MIN_ROWS_FOR_AUC
 ) -> DataFrame:
-    """AUC within the most frequent values of each column."""
-    return _largest(auc(_by_category(scored, columns), _SEGMENT).drop("clicks"), min_rows)
+    """AUC within the most frequent values of each column. Only their scores are shuffled."""
+    rows = _in_segments(scored, _chosen(_largest_segments(scored, columns), min_rows))
+    return auc(rows, _SEGMENT).drop("clicks")
 
 
 def calibration_by_category(
@@ -105,15 +137,33 @@ def ndcg_by_group(scored: DataFrame, columns: Sequence[str], depth: int = NDCG_D
     return ndcg(rows, keys, depth).where(F.col("row_count") >= 2)
 
 
-def _figures(
-    df: DataFrame, metric: str, value: Column | str, segment: str | None = None
-) -> DataFrame:
-    labels = {
-        "metric": metric,
-        "segment_column": "all" if segment is None else F.col("segment_column"),
-        "segment": "all" if segment is None else F.col(segment).cast("string"),
-    }
-    return checkpoint(df.select(*named(labels), value).toDF(*labels, "value"))
+def _quartiles(
+    scored: DataFrame, columns: Sequence[str]
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Per column, a row's rank quartile and its value quartile, from one ranking of all columns.
+
+    Only the two rows around each quartile are collected.
+    """
+    by_rank, by_value = {}, {}
+    if not columns:
+        return by_rank, by_value
+    ranked = with_rank(_by_number(scored, columns), ["segment_column"], ["value", "impression_id"])
+    gaps = [F.abs(4 * (F.col("rank") - 1) - k * (F.col("group_size") - 1)) for k in range(5)]
+    near = ranked.where(F.least(*gaps) < 4).drop("score", "click").collect()
+    for name in {row.segment_column for row in near}:
+        at = {row.rank - 1: row for row in near if row.segment_column == name}
+        value, edges, passed = F.col(name).cast("double"), set(), []
+        for k in range(5):
+            place, rest = divmod(k * max(at), 4)
+            below, above = at[place], at[place + (rest > 0)]
+            edges.add(below.value + (above.value - below.value) * (rest / 4))
+            is_later = (value == below.value) & (F.col("impression_id") > below.impression_id)
+            passed.append(((value > below.value) | is_later).cast("int"))
+        by_rank[name] = 1 + sum(passed[1:4])
+        if len(edges) > 1:
+            bucket = F.greatest(edges_below(F.lit(sorted(edges)), value, 4), F.lit(1))
+            by_value[name] = F.when(value.isNotNull(), bucket)
+    return by_rank, by_value
 
 
 def quality_report(
@@ -125,29 +175,47 @@ def quality_report(
     """All metrics as rows of ``metric``, ``segment_column``, ``segment`` and ``value``.
 
     Numeric segment columns are cut into quartiles and others split by value. Columns that the
-    table lacks are skipped.
+    table lacks are skipped. ``scored`` is read once. The segments are chosen first; then one
+    aggregation gives all AUCs, and another the log loss and all calibration errors.
     """
+    spark = scored.sparkSession
     present = [name for name in segment_columns if name in scored.columns]
     numeric = [name for name in present if isinstance(scored.schema[name].dataType, NumericType)]
-    categorical = [name for name in present if name not in numeric]
-
-    parts = [
-        lambda: _figures(auc(scored), "auc", "auc"),
-        lambda: _figures(scored, "logloss", F.avg(log_loss(F.col("score"), F.col("click")))),
-        lambda: _figures(ndcg(scored, depth=depth), "global_ndcg", "ndcg"),
-    ]
-    if group_column in scored.columns:
-        metric = f"mean_{group_column.removesuffix('_id')}_ndcg"
-        mean = F.coalesce(F.avg("ndcg"), F.lit(0.0))
-        parts.append(lambda: _figures(ndcg_by_group(scored, [group_column], depth), metric, mean))
-
-    def by_segment(measure: Callable, columns: Sequence[str], value: str, segment: str) -> None:
-        if columns:
-            metric = f"segment_{value}"
-            parts.append(lambda: _figures(measure(scored, columns), metric, value, segment))
-
-    by_segment(auc_by_category, categorical, "auc", "segment")
-    by_segment(auc_by_rank_quartile, numeric, "auc", "quartile")
-    by_segment(calibration_by_category, categorical, "ece", "segment")
-    by_segment(calibration_by_value_quartile, numeric, "ece", "bucket")
-    return union_all(run_together(scored.sparkSession, *parts))
+    groups = [name for name in [group_column] if name in scored.columns]
+    rows = stage(scored.select(*dict.fromkeys([*_SCORED, *present, *groups])))
+    everything = {_ALL: F.lit(_ALL)}
+
+    def ranking_figures() -> list[tuple]:
+        by_group = _in_segments(rows, everything | {name: F.col(name) for name in groups})
+        is_all = F.col("segment_column") == _ALL
+        measured = ndcg(by_group, _SEGMENT, depth).where(is_all | (F.col("row_count") >= 2))
+        means = dict(measured.groupBy("segment_column").avg("ndcg").collect())
+        metrics = {_ALL: "global_ndcg"} | {g: f"mean_{g.removesuffix('_id')}_ndcg" for g in groups}
+        return [(metric, _ALL, _ALL, means.get(name, 0.0)) for name, metric in metrics.items()]
+
+    def segment_figures() -> list[tuple]:
+        largest, (by_rank, by_value) = run_together(
+            spark,
+            lambda: _largest_segments(rows, [name for name in present if name not in numeric]),
+            lambda: _quartiles(rows, numeric),
+        )
+        for_auc = _in_segments(rows, everything | _chosen(largest, MIN_ROWS_FOR_AUC) | by_rank)
+        for_ece = _in_segments(rows, everything | _chosen(largest, MIN_ROWS_FOR_ECE) | by_value)
+        pair = F.col("score"), F.col("click")
+        errors = {"logloss": F.avg(log_loss(*pair)), "ece": calibration_error(*pair)}
+        aucs, calibrations = run_together(
+            spark,
+            lambda: auc(for_auc, _SEGMENT).collect(),
+            for_ece.groupBy(*_SEGMENT).agg(*named(errors)).collect,
+        )
+        figures = []
+        for found, overall, within in ((aucs, "auc", "auc"), (calibrations, "logloss", "ece")):
+            whole = next((row[overall] for row in found if row.segment_column == _ALL), None)
+            parts = (row for row in found if row.segment_column != _ALL)
+            figures.append((overall, _ALL, _ALL, whole))
+            metric = f"segment_{within}"
+            figures += [(metric, row.segment_column, row.segment, row[within]) for row in parts]
+        return figures
+
+    figures = chain(*run_together(spark, segment_figures, ranking_figures))
+    return local_table(spark, figures, REPORT_SCHEMA)

@@ -12,23 +12,28 @@ from slotwise.operators.skew import lookup
 DEFAULT_RATING = 3.5
 
 
-def describe_users(users: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_history(reviews: DataFrame, *keep: str) -> DataFrame:
+    """Who gave whom how many stars and when, in the valid reviews, and their ``keep`` columns."""
+    time = parse_time(F.col("review_date")).alias("reviewed_at")
+    return REVIEWS.valid_rows(reviews).select(*keep, "user_id", "business_id", "stars", time)
+
+
+def describe_users(users: DataFrame, history: DataFrame) -> DataFrame:
     """Each valid user's review count, mean rating and account age at the latest review.
 
     A user without reviews gets the site's mean rating.
     """
-    valid_reviews = REVIEWS.valid_rows(reviews)
-    history = valid_reviews.groupBy("user_id").agg(
+    totals = history.groupBy("user_id").agg(
         F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars")
     )
-    site = valid_reviews.agg(
+    site = history.agg(
         F.struct(
             F.coalesce(F.avg("stars"), F.lit(DEFAULT_RATING)).alias("mean_stars"),
-            F.coalesce(F.max(parse_time(F.col("review_date"))), F.localtimestamp()).alias("now"),
+            F.coalesce(F.max("reviewed_at"), F.localtimestamp()).alias("now"),
         )
     ).scalar()
     accounts = USERS.valid_rows(users).select("user_id", "member_since")
-    return accounts.join(history, "user_id", "left").select(
+    return accounts.join(totals, "user_id", "left").select(
         "user_id",
         F.coalesce("reviews", F.lit(0)).alias("review_count"),
         F.coalesce("mean_stars", site["mean_stars"]).alias("avg_rating_given"),
@@ -38,10 +43,10 @@ def describe_users(users: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def with_favourite_cuisine(
-    users: DataFrame, reviews: DataFrame, restaurants: DataFrame
+    users: DataFrame, history: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """Add the cuisine that each user reviewed most, if any, and the number of those reviews."""
-    visits = REVIEWS.valid_rows(reviews).select("user_id", "business_id")
+    visits = history.select("user_id", "business_id")
     cuisines = restaurants.select("business_id", "primary_cuisine")
     tasted = lookup(visits, cuisines, ["business_id"], "inner")
     favourites = most_frequent(tasted, "user_id", "primary_cuisine")

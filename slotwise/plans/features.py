@@ -64,9 +64,8 @@ def feature_vocabularies(
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each user's review history and account age."""
-    return users.describe_users(
-        read_table(spark, data_dir, "site_users"), read_table(spark, data_dir, "reviews")
-    )
+    history = users.review_history(read_table(spark, data_dir, "reviews"))
+    return users.describe_users(read_table(spark, data_dir, "site_users"), history)
 
 
 def user_cuisine_preference(
@@ -75,7 +74,7 @@ def user_cuisine_preference(
     """Find the cuisine that each user reviews most."""
     return users.with_favourite_cuisine(
         audit.USERS.valid_rows(read_table(spark, data_dir, "site_users")).select("user_id"),
-        read_table(spark, data_dir, "reviews"),
+        users.review_history(read_table(spark, data_dir, "reviews")),
         _restaurants(spark, data_dir, rare_cuisine_threshold),
     )
 
@@ -86,8 +85,9 @@ def interaction_features(
     """Join readable restaurant, user and time features to every valid review."""
     businesses, reviews, accounts = _source_tables(spark, data_dir)
     described = stage(restaurants.describe_restaurants(businesses, rare_cuisine_threshold))
-    profiles = build_profiles(described, reviews, accounts)
-    return profiles.describe(audit.REVIEWS.valid_rows(reviews), "review_date", "review_id")
+    history = stage(users.review_history(reviews, "review_id"))
+    profiles = build_profiles(described, history, accounts)
+    return profiles.describe(history, "reviewed_at", "review_id")
 
 
 def impression_match_signals(

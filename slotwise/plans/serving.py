@@ -1,24 +1,27 @@
 """Jobs that put a stored click model to work on ad requests and on the impression log.
 
 ``model_dir`` is the folder of the model's tables. By default they lie with the other tables.
+``store_dir`` is the feature store, which is needed by models that were trained on one.
 """
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotwise.concurrency import run_together
 from slotwise.functions.probability import sigmoid
 from slotwise.models import embeddings, inspection
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel, read_manifest
-from slotwise.models.listings import LISTING_COLUMNS, answer_requests
+from slotwise.models.listings import LISTING_COLUMNS, Ranker
 from slotwise.models.network import Recipe
 from slotwise.models.training import TrainingSettings, calibrate, train_networks
 from slotwise.operators import ad_requests
-from slotwise.operators.encoding import FeatureSet
-from slotwise.operators.feature_store import STORE_FEATURES, FeatureStore
+from slotwise.operators.auction import AuctionRules
+from slotwise.operators.feature_store import STORE_FEATURES, open_store, with_store_features
 from slotwise.operators.splits import in_splits, training_sets
 from slotwise.plans.features import open_feature_store
 from slotwise.sources import files
@@ -26,21 +29,40 @@ from slotwise.sources.schemas import SCHEMAS
 from slotwise.sources.tables import read_table, write_json_lines, write_table
 from slotwise.sources.workspace import output_folder, stage
 
+logger = logging.getLogger(__name__)
 
-def _answerable(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "ad_requests")
-    return ad_requests.valid_requests(ad_requests.without_floods(requests))
+
+def _valid_requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = ad_requests.valid_requests(read_table(spark, data_dir, "ad_requests"))
+    return ad_requests.each_request_once(valid)
 
 
-def _quarantine_requests(spark: SparkSession, data_dir: str, folder: str) -> None:
-    rejected = ad_requests.rejected_requests(read_table(spark, data_dir, "ad_requests"))
-    write_table(ad_requests.each_request_once(rejected), folder, "rejected_requests")
+def _answer(
+    spark: SparkSession, data_dir: str, ranker: Ranker, rules: AuctionRules, folder: str
+) -> DataFrame:
+    """The listings of all requests. Those that get none are saved with their reason."""
+    requests = read_table(spark, data_dir, "ad_requests")
+    rejected = ad_requests.each_request_once(ad_requests.rejected_requests(requests))
+    answerable = ad_requests.valid_requests(ad_requests.without_floods(requests))
+    rated, _ = run_together(
+        spark,
+        lambda: stage(ranker.rate(answerable)),
+        lambda: write_table(rejected, folder, "rejected_requests"),
+    )
+    dropped = write_table(ad_requests.hopeless_requests(rated), folder, "dropped_requests")
+    if dropped_count := dropped.count():
+        logger.warning("%d requests get no listings, as all their click rates are 0", dropped_count)
+    return ad_requests.price_listings(rated, rules)
 
 
-def _served(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame:
-    valid = ad_requests.valid_requests(read_table(spark, data_dir, "ad_requests"))
-    candidates = ad_requests.candidate_rows(ad_requests.each_request_once(valid))
-    return ad_requests.with_served_features(candidates, features)
+def _model_and_log(
+    spark: SparkSession, data_dir: str, model_dir: str | None, store_dir: str | None, *splits: str
+) -> tuple[ClickModel, DataFrame]:
+    """The model, and the log or some of its splits with the store features that the model takes."""
+    model = ClickModel.load(spark, model_dir or data_dir)
+    log = read_table(spark, data_dir, "ad_impressions")
+    log = in_splits(log, *splits) if splits else log
+    return model, with_store_features(log, model.features, open_store(spark, store_dir), "shown_at")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +72,25 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each candidate's model inputs from the candidate, the page and the user profile."""
-    served = _served(spark, data_dir, SERVING_FEATURES)
+    candidates = ad_requests.candidate_rows(_valid_requests_once(spark, data_dir))
+    served = ad_requests.with_served_features(candidates, SERVING_FEATURES)
     return served.select("request_id", "list_index", *SERVING_FEATURES.names)
 
 
 def code_clamp_report(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Count the served codes that lie outside the model's vocabulary and get clamped."""
+    """Count the served codes that lie outside the model's vocabulary and get clamped.
+
+    For a model with a vocabulary of its own, the values that it does not know count as too low.
+    """
     model = ClickModel.load(spark, model_dir or data_dir)
-    served = _served(spark, data_dir, model.features)
+    ranker = Ranker.open(spark, data_dir, model, store_dir)
+    served = ranker.encode(_valid_requests_once(spark, data_dir))
     return ad_requests.clamped_codes(served, model.vocabulary.sizes)
 
 
@@ -71,19 +102,22 @@ def sponsored_listings(
     calibrator_path: str | None = None,
     store_dir: str | None = None,
     output_dir: str | None = None,
+    reserve_price: float = AuctionRules.reserve_price,
+    increment: float = AuctionRules.increment,
+    slots: int | None = None,
 ) -> DataFrame:
     """Answer ad requests end to end: validate, score, calibrate, rank and price.
 
-    ``calibrator_path`` replaces the model's own calibrator. ``store_dir`` is needed by models that
-    were trained on a feature store. Writes ``listings.json`` and the table ``rejected_requests``.
+    ``calibrator_path`` replaces the model's own calibrator. Writes ``listings.json``, and the
+    tables ``rejected_requests`` (invalid) and ``dropped_requests`` (all click rates are 0).
     """
     model = ClickModel.load(spark, model_dir or data_dir)
     if calibrator_path is not None:
         model = replace(model, calibrator=Calibrator.load(spark, calibrator_path))
-    store = None if store_dir is None else FeatureStore.load(spark, store_dir)
-    listings = answer_requests(_answerable(spark, data_dir), model, store)
+    ranker = Ranker.open(spark, data_dir, model, store_dir)
     folder = output_folder(spark, output_dir, "sponsored_listings")
-    _quarantine_requests(spark, data_dir, folder)
+    rules = AuctionRules(reserve_price, increment, slots)
+    listings = _answer(spark, data_dir, ranker, rules, folder)
     return write_json_lines(listings.select(*LISTING_COLUMNS), folder, "listings")
 
 
@@ -94,6 +128,9 @@ def listings_from_feature_store(
     store_dir: str | None = None,
     output_dir: str | None = None,
     epochs: int = TrainingSettings.epochs,
+    reserve_price: float = AuctionRules.reserve_price,
+    increment: float = AuctionRules.increment,
+    slots: int | None = None,
 ) -> DataFrame:
     """Train a deep model on review-history features, and serve listings from the same store.
 
@@ -103,27 +140,31 @@ def listings_from_feature_store(
     model_dir = files.child(folder, "model")
     store = open_feature_store(spark, data_dir, store_dir)
     impressions = in_splits(read_table(spark, data_dir, "ad_impressions"), "train", "val")
-    examples = stage(store.transform(impressions, "shown_at", "split", "click"))
+    examples = stage(store.transform(impressions, "shown_at", "impression_id", "split", "click"))
     train, validation = training_sets(examples, STORE_FEATURES, "train", "val")
     settings = TrainingSettings(epochs=epochs)
     (run,) = train_networks(train, validation, STORE_FEATURES, {model_dir: Recipe()}, settings)
     model = calibrate(run.model(), validation)
     model.save(spark, model_dir)
 
-    _quarantine_requests(spark, data_dir, folder)
-    return answer_requests(_answerable(spark, data_dir), model, store).select(
+    rules = AuctionRules(reserve_price, increment, slots)
+    return _answer(spark, data_dir, Ranker(model, store), rules, folder).select(
         "request_id", "list_index", "restaurant", "bid", "predicted_ctr", "position", "price"
     )
 
 
 def score_impressions(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Score the impression log, showing the model's linear, pairwise and network terms."""
-    model = ClickModel.load(spark, model_dir or data_dir)
-    encoded = inspection.encode_log(model, read_table(spark, data_dir, "ad_impressions"))
+    model, impressions = _model_and_log(spark, data_dir, model_dir, store_dir)
+    ready = model.with_embeddings(inspection.encode_log(model, impressions))
     probability = sigmoid(sum(map(F.col, TERMS))).alias("probability")
-    return model.with_terms(encoded).select("impression_id", *TERMS, probability)
+    return model.with_terms(ready).select("impression_id", *TERMS, probability)
 
 
 def score_holdout(
@@ -131,6 +172,7 @@ def score_holdout(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    store_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score the validation and test impressions into the table ``scored_impressions``.
@@ -138,8 +180,7 @@ def score_holdout(
     That is the table which the evaluation, calibration and bidding jobs read, so with
     ``output_dir`` as their data folder they judge the model in ``model_dir``.
     """
-    model = ClickModel.load(spark, model_dir or data_dir)
-    held_out = in_splits(read_table(spark, data_dir, "ad_impressions"), "val", "test")
+    model, held_out = _model_and_log(spark, data_dir, model_dir, store_dir, "val", "test")
     columns = StructType.fromDDL(SCHEMAS["scored_impressions"]).names
     logged = [name for name in columns if name not in ("click", "y_prob")]
     folder = output_folder(spark, output_dir, "score_holdout")
@@ -151,36 +192,44 @@ def debiased_predictions(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    store_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score every impression as if shown on top, calibrate the result and save it."""
-    model = ClickModel.load(spark, model_dir or data_dir)
-    impressions = read_table(spark, data_dir, "ad_impressions")
+    model, impressions = _model_and_log(spark, data_dir, model_dir, store_dir)
     encoded = inspection.encode_log(model, impressions.withColumn("shown_in", F.col("ad_position")))
-    predictions = encoded.select(
+    neutral = model.with_embeddings(encoded).select(
         "impression_id",
         F.col("shown_in").alias("ad_position"),
-        model.neutral_probability(encoded).alias("neutral_proba"),
-    ).withColumn("debiased_pred_proba", model.calibrated(F.col("neutral_proba")))
+        model.neutral_probability().alias("neutral_proba"),
+    )
+    calibrated = neutral.withColumn("debiased_pred_proba", model.calibrated(F.col("neutral_proba")))
     folder = output_folder(spark, output_dir, "debiased_predictions")
-    return write_table(predictions, folder, "debiased_predictions")
+    return write_table(calibrated, folder, "debiased_predictions")
 
 
 def position_invariance(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, positions: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
+    positions: int = 10,
 ) -> DataFrame:
     """Show how the mean test prediction moves with ad position, and that debiased ones do not."""
-    model = ClickModel.load(spark, model_dir or data_dir)
-    test = in_splits(read_table(spark, data_dir, "ad_impressions"), "test")
+    model, test = _model_and_log(spark, data_dir, model_dir, store_dir, "test")
     return inspection.position_effect(model, test, positions)
 
 
 def pairwise_ablation(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Measure how much test AUC the model loses without its pairwise term."""
-    model = ClickModel.load(spark, model_dir or data_dir)
-    test = in_splits(read_table(spark, data_dir, "ad_impressions"), "test")
+    model, test = _model_and_log(spark, data_dir, model_dir, store_dir, "test")
     return inspection.pairwise_contribution(model, test)
 
 
@@ -198,29 +247,27 @@ def feature_strength(
 
 
 def feature_pair_strength(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Rank the pairs of categorical inputs by how far they move the scores of the log."""
-    folder = model_dir or data_dir
-    return embeddings.pair_strengths(
-        ClickModel.load(spark, folder),
-        read_table(spark, folder, "model_embeddings"),
-        read_table(spark, data_dir, "ad_impressions"),
-    )
+    return embeddings.pair_strengths(*_model_and_log(spark, data_dir, model_dir, store_dir))
 
 
 def embedding_map(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, feature: str = "cuisine"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
+    feature: str = "cuisine",
 ) -> DataFrame:
     """Place a feature's values on a plane by their embeddings, next to their click rates.
 
     Values that the model treats alike lie close together. The axes are the first two principal
     components, so their signs carry no meaning.
     """
-    folder = model_dir or data_dir
-    return embeddings.value_map(
-        ClickModel.load(spark, folder),
-        read_table(spark, folder, "model_embeddings"),
-        read_table(spark, data_dir, "ad_impressions"),
-        feature,
-    )
+    return embeddings.value_map(*_model_and_log(spark, data_dir, model_dir, store_dir), feature)

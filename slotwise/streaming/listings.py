@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.models.click_model import ClickModel
-from slotwise.models.listings import LISTING_COLUMNS, answer_requests
+from slotwise.models.listings import LISTING_COLUMNS, Ranker
 from slotwise.operators import ad_requests
-from slotwise.operators.feature_store import FeatureStore
+from slotwise.operators.auction import AuctionRules
 from slotwise.sources.tables import stream_table
-from slotwise.sources.workspace import output_folder
-from slotwise.streaming.copies import thin_out_copies
-from slotwise.streaming.sinks import AppendTable, drain
+from slotwise.sources.workspace import output_folder, stage
+from slotwise.streaming.sinks import AppendTable, ArrivalLog, drain
 
 LISTING_SCHEMA = """
     request_id bigint, position int, restaurant string, predicted_ctr double, price double
 """
+REASON_SCHEMA = "request_id bigint, reason string"
 
 
 def stream_sponsored_listings(
@@ -23,26 +23,33 @@ def stream_sponsored_listings(
     model_dir: str | None = None,
     store_dir: str | None = None,
     output_dir: str | None = None,
+    reserve_price: float = AuctionRules.reserve_price,
+    increment: float = AuctionRules.increment,
+    slots: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Score, rank and price each ad request once, as it arrives.
 
-    Keeps the tables ``listings`` and ``rejected_requests``. A copy of a request may come at any
-    later time, so the ids of answered requests are remembered without a watermark.
+    Keeps the tables ``listings``, ``rejected_requests`` (invalid) and ``dropped_requests`` (all
+    click rates are 0). A copy of a request is recognised in the table ``arrivals`` at any delay.
     """
     model = ClickModel.load(spark, model_dir or data_dir)
+    ranker = Ranker.open(spark, data_dir, model, store_dir)
+    rules = AuctionRules(reserve_price, increment, slots)
     folder = output_folder(spark, output_dir, "stream_sponsored_listings")
+    stream = stream_table(spark, data_dir, "ad_requests", files_per_batch)
+    arrivals = ArrivalLog.of(stream, folder, "request_id", "requested_at")
     listings = AppendTable(folder, "listings", LISTING_SCHEMA)
-    rejected = AppendTable(folder, "rejected_requests", "request_id bigint, reason string")
+    rejected = AppendTable(folder, "rejected_requests", REASON_SCHEMA)
+    dropped = AppendTable(folder, "dropped_requests", REASON_SCHEMA)
 
-    def answer(requests: DataFrame, batch_id: int) -> None:
-        store = None if store_dir is None else FeatureStore.load(requests.sparkSession, store_dir)
-        answers = answer_requests(ad_requests.valid_requests(requests), model, store)
-        listings.append(answers.select(*LISTING_COLUMNS), batch_id)
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        requests = arrivals.admit(batch, batch_id).drop("day")
+        rated = stage(ranker.rate(ad_requests.valid_requests(requests)))
+        listings.append(ad_requests.price_listings(rated, rules).select(*LISTING_COLUMNS), batch_id)
         rejected.append(ad_requests.rejected_requests(requests), batch_id)
+        dropped.append(ad_requests.hopeless_requests(rated), batch_id)
 
-    arrivals = stream_table(spark, data_dir, "ad_requests", files_per_batch)
-    new_requests = ad_requests.each_request_once(thin_out_copies(arrivals, "request_id"))
-    drain(new_requests, folder, answer, interval)
+    drain(stream, folder, answer, interval)
     return listings.read(spark)

@@ -1,5 +1,6 @@
 """The order-dependent jobs as plain loops over all rows, to check the distributed versions."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,14 +17,12 @@ def within(value: float, low: float, high: float) -> float:
 
 
 def pair_auc(rows: Iterable[dict], score: str) -> float | None:
-    """The AUC by looking at every pair of a clicked and an unclicked row."""
+    """The AUC by counting, for each clicked row, the unclicked ones below it and level with it."""
     classes = grouped(rows, lambda row: row["click"])
-    outcomes = [
-        (hit[score] > miss[score]) + (hit[score] == miss[score]) / 2
-        for hit in classes[1]
-        for miss in classes[0]
-    ]
-    return sum(outcomes) / len(outcomes) if outcomes else None
+    misses = sorted(row[score] for row in classes[0])
+    hits = [row[score] for row in classes[1]]
+    beaten = sum(bisect_left(misses, hit) + bisect_right(misses, hit) for hit in hits) / 2
+    return beaten / (len(hits) * len(misses)) if hits and misses else None
 
 
 def _eligible_by_request(bids: Iterable[dict]) -> dict[object, list[dict]]:

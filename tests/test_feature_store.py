@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.feature_store import ENRICHMENT, FeatureStore, build_profiles
 from slotwise.operators.restaurants import describe_restaurants
+from slotwise.operators.users import review_history
 from slotwise.plans import features
 from slotwise.sources.tables import local_table, read_table
 from tests.support import assert_rows, physical_plan, stored
@@ -36,7 +37,7 @@ def test_profiles_worked_out_by_hand(spark):
     ).withColumn("at", F.lit("2024-02-03 13:30:00"))
 
     restaurants = describe_restaurants(businesses, rare_cuisine_threshold=3)
-    profiles = build_profiles(restaurants, reviews, users)
+    profiles = build_profiles(restaurants, review_history(reviews), users)
     described = profiles.describe(visits, "at", "user_id")
     columns = "primary_cuisine top_cuisine_preference price_range price_missing avg_rating_given"
     assert_rows(

@@ -5,18 +5,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from slotwise.models import network, shards, trees
-from slotwise.models.network import Recipe
+from slotwise.models import network
+from slotwise.models.network import AdamState, Recipe
 from slotwise.models.training import TrainingRun
-from tests.by_hand import pair_auc
 
 
 def random_model(recipe, rows):
     random = np.random.default_rng(0)
     weights = {
         name: values + random.normal(0, 0.1, values.shape)
-        for name, values in network.initial_weights(recipe, [4, 3, 5], 2, -2.0, 0).items()
+        for name, values in network.initial_layers(recipe, 3, 2, -2.0, 0).items()
     }
+    weights["codes.embedding"] = random.normal(0, 0.1, (12, recipe.embedding_dim))
+    weights["codes.linear_weight"] = random.normal(0, 0.1, 12)
     ids = random.integers(0, 3, (rows, 3)) + [0, 4, 7]
     return weights, (ids, random.normal(size=(rows, 2)), random.integers(0, 2, rows).astype(float))
 
@@ -66,22 +67,23 @@ def test_learning_rate_halves_at_every_second_stalled_epoch():
     assert run.best.epoch == 2
 
 
-def test_tallied_metrics_agree_with_exact_ones():
-    random = np.random.default_rng(4)
-    log_odds = random.normal(-2, 1.5, 1500)
-    labels = (random.random(1500) < 1 / (1 + np.exp(-log_odds))).astype(float)
-    tally = shards.tally_scores(log_odds, labels)
-    rows = [{"click": label, "score": score} for label, score in zip(labels, log_odds.tolist())]
-    loss = np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
-    assert shards.tallied_auc(tally) == pytest.approx(pair_auc(rows, "score"), abs=1e-5)
-    assert shards.tallied_log_loss(tally, 1e-6) == pytest.approx(loss, abs=1e-5)
-    assert shards.tallied_auc(shards.tally_scores(log_odds, np.zeros(1500))) is None
-
-
-def test_a_tree_finds_one_category_above_a_threshold():
-    random = np.random.default_rng(5)
-    bins = random.integers(0, 6, (3, 3000)).astype(np.int32)
-    labels = ((bins[0] == 2) & (bins[2] >= 4)).astype(float)
-    slopes = trees.loss_slopes(np.zeros(3000), labels)
-    leaf = trees.leaf_of(trees.split_finder(bins, category_count=2)(slopes, 2), bins)
-    assert np.array_equal(leaf == 3, labels == 1)
+def after_passes(recipe, rows, batch_size, passes):
+    weights, batch = random_model(recipe, rows)
+    state = AdamState.at(weights)
+    for _ in range(passes):
+        _, state = network.adam_pass(
+            state, recipe, batch, 0.01, batch_size, np.random.default_rng(4)
+        )
+    return state
+
+
+def test_each_step_takes_one_batch_and_steps_are_counted_across_passes():
+    assert after_passes(Recipe(2, (4,)), rows=250, batch_size=100, passes=2).steps == 6
+
+
+def test_weight_decay_shrinks_the_weights():
+    plain, decayed = (
+        after_passes(Recipe(2, (4,), weight_decay=decay), 200, 20, 3).weights for decay in (0, 5.0)
+    )
+    for name in ("codes.embedding", "hidden_1.weights"):
+        assert np.linalg.norm(decayed[name]) < 0.7 * np.linalg.norm(plain[name])

@@ -7,7 +7,7 @@ import pytest
 
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import ClickModel
-from slotwise.models.listings import answer_requests
+from slotwise.models.listings import Ranker
 from slotwise.operators import ad_requests
 from slotwise.plans import calibration, serving, serving_sql
 from slotwise.sources.tables import read_table
@@ -32,6 +32,8 @@ def test_tiny_rates_are_floored_and_hopeless_requests_dropped(
     assert {row["predicted_ctr"] for row in records(listings)} == rates
     assert (tmp_path / "listings.json" / "_SUCCESS").exists()
     assert all(row["reason"] != "ok" for row in stored(tmp_path, "rejected_requests"))
+    valid = serving.request_validation(spark, tiny_tables).where("status = 'ok'").count()
+    assert len(stored(tmp_path, "dropped_requests")) == (0 if rates else valid)
 
 
 def test_a_model_without_calibrator_serves_its_raw_probability(spark, tiny_tables, tmp_path):
@@ -45,8 +47,8 @@ def test_a_model_without_calibrator_serves_its_raw_probability(spark, tiny_table
 
 def test_requests_are_shuffled_once_and_scored_once(spark, tiny_tables):
     requests = ad_requests.valid_requests(read_table(spark, tiny_tables, "ad_requests"))
-    model = ClickModel.load(spark, tiny_tables)
-    plan = physical_plan(answer_requests(ad_requests.without_floods(requests), model))
+    rated = Ranker(ClickModel.load(spark, tiny_tables)).rate(ad_requests.without_floods(requests))
+    plan = physical_plan(ad_requests.price_listings(rated))
     assert plan.count("Exchange") == 1
     assert plan.count("click_model_terms") == 1
 

@@ -1,31 +1,37 @@
 """Trained models rank held-out clicks well, and can be saved, loaded and served."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from slotwise.models import boosting, inspection, shards
+from slotwise.models import boosting, click_model, inspection, local_adam
 from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import ClickModel
+from slotwise.models.listings import Ranker
 from slotwise.models.logistic import LogisticBaseline
 from slotwise.models.network import Recipe
+from slotwise.models.newton import fit_logistic
+from slotwise.models.shards import Shards
 from slotwise.models.training import TrainingSettings, load_best_so_far, train_networks
-from slotwise.models.vocabulary import UNLISTED, Vocabulary
+from slotwise.operators import ad_requests
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.splits import in_splits, training_sets
 from slotwise.plans import evaluation, features, serving, training
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table
+from slotwise.streaming.listings import stream_sponsored_listings
 from tests.by_hand import grouped, pair_auc
 from tests.support import assert_rows, records, store, stored
 
 
 def scored_with(spark, model, folder, split):
     rows = in_splits(read_table(spark, folder, "ad_impressions"), split).fillna({"click": 0})
-    encoded = inspection.encode_log(model, rows)
-    score = model.calibrated(model.probability(encoded))
-    return encoded.select("impression_id", "click", score.alias("score"))
+    ready = model.with_embeddings(inspection.encode_log(model, rows))
+    score = model.calibrated(model.probability())
+    return ready.select("impression_id", "click", score.alias("score"))
 
 
 def assert_scores_the_test_rows(rows, folder, column, min_auc):
@@ -54,9 +60,13 @@ def test_deep_model_ranks_held_out_clicks(spark, deep_model, sample_tables):
     assert len(files.read_json(spark, folder / "feature_config.json")) == 14
 
 
-def test_debiasing_changes_every_position_but_the_top(deep_model):
+def test_debiasing_changes_every_position_but_the_top(spark, deep_model):
+    # A freak price takes a score below the calibrator's range at any position.
+    calibrator = Calibrator.load(spark, deep_model[0] / "calibrator.json")
+    (floor,) = spark.range(1).select(calibrator.apply(F.lit(0.0))).first()
     for row in stored(deep_model[0], "test_predictions"):
-        assert (row["pred_proba"] == row["debiased_pred_proba"]) == (row["ad_position"] == 1)
+        is_unmoved = row["ad_position"] == 1 or row["debiased_pred_proba"] == floor
+        assert (row["pred_proba"] == row["debiased_pred_proba"]) == is_unmoved
 
 
 def test_saved_model_gives_the_same_predictions(spark, deep_model, sample_tables):
@@ -74,7 +84,7 @@ def test_training_stops_early_and_keeps_the_best_epoch(spark, sample_tables, tmp
     (best,) = [epoch for epoch in history if epoch["is_best"]]
     assert len(history) == best["epoch"] + 3
     validated = records(scored_with(spark, load_best_so_far(spark, tmp_path), sample_tables, "val"))
-    assert pair_auc(validated, "score") == pytest.approx(best["val_auc"], abs=1e-4)
+    assert pair_auc(validated, "score") == pytest.approx(best["val_auc"], abs=1e-9)
 
 
 def test_training_is_repeatable_and_blind_to_test_labels(spark, awkward_tables, tmp_path):
@@ -103,34 +113,117 @@ def test_a_diverging_recipe_does_not_stop_the_others(spark, tiny_tables, tmp_pat
     inputs = FeatureSet(("campaign_id", "time_of_day"), ("ad_position",))
     sets = training_sets(read_table(spark, tiny_tables, "ad_impressions"), inputs, "train", "val")
     recipes = {f"{tmp_path}/sound": Recipe(), f"{tmp_path}/wild": Recipe(learning_rate=1e30)}
-    sound, wild = train_networks(*sets, inputs, recipes, TrainingSettings(epochs=1))
+    sound, wild = train_networks(*sets, inputs, recipes, TrainingSettings(256, epochs=1))
     assert (sound.failed, wild.failed) == (False, True)
     with pytest.raises(ArithmeticError):
         wild.model()
 
 
-def test_models_come_out_the_same_if_cached_shards_are_lost(
+def test_history_depends_neither_on_partitions_nor_on_lost_blocks(
     spark, tiny_tables, tmp_path, monkeypatch
 ):
     inputs = FeatureSet(("campaign_id", "time_of_day"), ("ad_position", "norm_rating"))
-    sets = training_sets(read_table(spark, tiny_tables, "ad_impressions"), inputs, "train", "val")
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+    settings = TrainingSettings(batch_size=50, epochs=2, sync_steps=4, replicas=3)
 
-    def train_both():
-        recipes = {str(tmp_path): Recipe(4, (8,))}
-        (run,) = train_networks(*sets, inputs, recipes, TrainingSettings(epochs=2))
-        forest = boosting.fit_boosted_trees(sets[0], inputs, boosting.TreeSetting(2, 40, 0.1))
-        return run.history, forest.leaves.tolist()
+    def history(log):
+        sets = training_sets(log, inputs, "train", "val")
+        return train_networks(*sets, inputs, {str(tmp_path): Recipe(4, (8,))}, settings)[0].history
 
-    def pass_after_losing_the_cache(*arguments):
+    def wave_after_losing_all_blocks(*arguments):
         context = spark.sparkContext._jsc
         for cached in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(cached, True)
-        return usual_pass(*arguments)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        return usual_wave(*arguments)
+
+    log = read_table(spark, tiny_tables, "ad_impressions")
+    undisturbed, usual_wave = history(log), local_adam.train_wave
+    monkeypatch.setattr(local_adam, "train_wave", wave_after_losing_all_blocks)
+    assert history(log.repartition(3)) == undisturbed
+
 
-    undisturbed, usual_pass = train_both(), shards.merge_results
-    monkeypatch.setattr(shards, "merge_results", pass_after_losing_the_cache)
-    assert train_both() == undisturbed
+def test_a_flood_of_copies_is_spread_over_the_shards(spark):
+    flood = spark.range(200_000).select(F.lit(7).alias("impression_id"), F.lit(0).alias("click"))
+    shards = Shards.pack(flood, [F.lit(1).cast("long")], [], count=10, width=4, seed=0)
+    sizes = [size for (size,) in shards.table.select(F.length("data")).collect()]
+    assert len(sizes) == 10 and max(sizes) < sum(sizes) / 5 and len(shards.waves) == 3
+
+
+def test_every_value_keeps_its_own_weights_through_training_saving_and_scoring(spark, tmp_path):
+    inputs = FeatureSet(("campaign_id",), ("ad_position",))
+    rows = spark.range(100_000).select(
+        F.col("id").alias("impression_id"),
+        F.col("id").cast("string").alias("campaign_id"),
+        F.lit(1.0).alias("ad_position"),
+        (F.col("id") % 2).cast("int").alias("click"),
+    )
+    recipes = {str(tmp_path): Recipe(2, (), learning_rate=0.1)}
+    (run,) = train_networks(rows, rows, inputs, recipes, TrainingSettings(epochs=1))
+    model = load_best_so_far(spark, tmp_path)
+    assert model.vocabulary.sizes == {"campaign_id": 100_001}
+    scored = model.prepare(rows).select("campaign_id", "click", model.probability().alias("score"))
+    found = records(scored)
+    assert len({row["campaign_id"] for row in found}) == 100_000
+    assert pair_auc(found, "score") == run.best.val_auc == 1
+
+
+def test_joined_embeddings_score_like_broadcast_ones(spark, awkward_tables, monkeypatch):
+    jobs = serving.score_impressions, serving.sponsored_listings, serving.position_invariance
+    expected = [job(spark, awkward_tables).collect() for job in jobs]
+    monkeypatch.setattr(click_model, "MAX_BROADCAST_CODES", 0)
+    for job, rows in zip(jobs, expected):
+        assert_rows(job(spark, awkward_tables), rows)
+
+
+def test_a_candidate_gets_the_rate_of_an_equal_log_row_on_top(
+    spark, deep_model, sample_tables, tmp_path
+):
+    names = grouped(stored(sample_tables, "model_embeddings"), lambda row: row["feature"])
+    campaigns = {row["campaign_id"]: row for row in stored(sample_tables, "campaigns")}
+    requests = {row["request_id"]: row for row in stored(sample_tables, "ad_requests")}
+
+    def as_logged(served):
+        def name(feature):
+            code = min(max(served[feature], 0), len(names[feature]) - 1)
+            return next(row["value_name"] for row in names[feature] if row["code"] == code)
+
+        request = requests[served["request_id"]]
+        campaign_id = request["candidates"][served["list_index"]]["campaign_id"]
+        return {
+            **served,
+            **campaigns.get(campaign_id, {"campaign_id": campaign_id}),
+            "impression_id": served["request_id"] * 1000 + served["list_index"],
+            "restaurant_city": name("city"),
+            "restaurant_cuisine": name("cuisine"),
+            "time_of_day": name("time_of_day"),
+            "is_evening": int(name("time_of_day") == "evening"),
+            "day_of_week": f"{request['requested_at']:%A}",
+            "is_weekend": int(request["requested_at"].weekday() >= 5),
+            "cuisine_match": int(served["cuisine_match"]),
+            "ad_position": 1,
+            **dict.fromkeys(("shown_at", "logged_at"), request["requested_at"]),
+        }
+
+    log = list(map(as_logged, records(serving.serving_features(spark, sample_tables))))
+    log_dir = store(tmp_path, "ad_impressions", log, sample_tables)
+    expected = serving.debiased_predictions(spark, log_dir, model_dir=deep_model[0])
+    ranker = Ranker.open(spark, sample_tables, ClickModel.load(spark, deep_model[0]))
+    rated = ranker.rate(ad_requests.valid_requests(read_table(spark, sample_tables, "ad_requests")))
+    assert_rows(
+        rated.select(F.col("request_id") * 1000 + F.col("list_index"), "rate").distinct(),
+        expected.select("impression_id", "debiased_pred_proba").collect(),
+    )
+
+
+def test_the_trained_model_is_served_in_batch_and_on_the_stream(spark, deep_model, awkward_tables):
+    options = {"model_dir": deep_model[0], "slots": 2, "reserve_price": 0.03}
+    batch = serving.sponsored_listings(spark, awkward_tables, **options).collect()
+    assert {row.position for row in batch} == {1, 2}
+    assert max(row.price for row in batch if row.position == 2) == 0.03
+    assert_rows(stream_sponsored_listings(spark, awkward_tables, **options), batch)
+    clamped = records(serving.code_clamp_report(spark, awkward_tables, model_dir=deep_model[0]))
+    unknown = {row["feature"]: row["clamped_share"] for row in clamped}
+    assert (len(unknown), unknown["campaign_id"], unknown["day_of_week"]) == (7, 1, 0)
 
 
 def test_deep_grid_ranks_all_shapes(spark, tiny_tables, tmp_path):
@@ -142,12 +235,21 @@ def test_deep_grid_ranks_all_shapes(spark, tiny_tables, tmp_path):
     assert model.weights["hidden_1.weights"].shape == (128, 7 * 4 + 7)
 
 
-def test_stack_is_one_line_through_both_log_odds(spark, sample_tables):
-    rows = records(training.stacked_ctr_model(spark, sample_tables))
+def test_stack_is_one_line_through_both_log_odds(spark, sample_tables, tmp_path):
+    rows = records(training.stacked_ctr_model(spark, sample_tables, output_dir=tmp_path))
     assert_scores_the_test_rows(rows, sample_tables, "stacked_proba", 0.8)
     rates = np.array([[r["fm_proba"], r["network_proba"], r["stacked_proba"]] for r in rows])
     log_odds = np.log(rates / (1 - rates))
     assert np.linalg.matrix_rank(log_odds - log_odds.mean(axis=0), tol=1e-8) == 2
+    *shares, intercept = files.read_json(spark, tmp_path / "blend.json").values()
+    assert log_odds[:, :2] @ shares + intercept == pytest.approx(log_odds[:, 2])
+
+
+def test_separable_classes_have_no_optimum_unless_it_is_penalized(spark):
+    rows = local_table(spark, [(-2.0, 0), (-1.0, 0), (1.0, 1), (3.0, 1)], "x double, click int")
+    with pytest.raises(ArithmeticError, match="separable"):
+        fit_logistic(rows, [F.col("x")], F.col("click"), [0.0, 0.0])
+    assert 0 < fit_logistic(rows, [F.col("x")], F.col("click"), [0.0, 0.0], penalty=1.0)[0] < 2
 
 
 def test_logistic_baseline_ranks_held_out_clicks(spark, sample_tables):
@@ -171,12 +273,15 @@ def test_logistic_baseline_reaches_the_penalized_optimum(spark):
     rows = list(zip(map(str, codes), numbers, clicks))
     model = LogisticBaseline.fit(local_table(spark, rows, schema), FeatureSet(("kind",), ("size",)))
     tested = local_table(spark, [*rows, ("unseen", numbers.mean(), 0)], schema)
-    found = [row["rate"] for row in records(model.with_probability(tested, "rate"))]
+    scored = model.with_probability(tested.withColumn("at", F.col("size")), "rate", "at")
+    rate_at = dict(scored.collect())
+    found = [rate_at[size] for size in [*numbers, numbers.mean()]]
     assert found == pytest.approx([*rates, 1 / (1 + math.exp(-weights[-1]))], abs=1e-3)
 
 
 def test_boosted_trees_are_searched_refitted_and_explained(spark, sample_tables, tmp_path):
-    grid = records(training.boosted_tree_grid(spark, sample_tables, output_dir=tmp_path))
+    search = {"output_dir": tmp_path, "tree_counts": (10, 20)}
+    grid = records(training.boosted_tree_grid(spark, sample_tables, **search))
     (best,) = [row for row in grid if row["is_best"]]
     assert len(grid) == 12
     assert best["mean_auc"] == max(row["mean_auc"] for row in grid) > 0.8
@@ -200,11 +305,69 @@ def test_new_models_can_be_compared_on_their_own_scores(spark, deep_model, sampl
     assert all(row["auc"] > 0.78 for row in compared)
 
 
-def test_rare_and_unseen_values_share_code_zero(spark):
-    values = local_table(spark, [(value,) for value in [*"aaabbcd", UNLISTED]], "letter string")
-    vocabulary = Vocabulary.fit(values, ["letter"], max_values=4)
-    assert vocabulary.values == {"letter": [UNLISTED, "a", "b", "c"]}
-    assert_rows(vocabulary.encode(values), [(code,) for code in (1, 1, 1, 2, 2, 3, 0, 0)])
+@pytest.mark.parametrize("task_rows", [30_000, 3000], ids=["one task", "seven tasks"])
+def test_trees_find_a_rare_value_that_always_clicks(spark, monkeypatch, task_rows):
+    # Made up for the test: 60 of 20,060 rows have one value, and half have a value of their own.
+    rows = spark.range(20_060).select(
+        F.when(F.col("id") < 60, "planted")
+        .when(F.col("id") % 2 == 0, F.col("id").cast("string"))
+        .otherwise("common")
+        .alias("kind"),
+        (F.col("id") % 7).cast("double").alias("noise"),
+        ((F.col("id") < 60) | (F.pmod(F.xxhash64("id"), 20) == 0)).cast("int").alias("click"),
+    )
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", task_rows)
+    setting = boosting.TreeSetting(2, 20, 0.1)
+    model = boosting.fit_boosted_trees(rows, FeatureSet(("kind",), ("noise",)), setting)
+    assert model.with_probability(rows.where("kind = 'planted'"), "rate").first().rate > 0.9
+    assert model.importances()["kind=planted"] > 0.9
+
+
+def test_folds_are_stratified_and_the_same_in_any_partitioning(spark, tiny_tables):
+    log = read_table(spark, tiny_tables, "ad_impressions")
+    log = log.select("impression_id", "click").fillna(0)
+    first, second = (
+        sorted(boosting.with_folds(df, 3, 42).collect()) for df in (log, log.repartition(5))
+    )
+    assert first == second
+    for click in (0, 1):
+        sizes = Counter(row.fold for row in first if row.click == click).values()
+        assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
+
+
+def test_the_first_trees_of_a_longer_fit_are_the_shorter_fit(spark, tiny_tables):
+    inputs = FeatureSet(("time_of_day",), ("ad_position", "norm_rating"))
+    (train,) = training_sets(read_table(spark, tiny_tables, "ad_impressions"), inputs, "train")
+    short, long = (
+        boosting.fit_boosted_trees(train, inputs, boosting.TreeSetting(2, n, 0.1)) for n in (3, 6)
+    )
+    cut = boosting.BoostedTrees(long.inputs, boosting.first_trees(long.forest, 3))
+    assert_rows(
+        cut.with_probability(train, "rate"), short.with_probability(train, "rate").collect()
+    )
+
+
+def test_a_model_on_store_and_log_features_is_scored_and_served(spark, awkward_tables, tmp_path):
+    folders = {"store_dir": tmp_path / "store", "model_dir": tmp_path / "model"}
+    features.fit_feature_store(spark, awkward_tables, output_dir=folders["store_dir"])
+    tested = training.train_ctr_model(
+        spark,
+        awkward_tables,
+        store_dir=folders["store_dir"],
+        output_dir=folders["model_dir"],
+        epochs=1,
+        weight_decay=1e-4,
+    )
+    model = ClickModel.load(spark, folders["model_dir"])
+    assert {"campaign_id", "primary_cuisine", "bid_amount", "price_range"} < {*model.features.names}
+
+    scored = serving.score_holdout(spark, awkward_tables, **folders).where("split = 'test'")
+    assert_rows(
+        scored.select("impression_id", model.calibrated(F.col("y_prob"))),
+        tested.select("impression_id", "pred_proba").distinct().collect(),
+    )
+    listings = serving.sponsored_listings(spark, awkward_tables, **folders)
+    assert listings.count() == serving.serving_features(spark, awkward_tables).count()
 
 
 def test_listings_are_served_from_the_store_that_trained_the_model(spark, awkward_tables, tmp_path):
