@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from slotwise.llm.blocks import by_block
 from slotwise.llm.text import whole_text
+from slotwise.operators.ordering import with_rank
+from slotwise.operators.skew import by_group_size
+from slotwise.sources.workspace import stage
 
 TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 CONVERTED = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": TURNS})
@@ -132,7 +135,9 @@ def field_paths(record: object) -> set[str]:
     return paths - {""}
 
 
-def _convert(records: pa.Array, layouts: Sequence[Layout], pinned: Mapping[str, Layout]) -> pa.Array:
+def _convert(
+    records: pa.Array, layouts: Sequence[Layout], pinned: Mapping[str, Layout]
+) -> pa.Array:
     chosen: dict[str, Layout | None] = dict(pinned)
 
     def convert(line: str) -> dict:
@@ -172,12 +177,27 @@ def canonical_turns(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From one row per ``conv_id`` and ``turn``, the ordered ``turns`` of each conversation.
 
-    A conversation is cut into a numbered ``part`` for every ``turns_per_part`` turn numbers, so no
-    row has to hold an endless one. Rows with equal numbers all count, ordered by ``role`` and
-    ``text``; those without a number come last, in the part null. A null role or text is empty, and
-    a null id is a conversation of its own. Other columns are ignored.
+    A conversation with more than ``turns_per_part`` rows is ranked by many tasks and cut into a
+    numbered ``part`` for each so many, so no row has to hold an endless one. Rows without a number
+    come last. Those with equal numbers all count, ordered by role, then by the beginning and a hash
+    of the text. A null role or text is empty, and a null id is a conversation of its own. Other
+    columns are ignored, and no rows give no rows.
     """
     said = F.struct(whole_text("role").alias("role"), whole_text("text").alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", said.alias("said"))))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    return rows.groupBy("conv_id", part).agg(in_order["said"].alias("turns"))
+    text = F.col("said.text")
+    order = [F.isnull("turn"), "turn", "said.role", F.left(text, F.lit(64)), F.xxhash64(text)]
+
+    def in_parts(long: DataFrame) -> DataFrame:
+        ranked = with_rank(stage(long), ["conv_id"], order)
+        part = F.floor((F.col("rank") - 1) / turns_per_part)
+        return ranked.select(*long.columns, part.alias("part"))
+
+    parts = by_group_size(
+        rows.select("conv_id", "turn", said.alias("said")),
+        ["conv_id"],
+        lambda short: short.withColumn("part", F.lit(0).cast("long")),
+        in_parts,
+        turns_per_part,
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "said")))
+    return parts.groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))

@@ -79,7 +79,8 @@ class ChatTemplate:
         """
 
         def framed(turn: Column) -> Column:
-            head = F.concat(F.lit(self.role_marker), self.escape(turn.role), F.lit(self.text_marker))
+            role = self.escape(turn.role)
+            head = F.concat(F.lit(self.role_marker), role, F.lit(self.text_marker))
             is_trained = turn.role.isin(*self.trained_roles)
             return record({"head": head, "body": self.escape(turn.text), "is_trained": is_trained})
 
@@ -179,5 +180,6 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         while some := list(islice(rows, AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    together = parts.repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
     return in_order.mapInArrow(audit, schema)

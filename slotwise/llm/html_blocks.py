@@ -20,8 +20,12 @@ BLOCK_ELEMENTS = HEADINGS | frozenset(
 WRAPPERS = frozenset("article center div form main section td".split())
 VOID_ELEMENTS = frozenset("area base col embed img input link meta param source track wbr".split())
 LINE_BREAKS = frozenset("br hr body html".split())
-RAW_TEXT_ELEMENTS = frozenset("iframe noembed noframes noscript script style textarea title".split())
-TEXTLESS_ELEMENTS = frozenset("audio button canvas datalist object select svg template video".split())
+RAW_TEXT_ELEMENTS = frozenset(
+    "iframe noembed noframes noscript script style textarea title".split()
+)
+TEXTLESS_ELEMENTS = frozenset(
+    "audio button canvas datalist object select svg template video".split()
+)
 # Start tags, and the open elements that they end without an end tag.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -57,7 +61,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A path from the root. Paths whose tags and classes agree all the way up are of one ``kind``."""
+    """A path from the root. Paths whose tags and classes agree throughout are of one ``kind``."""
 
     parent: "TagPath | None"
     tag: str

@@ -24,7 +24,9 @@ from slotwise.sources.workspace import output_folder
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def archive_pages(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write all pages to WARC archives, read those back and list each page's verified payload."""
     folder = output_folder(spark, output_dir, "archive_pages")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
@@ -82,7 +84,7 @@ def source_mix(
 
 
 def token_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Per row, the number and SHA-256 of its ids, and the SHA-256 of the text that they decode to."""
+    """Per row, the number and SHA-256 of its ids, and the SHA-256 of the text they decode to."""
     coded = docs.select("doc_id", round_trip("text", load_piece_model(model_file)).alias("coded"))
     return coded.select(
         "doc_id",
@@ -102,7 +104,8 @@ def tokenized_documents(
 def word_and_piece_counts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Count each document in plain words and in the ids of a SentencePiece model."""
     model = load_piece_model(model_file)
-    return count_tokens(docs, {"words": word_count, model.version: partial(piece_count, model=model)})
+    tokenizers = {"words": word_count, model.version: partial(piece_count, model=model)}
+    return count_tokens(docs, tokenizers)
 
 
 def token_totals(

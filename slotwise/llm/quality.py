@@ -91,9 +91,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     judge = F.when(F.col("size") >= rules.min_documents, F.col("own")).otherwise(F.col("language"))
     assigned = lookup(rows, sizes, ["own"]).withColumn("stratum", judge)
     cutoff = chi_square_quantile(1 - rules.tail_share, dimensions) ** 0.5
+    squared = squared_distance(F.col("point"), F.col("model"), dimensions)
     return (
         lookup(assigned, models.select("stratum", "model"), ["stratum"])
-        .withColumn("distance", F.sqrt(squared_distance(F.col("point"), F.col("model"), dimensions)))
+        .withColumn("distance", F.sqrt(squared))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
     )
 

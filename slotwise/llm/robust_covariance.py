@@ -30,7 +30,7 @@ from slotwise.sources.workspace import stage
 logger = logging.getLogger(__name__)
 
 MODEL = "struct<center: array<double>, whitening: array<double>, log_determinant: double>"
-# Coordinates are fitted on a grid. Sums are then exact in any order, and medians need little memory.
+# Coordinates are fitted on a grid, so sums are exact in any order and medians need little memory.
 GRID_STEPS_PER_UNIT = 64
 # Shells per unit of log(1 + squared distance): each is about 3% thick.
 SHELLS_PER_UNIT = 32

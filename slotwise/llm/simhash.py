@@ -148,7 +148,8 @@ def hamming_components(fingerprints: DataFrame, rules: SimHashRules = SimHashRul
 
     distinct = stage(fingerprints.select("fingerprint").dropna().distinct())
     buckets = _small_buckets(distinct, rules).groupBy("bucket")
-    shared = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    members = F.collect_list("fingerprint").alias("members")
+    shared = buckets.agg(members).where(F.size("members") > 1)
     return connected_components(shared.mapInArrow(verify, LINKS)).toDF("fingerprint", "label")
 
 
@@ -158,7 +159,8 @@ def _key(doc_id: str, text: str) -> Column:
 
 def _with_first_of_group(docs: DataFrame, rules: SimHashRules) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``first`` row of its group."""
-    rows = stage(docs.select(_key("doc_id", "text"), fingerprint("text", rules).alias("fingerprint")))
+    printed = docs.select(_key("doc_id", "text"), fingerprint("text", rules).alias("fingerprint"))
+    rows = stage(printed)
     labelled = rows.join(hamming_components(rows, rules), "fingerprint", "left")
     labelled = stage(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")

@@ -47,7 +47,7 @@ def inserted(counts: DataFrame) -> DataFrame:
 
 
 def deleted(counts: DataFrame) -> DataFrame:
-    """The changes that take out these documents, given with the counts that they were added with."""
+    """The changes that take out these documents, given with their counts in the ledger."""
     return _signed(counts, -1, -F.zeroifnull("tokens"))
 
 

@@ -31,7 +31,9 @@ from slotwise.sources.workspace import stage
 MIN_REVISIT_BYTES = 100
 COMPRESSION_LEVEL = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 BATCH_BYTES = 2**22
 RECORDS = pa.schema(
     {
@@ -209,11 +211,11 @@ def payload_index(records: DataFrame) -> DataFrame:
         )
     )
     responses = index.where(F.col("record_type") == "response")
+    of_payload = ("payload_bytes", "payload_digest")
     holders = responses.groupBy("holder").agg(
-        F.min("page_id").alias("refers_to"),
-        *[F.min(name).alias(name) for name in ("payload_bytes", "payload_digest")],
+        F.min("page_id").alias("refers_to"), *[F.min(name).alias(name) for name in of_payload]
     )
-    revisits = index.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+    revisits = index.where(F.col("record_type") == "revisit").drop(*of_payload)
     resolved = revisits.join(stage(holders), "holder", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

@@ -98,7 +98,8 @@ def _verify(content: bytes, declared: str | None, what: str) -> None:
     if algorithm not in DIGEST_ALGORITHMS:
         raise DamagedRecord(f"unknown {what} digest algorithm")
     digest = hashlib.new(algorithm, content).digest()
-    if value != digest.hex() and value.rstrip("=") != b32encode(digest).decode().lower().rstrip("="):
+    in_base32 = b32encode(digest).decode().lower().rstrip("=")
+    if value.rstrip("=") not in (digest.hex(), in_base32):
         raise DamagedRecord(f"wrong {what} digest")
 
 

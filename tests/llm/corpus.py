@@ -64,7 +64,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def as_rows(docs: DataFrame, like: DataFrame) -> list[tuple]:
-    """The four main columns of a result that has kept all other columns of ``like`` as they were."""
+    """The four main columns of a result that has kept the other columns of ``like`` intact."""
     assert docs.dtypes == like.dtypes
     rows = docs.collect()
     assert all(list(row[4:-1]) == CLASHING_NAMES for row in rows)

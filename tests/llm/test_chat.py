@@ -17,9 +17,17 @@ from tests.support import assert_rows, physical_plan, records, stored
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
     ({"prompt": "Hi", "completion": "Hello"}, "prompt_completion", EXCHANGE),
-    ({"answer": 4, "question": None, "id": 1}, "question_answer", [("user", ""), ("assistant", "4")]),
+    ({"answer": 4, "question": None, "id": 1}, "question_answer", [
+        ("user", ""), ("assistant", "4")
+    ]),
     (
-        {"system": "Be kind", "history": [["Hi", "Hello"]], "instruction": "Add", "input": "1 2", "output": "3"},
+        {
+            "system": "Be kind",
+            "history": [["Hi", "Hello"]],
+            "instruction": "Add",
+            "input": "1 2",
+            "output": "3",
+        },
         "instruction_output",
         [("system", "Be kind"), *EXCHANGE, ("user", "Add\n\n1 2"), ("assistant", "3")],
     ),
@@ -49,7 +57,8 @@ RECORDS = [
 
 def converted(spark, lines, **options):
     table = local_table(spark, zip(lines), "record string")
-    return [row["chat"] for row in records(table.select(canonical_turns("record", **options).alias("chat")))]
+    chats = table.select(canonical_turns("record", **options).alias("chat"))
+    return [row["chat"] for row in records(chats)]
 
 
 def pairs(turns):
@@ -58,10 +67,14 @@ def pairs(turns):
 
 def audited_by_hand(rows):
     for conv_id, own in grouped(rows, lambda row: row[0]).items():
-        turns = [t[2:] for t in sorted((r[1] is None, r[1] or 0, r[2] or "", r[3] or "") for r in own)]
+        turns = [
+            t[2:] for t in sorted((r[1] is None, r[1] or 0, r[2] or "", r[3] or "") for r in own)
+        ]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        said_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (said, trained))
+        said_digest, trained_digest = (
+            sha256(text.encode()).hexdigest() for text in (said, trained)
+        )
         yield conv_id, len(turns), said_digest, len(trained), trained_digest
 
 
@@ -86,21 +99,26 @@ def test_a_fingerprint_ignores_values_and_order_and_can_be_pinned(spark):
 
 
 def test_formatting_worked_out_by_hand(spark):
-    lines = [(json.dumps({"prompt": "😀</s>", "completion": "a\\<|end|>"}), "old", 1), (None, "old", 2)]
+    lines = [
+        (json.dumps({"prompt": "😀</s>", "completion": "a\\<|end|>"}), "old", 1), (None, "old", 2)
+    ]
     formatted = format_chats(local_table(spark, lines, "record string, layout string, turns int"))
     assert "Exchange" not in physical_plan(formatted)
     known, unknown = records(formatted.drop("fingerprint"))
     assert known == {
         "layout": "prompt_completion",
         "turns": 1,
-        "formatted": r"<|role|>user<|text|>😀<\/s><|end|><|role|>assistant<|text|>a\\<\|end|><|end|>",
+        "formatted": r"<|role|>user<|text|>😀<\/s><|end|>"
+        r"<|role|>assistant<|text|>a\\<\|end|><|end|>",
         "loss_spans": [{"start": 58, "end": 69}],
     }
     assert unknown == {"layout": None, "turns": 2, "formatted": None, "loss_spans": None}
 
 
 @pytest.mark.parametrize(
-    "template", [ChatTemplate(), ChatTemplate("[R.", "(T$", "{E*", ("aa", "^^"), ("user", "assistant"))]
+    "template", [
+        ChatTemplate(), ChatTemplate("[R.", "(T$", "{E*", ("aa", "^^"), ("user", "assistant"))
+    ]
 )
 def test_hostile_texts_forge_nothing_and_come_back_whole(spark, template):
     rng, controls = random.Random(12), (*template.markers, *template.reserved)
@@ -134,8 +152,12 @@ def test_ambiguous_templates_are_refused():
 
 @pytest.mark.parametrize("turns_per_part", [256, 3])
 def test_odd_rows_are_audited_alike_in_any_number_of_parts(spark, turns_per_part):
-    rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600, -9, -1)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "z")]
+    rows = [
+        (1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600, -9, -1)
+    ]
+    rows += [
+        (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "z")
+    ]
     rows += [(3, 0, None, None), (None, 1, "assistant", ""), (None, 0, "system", "s")]
     table = local_table(spark, rows, "conv_id long, turn long, role string, text string")
     parts = gather_turns(table.withColumns({"part": F.lit(0), "turns": F.lit(0)}), turns_per_part)

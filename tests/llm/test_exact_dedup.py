@@ -18,7 +18,9 @@ SHARES = pytest.mark.parametrize(
 
 def skewed_rows():
     rng = random.Random(2)
-    flood = [(100 + place, "the same" + " " * rng.randint(0, 3), "en", "web") for place in range(200)]
+    flood = [
+        (100 + place, "the same" + " " * rng.randint(0, 3), "en", "web") for place in range(200)
+    ]
     others = [(400 + place, f"text {place % 250}", "en", "web") for place in range(300)]
     return [*odd_rows(), *flood, *flood[:50], *others]
 

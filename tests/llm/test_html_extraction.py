@@ -15,25 +15,27 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows, stored
 
 LAYOUTS = {
-    "semantic": """<header><h1>{site}</h1><nav>{menu}</nav></header><main><article><header><h1>{title}
-        </h1></header><div>{body}</div><footer>{short}</footer></article><section>{comments}</section>
-        </main><aside><p>{long}</p></aside><footer><p>{long}</p></footer>""",
-    "labelled": """<div id="header"><h1>{site}</h1></div><div class="cookie-notice"><p>{long}</p></div>
+    "semantic": """<header><h1>{site}</h1><nav>{menu}</nav></header><main><article>
+        <header><h1>{title}</h1></header><div>{body}</div><footer>{short}</footer></article>
+        <section>{comments}</section></main><aside><p>{long}</p></aside><footer><p>{long}""",
+    "labelled": """<div id="header"><h1>{site}</h1></div><div class="cookie-notice"><p>{long}</div>
         <div class="wrap has-sidebar"><div class="post"><h1>{title}</h1><div class="entry">{body}
         <div class="adSlot">{long}</div></div></div><div id="comments">{comments}</div>
         <div class="sidebar"><h3>{site}</h3><p>{long}</p></div></div>""",
-    "unlabelled": """<div class="a1">{menu}</div><div class="q">{short}</div><div class="w"><div class="x">
-        <h1>{title}</h1>{body}<div class="k">{short}</div></div><div class="y"><h3>{site}</h3>{comments}
-        </div><div class="z">{teasers}</div></div><div class="f"><p>{short}</p></div>""",
-    "numbered classes": """<div class="c1"><p>{short}</p></div><div class="c2"><h1>{title}</h1>{body}
-        </div><div class="c3"><p>{short}</p>{menu}</div><div class="c4">{comments}</div>""",
+    "unlabelled": """<div class="a1">{menu}</div><div class="q">{short}</div><div class="w">
+        <div class="x"><h1>{title}</h1>{body}<div class="k">{short}</div></div>
+        <div class="y"><h3>{site}</h3>{comments}</div><div class="z">{teasers}</div></div>
+        <div class="f"><p>{short}</p></div>""",
+    "numbered classes": """<div class="c1"><p>{short}</p></div><div class="c2"><h1>{title}</h1>
+        {body}</div><div class="c3"><p>{short}</p>{menu}</div><div class="c4">{comments}</div>""",
     "no classes": """<div>{menu}</div><div><p>{short}</p></div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div><div><p>{short}</p></div>""",
     "no headline": """<div>{menu}</div><div class="t"><h2>{title}</h2>{body}</div>
         <div class="u">{teasers}</div><div>{short}</div>""",
     "table": """<table><tr><td colspan=2>{site}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td colspan=2>{short}</table>""",
-    "flat": """<div>{menu}</div><h1>{title}</h1>{body}<form><p>{long}</p></form><div>{short}</div>""",
+    "flat": """<div>{menu}</div><h1>{title}</h1>{body}<form><p>{long}</p></form>
+        <div>{short}</div>""",
     "inside a form": """<form><div>{menu}</div><div><h1>{title}</h1>{body}</div></form>""",
     "comments as articles": """<article><h1>{title}</h1>{body}<article><p>{short}</p></article>
         </article><article><p>{long}</p><p>{long}</p></article>""",
@@ -46,7 +48,8 @@ def made_up_page(layout, rng):
 
     parts = [("<p>{}</p>", line(30, 90)) for _ in range(rng.randint(3, 8))]
     shapes = ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<p><b>{}<br>"]
-    for shape in shapes + ["<pre>{}</pre>", "<table><tr><td>{}</table>", "<div><pre>{}</pre></div>"]:
+    shapes += ["<pre>{}</pre>", "<table><tr><td>{}</table>", "<div><pre>{}</pre></div>"]
+    for shape in shapes:
         parts.insert(rng.randint(1, len(parts) - 1), (shape, line(1, 9)))
     title = line(3, 8)
     page = layout.format(

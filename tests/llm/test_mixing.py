@@ -67,7 +67,9 @@ def test_apportionment_worked_out_by_hand():
     assert capped_shares([3, 1, 2, 0], 120, [30, 100, 50, 9]) == [30, 40, 50, 0]
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None, None, "a")], []], ids=["odd", "blank", "none"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows(), [(1, None, None, "a")], []], ids=["odd", "blank", "none"]
+)
 def test_odd_tables_meet_their_targets(spark, rows):
     assert_meets_targets(records(plan_mix(documents(spark, rows), TRAINING_MIX)), rows)
 
@@ -79,7 +81,8 @@ def test_the_job_meets_its_targets_on_the_sample(spark, sample_tables):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark):
     docs = documents(spark, with_a_hot_source())
-    cases = (docs, TRAINING_MIX), (docs.repartition(7), TRAINING_MIX), (docs, replace(TRAINING_MIX, seed=1))
+    other_seed = replace(TRAINING_MIX, seed=1)
+    cases = (docs, TRAINING_MIX), (docs.repartition(7), TRAINING_MIX), (docs, other_seed)
     first, again, reseeded = (records(plan_mix(*case).orderBy("doc_id")) for case in cases)
     assert first == again != reseeded
     assert_meets_targets(first, with_a_hot_source())

@@ -20,7 +20,9 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, stored
 
 EXAMPLES = settings(database=None, deadline=None, derandomize=True, max_examples=300)
-FRAGMENTS = [" ", "  ", " " * 13, "▁", "a", "aa", "the", "ing", "=", "-", "\r", "\n", "<s>", "語", "🦜"]
+FRAGMENTS = [" ", "  ", " " * 13, "\r", "\n", *"▁ a aa the ing = - <s> 語 🦜".split()]
+# Unknown, begin and end, spaces as a byte and as a piece, and the bytes of two characters.
+TRICKY_IDS = [0, 1, 2, 35, 28705, 198, 172, 229, 153, 132]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,9 @@ def test_runs_of_pieces_and_of_single_characters(model, library, monkeypatch, lo
     monkeypatch.setattr(piece_codec, "LONG_WORD", long_word)
     rng = random.Random(10)
     pieces = [library.id_to_piece(number) for number in range(259, len(library))]
-    glued = ["".join(rng.choices(pieces, k=8)).replace("▁", "", rng.randint(0, 8)) for _ in range(4000)]
+    glued = [
+        "".join(rng.choices(pieces, k=8)).replace("▁", "", rng.randint(0, 8)) for _ in range(4000)
+    ]
     runs = [f"{character * length}b" for character in " a=*.\r" for length in range(70)]
     assert_codes_alike(pieces + glued + runs, model, library)
 
@@ -58,7 +62,7 @@ def test_runs_of_pieces_and_of_single_characters(model, library, monkeypatch, lo
 @EXAMPLES
 @given(
     st.lists(
-        st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 172, 198, 229, 153, 132, 28705])),
+        st.lists(st.integers(0, 300) | st.sampled_from(TRICKY_IDS)),
         min_size=1,
     )
 )

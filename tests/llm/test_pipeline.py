@@ -30,7 +30,9 @@ def test_planted_junk_and_copies_go_at_their_stage_and_clean_documents_stay(
         for n, text in texts.items()
     ]
     folder = store(tmp_path, "documents", rows, tiny_tables)
-    *filtered, mixed, tokens = map(records, stage_results(spark, read_table(spark, folder, "documents")))
+    *filtered, mixed, tokens = map(
+        records, stage_results(spark, read_table(spark, folder, "documents"))
+    )
 
     kept = [sorted(row["doc_id"] for row in result) for result in filtered]
     assert kept == [sorted(clean | extra) for extra in ({200, 300}, {300}, set())]

@@ -58,7 +58,9 @@ def test_a_third_of_outliers_moves_no_estimate_however_the_points_are_partitione
     for stratum, (center, covariance) in truth.items():
         whitening = np.reshape(models[stratum]["whitening"], (2, 2))
         assert models[stratum]["center"] == pytest.approx(center, abs=1.5)
-        assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(np.array(covariance), rel=0.2)
+        assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(
+            np.array(covariance), rel=0.2
+        )
     assert models[3]["center"] == [1, 2] and models[4]["whitening"] == [1, 0, 0, 1]
     assert fitted(points.repartition(5)) == models
 

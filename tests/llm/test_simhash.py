@@ -56,7 +56,9 @@ def labelled_sets(labels):
 def with_near_copies():
     rng = random.Random(3)
     original = prose(rng, 500)
-    return odd_rows() + [(100 + n, f"{original} {prose(rng, n // 4)}", "en", "web") for n in range(60)]
+    return odd_rows() + [
+        (100 + n, f"{original} {prose(rng, n // 4)}", "en", "web") for n in range(60)
+    ]
 
 
 def test_odd_rows_get_the_fingerprints_and_components_of_brute_force(spark):
@@ -105,7 +107,9 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, rules):
     signed = np.array(list(values), np.uint64).view(np.int64)
     fingerprints = local_table(spark, zip(signed.tolist()), "fingerprint long")
 
-    expected = {group for group in close_groups(values, rules.max_distance).values() if len(group) > 1}
+    expected = {
+        group for group in close_groups(values, rules.max_distance).values() if len(group) > 1
+    }
     assert labelled_sets(simhash.hamming_components(fingerprints, rules)) == expected
     sizes = simhash._small_buckets(fingerprints, rules).groupBy("bucket").count()
     assert sizes.agg(F.max("count")).first()[0] <= rules.max_bucket

@@ -27,7 +27,9 @@ def test_blocks_cover_all_rows_and_split_none():
 
 
 def test_words_are_counted_and_joined_in_odd_texts(spark):
-    result = documents(spark, odd_rows()).select(word_count("text"), single_spaced(whole_text("text")))
+    result = documents(spark, odd_rows()).select(
+        word_count("text"), single_spaced(whole_text("text"))
+    )
     expected = (words_of(text) for _, text, _, _ in odd_rows())
     assert_rows(result, [(len(words), " ".join(words)) for words in expected])
 

@@ -45,7 +45,9 @@ def test_a_commit_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped before the commit was published")
 
-    ledger, changes = TokenLedger(spark, tmp_path), inserted(local_table(spark, [(*WEB, 5)], COUNTS))
+    ledger, changes = TokenLedger(spark, tmp_path), inserted(
+        local_table(spark, [(*WEB, 5)], COUNTS)
+    )
     ledger.commit(changes, 0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "write_bytes", stop)
@@ -61,7 +63,9 @@ def test_a_commit_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch):
 
 def test_a_stream_can_feed_the_ledger(spark, tmp_path):
     local_table(spark, [(*WEB, 5), (*WEB, 6)], COUNTS).write.parquet(f"{tmp_path}/counts")
-    stream = spark.readStream.schema(COUNTS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/counts")
+    stream = spark.readStream.schema(COUNTS).option("maxFilesPerTrigger", 1).parquet(
+        f"{tmp_path}/counts"
+    )
     ledger = TokenLedger(spark, tmp_path / "ledger")
     writer = inserted(stream).writeStream.foreachBatch(ledger.commit).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()

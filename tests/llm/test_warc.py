@@ -62,7 +62,9 @@ def test_pages_come_back_with_their_revisits_resolved(spark, archives, streamed)
         for (page_id, _, html), kind, refers_to in ODD_PAGES
         for payload in [(html or "").encode()]
     ]
-    assert_rows(warc.payload_index(warc.read_archives(spark, archives, streamed=streamed)), expected)
+    assert_rows(
+        warc.payload_index(warc.read_archives(spark, archives, streamed=streamed)), expected
+    )
 
 
 def test_each_record_is_a_gzip_member_at_its_offset(spark, archives):
@@ -125,7 +127,8 @@ def test_a_record_too_large_to_hold_is_reported(monkeypatch):
 def test_records_of_other_writers_are_understood():
     block = b"HTTP/1.0 200 OK\r\n\r\nbody"
     head = (
-        b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n\tmsgtype=response\r\n"
+        b"WARC/1.0\r\nwarc-type: response\r\n"
+        b"Content-Type: application/http;\r\n\tmsgtype=response\r\n"
         b"WARC-Payload-Digest: SHA-1:%s\r\nCONTENT-LENGTH: 0%d\r\n\r\n"
     ) % (b32encode(sha1(b"body").digest()), len(block))
     assert read(gzip.compress(head + block + b"\r\n\r\n")) == [(b"body", None)]
