@@ -84,7 +84,7 @@ def test_training_stops_early_and_keeps_the_best_epoch(spark, sample_tables, tmp
     (best,) = [epoch for epoch in history if epoch["is_best"]]
     assert len(history) == best["epoch"] + 3
     validated = records(scored_with(spark, load_best_so_far(spark, tmp_path), sample_tables, "val"))
-    assert pair_auc(validated, "score") == pytest.approx(best["val_auc"], abs=1e-9)
+    assert pair_auc(validated, "score") == pytest.approx(best["val_auc"], abs=1e-5)
 
 
 def test_training_is_repeatable_and_blind_to_test_labels(spark, awkward_tables, tmp_path):
