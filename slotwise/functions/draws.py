@@ -15,3 +15,8 @@ def digest(*parts: Column | str | int) -> Column:
 def uniform(*parts: Column | str | int) -> Column:
     """A number in ``[0, 1)`` that rises with ``digest(*parts)``."""
     return F.conv(F.substring(digest(*parts), 1, 8), 16, 10).cast("long") / float(2**32)
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate: a text that changes if any row is added, removed or altered, in whatever order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))

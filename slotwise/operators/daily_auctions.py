@@ -10,6 +10,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.draws import checksum
 from slotwise.functions.money import TOLERANCE
 from slotwise.operators.auction import AD_COLUMNS, AuctionRules, is_eligible, run_auctions
 from slotwise.operators.skew import lookup
@@ -39,14 +40,14 @@ def settle_days(
     """
     spark = candidates.sparkSession
     ads, balances = _with_request_day(candidates), _opening_balances(campaigns)
-    by_day = ads.groupBy("day").agg(*_checksums(ads)).collect()
-    bids_of = {day: tuple(sums) for day, *sums in by_day}
+    bids_of = dict(ads.groupBy("day").agg(checksum(*ads.columns)).collect())
     # A day can lose all its bids, to earlier rows of its requests that arrive late.
     stored = (name.removeprefix("day=") for name in files.list_names(spark, ledger_path))
     known = {*bids_of, *map(date.fromisoformat, stored)}
     days = sorted(day for day in known if through is None or day <= through)
 
-    history = sha256(repr((rules, tuple(balances.agg(*_checksums(balances)).first()))).encode())
+    (budgets,) = balances.agg(checksum(*balances.columns)).first()
+    history = sha256(repr((rules, budgets)).encode())
     paths, seals = {day: files.child(ledger_path, f"day={day}") for day in days}, {}
     for day in days:
         history.update(repr((day, bids_of.get(day))).encode())
@@ -68,11 +69,6 @@ def settle_days(
     return spark.read.schema(ledger_schema).option("basePath", ledger_path).parquet(*paths.values())
 
 
-def _checksums(df: DataFrame) -> list[Column]:
-    """Aggregates that change if any row is added, removed or altered, whatever the row order."""
-    return [F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))]
-
-
 def _with_request_day(candidates: DataFrame) -> DataFrame:
     """Eligible candidates with the day of their request's earliest row, eligible or not.
 

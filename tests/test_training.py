@@ -129,12 +129,12 @@ def test_history_depends_neither_on_partitions_nor_on_lost_blocks(
         sets = training_sets(log, inputs, "train", "val")
         return train_networks(*sets, inputs, {str(tmp_path): Recipe(4, (8,))}, settings)[0].history
 
-    def wave_after_losing_all_blocks(*arguments):
+    def wave_after_losing_all_blocks(state, **options):
         context = spark.sparkContext._jsc
         for cached in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(cached, True)
         context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
-        return usual_wave(*arguments)
+        return usual_wave(state, **options)
 
     log = read_table(spark, tiny_tables, "ad_impressions")
     undisturbed, usual_wave = history(log), local_adam.train_wave
@@ -296,6 +296,21 @@ def test_boosted_trees_are_searched_refitted_and_explained(spark, sample_tables,
     assert sum(shares) == pytest.approx(1) and shares[-1] >= 0
 
 
+def test_a_search_is_reused_only_for_the_same_training_rows(
+    spark, tiny_tables, awkward_tables, monkeypatch
+):
+    def search(*arguments):
+        searches.append(arguments)
+        return {boosting.TreeSetting(1, 1, 0.1): 0.5}
+
+    searches = []
+    monkeypatch.setattr(training, "cross_validate", search)
+    training.boosted_tree_grid(spark, tiny_tables, min_leaf_share=0.1)
+    for folder, searches_so_far in ((tiny_tables, 1), (awkward_tables, 2)):
+        training.baseline_boosted_trees(spark, folder, min_leaf_share=0.1)
+        assert len(searches) == searches_so_far
+
+
 def test_new_models_can_be_compared_on_their_own_scores(spark, deep_model, sample_tables, tmp_path):
     serving.score_holdout(spark, sample_tables, model_dir=deep_model[0], output_dir=tmp_path)
     training.score_baselines(spark, sample_tables, output_dir=tmp_path)
