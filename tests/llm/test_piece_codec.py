@@ -76,7 +76,10 @@ def test_columns_of_odd_texts(spark, model, library):
     bare = encode("text", model, framed=False)
     result = docs.select(bare, decode(encode("text", model), model), piece_count("text", model))
     expected = (library.encode(text or "") for _, text, _, _ in odd_rows())
-    assert_rows(result, [(ids, library.decode([1, *ids]), len(ids) + 2) for ids in expected])
+    assert_rows(
+        result.toDF("ids", "decoded", "count"),
+        [(ids, library.decode([1, *ids]), len(ids) + 2) for ids in expected],
+    )
 
 
 def test_null_ids_give_no_text_and_foreign_ids_are_refused(spark, model):
