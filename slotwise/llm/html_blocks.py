@@ -38,11 +38,12 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role with which sites commonly mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog"
-    " disclaimer discussion footer gdpr header masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo recommended related replies reply share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright cta"
+    " dialog disclaimer discussion foot footer gdpr header masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo rail recommended related replies"
+    " reply respond responses share sharing sidebar signup social sponsor sponsored subscribe"
+    " toolbar topbar widget".split()
 )
 
 MARKUP = re.compile(
@@ -66,7 +67,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     kind: int
-    labels: frozenset[str] = frozenset()
+    is_labelled_furniture: bool = False
     is_hidden: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
@@ -79,18 +80,19 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's classes, the words that label it, and whether it is hidden from readers."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's classes, whether a label marks it as furniture, and whether it is hidden."""
     if not attributes:
-        return "", frozenset(), False
+        return "", False, False
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     # The id of a heading or of inline text is a link target, which is named after what it says.
     is_target = tag in HEADINGS or tag not in BLOCK_ELEMENTS
     classes = values.get("class", "")
     names = " ".join([classes, values.get("role", ""), "" if is_target else values.get("id", "")])
-    labels = frozenset(map(str.lower, LABEL_WORD.findall(GENERATED_NAME.sub("", names))))
+    labels = map(str.lower, LABEL_WORD.findall(GENERATED_NAME.sub("", names)))
+    is_furniture = not FURNITURE_WORDS.isdisjoint(labels)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return classes, labels, is_hidden or bool(HIDING_STYLE.search(values.get("style", "")))
+    return classes, is_furniture, is_hidden or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
 def _decode_references(raw: str) -> str:
@@ -135,13 +137,13 @@ class _Scanner:
         ended = HEADINGS if tag == "p" or tag in HEADINGS else IMPLIED_ENDS.get(tag, ())
         while self.path.tag == "p" or self.path.tag in ended:
             self._leave()
-        names, labels, is_hidden = _describe(tag, attributes)
+        classes, *marks = _describe(tag, attributes)
         # The regions of a page often look alike, so wrappers are also told apart by their place.
         self.wrappers += tag in WRAPPERS
-        kind = self.kinds.setdefault((self.path.kind, tag, names), len(self.kinds) + 1)
-        step = (kind, labels, is_hidden, self.wrappers if tag in WRAPPERS else None)
+        kind = self.kinds.setdefault((self.path.kind, tag, classes, *marks), len(self.kinds) + 1)
+        step = (kind, self.wrappers if tag in WRAPPERS else None)
         if step not in self.path.children:
-            self.path.children[step] = TagPath(self.path, tag, kind, labels, is_hidden)
+            self.path.children[step] = TagPath(self.path, tag, kind, *marks)
             self.paths.append(self.path.children[step])
         self.path = self.path.children[step]
         self.open_tags[tag] += 1
@@ -156,9 +158,9 @@ class _Scanner:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag not in VOID_ELEMENTS and not attributes.endswith("/"):
-            _, labels, is_hidden = _describe(tag, attributes)
+            _, is_labelled, is_hidden = _describe(tag, attributes)
             # In preformatted text, classes such as "comment" only colour source code.
-            is_furniture = labels & FURNITURE_WORDS and not self.open_tags["pre"]
+            is_furniture = is_labelled and not self.open_tags["pre"]
             if is_hidden or is_furniture or tag in TEXTLESS_ELEMENTS:
                 self.muted_tag, self.muted_depth, self.muted_in = tag, 1, self.path
 

@@ -26,17 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from slotwise.llm.blocks import by_block
-from slotwise.llm.html_blocks import FURNITURE_WORDS, HEADINGS, WRAPPERS, Block, TagPath, scan_page
+from slotwise.llm.html_blocks import HEADINGS, WRAPPERS, Block, TagPath, scan_page
 from slotwise.llm.text import whole_text
 
 # A path is content if it scores at least this share of the page's best path.
 THRESHOLD = 0.35
 # The share of the evidence that smoothing carries out of an element that only groups others, into
-# one, and to text that stands in one without any paragraph or list around it.
-OUT_OF_WRAPPER, INTO_WRAPPER, TO_BARE_TEXT = 0.2, 0.3, 0.3
-# The headline's home is the nearest element with this many times its text. What lies outside of
-# that has less weight.
-HOME_PROSE, AWAY_FROM_HEADLINE = 3, 0.15
+# one, into one within a declared article, and to text that stands in one without a paragraph.
+OUT_OF_WRAPPER, INTO_WRAPPER, WITHIN_ARTICLE, TO_BARE_TEXT = 0.2, 0.3, 0.55, 0.3
+# The headline's home is the nearest element with this many times its text, and this share of the
+# page's. What lies outside of that has less weight.
+HOME_PROSE, HOME_SHARE, AWAY_FROM_HEADLINE = 3, 0.08, 0.15
 
 # What an article sets off from its prose, often inside a wrapper of its own.
 DISPLAYS = frozenset("blockquote figure pre table".split())
@@ -57,6 +57,29 @@ class _Totals:
     punctuation: int = 0
 
 
+def _unwrap_paragraphs(
+    paths: list[TagPath], blocks: list[Block]
+) -> tuple[list[Block], dict[TagPath, TagPath]]:
+    """Put siblings that each wrap a single block on one path, as they serve as paragraphs.
+
+    Also returns the element that hosts each such path.
+    """
+    sizes = Counter(block.path for block in blocks)
+    for path in reversed(paths[1:]):
+        sizes[path.parent] += sizes[path]
+    hosts = {paths[0]: paths[0]}
+    for path in paths[1:]:
+        hosts[path] = path if sizes[path] > 1 else hosts[path.parent]
+
+    firsts, moved, shared = {}, [], {}
+    for path, text, link_chars in blocks:
+        first = firsts.setdefault((hosts[path], path.kind, 2 * link_chars > len(text)), path)
+        moved.append(Block(first, text, link_chars))
+        if first is not path:
+            shared[first] = hosts[path]
+    return moved, shared
+
+
 def _path_totals(blocks: list[Block]) -> dict[TagPath, _Totals]:
     totals = defaultdict(_Totals)
     for path, text, link_chars in blocks:
@@ -86,7 +109,7 @@ def _is_article(path: TagPath) -> bool:
 
 
 def _is_furniture(path: TagPath) -> bool:
-    return path.is_hidden or path.tag in FURNITURE_ELEMENTS or bool(path.labels & FURNITURE_WORDS)
+    return path.is_hidden or path.tag in FURNITURE_ELEMENTS or path.is_labelled_furniture
 
 
 def _landmark(
@@ -120,7 +143,8 @@ def _weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
     if landmark in in_article:
         home = next(filter(_is_article, spine))
     else:
-        home = next((p for p in spine if prose[p] > HOME_PROSE * prose[landmark]), root)
+        enough = max(HOME_PROSE * prose[landmark], HOME_SHARE * prose[root])
+        home = next((p for p in spine if prose[p] > enough), root)
     # A label such as "has-sidebar" on what encloses the article does not make that furniture.
     if is_titled or landmark.tag == "main":
         marked -= set(spine)
@@ -136,29 +160,36 @@ def _weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
     return {p: 0.0 if p in furniture else 1.0 if p in at_home else away for p in paths}
 
 
-def _smooth(paths: list[TagPath], ratios: Scores) -> Scores:
+def _smooth(paths: list[TagPath], hosts: dict[TagPath, TagPath], ratios: Scores) -> Scores:
     """Give each path the strongest ratio of any path, weakened by the wrappers between them."""
     in_article = _below(paths, {path for path in paths if path.tag == "article"})
 
     def divides(path: TagPath) -> bool:
         return path.tag == "article" if path.parent in in_article else path.tag in WRAPPERS
 
+    def inward_share(path: TagPath) -> float:
+        inner = {child.tag for child in path.children.values()}
+        if path.tag not in WRAPPERS or path.tag == "td" or (inner and inner <= DISPLAYS):
+            return 1.0
+        return INTO_WRAPPER if divides(path) else WITHIN_ARTICLE
+
     smoothed = dict.fromkeys(paths, 0.0) | ratios
+    for path, host in hosts.items():
+        smoothed[host] = max(smoothed[host], ratios.get(path, 0.0))
     for path in reversed(paths[1:]):
         passed = smoothed[path] * (OUT_OF_WRAPPER if divides(path) else 1)
         smoothed[path.parent] = max(smoothed[path.parent], passed)
     for path in paths[1:]:
-        inner = {child.tag for child in path.children.values()}
-        is_display = path.tag == "td" or (inner and inner <= DISPLAYS)
-        passed = smoothed[path.parent] * (INTO_WRAPPER if divides(path) and not is_display else 1)
-        smoothed[path] = max(smoothed[path], passed)
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * inward_share(path))
     return {
         path: max(own, smoothed[path] * (TO_BARE_TEXT if path.tag == "div" else 1))
         for path, own in ratios.items()
     }
 
 
-def _path_scores(paths: list[TagPath], blocks: list[Block]) -> Scores:
+def _path_scores(
+    paths: list[TagPath], hosts: dict[TagPath, TagPath], blocks: list[Block]
+) -> Scores:
     totals = _path_totals(blocks)
     weights, containers = _weights(paths, totals), Counter(path.kind for path in totals)
     text_ratios, punctuation_ratios = {}, {}
@@ -169,7 +200,7 @@ def _path_scores(paths: list[TagPath], blocks: list[Block]) -> Scores:
             text_ratios[path] = scale * total.prose_chars
             punctuation_ratios[path] = scale * (total.punctuation + 1)
 
-    text, punctuation = _smooth(paths, text_ratios), _smooth(paths, punctuation_ratios)
+    text, punctuation = (_smooth(paths, hosts, own) for own in (text_ratios, punctuation_ratios))
     prose_shares = {path: total.prose_chars / total.chars for path, total in totals.items()}
     return {path: math.sqrt(text[path] * punctuation[path]) * prose_shares[path] for path in text}
 
@@ -177,7 +208,8 @@ def _path_scores(paths: list[TagPath], blocks: list[Block]) -> Scores:
 def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page in page order, one per line."""
     paths, blocks = scan_page(html)
-    scores = _path_scores(paths, blocks)
+    blocks, hosts = _unwrap_paragraphs(paths, blocks)
+    scores = _path_scores(paths, hosts, blocks)
     bar = threshold * max(scores.values(), default=0)
     content = {path for path, score in scores.items() if score >= bar and score > 0}
 

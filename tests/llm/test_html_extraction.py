@@ -36,20 +36,21 @@ LAYOUTS = {
         <tr><td colspan=2>{short}</table>""",
     "flat": """<div>{menu}</div><h1>{title}</h1>{body}<form><p>{long}</p></form>
         <div>{short}</div>""",
+    "comments within": """<article><h1>{title}</h1>{body}<div>{remarks}</div></article>""",
     "inside a form": """<form><div>{menu}</div><div><h1>{title}</h1>{body}</div></form>""",
     "comments as articles": """<article><h1>{title}</h1>{body}<article><p>{short}</p></article>
         </article><article><p>{long}</p><p>{long}</p></article>""",
 }
 
 
-def made_up_page(layout, rng):
+def made_up_page(layout, paragraph, rng):
     def line(low, high):
         return " ".join(prose(rng, rng.randint(low, high)).split())
 
-    parts = [("<p>{}</p>", line(30, 90)) for _ in range(rng.randint(3, 8))]
+    parts = [(paragraph, line(30, 90)) for _ in range(rng.randint(3, 8))]
     shapes = ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<p><b>{}<br>"]
     shapes += ["<pre>{}</pre>", "<table><tr><td>{}</table>", "<div><pre>{}</pre></div>"]
-    for shape in shapes:
+    for shape in [*shapes, paragraph]:
         parts.insert(rng.randint(1, len(parts) - 1), (shape, line(1, 9)))
     title = line(3, 8)
     page = layout.format(
@@ -60,15 +61,19 @@ def made_up_page(layout, rng):
         long=line(150, 200),
         menu="<ul>" + "".join(f'<li><a href="/">{line(1, 2)}</a>' for _ in range(8)) + "</ul>",
         teasers="".join(f'<p><a href="/">{line(20, 40)}</a></p>' for _ in range(9)),
+        remarks="".join(f"<div><b>{line(1, 2)}</b><p>{line(3, 12)}</p></div>" for _ in range(9)),
         comments="".join(f"<div><b>{line(1, 2)}</b><p>{line(5, 70)}</p></div>" for _ in range(9)),
     )
     return page, "\n".join([title, *(text for _, text in parts)])
 
 
+@pytest.mark.parametrize(
+    "paragraph", ["<p>{}</p>", '<div class="v">{}</div>', '<div class="v"><p>{}</p></div>']
+)
 @pytest.mark.parametrize("name", LAYOUTS)
-def test_the_article_and_nothing_else_is_extracted(name):
+def test_the_article_and_nothing_else_is_extracted(name, paragraph):
     for seed in range(40):
-        page, article = made_up_page(LAYOUTS[name], random.Random(seed))
+        page, article = made_up_page(LAYOUTS[name], paragraph, random.Random(seed))
         assert extract_main_text(page) == article
 
 
