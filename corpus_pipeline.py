@@ -5,6 +5,8 @@ All but the last return the columns that they were given. How each treats nulls,
 rows is stated by the operator that it calls; an empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.llm.exact_dedup import drop_exact_duplicates
@@ -13,7 +15,7 @@ from slotwise.llm.mixing import mix_sources
 from slotwise.llm.quality import drop_low_quality
 from slotwise.llm.simhash import drop_near_duplicates
 from slotwise.sources.tables import read_table
-from slotwise.sources.workspace import stage
+from slotwise.sources.workspace import staged_steps
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``.
+
+    Each result is written as Parquet to the shared folder, and freed once the next is stored.
+    """
+    steps = (partial(step, spark, sf_dir=sf_dir) for _, step in STAGES)
+    *_, tokenized = staged_steps(read_table(spark, sf_dir, "documents"), steps)
+    return tokenized
