@@ -46,7 +46,8 @@ def assert_scores_the_test_rows(rows, folder, column, min_auc):
 @pytest.fixture(scope="module")
 def deep_model(spark, sample_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("deep_model")
-    return folder, records(training.train_ctr_model(spark, sample_tables, output_dir=folder))
+    tested = training.train_ctr_model(spark, sample_tables, output_dir=folder, epochs=4)
+    return folder, records(tested)
 
 
 def test_deep_model_ranks_held_out_clicks(spark, deep_model, sample_tables):
@@ -236,9 +237,10 @@ def test_deep_grid_ranks_all_shapes(spark, tiny_tables, tmp_path):
 
 
 def test_stack_is_one_line_through_both_log_odds(spark, sample_tables, tmp_path):
-    rows = records(training.stacked_ctr_model(spark, sample_tables, output_dir=tmp_path))
+    rows = records(training.stacked_ctr_model(spark, sample_tables, output_dir=tmp_path, epochs=4))
     assert_scores_the_test_rows(rows, sample_tables, "stacked_proba", 0.8)
     rates = np.array([[r["fm_proba"], r["network_proba"], r["stacked_proba"]] for r in rows])
+    rates[:, :2] = rates[:, :2].clip(1e-7, 1 - 1e-7)
     log_odds = np.log(rates / (1 - rates))
     assert np.linalg.matrix_rank(log_odds - log_odds.mean(axis=0), tol=1e-8) == 2
     *shares, intercept = files.read_json(spark, tmp_path / "blend.json").values()

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from slotwise.sources import files
-from slotwise.sources.workspace import output_folder, shared_folder, stage, staging_scope
+from slotwise.sources.workspace import (
+    output_folder,
+    shared_folder,
+    stage,
+    staged_steps,
+    staging_scope,
+)
 
 
 def test_staged_tables_and_default_outputs_lie_in_the_shared_folder(spark):
@@ -22,6 +28,14 @@ def test_a_scope_frees_only_what_was_staged_in_it(spark):
     assert outside.count() == 5 and not files.exists(spark, inside)
 
 
+def test_each_step_frees_the_result_before_it_but_never_the_input(spark):
+    start = stage(spark.range(5))
+    results = staged_steps(start, [lambda df: df.selectExpr("id + 1 AS id").coalesce(1)] * 3)
+    written = [result.inputFiles()[0] for result in results]
+    assert [files.exists(spark, path) for path in written] == [False, False, True]
+    assert start.count() == 5 and spark.read.parquet(written[-1]).agg({"id": "min"}).first()[0] == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
