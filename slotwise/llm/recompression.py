@@ -6,8 +6,10 @@ a right one. Names and sides are hashes of content, so they are the same in ever
 without a shared dictionary.
 
 Inside a window, only the first and last symbol can merge with something outside. Setting those
-aside in each round leaves interior symbols that depend on the window's words alone. The longest one
-of any round is the window's anchor: equal windows have equal anchors, wherever they stand.
+aside in each round leaves interior symbols that depend on the window's words alone. The best of any
+round is the window's anchor, so equal windows have equal anchors wherever they stand. Longer
+symbols are better until they are long enough to be rare. Then those of earlier rounds are, as they
+need less context and so serve more windows.
 
 After A. Jez, "Recompression: a simple and powerful technique for word equations", JACM 2016.
 """
@@ -18,10 +20,11 @@ from typing import NamedTuple
 import numpy as np
 
 # One round in so many names runs. They are rare in prose, and each costs a window both its ends.
-RUN_ROUND_INTERVAL = 4
-# An anchor holds the symbol's length in words above this many bits of its name.
-NAME_BITS = 56
-MAX_ANCHOR_WORDS = 127
+RUN_ROUND_INTERVAL = 8
+ANCHOR_WORDS = 8
+# A symbol's rank has one byte for its length up to ``ANCHOR_WORDS``, one for its round, and six
+# of its name.
+LENGTH_SHIFT, ROUND_SHIFT = 56, 48
 # The multipliers of the SplitMix64 finaliser.
 MIX_FIRST, MIX_SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -67,18 +70,22 @@ def window_anchors(names: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     anchors, best = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
     windows, first, last = np.arange(len(starts)), starts, starts + width - 1
     bounds = np.arange(len(names) + 1, dtype=np.uint64)
+    ranked = np.zeros(len(names), np.uint64)
     for level in count():
         if not len(windows):
             break
-        lengths = np.minimum(np.diff(bounds), MAX_ANCHOR_WORDS)
-        ranked = (lengths << NAME_BITS) | (names >> (64 - NAME_BITS))
-        # Every interior symbol ends up within one that is at some time the first or the last.
+        lengths = np.minimum(np.diff(bounds), ANCHOR_WORDS) << LENGTH_SHIFT
+        own_ranks = lengths | max(255 - level, 0) << ROUND_SHIFT | names >> (64 - ROUND_SHIFT)
+        # A symbol inherits the best rank within it, and every interior symbol ends up within one
+        # that is at some time the first or the last.
+        ranked = np.maximum(ranked, own_ranks)
         best = np.maximum(best, np.maximum(ranked[first], ranked[last]))
 
         done = _name_pairs(names, level) if level % RUN_ROUND_INTERVAL else _name_runs(names)
         parent = np.cumsum(done.opens) - 1
         first, last = (parent + done.leans_left)[first], (parent - done.leans_right)[last]
         names, bounds = done.names, bounds[np.append(done.opens, True)]
+        ranked = np.maximum.reduceat(ranked, np.flatnonzero(done.opens))
 
         has_interior = first <= last
         if not has_interior.all():
