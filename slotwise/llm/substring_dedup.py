@@ -1,7 +1,7 @@
 """Removing long passages that already occur in a document with a smaller id.
 
 Recompression gives every window of words an anchor symbol, which equal windows share. Neighbouring
-windows mostly share it too and form a stretch, so about one row per dozen words is shuffled:
+windows mostly share it too and form a stretch, so about one row per twenty words is shuffled:
 
 1. Anchors that occur in one document only rule out their stretches, which is most of a corpus.
 2. A stretch whose wording occurs in a smaller document is repeated as a whole.
@@ -39,7 +39,7 @@ from slotwise.sources.workspace import stage
 WINDOW_WORDS = 50
 
 STRETCHES = "array<struct<anchor: long, wording: long, start: int, windows: int>>"
-WINDOWS = "array<struct<start: int, digest: binary>>"
+WINDOWS = "array<struct<digest: binary, starts: array<int>>>"
 REMAINDER = (
     "struct<text: string, n_words: long, n_removed: long,"
     " removed: array<struct<start: int, end: int>>>"
@@ -77,13 +77,22 @@ def _unpacked(stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _window_digests(texts: pa.Array, stretches: pa.Array, width: int) -> pa.Array:
+    """Per text, each distinct window of its stretches once, with all the places where it starts."""
     words = split_words(texts)
     text_of, first, windows = _unpacked(stretches)
     starts, text_of = ranges(first, windows), np.repeat(text_of, windows)
     places = starts + words.offsets[text_of]
-    digests = [sha256(window).digest()[:16] for window in words.passages(places, places + width)]
-    found = structs(start=starts.astype(np.int32), digest=pa.array(digests, pa.binary()))
-    return lists(np.searchsorted(text_of, np.arange(len(texts) + 1)), found)
+    passages = words.passages(places, places + width)
+    digests = pa.array([sha256(window).digest()[:16] for window in passages], pa.binary())
+
+    keys = text_of << 32 | digests.dictionary_encode().indices.to_numpy()
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    found = structs(
+        digest=digests.take(order[heads]),
+        starts=lists(np.append(heads, len(order)), starts[order].astype(np.int32)),
+    )
+    return lists(np.searchsorted(text_of[heads], np.arange(len(texts) + 1)), found)
 
 
 def _remainders(texts: pa.Array, stretches: pa.Array, width: int) -> pa.Array:
@@ -129,7 +138,8 @@ def _in_several_documents(stretches: DataFrame, doc_id: str) -> DataFrame:
 def _by_document(stretches: DataFrame) -> DataFrame:
     """The stretches of each document in one list, which is no longer than twice its words."""
     key = document_key("doc_id", "content_hash").alias("key")
-    return stretches.groupBy(key).agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
+    listed = F.collect_set(F.struct("start", "windows")).alias("stretches")
+    return stretches.groupBy(key).agg(listed)
 
 
 def _seen_earlier(windows: DataFrame) -> DataFrame:
@@ -151,7 +161,8 @@ def _repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     """Ranges of windows, by document, that also occur in a document with a smaller id."""
     found = by_block(partial(_stretches, width=width), STRETCHES, F.col("text"))
     stretches = stage(texts.where(F.isnotnull("key.doc_id")).select("key.*", F.inline(found)))
-    shared = stage(stretches.join(_in_several_documents(stretches, "doc_id"), "anchor", "left_semi"))
+    shared_anchors = _in_several_documents(stretches, "doc_id")
+    shared = stage(stretches.join(shared_anchors, "anchor", "left_semi"))
 
     wordings = stage(shared.groupBy("anchor", "wording").agg(F.min("doc_id").alias("first_id")))
     judged = shared.join(wordings, ["anchor", "wording"])
@@ -165,7 +176,8 @@ def _repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
         "key.*", F.inline(by_block(digest, WINDOWS, F.col("text"), F.col("stretches")))
     )
     place = ["doc_id", "content_hash", "start", "windows"]
-    single_windows = _seen_earlier(windows).withColumn("windows", F.lit(1))
+    repeated = _seen_earlier(windows).withColumn("start", F.explode("starts"))
+    single_windows = repeated.withColumn("windows", F.lit(1))
     return judged.where("is_copy").select(*place).unionByName(single_windows.select(*place))
 
 
