@@ -177,11 +177,11 @@ def canonical_turns(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From one row per ``conv_id`` and ``turn``, the ordered ``turns`` of each conversation.
 
-    A conversation with more than ``turns_per_part`` rows is ranked by many tasks and cut into a
-    numbered ``part`` for each so many, so no row has to hold an endless one. Rows without a number
-    come last. Those with equal numbers all count, ordered by role, then by the beginning and a hash
-    of the text. A null role or text is empty, and a null id is a conversation of its own. Other
-    columns are ignored, and no rows give no rows.
+    A conversation with more than ``turns_per_part`` rows is ranked by many tasks and cut into
+    ``parts`` of that size, numbered in ``part``, so no row has to hold an endless one. Rows without
+    a turn number come last. Those with equal numbers all count, ordered by role, then by the
+    beginning and a hash of the text. A null role or text is empty, and a null id is a conversation
+    of its own. Other columns are ignored, and no rows give no rows.
     """
     said = F.struct(whole_text("role").alias("role"), whole_text("text").alias("text"))
     text = F.col("said.text")
@@ -190,14 +190,15 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     def in_parts(long: DataFrame) -> DataFrame:
         ranked = with_rank(stage(long), ["conv_id"], order)
         part = F.floor((F.col("rank") - 1) / turns_per_part)
-        return ranked.select(*long.columns, part.alias("part"))
+        parts = F.ceil(F.col("group_size") / turns_per_part)
+        return ranked.select(*long.columns, part.alias("part"), parts.alias("parts"))
 
-    parts = by_group_size(
+    numbered = by_group_size(
         rows.select("conv_id", "turn", said.alias("said")),
         ["conv_id"],
-        lambda short: short.withColumn("part", F.lit(0).cast("long")),
+        lambda short: short.selectExpr("*", "0L AS part", "1L AS parts"),
         in_parts,
         turns_per_part,
     )
     in_order = F.sort_array(F.collect_list(F.struct(*order, "said")))
-    return parts.groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))
+    return numbered.groupBy("conv_id", "part", "parts").agg(in_order["said"].alias("turns"))

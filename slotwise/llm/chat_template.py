@@ -155,8 +155,8 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Read formatted chats back, and digest what each ``conv_id`` says and what it trains on.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn; ``loss_chars`` and
-    ``loss_sha256`` cover the restored text under the mask. The rows of a conversation are streamed
-    through the digests in the order of ``part``, null last. Rows without a text add nothing.
+    ``loss_sha256`` cover the restored text under the mask. Only a conversation of several ``parts``
+    is shuffled, and streamed through the digests by ``part``. Rows without a text add nothing.
     """
     formatted = F.coalesce("formatted", F.lit(""))
     trained = F.coalesce(template.trained_text(formatted, F.col("loss_spans")), F.lit(""))
@@ -165,6 +165,7 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     parts = read.select(
         "conv_id",
         "part",
+        "parts",
         F.size("turns").alias("n_turns"),
         F.length("trained").alias("loss_chars"),
         F.length(formatted).alias("formatted_chars"),
@@ -180,6 +181,6 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         while some := list(islice(rows, AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    together = parts.repartition("conv_id")
-    in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(audit, schema)
+    together = parts.where(F.col("parts") > 1).repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", "part")
+    return parts.where(F.col("parts") == 1).union(in_order).mapInArrow(audit, schema)

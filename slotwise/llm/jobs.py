@@ -129,5 +129,5 @@ def token_totals(
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation as training text, with a loss mask over the assistant's turns."""
     parts = gather_turns(read_table(spark, data_dir, "conversations"))
-    rendered = parts.select("conv_id", "part", ChatTemplate().render(F.col("turns")).alias("chat"))
-    return rendered.select("conv_id", "part", "chat.*")
+    rendered = parts.withColumn("chat", ChatTemplate().render(F.col("turns")))
+    return rendered.select("conv_id", "part", "parts", "chat.*")
