@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from slotwise.llm.blocks import block_slices, by_block, offsets_of, owners, ranges
 from slotwise.llm.components import LINKS, connected_components, spanning_stars
 from slotwise.llm.text import document_key, packed, split_words, whole_text
+from slotwise.operators.ordering import shuffle_width
 from slotwise.sources.workspace import stage
 
 BITS = 64
@@ -110,7 +111,9 @@ def _into_buckets(members: DataFrame, masks: Column) -> DataFrame:
 
 def _small_buckets(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
     """Buckets of at most ``max_bucket`` fingerprints, such that every close pair shares one."""
-    members = _into_buckets(fingerprints.withColumn("bucket", F.lit(0)), _key_masks(rules))
+    # Partitions sized by their bytes would be too few once each row has become one per key.
+    spread = fingerprints.repartition(shuffle_width(fingerprints), "fingerprint")
+    members = _into_buckets(spread.withColumn("bucket", F.lit(0)), _key_masks(rules))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     settled = []
     while True:
