@@ -20,6 +20,7 @@ from slotwise.operators.quantiles import exact_quantiles
 from slotwise.operators.ranking_quality import NDCG_DEPTH, auc, ndcg
 from slotwise.operators.reliability import calibration_summary, edges_below
 from slotwise.operators.reshape import as_category, stack
+from slotwise.operators.skew import MAX_GROUP_ROWS
 from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import stage
 
@@ -138,7 +139,7 @@ def ndcg_by_group(scored: DataFrame, columns: Sequence[str], depth: int = NDCG_D
 
 
 def _quartiles(
-    scored: DataFrame, columns: Sequence[str]
+    scored: DataFrame, columns: Sequence[str], is_small: bool
 ) -> tuple[dict[str, Column], dict[str, Column]]:
     """Per column, a row's rank quartile and its value quartile, from one ranking of all columns.
 
@@ -147,7 +148,8 @@ def _quartiles(
     by_rank, by_value = {}, {}
     if not columns:
         return by_rank, by_value
-    ranked = with_rank(_by_number(scored, columns), ["segment_column"], ["value", "impression_id"])
+    values, order = _by_number(scored, columns), ["value", "impression_id"]
+    ranked = with_rank(values, ["segment_column"], order, small_groups=is_small)
     gaps = [F.abs(4 * (F.col("rank") - 1) - k * (F.col("group_size") - 1)) for k in range(5)]
     near = ranked.where(F.least(*gaps) < 4).drop("score", "click").collect()
     for name in {row.segment_column for row in near}:
@@ -183,7 +185,7 @@ def quality_report(
     numeric = [name for name in present if isinstance(scored.schema[name].dataType, NumericType)]
     groups = [name for name in [group_column] if name in scored.columns]
     rows = stage(scored.select(*dict.fromkeys([*_SCORED, *present, *groups])))
-    everything = {_ALL: F.lit(_ALL)}
+    everything, is_small = {_ALL: F.lit(_ALL)}, rows.count() <= MAX_GROUP_ROWS
 
     def ranking_figures() -> list[tuple]:
         by_group = _in_segments(rows, everything | {name: F.col(name) for name in groups})
@@ -197,7 +199,7 @@ def quality_report(
         largest, (by_rank, by_value) = run_together(
             spark,
             lambda: _largest_segments(rows, [name for name in present if name not in numeric]),
-            lambda: _quartiles(rows, numeric),
+            lambda: _quartiles(rows, numeric, is_small),
         )
         for_auc = _in_segments(rows, everything | _chosen(largest, MIN_ROWS_FOR_AUC) | by_rank)
         for_ece = _in_segments(rows, everything | _chosen(largest, MIN_ROWS_FOR_ECE) | by_value)
@@ -205,7 +207,7 @@ def quality_report(
         errors = {"logloss": F.avg(log_loss(*pair)), "ece": calibration_error(*pair)}
         aucs, calibrations = run_together(
             spark,
-            lambda: auc(for_auc, _SEGMENT).collect(),
+            lambda: auc(for_auc, _SEGMENT, small_groups=is_small).collect(),
             for_ece.groupBy(*_SEGMENT).agg(*named(errors)).collect,
         )
         figures = []

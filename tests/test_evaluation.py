@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.probability import logit, score_bin
 from slotwise.models.calibrator import Calibrator, fit_least_squares, fit_platt
+from slotwise.operators import segments
 from slotwise.operators.ranking_quality import auc, ndcg
 from slotwise.operators.reliability import calibration_summary
 from slotwise.plans import calibration, evaluation
@@ -134,6 +135,12 @@ def test_report_takes_other_columns_and_skips_absent_ones(spark, tiny_tables, tm
     assert files.read_json(spark, tmp_path / "report.json") == records(report)
 
 
+def test_report_is_the_same_when_its_rows_are_sliced(spark, awkward_tables, monkeypatch):
+    expected = evaluation.evaluation_report(spark, awkward_tables).collect()
+    monkeypatch.setattr(segments, "MAX_GROUP_ROWS", 0)
+    assert_rows(evaluation.evaluation_report(spark, awkward_tables), expected)
+
+
 def test_comparison_reports_unmatched_impressions(spark, tiny_tables, tmp_path):
     evaluation.model_comparison(spark, tiny_tables, output_dir=tmp_path)
     table = stored(tiny_tables, "scored_impressions")
