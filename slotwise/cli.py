@@ -21,6 +21,7 @@ from slotwise.plans import (
     features,
     preparation,
     reports,
+    rollout,
     serving,
     training,
 )
@@ -33,6 +34,7 @@ JOB_MODULES = (
     reports,
     training,
     serving,
+    rollout,
     evaluation,
     calibration,
     auctions,

@@ -147,8 +147,13 @@ class ClickModel:
         return pa.Table.from_pylist(units)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
-        """Open a stored model, taking all layer sizes from its weights."""
+    def load(
+        cls, spark: SparkSession, folder: str, calibrator_path: str | None = None
+    ) -> "ClickModel":
+        """Open a stored model, taking all layer sizes from its weights.
+
+        The calibrator saved at ``calibrator_path``, if given, replaces the model's own.
+        """
         features, settings = read_manifest(spark, folder)
         embeddings = read_table(spark, folder, "model_embeddings")
         vocabulary = stored_vocabulary(embeddings, features)
@@ -162,6 +167,8 @@ class ClickModel:
                 continue
             weights[f"{layer}.weights"] = _as_matrix(own["weights"])
             weights |= {f"{layer}.{part}": own[part].to_numpy() for part in NEUTRAL_PARTS}
+        if calibrator_path is not None:
+            calibrator = Calibrator.load(spark, calibrator_path)
         return cls(features, vocabulary, embeddings, weights, calibrator, **settings)
 
 

@@ -1,16 +1,21 @@
-"""A click model with declared coefficients, of which only the intercept is fitted."""
+"""A click model with declared coefficients: scoring with it, and checking it against a log."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.nested import named
 from slotwise.functions.probability import sigmoid
 from slotwise.functions.restaurant import damped_count
-from slotwise.models.newton import fit_logistic
+from slotwise.models.newton import estimate_logistic, fit_logistic
 from slotwise.operators.encoding import as_label, as_number
 from slotwise.operators.skew import lookup
-from slotwise.sources.workspace import stage
+from slotwise.sources.tables import local_table
+from slotwise.sources.workspace import stage, staging_scope
+
+logger = logging.getLogger(__name__)
 
 # The declared effect of each signal on the log-odds of a click.
 COEFFICIENTS = {
@@ -25,8 +30,8 @@ COEFFICIENTS = {
 }
 
 
-def declared_scores(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Score the impressions that have a position, so that they average the observed click rate."""
+def _signals(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The id, signals and label of each impression that has a position. Missing numbers are 0."""
     logged = ("cuisine_match", "norm_rating", "price_distance", "is_evening")
     signals = {name: as_number(name) for name in logged} | {
         "inv_position": 1.0 / F.col("ad_position"),
@@ -34,16 +39,16 @@ def declared_scores(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
         "log_review_count": damped_count(F.col("review_count")),
         "cuisine_evening_interaction": as_number("cuisine_match") * as_number("is_evening"),
     }
-    effect = sum(weight * signals[name] for name, weight in COEFFICIENTS.items())
     placed = impressions.where(F.col("ad_position") >= 1)
-    rows = stage(
-        lookup(placed, businesses.select("business_id", "review_count"), ["business_id"]).select(
-            "impression_id",
-            signals["city_match"].alias("city_match"),
-            effect.alias("effect"),
-            as_label().alias("click"),
-        )
-    )
+    joined = lookup(placed, businesses.select("business_id", "review_count"), ["business_id"])
+    return joined.select("impression_id", *named(signals), as_label().alias("click"))
+
+
+def declared_scores(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Score the impressions that have a position, so that they average the observed click rate."""
+    effect = sum(weight * F.col(name) for name, weight in COEFFICIENTS.items())
+    signals = _signals(impressions, businesses)
+    rows = stage(signals.select("impression_id", "city_match", effect.alias("effect"), "click"))
     click_rate, mean_effect = rows.agg(F.avg("click"), F.avg("effect")).first()
     intercept = F.lit(None).cast("double")
     if click_rate not in (None, 0, 1):
@@ -56,3 +61,26 @@ def declared_scores(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
         intercept.alias("intercept"),
         sigmoid(intercept + F.col("effect")).alias("declared_ctr"),
     )
+
+
+def coefficient_estimates(impressions: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per ``term``, its ``declared`` coefficient and the ``fitted`` one with its ``std_error``.
+
+    All terms and an intercept are fitted together by maximum likelihood, without a penalty. If the
+    log has no single finite optimum, both figures are null for every term.
+    """
+    declared = COEFFICIENTS | {"intercept": None}
+    signals = _signals(impressions, businesses).drop("impression_id")
+    with staging_scope():
+        rows = stage(signals).withColumn("intercept", F.lit(1.0))
+        row_count = rows.count()
+        try:
+            estimates = estimate_logistic(rows, list(declared), F.col("click"))
+        except ArithmeticError as error:
+            logger.warning("%s. The coefficients cannot be estimated.", error)
+            estimates = [(None, None)] * len(declared)
+    return local_table(
+        impressions.sparkSession,
+        [(term, row_count, declared[term], *fit) for term, fit in zip(declared, estimates)],
+        "term string, row_count bigint, declared double, fitted double, std_error double",
+    )

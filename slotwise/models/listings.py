@@ -1,19 +1,26 @@
 """Answering ad requests with any click model, whichever inputs it was trained on."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.concurrency import run_together
 from slotwise.functions import calendar
 from slotwise.models.click_model import SERVING_FEATURES, ClickModel, stored_vocabulary
 from slotwise.models.inspection import LOGGED_AS
 from slotwise.models.vocabulary import Vocabulary
 from slotwise.operators import ad_requests
+from slotwise.operators.auction import AuctionRules
 from slotwise.operators.encoding import without_nulls
 from slotwise.operators.feature_store import FeatureStore, open_store, with_store_features
 from slotwise.operators.skew import lookup
-from slotwise.sources.tables import read_table
+from slotwise.sources.tables import read_table, write_table
+from slotwise.sources.workspace import stage
+
+logger = logging.getLogger(__name__)
 
 LISTING_COLUMNS = ("request_id", "position", "restaurant", "predicted_ctr", "price")
 _CAMPAIGN_TARGETS = ("campaign_city", "campaign_cuisine")
@@ -23,16 +30,25 @@ _FROM_CODES = {*SERVING_FEATURES.sparse, *LOGGED_AS.values(), "is_evening"}
 
 @dataclass(frozen=True)
 class Ranker:
-    """A click model, and the tables in which it finds the inputs that requests do not carry."""
+    """A click model, and the tables in which it finds the inputs that requests do not carry.
+
+    One that ``infers_context`` also derives the calendar and the campaign's targets.
+    """
 
     model: ClickModel
     store: FeatureStore | None = None
     request_codes: Vocabulary | None = None
     campaigns: DataFrame | None = None
+    infers_context: bool = True
 
     @classmethod
     def open(
-        cls, spark: SparkSession, data_dir: str, model: ClickModel, store_dir: str | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        model: ClickModel,
+        store_dir: str | None = None,
+        infers_context: bool = True,
     ) -> "Ranker":
         """Open just the tables that the model needs.
 
@@ -43,46 +59,75 @@ class Ranker:
         if wanted & _FROM_CODES and not model.takes_request_codes:
             listed = read_table(spark, data_dir, "model_embeddings")
             request_codes = stored_vocabulary(listed, SERVING_FEATURES)
-        if wanted.intersection(_CAMPAIGN_TARGETS):
+        if infers_context and wanted.intersection(_CAMPAIGN_TARGETS):
             campaigns = read_table(spark, data_dir, "campaigns")
-        return cls(model, open_store(spark, store_dir), request_codes, campaigns)
+        return cls(model, open_store(spark, store_dir), request_codes, campaigns, infers_context)
 
-    def encode(self, requests: DataFrame) -> DataFrame:
+    def encode(self, requests: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
         """One row per candidate of valid requests, with the model's inputs as codes and numbers.
 
         An input comes from the feature store if the model was trained on that, else from the
         request, its time or its campaign. What none of them has is missing, as in the log: a value
         of its own, or 0. A value that the model does not know gets the code -1, and so is clamped.
+        The struct ``listing`` names the candidate, and keeps the ``shown`` inputs unencoded.
         """
-        features = self.model.features
         candidates = ad_requests.candidate_rows(requests)
-        rows = ad_requests.with_served_features(candidates, SERVING_FEATURES)
+        rows = ad_requests.with_served_features(candidates, SERVING_FEATURES).withColumns(
+            {name: F.col("candidate")[name] for name in ("business_id", "campaign_id")}
+        )
+        listing = F.struct(*ad_requests.LISTING_FIELDS, *shown)
         if self.model.takes_request_codes:
-            return rows
+            return rows.withColumn("listing", listing)
+        rows = self._as_logged(rows).withColumn("listing", listing)
+        return self.model.vocabulary.encode(without_nulls(rows, self.model.features), unlisted=-1)
 
-        time = F.col("requested_at")
-        known = {
-            "business_id": F.col("candidate.business_id"),
-            "campaign_id": F.col("candidate.campaign_id"),
+    def _as_logged(self, rows: DataFrame) -> DataFrame:
+        """The candidates with each of the model's inputs in the form that it was trained on."""
+        features, time = self.model.features, F.col("requested_at")
+        context = {
             "day_of_week": calendar.weekday_name(time),
             "is_weekend": calendar.is_weekend(time),
         }
         if self.request_codes is not None:
-            rows = self.request_codes.decode(rows)
-            known |= {logged: F.col(name) for name, logged in LOGGED_AS.items()}
-            known["is_evening"] = (F.col("time_of_day") == "evening").cast("int")
-        rows = rows.withColumns(known)
+            names = {logged: F.col(name) for name, logged in LOGGED_AS.items()}
+            rows = self.request_codes.decode(rows).withColumns(names)
+            context["is_evening"] = (F.col("time_of_day") == "evening").cast("int")
+        if self.infers_context:
+            rows = rows.withColumns(context)
         if self.campaigns is not None:
             targets = self.campaigns.select("campaign_id", *_CAMPAIGN_TARGETS)
             rows = lookup(rows, targets, ["campaign_id"])
         rows = with_store_features(rows, features, self.store, "requested_at")
         others = [name for name in features.names if name not in rows.columns]
-        rows = rows.withColumns({name: ad_requests.first_given(rows, name) for name in others})
-        return self.model.vocabulary.encode(without_nulls(rows, features), unlisted=-1)
+        return rows.withColumns({name: ad_requests.first_given(rows, name) for name in others})
 
-    def rate(self, requests: DataFrame) -> DataFrame:
+    def rate(self, requests: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
         """Each candidate of valid requests, with its calibrated click ``rate`` as if on top."""
-        ready = self.model.with_embeddings(self.encode(requests))
-        raw = self.model.neutral_probability().alias("rate")
-        scored = ready.select(*ad_requests.LISTING_FIELDS, raw)
+        ready = self.model.with_embeddings(self.encode(requests, shown))
+        scored = ready.select("listing.*", self.model.neutral_probability().alias("rate"))
         return scored.withColumn("rate", self.model.calibrated(F.col("rate")))
+
+
+def warn_of_dropped(dropped: DataFrame) -> None:
+    """Log how many requests were dropped for all-zero rates, if any."""
+    if count := dropped.count():
+        logger.warning("%d requests get no listings, as all their click rates are 0", count)
+
+
+def answer_requests(
+    requests: DataFrame, ranker: Ranker, rules: AuctionRules, folder: str, shown: Sequence[str] = ()
+) -> DataFrame:
+    """The ranked and priced listings of all requests, with the ``shown`` inputs of each.
+
+    Requests that get none are saved in ``folder`` with their reason: as ``rejected_requests`` if
+    they are invalid, and as ``dropped_requests`` if all their click rates are 0.
+    """
+    rejected = ad_requests.each_request_once(ad_requests.rejected_requests(requests))
+    candidates = ranker.rate(ad_requests.answerable_requests(requests), shown)
+    rated, _ = run_together(
+        requests.sparkSession,
+        lambda: stage(candidates),
+        lambda: write_table(rejected, folder, "rejected_requests"),
+    )
+    warn_of_dropped(write_table(ad_requests.hopeless_requests(rated), folder, "dropped_requests"))
+    return ad_requests.price_listings(rated, rules)

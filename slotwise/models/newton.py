@@ -6,6 +6,7 @@ rough start, and a single one from the optimum of a fine histogram.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from slotwise.functions.probability import sigmoid
 MAX_PASSES = 200
 # Convergence is quadratic, so the error left after a step this small is about its square.
 FINAL_STEP = 1e-6
+# Scaled to a unit diagonal, a curvature with an eigenvalue below this is flat but for rounding.
+FLAT_CURVATURE = 1e-10
 
 
 class _Surface(NamedTuple):
@@ -59,6 +62,31 @@ def fit_logistic(
     return _descend(measure, start)
 
 
+def estimate_logistic(
+    df: DataFrame, terms: Sequence[str], label: Column
+) -> list[tuple[float, float]]:
+    """The most likely weight of each of the columns ``terms``, with its standard error.
+
+    An intercept is a term that is always 1. Unlike ``fit_logistic``, this accepts only an optimum
+    that is both finite and unique. It raises ``ArithmeticError`` if terms are redundant, or if they
+    separate the classes in even a part of the rows.
+    """
+    pulls = [F.col(term) * (2 * label - 1) for term in terms]
+    (ranges,) = df.agg(F.array(*[F.array(F.min(pull), F.max(pull)) for pull in pulls])).first()
+    for term, (lowest, highest) in zip(terms, ranges):
+        if lowest is None or not lowest < 0 < highest:
+            raise ArithmeticError(f"No row limits the weight of {term}")
+
+    # With every term scaled to at most 1, a small step is a small change in all log-odds.
+    scales = np.abs(ranges).max(axis=1)
+    scaled = {term: F.col(term) / scale for term, scale in zip(terms, scales.tolist())}
+    rows = df.select(*named({**scaled, "label": label, "offset": 0.0}))
+    measure = partial(_measure, rows, [F.col(term) for term in terms])
+    weights = np.array(_descend(measure, np.zeros(len(terms)), _unique_step))
+    errors = np.sqrt(np.diag(_inverse(measure(weights).curvature)))
+    return list(zip((weights / scales).tolist(), (errors / scales).tolist()))
+
+
 def fit_histogram(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
     """``fit_logistic`` for one input, on a histogram whose cells each hold one label."""
     terms = np.stack([values, np.ones(len(values))])
@@ -75,12 +103,32 @@ def fit_histogram(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     return _descend(measure, [0.0, 0.0])
 
 
-def _descend(measure: Callable[[np.ndarray], _Surface], start: Sequence[float]) -> list[float]:
+def _inverse(curvature: np.ndarray) -> np.ndarray:
+    spreads = np.sqrt(np.diag(curvature))
+    units = np.outer(spreads, spreads)
+    if not units.all() or np.linalg.eigvalsh(curvature / units)[0] < FLAT_CURVATURE:
+        raise ArithmeticError("The terms are redundant, or separate the classes in some rows")
+    return np.linalg.inv(curvature / units) / units
+
+
+def _unique_step(surface: _Surface) -> np.ndarray:
+    return _inverse(surface.curvature) @ surface.gradient
+
+
+def _shortest_step(surface: _Surface) -> np.ndarray:
+    return np.linalg.lstsq(surface.curvature, surface.gradient, rcond=1e-12)[0]
+
+
+def _descend(
+    measure: Callable[[np.ndarray], _Surface],
+    start: Sequence[float],
+    solve: Callable[[_Surface], np.ndarray] = _shortest_step,
+) -> list[float]:
     """Newton's method, halving any step that raises the loss."""
     weights = np.array(start, dtype=float)
     here, step_share = measure(weights), 1.0
     for _ in range(MAX_PASSES):
-        step = np.linalg.lstsq(here.curvature, here.gradient, rcond=1e-12)[0]
+        step = solve(here)
         if np.abs(step).max() < FINAL_STEP:
             return (weights - step).tolist()
         there = measure(weights - step_share * step)
@@ -95,9 +143,12 @@ def _measure(rows: DataFrame, terms: Sequence[Column], weights: np.ndarray) -> _
     log_odds = F.col("offset") + sum(term * weight for term, weight in zip(terms, weights.tolist()))
     predicted = rows.withColumn("log_odds", log_odds).withColumn("rate", sigmoid(F.col("log_odds")))
     odds, rate, label = F.col("log_odds"), F.col("rate"), F.col("label")
-    loss, gradient, curvature = predicted.agg(
+    residual, variance, pairs = rate - label, rate * (1 - rate), np.tril_indices(len(terms))
+    loss, gradient, triangle = predicted.agg(
         F.sum(F.log1p(F.exp(-F.abs(odds))) + (F.greatest(odds, F.lit(0.0)) - label * odds)),
-        F.array(*[F.sum((rate - label) * term) for term in terms]),
-        F.array(*[F.sum(rate * (1 - rate) * (a * b)) for a in terms for b in terms]),
+        F.array(*[F.sum(residual * term) for term in terms]),
+        F.array(*[F.sum(variance * (terms[a] * terms[b])) for a, b in zip(*pairs)]),
     ).first()
-    return _Surface(loss, np.array(gradient), np.reshape(curvature, (len(terms), len(terms))))
+    curvature = np.empty((len(terms), len(terms)))
+    curvature[pairs] = curvature.T[pairs] = triangle
+    return _Surface(loss, np.array(gradient), curvature)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.money import per
+from slotwise.functions.money import per, total
 from slotwise.operators.auction import AuctionRules, auction_short_requests, quality_ranking
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.reshape import aggregate_rows
@@ -20,6 +20,8 @@ MIN_CLICK_RATE = 1e-12
 MAX_COPIES = 100
 REQUIRED_CANDIDATE_FIELDS = ("business_id", "campaign_id", "restaurant_id")
 LISTING_FIELDS = ("request_id", "list_index", "restaurant", "bid")
+# What can become of a request: it is answered, dropped after scoring, or rejected as invalid.
+OUTCOMES = ("served", "zero_rates", "empty", "bad_candidate", "no_time", "no_user")
 
 
 def _bid(candidate: Column) -> Column:
@@ -76,8 +78,13 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(request_status() == "ok")
 
 
+def answerable_requests(requests: DataFrame) -> DataFrame:
+    """The valid requests, with few enough copies of each to score them all."""
+    return valid_requests(without_floods(requests))
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The other requests, with their status as ``reason``."""
+    """The invalid requests, with their status as ``reason``."""
     return requests.withColumn("reason", request_status()).where(F.col("reason") != "ok")
 
 
@@ -142,15 +149,50 @@ def hopeless_requests(rated: DataFrame) -> DataFrame:
 def price_listings(rated: DataFrame, rules: AuctionRules = AuctionRules(slots=None)) -> DataFrame:
     """Rank and price ``candidate_rows`` that have a click ``rate``. Copies count once.
 
-    The ``hopeless_requests`` get no listings.
+    Their other columns are kept. The ``hopeless_requests`` get no listings.
     """
+    fields = rated.drop("rate").columns
     floored = F.greatest("rate", F.lit(MIN_CLICK_RATE))
     ads = (
         rated.repartition("request_id")
-        .groupBy(*LISTING_FIELDS)
+        .groupBy(*fields)
         .agg(F.max("rate").alias("rate"))
         .withColumn("best_rate", F.max("rate").over(Window.partitionBy("request_id")))
         .where(F.col("best_rate") > 0)
-        .select(*LISTING_FIELDS, floored.alias("predicted_ctr"))
+        .select(*fields, floored.alias("predicted_ctr"))
     )
     return auction_short_requests(ads, rules, quality_ranking())
+
+
+def request_outcomes(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each request once, with its ``outcome``, its candidates and the totals of its listings."""
+    answers = listings.groupBy("request_id").agg(
+        F.count("*").alias("listings"),
+        F.sum("predicted_ctr").alias("expected_clicks"),
+        F.sum("price").alias("total_price"),
+    )
+    outcome = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnull("listings"), "zero_rates")
+        .otherwise("served")
+    )
+    joined = validate_requests(requests).join(answers, "request_id", "left")
+    return joined.select(*answers.columns, "candidate_count", outcome.alias("outcome"))
+
+
+def outcome_totals(outcomes: DataFrame) -> DataFrame:
+    """Sum ``request_outcomes`` up into one row for each of the ``OUTCOMES``, even an unused one."""
+
+    def figures(outcome: str) -> dict:
+        applies = F.col("outcome") == outcome
+        return {
+            "outcome": outcome,
+            "requests": F.count_if(applies),
+            "request_share": per(F.count_if(applies), F.count("*")),
+            "candidates": F.zeroifnull(F.sum(F.when(applies, F.col("candidate_count")))),
+            "listings": F.zeroifnull(F.sum(F.when(applies, F.col("listings")))),
+            "expected_clicks": total(F.when(applies, F.col("expected_clicks"))),
+            "total_price": total(F.when(applies, F.col("total_price"))),
+        }
+
+    return aggregate_rows(outcomes, map(figures, OUTCOMES))

@@ -86,7 +86,8 @@ def run_auctions(
     """Auction a log with one row per candidate, by quality unless a ``ranking`` is given.
 
     Winners keep the ``AD_COLUMNS`` and the ``carry`` columns, and gain ``position``,
-    ``rank_score`` and ``price``. ``census`` is any cheaper superset to count requests in.
+    ``rank_score``, the following winner's ``next_score`` (null for the last) and ``price``.
+    ``census`` is any cheaper superset to count requests in.
     """
     options = {"rules": rules, "ranking": ranking or quality_ranking()}
     return by_group_size(
@@ -137,5 +138,5 @@ def _priced(
     next_score = F.col("next_score")
     price = rules.price(F.col("bid"), F.col("predicted_ctr"), next_score, next_score.isNull())
     return winners.select(
-        *columns, "position", ranking.score.alias("rank_score"), price.alias("price")
+        *columns, "position", ranking.score.alias("rank_score"), next_score, price.alias("price")
     )

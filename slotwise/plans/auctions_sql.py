@@ -14,11 +14,18 @@ _FUNDED_ADS = f"""(
 
 
 def _winners(
-    ads: str, order: str = "rank_score DESC, bid", auction: str = "request_id", slots: str = "3"
+    ads: str,
+    order: str = "rank_score DESC, bid",
+    auction: str = "request_id",
+    slots: str = "3",
+    reserve: str = "0.1",
+    increment: str = "0.01",
 ) -> str:
     return f"""(
     SELECT *, least(bid, coalesce(
-        lead(rank_score) OVER (PARTITION BY {auction} ORDER BY position) / predicted_ctr + 0.01, 0.1
+        lead(rank_score) OVER (PARTITION BY {auction} ORDER BY position) / predicted_ctr
+            + {increment},
+        {reserve}
     )) AS price
     FROM (
         SELECT *,
@@ -120,3 +127,21 @@ SELECT *, row_number() OVER (ORDER BY total_revenue DESC, step) = 1 AS is_best F
     USING (step) GROUP BY step
 )
 """
+
+_RULE = "reserve_cents, increment_cents, slots"
+_RULE_GRID = """(
+    SELECT * FROM unnest([5, 10, 20, 50]) r(reserve_cents), unnest([1, 5]) i(increment_cents),
+        unnest([1, 3, 0]) s(slots)
+)"""
+_WINNERS_PER_RULE = _winners(
+    f"(SELECT * FROM {ELIGIBLE_ADS}, {_RULE_GRID})",
+    auction=f"{_RULE}, request_id",
+    slots="if(slots = 0, position, slots)",
+    reserve="reserve_cents / 100",
+    increment="increment_cents / 100",
+)
+
+RULE_TOTALS = f"""
+SELECT {_RULE}, {_PLATFORM_FIGURES}
+FROM {_RULE_GRID} LEFT JOIN {_WINNERS_PER_RULE} USING ({_RULE}) GROUP BY {_RULE}
+"""

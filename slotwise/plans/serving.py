@@ -4,57 +4,28 @@
 ``store_dir`` is the feature store, which is needed by models that were trained on one.
 """
 
-import logging
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.concurrency import run_together
 from slotwise.functions.probability import sigmoid
 from slotwise.models import embeddings, inspection
-from slotwise.models.calibrator import Calibrator
 from slotwise.models.click_model import SERVING_FEATURES, TERMS, ClickModel, read_manifest
-from slotwise.models.listings import LISTING_COLUMNS, Ranker
-from slotwise.models.network import Recipe
-from slotwise.models.training import TrainingSettings, calibrate, train_networks
+from slotwise.models.listings import LISTING_COLUMNS, Ranker, answer_requests, warn_of_dropped
 from slotwise.operators import ad_requests
 from slotwise.operators.auction import AuctionRules
-from slotwise.operators.feature_store import STORE_FEATURES, open_store, with_store_features
-from slotwise.operators.splits import in_splits, training_sets
-from slotwise.plans.features import open_feature_store
-from slotwise.sources import files
+from slotwise.operators.feature_store import open_store, with_store_features
+from slotwise.operators.splits import in_splits
 from slotwise.sources.schemas import SCHEMAS
 from slotwise.sources.tables import read_table, write_json_lines, write_table
 from slotwise.sources.workspace import output_folder, stage
 
-logger = logging.getLogger(__name__)
-
 
 def _valid_requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = ad_requests.valid_requests(read_table(spark, data_dir, "ad_requests"))
     return ad_requests.each_request_once(valid)
 
 
-def _answer(
-    spark: SparkSession, data_dir: str, ranker: Ranker, rules: AuctionRules, folder: str
-) -> DataFrame:
-    """The listings of all requests. Those that get none are saved with their reason."""
-    requests = read_table(spark, data_dir, "ad_requests")
-    rejected = ad_requests.each_request_once(ad_requests.rejected_requests(requests))
-    answerable = ad_requests.valid_requests(ad_requests.without_floods(requests))
-    rated, _ = run_together(
-        spark,
-        lambda: stage(ranker.rate(answerable)),
-        lambda: write_table(rejected, folder, "rejected_requests"),
-    )
-    dropped = write_table(ad_requests.hopeless_requests(rated), folder, "dropped_requests")
-    if dropped_count := dropped.count():
-        logger.warning("%d requests get no listings, as all their click rates are 0", dropped_count)
-    return ad_requests.price_listings(rated, rules)
-
-
 def _model_and_log(
     spark: SparkSession, data_dir: str, model_dir: str | None, store_dir: str | None, *splits: str
 ) -> tuple[ClickModel, DataFrame]:
@@ -111,46 +82,43 @@ def sponsored_listings(
     ``calibrator_path`` replaces the model's own calibrator. Writes ``listings.json``, and the
     tables ``rejected_requests`` (invalid) and ``dropped_requests`` (all click rates are 0).
     """
-    model = ClickModel.load(spark, model_dir or data_dir)
-    if calibrator_path is not None:
-        model = replace(model, calibrator=Calibrator.load(spark, calibrator_path))
+    model = ClickModel.load(spark, model_dir or data_dir, calibrator_path)
     ranker = Ranker.open(spark, data_dir, model, store_dir)
     folder = output_folder(spark, output_dir, "sponsored_listings")
     rules = AuctionRules(reserve_price, increment, slots)
-    listings = _answer(spark, data_dir, ranker, rules, folder)
+    listings = answer_requests(read_table(spark, data_dir, "ad_requests"), ranker, rules, folder)
     return write_json_lines(listings.select(*LISTING_COLUMNS), folder, "listings")
 
 
-def listings_from_feature_store(
+def serving_outcome_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
+    calibrator_path: str | None = None,
     store_dir: str | None = None,
     output_dir: str | None = None,
-    epochs: int = TrainingSettings.epochs,
     reserve_price: float = AuctionRules.reserve_price,
     increment: float = AuctionRules.increment,
     slots: int | None = None,
 ) -> DataFrame:
-    """Train a deep model on review-history features, and serve listings from the same store.
+    """Account for every ad request: served, rejected as invalid, or dropped for all-zero rates.
 
-    The model is saved in the folder ``model``, from where ``sponsored_listings`` can serve it.
+    Requests are answered as by ``sponsored_listings``, and copies count once. Those that get no
+    listing are saved with their outcome in the table ``unanswered_requests``.
     """
-    folder = output_folder(spark, output_dir, "listings_from_feature_store")
-    model_dir = files.child(folder, "model")
-    store = open_feature_store(spark, data_dir, store_dir)
-    impressions = in_splits(read_table(spark, data_dir, "ad_impressions"), "train", "val")
-    examples = stage(store.transform(impressions, "shown_at", "impression_id", "split", "click"))
-    train, validation = training_sets(examples, STORE_FEATURES, "train", "val")
-    settings = TrainingSettings(epochs=epochs)
-    (run,) = train_networks(train, validation, STORE_FEATURES, {model_dir: Recipe()}, settings)
-    model = calibrate(run.model(), validation)
-    model.save(spark, model_dir)
-
-    rules = AuctionRules(reserve_price, increment, slots)
-    return _answer(spark, data_dir, Ranker(model, store), rules, folder).select(
-        "request_id", "list_index", "restaurant", "bid", "predicted_ctr", "position", "price"
-    )
+    model = ClickModel.load(spark, model_dir or data_dir, calibrator_path)
+    ranker = Ranker.open(spark, data_dir, model, store_dir)
+    requests = read_table(spark, data_dir, "ad_requests")
+    rated = ranker.rate(ad_requests.answerable_requests(requests))
+    listings = ad_requests.price_listings(rated, AuctionRules(reserve_price, increment, slots))
+    outcomes = stage(ad_requests.request_outcomes(requests, listings))
+
+    unanswered = outcomes.where(F.col("outcome") != "served").select("request_id", "outcome")
+    folder = output_folder(spark, output_dir, "serving_outcome_report")
+    saved = write_table(unanswered, folder, "unanswered_requests")
+    warn_of_dropped(saved.where(F.col("outcome") == "zero_rates"))
+    return ad_requests.outcome_totals(outcomes)
 
 
 def score_impressions(

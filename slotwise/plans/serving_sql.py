@@ -197,3 +197,20 @@ SELECT request_id, (row_number() OVER ranked)::INT AS position, restaurant, pred
 FROM rated
 WINDOW ranked AS (PARTITION BY request_id ORDER BY bid * predicted_ctr DESC, bid, list_index)
 """
+
+OUTCOME_TOTALS = f"""
+WITH answers AS (
+    SELECT request_id, count(*) AS ads, sum(predicted_ctr) AS clicks, sum(price) AS prices
+    FROM ({PRICED_LISTINGS}) GROUP BY request_id
+), outcomes AS MATERIALIZED (
+    SELECT *, if(status != 'ok', status, if(ads IS NULL, 'zero_rates', 'served')) AS outcome
+    FROM ({REQUEST_STATUSES}) LEFT JOIN answers USING (request_id)
+)
+SELECT outcome, count(request_id) AS requests,
+    count(request_id) / greatest((SELECT count(*) FROM outcomes), 1) AS request_share,
+    coalesce(sum(candidate_count), 0)::BIGINT AS candidates,
+    coalesce(sum(ads), 0)::BIGINT AS listings, coalesce(sum(clicks), 0) AS expected_clicks,
+    coalesce(sum(prices), 0) AS total_price
+FROM unnest(['served', 'zero_rates', 'empty', 'bad_candidate', 'no_time', 'no_user']) o(outcome)
+LEFT JOIN outcomes USING (outcome) GROUP BY outcome
+"""

@@ -1,6 +1,7 @@
 """Ranking, pricing and daily settlement of auctions."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,3 +168,14 @@ def test_all_candidates_are_priced_with_the_given_increment(spark, awkward_table
         auctions.gsp_price_all(spark, awkward_tables, increment=1e9, reserve_price=1e9)
     )
     assert all(row["price"] == bids[row["request_id"], row["list_index"]]["bid"] for row in priced)
+
+
+def test_a_sweep_ranks_once_and_agrees_with_each_single_auction(spark, tiny_tables):
+    options = {"click_value": 2.0, "seed": 7}
+    sweep = auctions.auction_rule_sweep(
+        spark, tiny_tables, reserve_cents=[30], increment_cents=[2], slots=[2, 4], **options
+    )
+    assert physical_plan(sweep).count("hashpartitioning") == 1
+    options |= {"reserve_price": 0.3, "increment": 0.02}
+    alone = partial(auctions.auction_platform_totals, spark, tiny_tables, **options)
+    assert_rows(sweep, [(30, 2, slots, *alone(slots=slots).first()) for slots in (2, 4)])

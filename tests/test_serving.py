@@ -36,6 +36,23 @@ def test_tiny_rates_are_floored_and_hopeless_requests_dropped(
     assert len(stored(tmp_path, "dropped_requests")) == (0 if rates else valid)
 
 
+def test_requests_with_zero_rates_are_reported_not_lost(spark, tiny_tables, tmp_path, caplog):
+    path = Calibrator(1.0, -1000.0).save(spark, tmp_path)
+    report = serving.serving_outcome_report(
+        spark, tiny_tables, calibrator_path=path, output_dir=tmp_path
+    )
+    expected = {
+        row["request_id"]: "zero_rates" if row["status"] == "ok" else row["status"]
+        for row in records(serving.request_validation(spark, tiny_tables))
+    }
+    rows = records(report)
+    assert len(rows) == 6 and not any(row["listings"] or row["total_price"] for row in rows)
+    assert Counter({row["outcome"]: row["requests"] for row in rows}) == Counter(expected.values())
+    saved = [tuple(row.values()) for row in stored(tmp_path, "unanswered_requests")]
+    assert sorted(saved) == sorted(expected.items())
+    assert "all their click rates are 0" in caplog.text
+
+
 def test_a_model_without_calibrator_serves_its_raw_probability(spark, tiny_tables, tmp_path):
     units = [row for row in stored(tiny_tables, "model_layers") if row["layer"] != "platt"]
     store(tmp_path, "model_layers", units[::-1], tiny_tables)

@@ -19,7 +19,7 @@ from slotwise.models.training import TrainingSettings, load_best_so_far, train_n
 from slotwise.operators import ad_requests
 from slotwise.operators.encoding import FeatureSet
 from slotwise.operators.splits import in_splits, training_sets
-from slotwise.plans import evaluation, features, serving, training
+from slotwise.plans import evaluation, features, rollout, serving, training
 from slotwise.sources import files
 from slotwise.sources.tables import local_table, read_table
 from slotwise.streaming.listings import stream_sponsored_listings
@@ -390,7 +390,7 @@ def test_a_model_on_store_and_log_features_is_scored_and_served(spark, awkward_t
 def test_listings_are_served_from_the_store_that_trained_the_model(spark, awkward_tables, tmp_path):
     store_dir, model_dir = tmp_path / "store", tmp_path / "model"
     features.fit_feature_store(spark, awkward_tables, output_dir=store_dir)
-    listings = serving.listings_from_feature_store(
+    listings = rollout.listings_from_feature_store(
         spark, awkward_tables, store_dir=store_dir, output_dir=tmp_path, epochs=2
     )
     rows = records(listings)

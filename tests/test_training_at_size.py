@@ -8,18 +8,31 @@ from slotwise.models.network import Recipe
 from slotwise.models.training import TrainingSettings, train_networks
 from slotwise.operators.encoding import IMPRESSION_FEATURES
 from slotwise.operators.splits import training_sets
-from slotwise.plans import serving, training
+from slotwise.plans import features, rollout, serving, training
 from slotwise.sources import files
 from slotwise.sources.tables import read_table
 from tests.by_hand import pair_auc
 from tests.support import records
 
 
-def test_the_deep_model_is_accurate_and_calibrated(spark, large_tables, tmp_path):
-    training.train_ctr_model(spark, large_tables, output_dir=tmp_path, epochs=2)
-    metrics = files.read_json(spark, tmp_path / "test_metrics.json")
+@pytest.fixture(scope="module")
+def model_dir(spark, large_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("large_model")
+    training.train_ctr_model(spark, large_tables, output_dir=folder, epochs=2)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def store_dir(spark, large_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("large_store")
+    features.fit_feature_store(spark, large_tables, output_dir=folder)
+    return folder
+
+
+def test_the_deep_model_is_accurate_and_calibrated(spark, model_dir):
+    metrics = files.read_json(spark, model_dir / "test_metrics.json")
     assert metrics["auc"] > 0.8 and metrics["ece"] < 0.03
-    assert files.read_json(spark, tmp_path / "training_history.json")[-1]["val_auc"] >= 0.78
+    assert files.read_json(spark, model_dir / "training_history.json")[-1]["val_auc"] >= 0.78
 
 
 @pytest.mark.parametrize(
@@ -43,9 +56,41 @@ def test_the_best_shape_of_the_grid_is_accurate(spark, large_tables):
     assert training.deep_model_grid(spark, large_tables, epochs=1).first().best_val_auc > 0.8
 
 
-def test_rates_from_the_store_vary_around_the_click_rate(spark, large_tables):
-    listings = serving.listings_from_feature_store(spark, large_tables, epochs=1)
+def test_rates_from_the_store_vary_around_the_click_rate(spark, large_tables, store_dir):
+    options = {"store_dir": store_dir, "epochs": 1}
+    listings = rollout.listings_from_feature_store(spark, large_tables, **options)
     rates = [row["predicted_ctr"] for row in records(listings)]
     validation = read_table(spark, large_tables, "ad_impressions").where("split = 'val'")
     click_rate = validation.where("click = 1").count() / validation.count()
     assert len(set(rates)) > 1000 and click_rate / 2 < fmean(rates) < 2 * click_rate
+
+
+def test_the_store_model_is_accurate_and_calibrated(spark, large_tables, store_dir, tmp_path):
+    rollout.evaluate_store_model(
+        spark, large_tables, store_dir=store_dir, output_dir=tmp_path, epochs=2
+    )
+    metrics = files.read_json(spark, tmp_path / "test_metrics.json")
+    assert metrics["auc"] > 0.6 and metrics["ece"] < 0.03
+
+
+def assert_rates_fit_the_top_position(spark, listings, folder):
+    on_top = read_table(spark, folder, "ad_impressions").where("split = 'val' AND ad_position = 1")
+    click_rate = on_top.where("click = 1").count() / on_top.count()
+    ad = ["request_id", "list_index"]
+    matches = serving.serving_features(spark, folder).select(*ad, "cuisine_match")
+    rows = records(listings.join(matches, ad))
+    assert click_rate / 2 < fmean(row["predicted_ctr"] for row in rows) < 2 * click_rate
+    matching = [row["predicted_ctr"] for row in rows if row["cuisine_match"] == 1]
+    others = [row["predicted_ctr"] for row in rows if row["cuisine_match"] != 1]
+    assert fmean(matching) > fmean(others)
+
+
+def test_rates_of_the_log_model_fit_the_top_position(spark, large_tables, model_dir):
+    listings = rollout.listings_from_trained_model(spark, large_tables, model_dir=model_dir)
+    assert_rates_fit_the_top_position(spark, listings, large_tables)
+
+
+def test_rates_of_the_mixed_model_fit_the_top_position(spark, large_tables, store_dir):
+    options = {"store_dir": store_dir, "epochs": 1}
+    listings = rollout.listings_from_mixed_features(spark, large_tables, **options)
+    assert_rates_fit_the_top_position(spark, listings, large_tables)
