@@ -1,10 +1,22 @@
-"""Sharing out an amount, or whole seats, in proportion to weights and within limits."""
+"""Sharing out an amount, or whole seats, in proportion to weights and within limits.
+
+Parties come as lists where their number is bounded, and as a table where it is not.
+"""
 
 import heapq
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slotwise.operators.ordering import with_rank
+from slotwise.sources.workspace import stage
+
+# A large party's claims to further seats are listed in runs of this length.
+CLAIMS_PER_ROW = 4096
+
 
 def capped_shares(
     weights: Sequence[float], amount: float | Fraction, limits: Sequence[float]
@@ -47,3 +59,57 @@ def sainte_lague(votes: Sequence[float], seats: int, limits: Sequence[int]) -> l
         if won[party] < limits[party]:
             heapq.heappush(queue, claim(party))
     return won
+
+
+def exact_sum(amount: Column) -> Column:
+    """Aggregate: a sum that is the same in any order of the rows, and 0 without any."""
+    return F.zeroifnull(F.sum(amount.cast("decimal(38, 18)"))).cast("double")
+
+
+def capped_share_columns(
+    parties: DataFrame, weight: Column, limit: Column, *amounts: float
+) -> list[Column]:
+    """``capped_shares`` for a stored table of parties: their share of each of the amounts.
+
+    Every pass shares by weight what the parties at their limit leave over, until no further party
+    reaches its limit. Only two sums per amount leave the cluster.
+    """
+
+    def sums(level: float) -> Column:
+        is_full = limit <= level * weight
+        return F.array(exact_sum(F.when(is_full, limit)), exact_sum(F.when(~is_full, weight)))
+
+    levels, previous = [0.0] * len(amounts), None
+    while levels != previous:
+        previous, found = levels, parties.where(weight > 0).agg(*map(sums, levels)).first()
+        levels = [
+            max(level, (amount - granted) / open_weight) if open_weight else level
+            for level, amount, (granted, open_weight) in zip(previous, amounts, found)
+        ]
+    return [F.least(limit, level * weight) for level in levels]
+
+
+def with_seats(parties: DataFrame, votes: Column, limit: Column, seats: int) -> DataFrame:
+    """``sainte_lague`` for a stored table with a unique number ``party``: adds their ``seats``.
+
+    Rounding moves a party by at most half a seat. So one divisor grants only seats that are
+    certain, and another all that are possible. The quotients between the two, about one per party,
+    are ranked for the seats that are left.
+    """
+    slack = parties.count() / 2 + 1
+    shares = capped_share_columns(parties, votes, limit, max(seats - slack, 0), seats + slack)
+    certain, possible = (F.floor(share + 0.5) for share in shares)
+    (granted,) = parties.agg(F.zeroifnull(F.sum(certain))).first()
+
+    run = F.explode(F.sequence(certain, possible - 1, F.lit(CLAIMS_PER_ROW)))
+    held = F.explode(F.sequence("run", F.least(F.col("run") + CLAIMS_PER_ROW, possible) - 1))
+    claims = (
+        parties.where(certain < possible)
+        .withColumn("run", run)
+        .withColumn("held", held)
+        .select("party", "held", (votes / (2 * F.col("held") + 1)).alias("quotient"))
+    )
+    ranked = with_rank(stage(claims), [], [-F.col("quotient"), "party", "held"])
+    further = ranked.where(F.col("rank") <= seats - granted).groupBy("party").count()
+    won = (certain + F.zeroifnull("count")).alias("seats")
+    return parties.join(further, "party", "left").select(*parties.columns, won)

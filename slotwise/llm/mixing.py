@@ -6,31 +6,34 @@ its shards by their sizes, which gives every shard a whole quota. A shard then t
 consecutive blocks, from a seeded block onwards and around again if the quota exceeds its size. So
 each word of a source is about equally likely to be taken, and a shard cuts at most two documents.
 
-A large source has many shards, and only one total per source and shard leaves the cluster. The mix
-depends on the rows and the seed alone, not on files, partitions or the number of executors.
+A large source has many shards. Targets and quotas are tables, so there may be any number of
+sources. The mix depends on the rows and the seed alone, not on files, partitions or executors.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, cycle, islice
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.apportionment import capped_shares, sainte_lague
+from slotwise.llm.apportionment import capped_share_columns, exact_sum, sainte_lague, with_seats
+from slotwise.llm.blocks import by_block
 from slotwise.llm.text import SPACE_PATTERN, packed, word_count
-from slotwise.operators.ordering import up_to_row
+from slotwise.operators.ordering import up_to_row, with_rank
+from slotwise.operators.skew import lookup
 from slotwise.sources.tables import local_table
 from slotwise.sources.workspace import stage
 
-# Together these bound the quotas that are collected and broadcast.
-MAX_SOURCES = 100_000
-MAX_SHARDS = 32_768
+# Shards are at least so large that the corpus fills this many. That bounds the number of sources
+# with more than one shard, which are broadcast.
+FULL_SHARDS = 32_768
 MIN_SHARD_DOCUMENTS = 256
 # Blocks shrink until the smallest target spans so many, which keeps its error near half a percent.
 MIN_BLOCKS_PER_SOURCE = 200
+SHARD = ["origin", "shard"]
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -57,97 +60,116 @@ class Mix:
         if self.max_epochs < 1 or self.block_words < 1:
             raise ValueError("A mix needs at least one epoch, and blocks at least one word")
 
-    def weights_of(self, sources: Sequence[str | None]) -> list[float]:
-        """The weight of each of the sorted sources."""
-        if isinstance(self.weights, Mapping):
-            return [self.weights.get(source, 0) for source in sources]
-        return list(islice(cycle(self.weights), len(sources)))
-
 
 class _Quotas(NamedTuple):
-    sources: DataFrame
+    """The ``shards`` of each source that has several, and every shard's ``words`` and ``quota``."""
+
+    split_sources: DataFrame
     shards: DataFrame
     block_words: int
 
 
+def _origin(source: str) -> Column:
+    """The source as a join key in which null equals null."""
+    return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
+
+
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     return packed(docs).select(
         "row",
         "row.doc_id",
-        F.col("row.source").cast("string").alias("source"),
+        _origin("row.source"),
         word_count("row.text").alias("size"),
         F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("draw"),
     )
 
 
-def _source_totals(sized: DataFrame) -> list[Row]:
-    totals = sized.groupBy("source").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    found = totals.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"A mix weighs at most {MAX_SOURCES} sources; group them first")
-    return sorted(found, key=lambda total: (total.source is None, total.source or ""))
+def _weighted(totals: DataFrame, weights: Weights) -> DataFrame:
+    """Number the sources in code point order as ``party``, and give each its ``weight``."""
+    name = F.col("origin.source")
+    ranked = with_rank(totals, [], [F.isnull(name), name])
+    sources = ranked.select("origin", "source_size", (F.col("rank") - 1).alias("party"))
+    if not isinstance(weights, Mapping):
+        pattern = F.lit(list(map(float, weights)))
+        return sources.withColumn("weight", pattern[F.col("party") % len(weights)])
+    listed = local_table(totals.sparkSession, weights.items(), "source string, weight double")
+    matched = lookup(sources, listed.select(_origin("source"), "weight"), ["origin"])
+    return matched.fillna(0.0, subset="weight")
+
+
+def _source_quotas(sources: DataFrame, corpus_words: int, mix: Mix) -> tuple[DataFrame, int]:
+    """Each source with its ``target`` and the blocks it wins as ``seats``, and a block's words."""
+    most = F.col("source_size") * mix.max_epochs
+    (target,) = capped_share_columns(sources, F.col("weight"), most, mix.budget * corpus_words)
+    smallest, wanted = sources.agg(F.min(F.nullifzero(target)), exact_sum(target)).first()
+    block = int(max(1, min(mix.block_words, (smallest or 0) // MIN_BLOCKS_PER_SOURCE)))
+    seated = with_seats(sources, target, F.floor(most / block), round(wanted / block))
+    return seated.withColumn("target", target), block
+
+
+def _shard_quotas(
+    shard_sizes: pa.Array, seats: pa.Array, targets: pa.Array, block: int, max_epochs: int
+) -> pa.Array:
+    """Per source, its blocks apportioned to its shards."""
+
+    def quotas(sizes: list[int], blocks: int, target: float) -> Iterator[int]:
+        limits = [max_epochs * size for size in sizes]
+        shares = sainte_lague(sizes, blocks, [limit // block for limit in limits])
+        # The short last blocks of the shards are used only when the whole ones do not suffice.
+        missing = (target if target == sum(limits) else blocks * block) - sum(shares) * block
+        for limit, share in zip(limits, shares):
+            yield share + (missing > 0)
+            missing -= limit % block
+
+    sources = zip(shard_sizes.to_pylist(), seats.to_pylist(), targets.to_pylist())
+    return pa.array([list(quotas(*source)) for source in sources], pa.list_(pa.int64()))
 
 
-def _with_shard(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    matched = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    return matched.withColumn("shard", F.col("first_shard") + F.pmod("draw", "shards"))
+def _with_shard(sized: DataFrame, split_sources: DataFrame) -> DataFrame:
+    matched = sized.join(F.broadcast(split_sources), "origin", "left")
+    return matched.withColumn("shard", F.zeroifnull(F.pmod("draw", "shards")))
 
 
 def _apportion(sized: DataFrame, mix: Mix) -> _Quotas:
-    spark, totals = sized.sparkSession, _source_totals(sized)
-    names, sizes = [total.source for total in totals], [total.size for total in totals]
-    most = [mix.max_epochs * size for size in sizes]
-    targets = list(map(float, capped_shares(mix.weights_of(names), mix.budget * sum(sizes), most)))
-
-    shard_rows = max(MIN_SHARD_DOCUMENTS, sum(total.rows for total in totals) / MAX_SHARDS)
-    widths = [math.ceil(total.rows / shard_rows) for total in totals]
-    firsts = list(accumulate(widths, initial=0))
-    sources = local_table(
-        spark,
-        zip(names, sizes, targets, firsts, widths),
-        "name string, source_size long, target double, first_shard long, shards long",
+    counts = F.count("*").alias("rows"), F.sum("size").alias("source_size")
+    totals = stage(sized.groupBy("origin").agg(*counts))
+    rows, words = (total or 0 for total in totals.agg(F.sum("rows"), F.sum("source_size")).first())
+    sources, block = _source_quotas(stage(_weighted(totals, mix.weights)), words, mix)
+
+    width = F.ceil(F.col("rows") / max(MIN_SHARD_DOCUMENTS, rows / FULL_SHARDS))
+    split_sources = totals.where(width > 1).select("origin", width.alias("shards"))
+    measured = _with_shard(sized, split_sources).groupBy(*SHARD).agg(F.sum("size").alias("words"))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "words")))
+    apportion = partial(_shard_quotas, block=block, max_epochs=mix.max_epochs)
+    quotas = by_block(apportion, "array<long>", F.col("words"), F.col("seats"), F.col("target"))
+    shards = (
+        measured.groupBy("origin")
+        .agg(in_order["shard"].alias("shard"), in_order["words"].alias("words"))
+        .join(sources, "origin")
+        .withColumn("quota", quotas)
+        .withColumn("shards", F.arrays_zip("shard", "words", "quota"))
+        .select("origin", "source_size", "target", F.inline("shards"))
     )
-    measured = dict(_with_shard(sized, sources).groupBy("shard").sum("size").collect())
-    shard_sizes = [measured.get(shard, 0) for shard in range(firsts[-1])]
-
-    finest = min(filter(None, targets), default=0) // MIN_BLOCKS_PER_SOURCE
-    block = int(max(1, min(mix.block_words, finest)))
-
-    def capacities(sizes: Sequence[int]) -> list[int]:
-        return [mix.max_epochs * size // block for size in sizes]
-
-    quotas = []
-    by_source = sainte_lague(targets, round(sum(targets) / block), capacities(sizes))
-    for blocks, first, width, target, limit in zip(by_source, firsts, widths, targets, most):
-        own = shard_sizes[first : first + width]
-        # The short last blocks of the shards are used only when the whole ones do not suffice.
-        whole = capacities(own)
-        shares = sainte_lague(own, blocks, whole)
-        missing = (limit if target == limit else blocks * block) - sum(shares) * block
-        for size, share in zip(own, shares):
-            quotas.append(share + (missing > 0))
-            missing -= mix.max_epochs * size % block
-    shards = zip(range(firsts[-1]), shard_sizes, quotas)
-    return _Quotas(sources, local_table(spark, shards, "shard long, words long, quota long"), block)
+    return _Quotas(split_sources, stage(shards), block)
 
 
 def _select(sized: DataFrame, quotas: _Quotas, mix: Mix) -> DataFrame:
     """Add each row's whole ``copies``, its further ``excerpts`` and the words ``taken`` in all."""
     words, size, block = F.greatest("words", F.lit(1)), F.col("size"), quotas.block_words
     wanted = F.least(F.col("quota") * block, F.col("words") * mix.max_epochs)
-    first_block = F.pmod(F.xxhash64(F.lit(mix.seed), "shard"), F.ceil(words / block))
+    first_block = F.pmod(F.xxhash64(F.lit(mix.seed), *SHARD), F.ceil(words / block))
     arcs = quotas.shards.select(
-        "shard",
+        "*",
         F.floor(wanted / words).alias("laps"),
         (first_block * block).alias("arc_start"),
         (first_block * block + wanted % words).alias("arc_end"),
-        "words",
     )
-    in_line = up_to_row(["shard"], ["draw", "doc_id", "size"])
+    in_line = up_to_row(SHARD, ["draw", "doc_id", "size"])
     placed = (
-        _with_shard(sized, quotas.sources)
+        _with_shard(sized, quotas.split_sources)
         .withColumn("offset", F.sum(size).over(in_line) - size)
-        .join(F.broadcast(arcs), "shard")
+        # If the arcs are too many to broadcast, this join shares the shuffle of the window.
+        .join(arcs, SHARD)
     )
 
     def overlap(offset: Column) -> Column:
@@ -183,7 +205,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     sized = stage(_sized(docs, mix.seed).drop("row"))
     return _select(sized, _apportion(sized, mix), mix).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "excerpts"
+        "doc_id", "size", "source_size", "target", "taken", "origin.source", "copies", "excerpts"
     )
 
 

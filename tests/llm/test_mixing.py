@@ -8,22 +8,24 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from slotwise.llm import jobs, mixing
-from slotwise.llm.apportionment import capped_shares, sainte_lague
+from slotwise.llm import apportionment, jobs
+from slotwise.llm.apportionment import capped_shares, sainte_lague, with_seats
 from slotwise.llm.jobs import TRAINING_MIX
 from slotwise.llm.mixing import Mix, mix_sources, plan_mix
+from slotwise.sources.tables import local_table
 from tests.by_hand import grouped
 from tests.llm.corpus import as_rows, documents, odd_rows, prose, words_of
-from tests.support import records, stored
+from tests.support import physical_plan, records, stored
 
 
 def targets_by_hand(sizes):
     sources = sorted(sizes, key=lambda source: (source is None, source or ""))
     weights, targets = {s: (3, 1, 2)[place % 3] for place, s in enumerate(sources)}, {}
     while True:
-        left = 1.5 * sum(sizes.values()) - sum(targets.values())
-        shares = {s: left * weight / sum(weights.values()) for s, weight in weights.items()}
+        left, open_weight = 1.5 * sum(sizes.values()) - sum(targets.values()), sum(weights.values())
+        shares = {s: left * weight / open_weight for s, weight in weights.items()}
         if not (full := [source for source in shares if shares[source] > 2 * sizes[source]]):
             return targets | shares
         for source in full:
@@ -61,6 +63,17 @@ def test_seats_go_to_the_highest_quotients(parties, seats):
     assert sainte_lague(votes, seats, limits) == won
 
 
+@pytest.mark.parametrize("seats", [0, 37, 900, 10**6])
+def test_a_table_of_parties_wins_the_same_seats_as_a_list(spark, monkeypatch, seats):
+    rng = random.Random(seats)
+    votes = [700, *(rng.randint(0, 9) for _ in range(199))]
+    limits = [10**4, *(rng.randint(0, 6) for _ in range(199))]
+    parties = local_table(spark, zip(range(200), votes, limits), "party int, votes int, most int")
+    monkeypatch.setattr(apportionment, "CLAIMS_PER_ROW", 5)
+    seated = with_seats(parties, F.col("votes"), F.col("most"), seats).orderBy("party")
+    assert [row["seats"] for row in records(seated)] == sainte_lague(votes, seats, limits)
+
+
 def test_apportionment_worked_out_by_hand():
     assert sainte_lague([53_000, 24_000, 23_000], 7, [7] * 3) == [3, 2, 2]
     assert sainte_lague([3, 1], 4 * 10**15, [10**18] * 2) == [3 * 10**15, 10**15]
@@ -106,9 +119,23 @@ def test_named_weights_leave_other_sources_out(spark):
     assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": 90, "b": 30, "c": 0}
 
 
-def test_impossible_mixes_are_refused(spark, monkeypatch):
+def test_any_number_of_sources_is_mixed(spark):
+    sources = (f"site {number}" if number % 3 else "hot" for number in range(165_000))
+    rows = [(n, "word " * (1 + n % 7), None, source) for n, source in enumerate(sources)]
+    assert_meets_targets(records(plan_mix(documents(spark, rows), TRAINING_MIX)), rows)
+
+
+def test_texts_are_shuffled_once_even_if_the_quotas_cannot_be_broadcast(spark):
+    mixed = mix_sources(documents(spark, with_a_hot_source()), TRAINING_MIX)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(mixed)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The other shuffle is that of the quotas.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Mix([1, -1])
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="at most 2 sources"):
-        plan_mix(documents(spark, odd_rows()), TRAINING_MIX)
