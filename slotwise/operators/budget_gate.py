@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.money import TOLERANCE, total
@@ -116,38 +116,45 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 def _slice_openings(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What each group has spent when each of its slices begins, as ``_opening``.
 
-    A charge that is unaffordable now stays so, and a slice whose other charges fit all together
-    accepts them all. Subtotals therefore settle every slice up to the first one in which the money
-    runs short. Only that slice is replayed, and the search resumes after it with the little that
-    is left. This takes a few passes, however large the group is.
+    A charge that is unaffordable stays so until a refund, and a slice whose other charges fit all
+    together accepts them all. Subtotals therefore settle every slice up to the first one in which
+    the money runs short or comes back. Only that slice is replayed, and the search resumes after
+    it, among just those charges that what is left could still pay for.
     """
     cell, earlier = [*keys, SLICE], before_row(keys, [SLICE])
-    price, opening, limit = F.col("price"), F.col("_opening"), F.col("_limit")
-    settled, unsettled = [], sliced
+    price, opening, limit, refunds = map(F.col, ("price", "_opening", "_limit", "_refunds"))
+    needed = dict.fromkeys([*cell, *order, "price", "_opening", "_limit"])
+    settled, unsettled = [], sliced.select(*needed)
     while True:
         subtotals = unsettled.groupBy(*cell).agg(
             total(F.when(opening + price <= limit, price)).alias("asked"),
-            (F.min(price) < 0).alias("has_refund"),
+            F.sum(F.least(price, F.lit(0.0))).alias("_refunds"),
             F.max(opening).alias("_opening"),
             F.max(limit).alias("_limit"),
         )
         asked_earlier = F.coalesce(F.sum("asked").over(earlier), F.lit(0.0))
         known = checkpoint(
             subtotals.withColumn("_opening", opening + asked_earlier)
-            .withColumn("needs_replay", (opening + F.col("asked") > limit) | F.col("has_refund"))
+            .withColumn("needs_replay", (opening + F.col("asked") > limit) | (refunds < 0))
             .withColumn("replays_before", F.count_if("needs_replay").over(earlier))
+            .withColumn("_refunds", F.sum(refunds).over(Window.partitionBy(*keys)))
             .where(F.col("replays_before") == 0)
         )
         settled.append(known.select(*cell, "_opening"))
-        short = known.where("needs_replay").select(*cell, "_opening")
+        short = known.where("needs_replay").select(*cell, "_opening", "_refunds")
         if short.isEmpty():
             return stage(union_all(settled))
 
-        unopened = sliced.drop("_opening")
+        unopened = unsettled.drop("_opening")
         replayed = _replay(lookup(unopened, short, cell, "inner"), cell, order)
         resumed = replayed.groupBy(*keys).agg(
             F.max(SLICE).alias("_replayed"),
             F.max_by("spend_so_far", F.struct(*order)).alias("_opening"),
+            F.min(refunds).alias("_refunds"),
         )
-        unsettled = lookup(unopened, stage(resumed), keys, "inner")
-        unsettled = unsettled.where(F.col(SLICE) > F.col("_replayed"))
+        later = lookup(unopened, stage(resumed), keys, "inner")
+        later = later.where(F.col(SLICE) > F.col("_replayed"))
+        in_reach = (opening + refunds + price <= limit).eqNullSafe(True)
+        # One refused charge stays in each slice, so that the slice still gets its opening.
+        refused = later.where(~in_reach).dropDuplicates(cell)
+        unsettled = stage(later.where(in_reach).unionByName(refused).select(*needed))

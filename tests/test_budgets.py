@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.bids import BidRule, paced_value_bid
 from slotwise.functions.pacing import PidPacer, SmoothedPacer, pacer_states
+from slotwise.operators import budget_gate
 from slotwise.operators.backtest import backtest_campaigns, chances_with_rivals
 from slotwise.operators.bidding import plan_masked_bids, replay_paced_bids
 from slotwise.operators.budget_gate import gate
 from slotwise.operators.campaign_days import gate_impressions
 from slotwise.plans import bidding, bidding_sql, budgets, budgets_sql
 from slotwise.sources.tables import local_table, read_table
+from slotwise.sources.workspace import stage
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, physical_plan, records, store, stored
 
@@ -39,6 +41,23 @@ def test_gate_lets_cheaper_charges_in_after_a_refusal(spark, max_group_rows):
     assert_rows(decided.select("key", "turn", "accepted", "spend_so_far"), expected)
 
 
+def test_later_passes_of_the_gate_leave_out_charges_beyond_reach(spark, monkeypatch):
+    def measured_stage(df):
+        table = stage(df)
+        if "price" in table.columns:
+            sizes.append(table.count())
+        return table
+
+    sizes = []
+    monkeypatch.setattr(budget_gate, "stage", measured_stage)
+    rows = [("hot", turn, 0.25 if turn % 1000 == 999 else 1.0, 10.5) for turn in range(4000)]
+    charges = local_table(spark, rows, "key string, turn int, price double, budget double")
+    decided = gate(charges, ["key"], ["turn"], max_group_rows=100)
+    paid = {*range(10), 999, 1999}
+    assert_rows(decided.select("turn", "accepted"), [(turn, turn in paid) for turn in range(4000)])
+    assert sizes[:2] == [4000, 4000] and max(sizes[2:]) < 1000
+
+
 @pytest.mark.parametrize("max_group_rows", [10_000, 5], ids=["in one task", "sliced"])
 def test_groups_within_their_budget_never_enter_python(spark, max_group_rows):
     rows = [
