@@ -1,7 +1,7 @@
 """Joins and per-group work that stay parallel when one key holds a large share of the rows.
 
-Keys are counted first, which shuffles only partial counts. Whatever is then done for a heavy key
-changes where its rows are processed, never the result.
+The sizes of the keys are estimated first, in a scan that shuffles next to nothing. Whatever is then
+done for a heavy key changes where its rows are processed, never the result: every row takes part.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from slotwise.sources.workspace import stage
 
-# The most rows of one key that a single task is given.
+# A key with more rows than this is heavy, and is spread over several tasks.
 MAX_GROUP_ROWS = 1_000_000
+# Rows vote for their key at a rate that gives a key at the limit so many votes. The chance that
+# one of twice that size passes for light is then below 1e-14.
+VOTES_AT_LIMIT = 100
 # The most that is sent to every executor, in stored bytes and in keys.
 MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
@@ -27,8 +30,10 @@ def _key(keys: Sequence[str]) -> Column:
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -> DataFrame | None:
     """Each ``_heavy_key`` with the number of ``_pieces`` that it needs; ``None`` without any."""
-    pieces = F.ceil(F.col("count") / max_group_rows).cast("int").alias("_pieces")
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
+    quorum = min(VOTES_AT_LIMIT, max_group_rows)
+    voters = rows.select(*keys).sample(quorum / max_group_rows, seed=0)
+    pieces = F.ceil(F.col("count") / quorum).cast("int").alias("_pieces")
+    sizes = voters.groupBy(*keys).count().where(F.col("count") > quorum)
     heavy = sizes.select(_key(keys).alias("_heavy_key"), pieces)
     found = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if len(found) > MAX_BROADCAST_KEYS:

@@ -73,6 +73,17 @@ def test_only_groups_above_the_limit_take_the_distributed_way(skewed_rows):
     assert_rows(ways.groupBy("way").count(), [("small", 49 * 16), ("large", ROWS - 49 * 16)])
 
 
+def test_estimated_sizes_find_the_heavy_keys_and_lose_no_row(spark):
+    def counted(way):
+        return lambda rows: rows.agg(F.lit(way).alias("way"), F.count("*"))
+
+    row = F.col("id")
+    key = F.when(row < 100_000, -1).when(row < 120_000, -2).otherwise(row % 1000)
+    rows = spark.range(300_000, numPartitions=8).select(key.alias("key"))
+    ways = skew.by_group_size(rows, ["key"], counted("small"), counted("large"), 10_000)
+    assert_rows(ways, [("small", 180_000), ("large", 120_000)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
