@@ -28,9 +28,11 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*keys)
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -> DataFrame | None:
+def _heavy_keys(
+    rows: DataFrame, keys: Sequence[str], max_group_rows: int, exact: bool = False
+) -> DataFrame | None:
     """Each ``_heavy_key`` with the number of ``_pieces`` that it needs; ``None`` without any."""
-    quorum = min(VOTES_AT_LIMIT, max_group_rows)
+    quorum = max_group_rows if exact else min(VOTES_AT_LIMIT, max_group_rows)
     voters = rows.select(*keys).sample(quorum / max_group_rows, seed=0)
     pieces = F.ceil(F.col("count") / quorum).cast("int").alias("_pieces")
     sizes = voters.groupBy(*keys).count().where(F.col("count") > quorum)
@@ -48,12 +50,15 @@ def by_group_size(
     large: Step,
     max_group_rows: int = MAX_GROUP_ROWS,
     census: DataFrame | None = None,
+    *,
+    exact: bool = False,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to the others, if any.
 
     Groups are counted in ``census`` if given: any superset of ``rows`` that is cheaper to read.
+    A group near the limit may take either way, so steps whose results differ need ``exact`` sizes.
     """
-    heavy = _heavy_keys(rows if census is None else census, keys, max_group_rows)
+    heavy = _heavy_keys(rows if census is None else census, keys, max_group_rows, exact)
     if heavy is None:
         return small(rows)
     is_heavy = _key(keys) == F.col("_heavy_key")
