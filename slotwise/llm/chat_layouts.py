@@ -199,6 +199,7 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         lambda short: short.selectExpr("*", "0L AS part", "1L AS parts"),
         in_parts,
         turns_per_part,
+        exact=True,
     )
     in_order = F.sort_array(F.collect_list(F.struct(*order, "said")))
     return numbered.groupBy("conv_id", "part", "parts").agg(in_order["said"].alias("turns"))

@@ -170,3 +170,13 @@ def test_the_job_formats_the_whole_sample(spark, sample_tables):
     audited = audit_chats(jobs.formatted_conversations(spark, sample_tables))
     rows = [tuple(row.values()) for row in stored(sample_tables, "conversations")]
     assert_rows(audited.drop("formatted_chars"), audited_by_hand(rows))
+
+
+def test_conversations_are_cut_exactly_above_the_size_of_a_part(spark):
+    # Made up for the test: conversations of 250 to 269 turns.
+    turn = F.explode(F.sequence(F.lit(1), F.col("id"))).alias("turn")
+    rows = spark.range(250, 270).select(F.col("id").alias("conv_id"), turn)
+    parts = gather_turns(rows.withColumns({"role": F.lit("user"), "text": F.lit("again")}))
+    expected = [(size, 0, min(size, 256)) for size in range(250, 270)]
+    expected += [(size, 1, size - 256) for size in range(257, 270)]
+    assert_rows(parts.select("conv_id", "part", F.size("turns")), expected)
