@@ -56,6 +56,13 @@ RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in R
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A generated name such as "x7ad3f" means nothing, even where its letters spell a word.
 GENERATED_NAME = re.compile(r"(?<![a-zA-Z\d])(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+")
+# Names that describe content, such as "tag-social", "with-ads" or "entry-header".
+CONTENT_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|topic|with|without)[-_]\S+"
+    r"|(?:article|entry|post|story)[-_]*header(?!\S))",
+    re.I,
+)
+HOME_LINK = re.compile(r"""href\s*=\s*["']?(?:(?:https?:)?//[^/\s"']+/?|/)(?![^\s"'])""", re.I)
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -67,6 +74,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     kind: int
+    classes: str = ""
     is_labelled_furniture: bool = False
     is_hidden: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
@@ -89,7 +97,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     is_target = tag in HEADINGS or tag not in BLOCK_ELEMENTS
     classes = values.get("class", "")
     names = " ".join([classes, values.get("role", ""), "" if is_target else values.get("id", "")])
-    labels = map(str.lower, LABEL_WORD.findall(GENERATED_NAME.sub("", names)))
+    labels = map(str.lower, LABEL_WORD.findall(GENERATED_NAME.sub("", CONTENT_NAME.sub("", names))))
     is_furniture = not FURNITURE_WORDS.isdisjoint(labels)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return classes, is_furniture, is_hidden or bool(HIDING_STYLE.search(values.get("style", "")))
@@ -143,7 +151,7 @@ class _Scanner:
         kind = self.kinds.setdefault((self.path.kind, tag, classes, *marks), len(self.kinds) + 1)
         step = (kind, self.wrappers if tag in WRAPPERS else None)
         if step not in self.path.children:
-            self.path.children[step] = TagPath(self.path, tag, kind, *marks)
+            self.path.children[step] = TagPath(self.path, tag, kind, classes, *marks)
             self.paths.append(self.path.children[step])
         self.path = self.path.children[step]
         self.open_tags[tag] += 1
@@ -157,6 +165,10 @@ class _Scanner:
             self.muted_depth += tag == self.muted_tag
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
+            # Outside an article, a top heading that opens with a link home is the site's name.
+            opens_heading = self.path.tag == "h1" and not "".join(self.parts[:2]).strip()
+            if opens_heading and not self.open_tags["article"] and HOME_LINK.search(attributes):
+                self.path.is_labelled_furniture = True
         elif tag not in VOID_ELEMENTS and not attributes.endswith("/"):
             _, is_labelled, is_hidden = _describe(tag, attributes)
             # In preformatted text, classes such as "comment" only colour source code.

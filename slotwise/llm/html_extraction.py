@@ -5,7 +5,7 @@ teasers and comments hold little, or spread it over many containers. So for each
 
 1. Text length and punctuation are summed per path, and set against its nodes and containers.
 2. Both ratios are smoothed over the tree of paths, so that the headings, lists and tables of an
-   article share in the evidence of its paragraphs.
+   article share in the evidence of its paragraphs, and its short sections in that of the long.
 3. The two are fused into one score, less the share of link text.
 4. The blocks of all paths that score near the best are the content.
 
@@ -18,7 +18,6 @@ After Wu, Li, Hu and Wu, "Web news extraction via path ratios", CIKM 2013.
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +26,7 @@ from pyspark.sql import Column
 
 from slotwise.llm.blocks import by_block
 from slotwise.llm.html_blocks import HEADINGS, WRAPPERS, Block, TagPath, scan_page
+from slotwise.llm.html_outline import Outline, Scores, below, outline_page, titled_furniture
 from slotwise.llm.text import whole_text
 
 # A path is content if it scores at least this share of the page's best path.
@@ -34,20 +34,12 @@ THRESHOLD = 0.35
 # The share of the evidence that smoothing carries out of an element that only groups others, into
 # one, into one within a declared article, and to text that stands in one without a paragraph.
 OUT_OF_WRAPPER, INTO_WRAPPER, WITHIN_ARTICLE, TO_BARE_TEXT = 0.2, 0.3, 0.55, 0.3
-# The headline's home is the nearest element with this many times its text, and this share of the
-# page's. What lies outside of that has less weight.
-HOME_PROSE, HOME_SHARE, AWAY_FROM_HEADLINE = 3, 0.08, 0.15
 
 # What an article sets off from its prose, often inside a wrapper of its own.
 DISPLAYS = frozenset("blockquote figure pre table".split())
-FURNITURE_ELEMENTS = frozenset("aside dialog fieldset footer form header menu nav search".split())
-LANDMARKS = ("h1", "article", "main")
-ASIDE_ELEMENTS = frozenset("aside dialog footer nav".split())
 # Sentence punctuation in Latin, Arabic, Devanagari and East Asian scripts.
 PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
 
-Scores = dict[TagPath, float]
-
 
 @dataclass(slots=True)
 class _Totals:
@@ -91,85 +83,21 @@ def _path_totals(blocks: list[Block]) -> dict[TagPath, _Totals]:
     return dict(totals)
 
 
-def _lineage(path: TagPath | None) -> Iterator[TagPath]:
-    while path is not None:
-        yield path
-        path = path.parent
-
-
-def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
-    """The ``tops`` and all paths that lead through one."""
-    found = set(tops)
-    found.update(path for path in paths if path.parent in found)
-    return found
-
-
-def _is_article(path: TagPath) -> bool:
-    return path.tag in ("article", "main")
-
-
-def _is_furniture(path: TagPath) -> bool:
-    return path.is_hidden or path.tag in FURNITURE_ELEMENTS or path.is_labelled_furniture
-
-
-def _landmark(
-    paths: list[TagPath], prose: Scores, marked: set[TagPath], in_article: set[TagPath]
-) -> TagPath | None:
-    """The likeliest headline, or failing that what the page declares to be its article."""
-    aside = _below(paths, {p for p in marked if p.is_hidden or p.tag in ASIDE_ELEMENTS})
-    in_marked = _below(paths, marked)
-
-    def doubt(path: TagPath) -> tuple:
-        is_headline = path.tag == "h1"
-        size = prose[path.parent if is_headline else path]
-        is_titled_article = is_headline and path in in_article
-        return not is_titled_article, path in in_marked, LANDMARKS.index(path.tag), -size
-
-    found = (p for p in paths if p.tag in LANDMARKS and prose[p] and p not in aside)
-    return min(found, key=doubt, default=None)
-
-
-def _weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
-    """How far the page's own markup lets each path count: from 0 for furniture to 1."""
-    root, prose = paths[0], {p: totals[p].prose_chars if p in totals else 0 for p in paths}
-    for path in reversed(paths[1:]):
-        prose[path.parent] += prose[path]
-    marked = set(filter(_is_furniture, paths))
-    in_article = _below(paths, set(filter(_is_article, paths)))
-    landmark = _landmark(paths, prose, marked, in_article) or root
-    spine = list(_lineage(landmark))
-    is_titled = landmark.tag == "h1" and landmark in in_article
-
-    if landmark in in_article:
-        home = next(filter(_is_article, spine))
-    else:
-        enough = max(HOME_PROSE * prose[landmark], HOME_SHARE * prose[root])
-        home = next((p for p in spine if prose[p] > enough), root)
-    # A label such as "has-sidebar" on what encloses the article does not make that furniture.
-    if is_titled or landmark.tag == "main":
-        marked -= set(spine)
-    elif landmark not in marked:
-        marked -= {p for p in spine if 2 * prose[p] > prose[root] and prose[p] >= prose[home]}
-    if is_titled and home.tag == "article":
-        # Any other article is a comment on this one, or a teaser.
-        marked |= {p for p in paths if p.tag == "article"} - set(spine)
-
-    furniture = _below(paths, marked)
-    at_home = _below(paths, {root if landmark in furniture else home})
-    away = 0.0 if is_titled and prose[home] > prose[landmark] else AWAY_FROM_HEADLINE
-    return {p: 0.0 if p in furniture else 1.0 if p in at_home else away for p in paths}
-
-
-def _smooth(paths: list[TagPath], hosts: dict[TagPath, TagPath], ratios: Scores) -> Scores:
+def _smooth(
+    paths: list[TagPath], hosts: dict[TagPath, TagPath], sections: set[TagPath], ratios: Scores
+) -> Scores:
     """Give each path the strongest ratio of any path, weakened by the wrappers between them."""
-    in_article = _below(paths, {path for path in paths if path.tag == "article"})
+    in_article = below(paths, {path for path in paths if path.tag == "article"})
 
     def divides(path: TagPath) -> bool:
+        if path in sections:
+            return False
         return path.tag == "article" if path.parent in in_article else path.tag in WRAPPERS
 
     def inward_share(path: TagPath) -> float:
         inner = {child.tag for child in path.children.values()}
-        if path.tag not in WRAPPERS or path.tag == "td" or (inner and inner <= DISPLAYS):
+        is_open = path.tag not in WRAPPERS or path.tag == "td" or path in sections
+        if is_open or (inner and inner <= DISPLAYS):
             return 1.0
         return INTO_WRAPPER if divides(path) else WITHIN_ARTICLE
 
@@ -181,17 +109,20 @@ def _smooth(paths: list[TagPath], hosts: dict[TagPath, TagPath], ratios: Scores)
         smoothed[path.parent] = max(smoothed[path.parent], passed)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent] * inward_share(path))
+    bare = {path for path in ratios if path.tag == "div"} - sections
     return {
-        path: max(own, smoothed[path] * (TO_BARE_TEXT if path.tag == "div" else 1))
+        path: max(own, smoothed[path] * (TO_BARE_TEXT if path in bare else 1))
         for path, own in ratios.items()
     }
 
 
 def _path_scores(
-    paths: list[TagPath], hosts: dict[TagPath, TagPath], blocks: list[Block]
+    paths: list[TagPath],
+    hosts: dict[TagPath, TagPath],
+    totals: dict[TagPath, _Totals],
+    outline: Outline,
 ) -> Scores:
-    totals = _path_totals(blocks)
-    weights, containers = _weights(paths, totals), Counter(path.kind for path in totals)
+    weights, containers = outline.weights, Counter(path.kind for path in totals)
     text_ratios, punctuation_ratios = {}, {}
     for path, total in totals.items():
         if weights[path]:
@@ -200,7 +131,10 @@ def _path_scores(
             text_ratios[path] = scale * total.prose_chars
             punctuation_ratios[path] = scale * (total.punctuation + 1)
 
-    text, punctuation = (_smooth(paths, hosts, own) for own in (text_ratios, punctuation_ratios))
+    body = (path for path in text_ratios if path.tag not in HEADINGS)
+    sections = outline.sections(max(body, key=text_ratios.get, default=paths[0]))
+    text = _smooth(paths, hosts, sections, text_ratios)
+    punctuation = _smooth(paths, hosts, sections, punctuation_ratios)
     prose_shares = {path: total.prose_chars / total.chars for path, total in totals.items()}
     return {path: math.sqrt(text[path] * punctuation[path]) * prose_shares[path] for path in text}
 
@@ -208,8 +142,12 @@ def _path_scores(
 def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page in page order, one per line."""
     paths, blocks = scan_page(html)
+    titled = titled_furniture(blocks)
     blocks, hosts = _unwrap_paragraphs(paths, blocks)
-    scores = _path_scores(paths, hosts, blocks)
+    totals = _path_totals(blocks)
+    prose_chars = {path: total.prose_chars for path, total in totals.items()}
+    nodes = {path: total.nodes for path, total in totals.items()}
+    scores = _path_scores(paths, hosts, totals, outline_page(paths, prose_chars, nodes, titled))
     bar = threshold * max(scores.values(), default=0)
     content = {path for path, score in scores.items() if score >= bar and score > 0}
 

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import chain
 
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,17 @@ LAYOUTS = {
     "inside a form": """<form><div>{menu}</div><div><h1>{title}</h1>{body}</div></form>""",
     "comments as articles": """<article><h1>{title}</h1>{body}<article><p>{short}</p></article>
         </article><article><p>{long}</p><p>{long}</p></article>""",
+    "topics as classes": """<header><h1>{site}</h1></header><article class="post tag-social">
+        <header><h2>{title}</h2></header><div class="with-ads">{body}</div></article>
+        <div>{short}</div>""",
+    "site name as a heading": """<div><h1> <a href="/">{site}</a></h1>{menu}</div>
+        <div class="b"><h2>{title}</h2>{body}</div>""",
+    "headline in a labelled header": """<div id="header">{site}{menu}</div><div class="post">
+        <div class="entry-header"><h1>{title}</h1></div><div class="text">{body}</div></div>""",
+    "titled comments": """<article><h1>{title}</h1>{body}
+        <section><h3>2 Comments</h3><p>{long}</p><p>{long}</p></section></article>""",
+    "sidebar within main": """<main><div class="b"><h1>{title}</h1>{body}</div>
+        <div class="c">{comments}</div><div class="d"><p>{short}</p><p>{short}</p></div></main>""",
 }
 
 
@@ -77,6 +89,26 @@ def test_the_article_and_nothing_else_is_extracted(name, paragraph):
         assert extract_main_text(page) == article
 
 
+@pytest.mark.parametrize("home", ["main", "article", "div"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><h2>{}</h2>{}</section>",
+        '<section><h2>{}</h2><div class="t">{}</div></section>',
+        '<h2>{}</h2><div class="t">{}</div><div class="ad">Buy now, and save.</div>',
+    ],
+)
+def test_short_sections_stay_with_long_ones(home, section):
+    rng = random.Random(0)
+    parts = [
+        [" ".join(prose(rng, words).split()) for words in sizes]
+        for sizes in ([3, 6], [2, 90, 80, 90, 70], [4, 8, 5], [3, 4])
+    ]
+    body = "".join(section.format(head, "<p>" + "<p>".join(rest)) for head, *rest in parts)
+    page = f"<{home}><h1>Title</h1>{body}</{home}><div><p>All rights reserved.</p></div>"
+    assert extract_main_text(page).split("\n") == ["Title", *chain.from_iterable(parts)]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -90,8 +122,10 @@ def test_the_article_and_nothing_else_is_extracted(name, paragraph):
         ("</div></p><p>stray</b> ends</table></p><!-- never closed <p>no", "stray ends"),
         ("<nav><p>Only furniture, however long.</p></nav><script>never closed", ""),
         (f"<p>&#{'9' * 5000};", "�"),
+        ("<div><h2>Comments</h2><p>They start with #.</p></div>", "Comments\nThey start with #."),
+        ('<div><h1><a href="/2020/title">Title</a></h1><p>Text.</p></div>', "Title\nText."),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_worked_out_by_hand(page, text):
     assert extract_main_text(page) == text
