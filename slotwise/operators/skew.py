@@ -82,19 +82,32 @@ def lookup(
     """Join ``rows`` to a ``table`` that has at most one row per key (left, inner, semi or anti).
 
     The table is broadcast if its size allows; one derived from larger data is stored and measured
-    first. Otherwise both sides are shuffled, and each heavy key of ``census`` (by default
-    ``rows``) is salted into pieces that get their own copy of its table row. Spark's adaptive skew
-    handling cannot stand in for this, as it skips joins that share a shuffle with a grouping.
+    first. Otherwise it is a ``salted_join``.
     """
-    keys = list(keys)
     is_small = _stored_bytes(table) <= MAX_BROADCAST_BYTES
     if not is_small:
         table = stage(table)
         is_compact = _stored_bytes(table) <= MAX_BROADCAST_BYTES
         is_small = is_compact and table.count() <= MAX_BROADCAST_KEYS
     if is_small:
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, census)
+
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for a stored table that grows with the rows, so that both are usually shuffled.
+
+    Each heavy key of ``census`` (by default ``rows``) is salted into pieces that get their own copy
+    of its table row. Spark's adaptive skew handling cannot stand in for this, as it may be turned
+    off, and skips joins that share a shuffle with a grouping.
+    """
+    keys = list(keys)
     heavy = _heavy_keys(rows if census is None else census, keys, MAX_GROUP_ROWS)
     if heavy is None:
         return rows.join(table, keys, how)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from slotwise.operators import skew
 from slotwise.session import build_session
 from tests.awkward import awkward_rows
 from tests.support import TABLES, store, stored
@@ -68,3 +69,21 @@ def empty_tables(tmp_path_factory, tiny_tables) -> str:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_tables(request) -> str:
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """No table is small enough to broadcast, and a hundred rows make a key heavy."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 100)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

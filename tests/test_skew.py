@@ -13,22 +13,6 @@ from tests.support import assert_matches_sql, assert_rows, physical_plan
 ROWS = 2400
 
 
-@pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """No table is small enough to broadcast, and a hundred rows make a key heavy."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 100)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def skewed_rows(spark):
     """A third of the rows are copies with key 0, and another third have no key."""
