@@ -2,7 +2,7 @@
 
 In each step every node takes the name of the neighbour, or itself, with the lowest hash, and the
 links are renamed to match. That shrinks any graph by a constant share, chains included. Choices are
-partial aggregates, and the joins lie between stored tables, where Spark splits the keys of hubs.
+partial aggregates, and the links of a hub are salted when they are renamed.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.operators.skew import salted_join
 from slotwise.sources.workspace import stage
 
 LINKS = "node long, other long"
@@ -45,10 +46,13 @@ def _simple(links: DataFrame) -> DataFrame:
     return stage(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the values of ``column`` that have a new name in the pairs (old, new)."""
-    matched = rows.join(names.toDF(column, "new_name"), column, "left")
-    return matched.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of the ``columns`` that have a new name in the pairs (old, new)."""
+    renamed = rows
+    for column in columns:
+        matched = salted_join(renamed, names.toDF(column, "new_name"), [column], census=rows)
+        renamed = matched.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    return renamed
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -70,9 +74,9 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     links, steps = _simple(links), []
     while not steps or links.count() > max_task_links:
         steps.append(leaders := _leaders(links, len(steps)))
-        links = _simple(_renamed(_renamed(links, "node", leaders), "other", leaders))
+        links = _simple(_renamed(links, leaders, "node", "other"))
 
     labels = stage(links.coalesce(1).mapInArrow(_finish, LINKS))
     for leaders in reversed(steps):
-        labels = stage(_renamed(leaders, "label", labels))
+        labels = stage(_renamed(leaders, labels, "label"))
     return labels

@@ -23,6 +23,7 @@ from slotwise.llm.blocks import block_slices, by_block, offsets_of, owners, rang
 from slotwise.llm.components import LINKS, connected_components, spanning_stars
 from slotwise.llm.text import document_key, packed, split_words, whole_text
 from slotwise.operators.ordering import shuffle_width
+from slotwise.operators.skew import salted_join
 from slotwise.sources.workspace import stage
 
 BITS = 64
@@ -121,9 +122,10 @@ def _small_buckets(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
         crowded = stage(sizes.where(F.col("size") > rules.max_bucket))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, members)
-        settled.append(members.join(crowded, "bucket", "left_anti"))
         splits = crowded.withColumn("masks", _dealt_bits(F.col("varying"), rules.max_distance + 1))
-        members = stage(_into_buckets(members.join(splits, "bucket"), F.col("masks")))
+        marked = salted_join(members, splits, ["bucket"])
+        settled.append(marked.where(F.isnull("size")).select(*members.columns))
+        members = stage(_into_buckets(marked.where(F.isnotnull("size")), F.col("masks")))
 
 
 def _verified_links(buckets: pa.Array, max_distance: int) -> pa.RecordBatch:
@@ -164,12 +166,12 @@ def _with_first_of_group(docs: DataFrame, rules: SimHashRules) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``first`` row of its group."""
     printed = docs.select(_key("doc_id", "text"), fingerprint("text", rules).alias("fingerprint"))
     rows = stage(printed)
-    labelled = rows.join(hamming_components(rows, rules), "fingerprint", "left")
+    labelled = salted_join(rows, hamming_components(rows, rules), ["fingerprint"])
     labelled = stage(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
     groups = labelled.groupBy("label").agg(first, F.count("*").alias("size"))
     groups = stage(groups.where(F.col("size") > 1).drop("size"))
-    return labelled.join(groups, "label", "left").withColumn("first", F.coalesce("first", "key"))
+    return salted_join(labelled, groups, ["label"]).withColumn("first", F.coalesce("first", "key"))
 
 
 def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:

@@ -9,8 +9,7 @@ windows mostly share it too and form a stretch, so about one row per twenty word
    wording has that stretch compared window by window.
 
 Wordings and windows are compared by SHA-256 of their words: 64 bits within one anchor, and 128 bits
-overall. Minima are partial aggregates, and the joins on anchors lie between stored tables, where
-Spark splits the keys of frequent passages.
+overall. Minima are partial aggregates, and the anchors of frequent passages are salted in joins.
 """
 
 from functools import partial
@@ -34,6 +33,7 @@ from slotwise.llm.text import (
     word_starts,
 )
 from slotwise.operators.ordering import shuffle_width
+from slotwise.operators.skew import salted_join
 from slotwise.sources.workspace import stage
 
 WINDOW_WORDS = 50
@@ -162,15 +162,15 @@ def _repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     found = by_block(partial(_stretches, width=width), STRETCHES, F.col("text"))
     stretches = stage(texts.where(F.isnotnull("key.doc_id")).select("key.*", F.inline(found)))
     shared_anchors = _in_several_documents(stretches, "doc_id")
-    shared = stage(stretches.join(shared_anchors, "anchor", "left_semi"))
+    shared = stage(salted_join(stretches, shared_anchors, ["anchor"], "left_semi"))
 
     wordings = stage(shared.groupBy("anchor", "wording").agg(F.min("doc_id").alias("first_id")))
-    judged = shared.join(wordings, ["anchor", "wording"])
+    judged = salted_join(shared, wordings, ["anchor", "wording"], "inner")
     judged = judged.withColumn("is_copy", F.col("doc_id") > F.col("first_id"))
     judged = stage(judged.drop("wording", "first_id"))
 
     contested = _in_several_documents(wordings, "first_id")
-    doubtful = judged.where(~F.col("is_copy")).join(contested, "anchor", "left_semi")
+    doubtful = salted_join(judged.where(~F.col("is_copy")), contested, ["anchor"], "left_semi")
     digest = partial(_window_digests, width=width)
     windows = texts.join(stage(_by_document(doubtful)), "key").select(
         "key.*", F.inline(by_block(digest, WINDOWS, F.col("text"), F.col("stretches")))

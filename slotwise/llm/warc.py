@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from slotwise.llm.blocks import BLOCK_SIZE, block_slices
 from slotwise.llm.text import whole_text
 from slotwise.llm.warc_format import DamagedRecord, pack_record, read_records
+from slotwise.operators.skew import salted_join
 from slotwise.sources import files
 from slotwise.sources.workspace import stage
 
@@ -105,15 +106,16 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select("page_id", whole_text("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
     own = F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url")
+    digests = stage(rows.drop("payload"))
     groups = (
-        rows.where(F.col("size") >= min_revisit_bytes)
+        digests.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min(own).alias("original"), F.count("*").alias("pages"))
     )
-    # Stored, its size is known: Spark broadcasts it if small, and else splits frequent digests.
+    # Stored, its size is known: if it is small, Spark broadcasts it and shuffles no page.
     originals = stage(groups.where(F.col("pages") > 1).drop("pages"))
     return (
-        rows.join(originals, "digest", "left")
+        salted_join(rows, originals, ["digest"], census=digests)
         .withColumn("original", F.when(F.col("original") != own, F.col("original")))
         .withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
     )
@@ -216,7 +218,7 @@ def payload_index(records: DataFrame) -> DataFrame:
         F.min("page_id").alias("refers_to"), *[F.min(name).alias(name) for name in of_payload]
     )
     revisits = index.where(F.col("record_type") == "revisit").drop(*of_payload)
-    resolved = revisits.join(stage(holders), "holder", "left")
+    resolved = salted_join(revisits, stage(holders), ["holder"])
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
