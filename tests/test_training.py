@@ -307,9 +307,9 @@ def test_a_search_is_reused_only_for_the_same_training_rows(
 
     searches = []
     monkeypatch.setattr(training, "cross_validate", search)
-    training.boosted_tree_grid(spark, tiny_tables, min_leaf_share=0.1)
+    training.boosted_tree_grid(spark, tiny_tables, min_leaf_rows=100)
     for folder, searches_so_far in ((tiny_tables, 1), (awkward_tables, 2)):
-        training.baseline_boosted_trees(spark, folder, min_leaf_share=0.1)
+        training.baseline_boosted_trees(spark, folder, min_leaf_rows=100)
         assert len(searches) == searches_so_far
 
 
@@ -340,6 +340,37 @@ def test_trees_find_a_rare_value_that_always_clicks(spark, monkeypatch, task_row
     assert model.importances()["kind=planted"] > 0.9
 
 
+def test_trees_find_sixty_rows_among_two_hundred_thousand(spark):
+    # Made up for the test: 60 rows of one value always click, and 5% of the others do.
+    is_planted = F.col("id") < 60
+    rows = spark.range(200_060).select(
+        F.when(is_planted, "planted").otherwise((F.col("id") % 3).cast("string")).alias("kind"),
+        (F.col("id") % 7).cast("double").alias("noise"),
+        (is_planted | (F.pmod(F.xxhash64("id"), 20) == 0)).cast("int").alias("click"),
+    )
+    setting = boosting.TreeSetting(2, 20, 0.1)
+    model = boosting.fit_boosted_trees(rows, FeatureSet(("kind",), ("noise",)), setting)
+    assert model.with_probability(rows.where("kind = 'planted'"), "rate").first().rate > 0.9
+    assert model.importances()["kind=planted"] > 0.9
+
+
+def test_trees_split_on_every_value_that_fills_a_leaf(spark):
+    # Made up for the test: eight values of ten rows always click, and all others have one row each.
+    # A sample of the rows would miss some of the eight.
+    is_rare = F.col("id") < 80
+    rows = spark.range(600_000).select(
+        F.when(is_rare, F.col("id") % 8).otherwise(F.col("id")).cast("string").alias("kind"),
+        F.lit(0.0).alias("noise"),
+        is_rare.cast("int").alias("click"),
+    )
+    setting = boosting.TreeSetting(8, 1, 0.1)
+    model = boosting.fit_boosted_trees(rows, FeatureSet(("kind",), ("noise",)), setting)
+    kinds = [(kind, kind, 0.0) for kind in (*"01234567", "80", "unseen")]
+    asked = local_table(spark, kinds, "name string, kind string, noise double")
+    scored = model.with_probability(asked, "rate", "name").collect()
+    assert {row.name for row in scored if row.rate > 0.5} == set("01234567")
+
+
 def test_folds_are_stratified_and_the_same_in_any_partitioning(spark, tiny_tables):
     log = read_table(spark, tiny_tables, "ad_impressions")
     log = log.select("impression_id", "click").fillna(0)
