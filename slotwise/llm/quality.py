@@ -20,11 +20,13 @@ from slotwise.sources.workspace import stage
 # The coordinates of a text: a ratio of two counts, the transform that evens out its variance, and
 # the least standard deviation that a model may assume. Without that floor, a source that hardly
 # ever has a digit would reject a text for one date. Length is left out, as it is no defect.
+# The floors of repetition let a text of almost only duplicate lines cross the cutoff for that
+# alone, and keep prose in which a third of the lines are duplicates.
 COORDINATES = (
     ("word_chars", "n_words", F.ln, 0.07),
     ("n_symbols", "n_words", F.sqrt, 0.07),
-    ("n_dup_lines", "n_lines", F.sqrt, 0.25),
-    ("n_repeat_words", "n_words", F.sqrt, 0.25),
+    ("n_dup_lines", "n_lines", F.sqrt, 0.13),
+    ("n_repeat_words", "n_words", F.sqrt, 0.2),
     ("n_capitals", "word_chars", F.sqrt, 0.12),
     ("n_digits", "word_chars", F.sqrt, 0.12),
 )

@@ -89,6 +89,21 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     assert as_rows(drop_low_quality(docs), docs) == sorted(clean, key=repr)
 
 
+def test_duplicate_lines_alone_can_reject_a_text(spark):
+    rng = random.Random(9)
+
+    def with_refrain(lines, times):
+        verses = [" ".join(words_of(prose(rng, 300))) for _ in range(lines)]
+        return "\n".join(verses + ["kalomi"] * times)
+
+    # Made up for the test: nine tenths of one text's lines are duplicates, a third of another's.
+    rows = [(n, prose(rng, 300), "en", "web") for n in range(60)]
+    rows += [(100, with_refrain(3, 37), "en", "web"), (101, with_refrain(3, 3), "en", "web")]
+    verdicts = records(judge_quality(documents(spark, rows)))
+    assert not any(row["base_failed"] for row in verdicts)
+    assert [row["doc_id"] for row in verdicts if not row["kept"]] == [100]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, "short")], []], ids=["odd", "all short", "none"])
 def test_every_row_gets_a_verdict(spark, rows):
     verdicts = records(judge_quality(documents(spark, rows)))
