@@ -371,6 +371,21 @@ def test_trees_split_on_every_value_that_fills_a_leaf(spark):
     assert {row.name for row in scored if row.rate > 0.5} == set("01234567")
 
 
+def test_trees_split_off_a_narrow_range_of_a_number(spark):
+    # Made up for the test: only the highest of 200 prices is clicked.
+    price = (F.col("id") % 200).cast("double")
+    rows = spark.range(4000).select(price.alias("price"), (price == 199).cast("int").alias("click"))
+    rows, inputs = rows.withColumn("kind", F.lit("common")), FeatureSet(("kind",), ("price",))
+
+    def likely_prices(**options):
+        model = boosting.fit_boosted_trees(rows, inputs, boosting.TreeSetting(1, 1, 0.1), **options)
+        scored = model.with_probability(rows, "rate", "price")
+        return {row.price for row in scored.where("rate > 0.5").collect()}
+
+    assert likely_prices() == {199}
+    assert likely_prices(max_bins=32) == set()
+
+
 def test_folds_are_stratified_and_the_same_in_any_partitioning(spark, tiny_tables):
     log = read_table(spark, tiny_tables, "ad_impressions")
     log = log.select("impression_id", "click").fillna(0)
