@@ -179,16 +179,16 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
 
     A conversation with more than ``turns_per_part`` rows is ranked by many tasks and cut into
     ``parts`` of that size, numbered in ``part``, so no row has to hold an endless one. Rows without
-    a turn number come last. Those with equal numbers all count, ordered by role, then by the
-    beginning and a hash of the text. A null role or text is empty, and a null id is a conversation
-    of its own. Other columns are ignored, and no rows give no rows.
+    a turn number come last. Those with equal numbers all count, ordered by role, then by the whole
+    text. A null role or text is empty, and a null id is a conversation of its own. Other columns
+    are ignored, and no rows give no rows.
     """
     said = F.struct(whole_text("role").alias("role"), whole_text("text").alias("text"))
-    text = F.col("said.text")
-    order = [F.isnull("turn"), "turn", "said.role", F.left(text, F.lit(64)), F.xxhash64(text)]
+    order = [F.isnull("turn"), "turn", "said"]
+    beginning = [F.isnull("turn"), "turn", "said.role", F.left("said.text", F.lit(64))]
 
     def in_parts(long: DataFrame) -> DataFrame:
-        ranked = with_rank(stage(long), ["conv_id"], order)
+        ranked = with_rank(stage(long), ["conv_id"], order, slice_by=beginning)
         part = F.floor((F.col("rank") - 1) / turns_per_part)
         parts = F.ceil(F.col("group_size") / turns_per_part)
         return ranked.select(*long.columns, part.alias("part"), parts.alias("parts"))
@@ -201,5 +201,5 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         turns_per_part,
         exact=True,
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "said")))
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
     return numbered.groupBy("conv_id", "part", "parts").agg(in_order["said"].alias("turns"))

@@ -73,12 +73,16 @@ def with_running_totals(
     amounts: Mapping[str, Column],
     *,
     small_groups: bool = False,
+    slice_by: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Add, per amount, its sum up to each row as ``name`` and over the group as ``name_overall``.
 
     ``order`` is ascending and must tell the rows of a group apart; amounts must not be null.
     ``df`` is read three times, so it should be stored. Callers that have checked the size of every
     group pass ``small_groups`` to skip the slicing, and it is then read once.
+
+    Cut points become part of the plan. If ``order`` has long values, pass shorter terms that never
+    fall along it as ``slice_by``. They only place the work, and change no result.
     """
     if small_groups:
         running = up_to_row(keys, order)
@@ -90,7 +94,7 @@ def with_running_totals(
         return df.withColumns(sums)
 
     cell = [*keys, SLICE]
-    sliced = df.withColumn(SLICE, range_slice(df, keys, order))
+    sliced = df.withColumn(SLICE, range_slice(df, keys, slice_by or order))
     subtotals = sliced.groupBy(*cell).agg(*[F.sum(v).alias(name) for name, v in amounts.items()])
 
     group = Window.partitionBy(*keys)
@@ -119,9 +123,12 @@ def with_rank(
     order: Sequence[str | Column],
     *,
     small_groups: bool = False,
+    slice_by: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Add ``rank``, counting from 1 along the ascending ``order``, and ``group_size``."""
-    counted = with_running_totals(df, keys, order, {"rank": F.lit(1)}, small_groups=small_groups)
+    counted = with_running_totals(
+        df, keys, order, {"rank": F.lit(1)}, small_groups=small_groups, slice_by=slice_by
+    )
     return counted.withColumnRenamed("rank_overall", "group_size")
 
 

@@ -166,6 +166,16 @@ def test_odd_rows_are_audited_alike_in_any_number_of_parts(spark, turns_per_part
     assert_rows(audit_chats(chats).drop("formatted_chars"), audited_by_hand(rows))
 
 
+@pytest.mark.parametrize("turns_per_part", [256, 3])
+def test_tied_turns_are_ordered_by_their_whole_text(spark, turns_per_part):
+    # Made up for the test: turns with one number and role that differ only after a long beginning.
+    texts = [f"{word * 100} {ending}" for word in ("again", "more") for ending in "abcdefgé"]
+    rows = [(1, 0, "assistant", text) for text in reversed(texts)]
+    table = local_table(spark, rows, "conv_id long, turn long, role string, text string")
+    parts = gather_turns(table, turns_per_part).orderBy("part").collect()
+    assert [turn.text for part in parts for turn in part.turns] == texts
+
+
 def test_the_job_formats_the_whole_sample(spark, sample_tables):
     audited = audit_chats(jobs.formatted_conversations(spark, sample_tables))
     rows = [tuple(row.values()) for row in stored(sample_tables, "conversations")]
