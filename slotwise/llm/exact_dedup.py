@@ -21,12 +21,18 @@ from slotwise.sources.workspace import stage
 FREQUENT_SHARE = 1e-4
 # The most partial summaries that one task has to merge.
 MAX_SUMMARIES = 2048
+COMMON_SPACE = " \n"
 
 
 def _identity(doc_id: str, text: str) -> list[Column]:
     """A row's ``digest``, and its ``claim`` to stay, which is stronger the lower it sorts."""
     original = bare = whole_text(text)
-    for space in WHITE_SPACE:
+    # Looking for a character is several times cheaper than a replacement that finds none.
+    has_rare = F.lit(False)
+    for space in sorted(set(WHITE_SPACE) - set(COMMON_SPACE)):
+        bare, has_rare = F.replace(bare, F.lit(space)), has_rare | F.col(text).contains(space)
+    bare = F.when(has_rare, bare).otherwise(original)
+    for space in COMMON_SPACE:
         bare = F.replace(bare, F.lit(space))
     claim = F.struct(
         (-F.length(original)).alias("shortness"),

@@ -21,6 +21,8 @@ from slotwise.llm.text import cut_bytes, utf8_bytes, whole_text
 
 # Bytes of text per block. In a larger one, fewer of the words are distinct.
 BLOCK_BYTES = 2**21
+# Words that go through the rounds together. The arrays of so many stay in the CPU's cache.
+MERGED_AT_ONCE = 8192
 # A word takes one round per merge, so its cost grows with the square of its length. Above this many
 # characters, the same merges are drawn from a heap instead.
 LONG_WORD = 128
@@ -32,22 +34,30 @@ ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 def _merge_rounds(symbols: np.ndarray, lengths: np.ndarray, model: PieceModel) -> np.ndarray:
     """Merge words of these ``lengths``. Each piece ends up at the place of its first character."""
-    pieces, places = np.full(len(symbols), NO_SYMBOL), np.arange(len(symbols))
-    while len(symbols):
-        offsets = offsets_of(lengths)
-        pairs = np.append(model.merges.get_indexer(symbols[:-1] << 32 | symbols[1:]), -1)
-        pairs[offsets[1:] - 1] = -1
-        priorities = model.merge_ranks[pairs] << 32 | np.arange(len(symbols))
-        best = np.minimum.reduceat(priorities, offsets[:-1])
+    size, offsets = len(symbols), offsets_of(lengths)
+    # The place after the last stands for the neighbour that the ends of a word lack.
+    pieces, places = np.append(symbols, NO_SYMBOL), np.arange(size)
+    before, after = np.append(places - 1, size), np.append(places + 1, size)
+    before[offsets[:-1]] = after[offsets[1:] - 1] = size
+    priorities, results = np.empty(size + 1, np.int64), np.empty(size + 1, np.int32)
+    changed = places
+    while len(lengths):
+        pairs = model.merges.get_indexer(pieces[changed] << 32 | pieces[after[changed]])
+        priorities[changed] = model.merge_ranks[pairs] << 32 | changed
+        results[changed] = model.merge_results[pairs]
+        best = np.minimum.reduceat(priorities[places], offsets_of(lengths)[:-1])
 
         has_pair = best >> 32 != NO_MERGE
-        stays = np.repeat(has_pair, lengths)
-        pieces[places[~stays]] = symbols[~stays]
         left = best[has_pair] & 0xFFFFFFFF
-        symbols[left] = model.merge_results[pairs[left]]
-        stays[left + 1] = False
-        symbols, places, lengths = symbols[stays], places[stays], lengths[has_pair] - 1
-    return pieces
+        right = after[left]
+        pieces[left], pieces[right] = results[left], NO_SYMBOL
+        after[left] = following = after[right]
+        before[following] = left
+        # Only the pairs on both sides of a merge have to be looked up again.
+        changed = np.concatenate((before[left], left))
+        places = places.compress(np.repeat(has_pair, lengths) & (pieces[places] != NO_SYMBOL))
+        lengths = lengths[has_pair] - 1
+    return pieces[:-1]
 
 
 def _merge_by_heap(symbols: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:
@@ -86,7 +96,11 @@ def _merge(symbols: np.ndarray, word_starts: np.ndarray, model: PieceModel) -> n
 
     is_short = lengths <= LONG_WORD
     in_short = np.repeat(is_short, lengths)
-    symbols[in_short] = _merge_rounds(symbols[in_short], lengths[is_short], model)
+    short, bounds = symbols[in_short], offsets_of(lengths[is_short])
+    for first in range(0, len(bounds) - 1, MERGED_AT_ONCE):
+        own = bounds[first : first + MERGED_AT_ONCE + 1]
+        short[own[0] : own[-1]] = _merge_rounds(short[own[0] : own[-1]], np.diff(own), model)
+    symbols[in_short] = short
     if not is_short.all():
         outcomes = zip(model.merge_ranks.tolist(), model.merge_results.tolist())
         merges = dict(zip(model.merges.tolist(), outcomes))
@@ -162,10 +176,13 @@ def decode_block(sequences: pa.Array, model: PieceModel) -> pa.Array:
 
 
 def _round_trip(texts: pa.Array, model: PieceModel) -> pa.Array:
-    sequences = encode_block(texts, model)
+    # A mix that takes a document several times lists its copies side by side.
+    copies = texts.dictionary_encode()
+    sequences = encode_block(copies.dictionary, model)
     little_endian = sequences.values.to_numpy().astype("<u4").view(np.uint8)
     packed_ids = cut_bytes(little_endian, sequences.offsets.to_numpy().astype(np.int64) * 4)
-    return structs(packed_ids=packed_ids.cast(pa.binary()), decoded=decode_block(sequences, model))
+    coded = structs(packed_ids=packed_ids.cast(pa.binary()), decoded=decode_block(sequences, model))
+    return coded.take(copies.indices)
 
 
 def _count(texts: pa.Array, model: PieceModel) -> pa.Array:

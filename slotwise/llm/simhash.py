@@ -7,7 +7,7 @@ which its members still vary, until every bucket is small. No link is lost, and
 only as many links as it takes to connect its members.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, repeat
@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from slotwise.llm.blocks import block_slices, by_block, offsets_of, owners, ranges
 from slotwise.llm.components import LINKS, connected_components, spanning_stars
-from slotwise.llm.text import document_key, packed, split_words, whole_text
+from slotwise.llm.text import Words, document_key, packed, split_words, whole_text
 from slotwise.operators.ordering import shuffle_width
 from slotwise.operators.skew import salted_join
 from slotwise.sources.workspace import stage
@@ -29,6 +29,8 @@ from slotwise.sources.workspace import stage
 BITS = 64
 # Fingerprints whose buckets are verified together.
 VERIFIED_AT_ONCE = 8192
+# Shingles that are held as Python objects together.
+HASHED_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,33 @@ class SimHashRules:
             raise ValueError("Buckets cannot be split below 2 ** max_distance fingerprints")
 
 
+def _shingle_hashes(words: Words, width: int, seed: int) -> np.ndarray:
+    """Per word, the hash of the shingle that starts there, wherever one does."""
+
+    def hashed(shingles: Iterable[bytes]) -> np.ndarray:
+        return np.fromiter(map(xxh64_intdigest, shingles, repeat(seed)), np.uint64)
+
+    flat, lengths = words.flat.cast(pa.large_binary()), np.diff(words.offsets)
+    hashes, count = np.zeros(len(flat), np.uint64), len(flat) - width + 1
+    if count > 0:
+        shifted = [flat.slice(step, count) for step in range(width)]
+        joined = pc.binary_join_element_wise(*shifted, pa.scalar(b" ", flat.type))
+        for start in range(0, count, HASHED_AT_ONCE):
+            some = joined.slice(start, HASHED_AT_ONCE).to_numpy(zero_copy_only=False)
+            hashes[start : start + len(some)] = hashed(some.tolist())
+    short = np.flatnonzero((lengths > 0) & (lengths < width))
+    if len(short):
+        starts, offsets = words.offsets[short], offsets_of(lengths[short])
+        few = Words(words.flat.take(ranges(starts, lengths[short])), offsets)
+        hashes[starts] = hashed(few.passages(offsets[:-1], offsets[1:]))
+    return hashes
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
     words = split_words(pc.ascii_lower(texts))
     lengths = np.diff(words.offsets)
-    widths = np.minimum(lengths, shingle_words)
-    counts = np.where(lengths > 0, lengths - widths + 1, 0)
-    starts = ranges(words.offsets[:-1], counts)
-    shingles = words.passages(starts, starts + np.repeat(widths, counts))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(seed)), np.uint64, len(starts))
+    counts = np.where(lengths > 0, lengths - np.minimum(lengths, shingle_words) + 1, 0)
+    hashes = _shingle_hashes(words, shingle_words, seed)[ranges(words.offsets[:-1], counts)]
 
     voting = counts > 0
     firsts, quorum = offsets_of(counts)[:-1][voting], (counts[voting] // 2).astype(np.uint64)

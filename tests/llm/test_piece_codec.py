@@ -103,3 +103,18 @@ def test_a_model_of_another_kind_is_refused(library):
     unigram = library.serialized_model_proto() + b"\x12\x02\x18\x01"
     with pytest.raises(ValueError, match="other than BPE"):
         parse_piece_model(unigram, "unigram")
+
+
+def test_copies_of_a_text_are_coded_once(model, library, monkeypatch):
+    def noted(texts, model):
+        coded.extend(texts.to_pylist())
+        return encode_block(texts, model)
+
+    texts, coded = ["the first text", "the first text", "", "another one", "the first text"], []
+    monkeypatch.setattr(piece_codec, "encode_block", noted)
+    monkeypatch.setattr(piece_codec, "MERGED_AT_ONCE", 2)
+    results = piece_codec._round_trip(pa.array(texts), model).to_pylist()
+    assert coded == ["the first text", "", "another one"]
+    for text, result in zip(texts, results, strict=True):
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        assert result == {"packed_ids": struct.pack(f"<{len(ids)}I", *ids), "decoded": text}
