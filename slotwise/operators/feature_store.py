@@ -34,7 +34,7 @@ from slotwise.operators.restaurants import (
     top_cuisine_by_city,
     with_filled_prices,
 )
-from slotwise.operators.skew import lookup
+from slotwise.operators.skew import lookup, lookup_wide
 from slotwise.operators.users import (
     DEFAULT_RATING,
     describe_users,
@@ -109,14 +109,23 @@ class Profiles:
     users: DataFrame
     defaults: Mapping[str, Any]
 
-    def join_to(self, interactions: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        """The interactions joined to both tables, and each profile column with its default."""
-        joined, profile = interactions, {}
+    def join_to(
+        self, interactions: DataFrame, *, wide: bool = False
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The interactions joined to both tables, and each profile column with its default.
+
+        Stored interactions that keep many columns are ``wide``: better read again than shuffled.
+        """
+        joined, tables, profile = interactions, {}, {}
         for key, table in (("business_id", self.restaurants), ("user_id", self.users)):
             hidden = {name: f"_profile_{name}" for name in table.columns if name != key}
-            joined = lookup(joined, table.withColumnsRenamed(hidden), [key], census=interactions)
+            tables[key] = table.withColumnsRenamed(hidden)
             for name, column in hidden.items():
                 profile[name] = F.coalesce(column, F.lit(self.defaults.get(name)))
+        if wide:
+            return lookup_wide(interactions, tables), profile
+        for key, table in tables.items():
+            joined = lookup(joined, table, [key], census=interactions)
         return joined, profile
 
     def describe(self, interactions: DataFrame, time_column: str, *keep: str) -> DataFrame:
@@ -296,7 +305,7 @@ class FeatureStore:
     def enrich(self, log: DataFrame) -> DataFrame:
         """Add the unscaled ``ENRICHMENT`` columns to a log, except those that it already has."""
         require_columns(log, ["user_id", "business_id"], "the log to enrich")
-        joined, profile = self.profiles.join_to(log)
+        joined, profile = self.profiles.join_to(log, wide=True)
         added = {name: profile[ENRICHMENT[name]] for name in ENRICHMENT if name not in log.columns}
         return joined.select(*log.columns, *named(added))
 

@@ -85,3 +85,21 @@ def test_estimated_sizes_find_the_heavy_keys_and_lose_no_row(spark):
 )
 def test_jobs_keep_their_results_without_broadcasts(spark, as_if_huge, awkward_tables, job):
     assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables)
+
+
+def test_wide_rows_are_shuffled_only_for_their_rare_keys(spark, as_if_huge, monkeypatch):
+    # Made up for the test: half of the rows have key 0 or none, and some keys are not in the table.
+    row = F.col("id")
+    keys = {
+        name: F.when(row % 4 == 0, 0).when(row % 2 == 1, row % cycle)
+        for name, cycle in (("a", 47), ("b", 53))
+    }
+    rows = spark.range(ROWS, numPartitions=1).withColumns(keys)
+    tables = {name: spark.range(40).select(row.alias(name), -row) for name in keys}
+    tables = {name: table.toDF(name, f"of_{name}") for name, table in tables.items()}
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    joined = skew.lookup_wide(rows, tables)
+    expected = rows.join(tables["a"], "a", "left").join(tables["b"], "b", "left")
+    assert_rows(joined.select(*expected.columns), expected.collect())
+    placed = joined.select("id", F.spark_partition_id()).collect()
+    assert {task for number, task in placed if number % 2 == 0} == {0}
