@@ -66,7 +66,8 @@ class ClickModel:
         joined = keyed = encoded.withColumns(
             {f"_code_{name}": self.vocabulary.clamped(name) for name in self.features.sparse}
         )
-        for name in self.features.sparse:
+        # The largest tables may need a shuffle, so they are joined while the rows are still narrow.
+        for name in sorted(self.features.sparse, key=self.vocabulary.sizes.get, reverse=True):
             key = f"_code_{name}"
             own = codes_of(self.embeddings, name).select("code", _code_weights())
             own = own.toDF(key, f"_weights_{name}")
