@@ -86,7 +86,9 @@ def hidden_layers(weights: Weights) -> list[str]:
 
 
 def _affine(weights: Weights, layer: str, inputs: np.ndarray) -> np.ndarray:
-    return inputs @ weights[f"{layer}.weights"].T + weights[f"{layer}.bias"]
+    summed = inputs @ weights[f"{layer}.weights"].T
+    summed += weights[f"{layer}.bias"]
+    return summed
 
 
 def _shallow_terms(
@@ -138,16 +140,19 @@ def batch_gradients(
     signal = np.hstack([embedded.reshape(len(ids), -1), numbers])
     statistics, trail = {}, []
     for layer in hidden_layers(weights):
-        summed = _affine(weights, layer, signal)
-        mean, variance = summed.mean(axis=0), summed.var(axis=0)
+        # Working in place keeps a layer's few large arrays in the CPU's cache.
+        normalized = _affine(weights, layer, signal)
+        normalized -= (mean := normalized.mean(axis=0))
+        shifted = np.square(normalized)
+        variance = shifted.mean(axis=0)
         statistics |= {f"{layer}.norm_mean": mean, f"{layer}.norm_var": variance}
-        deviation = np.sqrt(variance + NORM_EPSILON)
-        normalized = (summed - mean) / deviation
-        shifted = normalized * weights[f"{layer}.norm_scale"] + weights[f"{layer}.norm_shift"]
+        normalized /= (deviation := np.sqrt(variance + NORM_EPSILON))
+        np.multiply(normalized, weights[f"{layer}.norm_scale"], out=shifted)
+        shifted += weights[f"{layer}.norm_shift"]
         survives = (shifted > 0) & (random.random(shifted.shape, np.float32) >= recipe.dropout)
-        slope = survives.astype(shifted.dtype) / (1 - recipe.dropout)
+        slope = survives * (shifted.dtype.type(1) / (1 - recipe.dropout))
         trail.append((layer, signal, normalized, deviation, slope))
-        signal = shifted * slope
+        signal = np.multiply(shifted, slope, out=shifted)
     if trail:
         log_odds += _affine(weights, "tower_out", signal)[:, 0]
 
@@ -164,8 +169,10 @@ def batch_gradients(
         flow = error * weights["tower_out.weights"]
         for layer, inputs, normalized, deviation, slope in reversed(trail):
             flow *= slope
-            of_scale, of_shift = (flow * normalized).sum(axis=0), flow.sum(axis=0)
-            flow -= (of_shift + normalized * of_scale) / len(ids)
+            of_scale = np.multiply(flow, normalized, out=slope).sum(axis=0)
+            normalized *= of_scale
+            normalized += (of_shift := flow.sum(axis=0))
+            flow -= np.divide(normalized, len(ids), out=normalized)
             flow *= weights[f"{layer}.norm_scale"] / deviation
             gradients[f"{layer}.norm_scale"], gradients[f"{layer}.norm_shift"] = of_scale, of_shift
             gradients[f"{layer}.weights"] = flow.T @ inputs
@@ -199,15 +206,16 @@ def adam_pass(
         # Only the codes that occur in the batch are updated, however large the vocabulary is.
         occurring, place = np.unique(batch[0].ravel(), return_inverse=True)
         for name, gradient in gradients.items():
-            part = slice(None)
+            part = occurring if name.startswith("codes.") else slice(None)
+            weight, mean, square = weights[name][part], means[name][part], squares[name][part]
             if name.startswith("codes."):
-                part, per_id = occurring, gradient.reshape(-1, *gradient.shape[2:])
-                gradient = np.zeros_like(weights[name][part])
-                np.add.at(gradient, place, per_id)
-            gradient = share * (gradient + recipe.weight_decay * weights[name][part])
-            mean, square = means[name], squares[name]
-            mean[part] += 0.1 * (gradient - mean[part])
-            square[part] += 0.001 * (gradient**2 - square[part])
-            spread = np.sqrt(square[part] / (1 - 0.999**step)) + 1e-8
-            weights[name][part] -= learning_rate / (1 - 0.9**step) * mean[part] / spread
+                per_id, gradient, width = gradient.ravel(), np.zeros_like(weight), weight[0].size
+                cells = place[:, None] * width + np.arange(width)
+                np.add.at(gradient.reshape(-1), cells.ravel(), per_id)
+            gradient = share * (gradient + recipe.weight_decay * weight)
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
+            weight -= learning_rate / (1 - 0.9**step) * mean / spread
+            weights[name][part], means[name][part], squares[name][part] = weight, mean, square
     return total_loss, state._replace(steps=step)

@@ -1,5 +1,6 @@
 """The NumPy helpers that run inside training and scoring tasks."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -87,3 +88,15 @@ def test_weight_decay_shrinks_the_weights():
     )
     for name in ("codes.embedding", "hidden_1.weights"):
         assert np.linalg.norm(decayed[name]) < 0.7 * np.linalg.norm(plain[name])
+
+
+def test_a_step_holds_few_arrays_of_a_layer_at_once():
+    recipe, rows = Recipe(2, (256,)), 2048
+    weights, batch = random_model(recipe, rows)
+    tracemalloc.start()
+    try:
+        network.batch_gradients(weights, recipe, batch, np.random.default_rng(5))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * rows * 256 * 8
