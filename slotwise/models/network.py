@@ -6,6 +6,8 @@ Guo et al., "DeepFM", IJCAI 2017. Weights are a flat dictionary of arrays, named
 ``ids`` are rows of the embedding table that all categorical features share.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +27,8 @@ NEUTRAL_PARTS = {
 # Matrix products round a row differently depending on the size of its block. Scoring in tiles of
 # one size, a multiple of every common vector width, gives equal rows exactly equal scores.
 _TILE_ROWS = 768
+# Strips of so many values, of a few arrays at once, stay in the CPU's cache.
+_STRIP_VALUES = 2**15
 
 
 @dataclass(frozen=True)
@@ -91,10 +95,36 @@ def _affine(weights: Weights, layer: str, inputs: np.ndarray) -> np.ndarray:
     return summed
 
 
+def _strips(matrices: list[np.ndarray], *by_unit: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """A few rows at a time of equally large matrices, then each of ``by_unit`` in the same shape.
+
+    NumPy then makes one loop over cached values for an operation, and not one for every row.
+    """
+    row_count, units = matrices[0].shape
+    height = min(math.ceil(_STRIP_VALUES / units), row_count)
+    repeated = [values[None].repeat(height, axis=0) for values in by_unit]
+    for first in range(0, row_count, height):
+        strips = [matrix[first : first + height] for matrix in matrices]
+        yield strips + [values[: row_count - first] for values in repeated]
+
+
+def _kept_units(random: np.random.Generator, shape: tuple[int, ...], dropout: float) -> np.ndarray:
+    """``random.random(shape, np.float32) >= dropout``, with two draws from each 64-bit integer."""
+    kept = np.empty(math.prod(shape), bool)
+    # Half an integer may be left over from an earlier draw, and another half after the last.
+    first = random.bit_generator.state["has_uint32"]
+    end = len(kept) - (len(kept) - first) % 2
+    lowest = math.ceil(np.float32(dropout) * 2**24) << 8
+    kept[:first] = random.random(first, np.float32) >= dropout
+    kept[first:end] = random.bit_generator.random_raw((end - first) // 2).view(np.uint32) >= lowest
+    kept[end:] = random.random(len(kept) - end, np.float32) >= dropout
+    return kept.reshape(shape)
+
+
 def _shallow_terms(
     weights: Weights, ids: np.ndarray, embedded: np.ndarray, numbers: np.ndarray, factorized: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    linear = weights["codes.linear_weight"][ids].sum(axis=1)
+    linear = weights["codes.linear_weight"].take(ids).sum(axis=1)
     linear += _affine(weights, "dense_linear", numbers)[:, 0]
     # The sum over all pairs, in linear time: half of the square of the sum less the squares.
     summed = np.einsum("rfd->rd", embedded)
@@ -106,19 +136,24 @@ def score_terms(
     weights: Weights, ids: np.ndarray, numbers: np.ndarray, factorized: bool
 ) -> np.ndarray:
     """The linear, pairwise and network term of each row, as the three rows of a matrix."""
-    terms, layers = np.zeros((3, len(ids))), hidden_layers(weights)
+    terms, layers, by_unit = np.zeros((3, len(ids))), hidden_layers(weights), {}
+    for layer in layers:
+        bias, mean, variance, scale, shift = (weights[f"{layer}.{part}"] for part in NEUTRAL_PARTS)
+        factor = scale / np.sqrt(variance + NORM_EPSILON)
+        by_unit[layer] = bias, mean, factor, shift, np.zeros_like(shift)
     for start in range(0, len(ids), _TILE_ROWS):
         tile = np.minimum(np.arange(start, start + _TILE_ROWS), len(ids) - 1)
-        embedded = weights["codes.embedding"][ids[tile]]
+        embedded = weights["codes.embedding"].take(ids[tile], axis=0)
         terms[:2, tile] = _shallow_terms(weights, ids[tile], embedded, numbers[tile], factorized)
         signal = np.hstack([embedded.reshape(_TILE_ROWS, -1), numbers[tile]])
         for layer in layers:
-            deviation = np.sqrt(weights[f"{layer}.norm_var"] + NORM_EPSILON)
-            signal = _affine(weights, layer, signal)
-            signal -= weights[f"{layer}.norm_mean"]
-            signal *= weights[f"{layer}.norm_scale"] / deviation
-            signal += weights[f"{layer}.norm_shift"]
-            np.maximum(signal, 0, out=signal)
+            signal = signal @ weights[f"{layer}.weights"].T
+            for strip, bias, mean, factor, shift, zero in _strips([signal], *by_unit[layer]):
+                strip += bias
+                strip -= mean
+                strip *= factor
+                strip += shift
+                np.maximum(strip, zero, out=strip)
         if "tower_out.weights" in weights:
             terms[2, tile] = _affine(weights, "tower_out", signal)[:, 0]
     return terms
@@ -134,7 +169,7 @@ def batch_gradients(
     batch's normalization statistics. Gradients of ``codes.*`` are laid out like the ids.
     """
     ids, numbers, labels = batch
-    embedded = weights["codes.embedding"][ids]
+    embedded = weights["codes.embedding"].take(ids, axis=0)
     log_odds = sum(_shallow_terms(weights, ids, embedded, numbers, recipe.factorized))
 
     signal = np.hstack([embedded.reshape(len(ids), -1), numbers])
@@ -142,17 +177,22 @@ def batch_gradients(
     for layer in hidden_layers(weights):
         # Working in place keeps a layer's few large arrays in the CPU's cache.
         normalized = _affine(weights, layer, signal)
-        normalized -= (mean := normalized.mean(axis=0))
-        shifted = np.square(normalized)
-        variance = shifted.mean(axis=0)
+        normalized -= (mean := np.einsum("ru->u", normalized) / len(ids))
+        variance = np.einsum("ru,ru->u", normalized, normalized) / len(ids)
         statistics |= {f"{layer}.norm_mean": mean, f"{layer}.norm_var": variance}
-        normalized /= (deviation := np.sqrt(variance + NORM_EPSILON))
-        np.multiply(normalized, weights[f"{layer}.norm_scale"], out=shifted)
-        shifted += weights[f"{layer}.norm_shift"]
-        survives = (shifted > 0) & (random.random(shifted.shape, np.float32) >= recipe.dropout)
-        slope = survives * (shifted.dtype.type(1) / (1 - recipe.dropout))
-        trail.append((layer, signal, normalized, deviation, slope))
-        signal = np.multiply(shifted, slope, out=shifted)
+        deviation = np.sqrt(variance + NORM_EPSILON)
+        survives = _kept_units(random, normalized.shape, recipe.dropout)
+        trail.append((layer, signal, normalized, deviation, survives))
+        signal, slope = np.empty_like(normalized), normalized.dtype.type(1) / (1 - recipe.dropout)
+        by_unit = deviation, weights[f"{layer}.norm_scale"], weights[f"{layer}.norm_shift"]
+        strips = _strips([normalized, signal, survives], *by_unit)
+        for centered, shifted, is_alive, spread, scale, shift in strips:
+            centered /= spread
+            np.multiply(centered, scale, out=shifted)
+            shifted += shift
+            is_alive &= shifted > 0
+            shifted *= is_alive.view(np.uint8).astype(shifted.dtype)
+            shifted *= slope
     if trail:
         log_odds += _affine(weights, "tower_out", signal)[:, 0]
 
@@ -160,20 +200,24 @@ def batch_gradients(
     error = ((0.5 + 0.5 * np.tanh(log_odds / 2) - labels) / len(ids))[:, None]
     gradients = {"dense_linear.bias": error.sum(axis=0), "codes.embedding": np.zeros_like(embedded)}
     if recipe.factorized:
-        other_embeddings = embedded.sum(axis=1, keepdims=True) - embedded
+        other_embeddings = np.einsum("rfd->rd", embedded)[:, None] - embedded
         gradients["codes.embedding"] += error[:, :, None] * other_embeddings
         gradients["codes.linear_weight"] = np.broadcast_to(error, ids.shape)
         gradients["dense_linear.weights"] = error.T @ numbers
     if trail:
         gradients["tower_out.weights"] = error.T @ signal
         flow = error * weights["tower_out.weights"]
-        for layer, inputs, normalized, deviation, slope in reversed(trail):
-            flow *= slope
-            of_scale = np.multiply(flow, normalized, out=slope).sum(axis=0)
-            normalized *= of_scale
-            normalized += (of_shift := flow.sum(axis=0))
-            flow -= np.divide(normalized, len(ids), out=normalized)
-            flow *= weights[f"{layer}.norm_scale"] / deviation
+        for layer, inputs, normalized, deviation, survives in reversed(trail):
+            for strip, is_alive in _strips([flow, survives]):
+                strip *= is_alive.view(np.uint8).astype(strip.dtype)
+                strip *= slope
+            of_scale, of_shift = np.einsum("ru,ru->u", flow, normalized), np.einsum("ru->u", flow)
+            by_unit = of_scale, of_shift, weights[f"{layer}.norm_scale"] / deviation
+            for strip, common, scale, shift, factor in _strips([flow, normalized], *by_unit):
+                common *= scale
+                common += shift
+                strip -= np.divide(common, len(ids), out=common)
+                strip *= factor
             gradients[f"{layer}.norm_scale"], gradients[f"{layer}.norm_shift"] = of_scale, of_shift
             gradients[f"{layer}.weights"] = flow.T @ inputs
             flow = flow @ weights[f"{layer}.weights"]
@@ -196,7 +240,7 @@ def adam_pass(
     weights, means, squares, step = state
     order, total_loss = random.permutation(len(rows[0])), 0.0
     for first in range(0, len(order), batch_size):
-        batch = tuple(part[order[first : first + batch_size]] for part in rows)
+        batch = tuple(part.take(order[first : first + batch_size], axis=0) for part in rows)
         loss, gradients, statistics = batch_gradients(weights, recipe, batch, random)
         share, step = len(batch[0]) / min(batch_size, len(order)), step + 1
         total_loss += loss
@@ -204,18 +248,22 @@ def adam_pass(
             weights[name] += share * max(1 / step, 0.1) * (seen - weights[name])
 
         # Only the codes that occur in the batch are updated, however large the vocabulary is.
-        occurring, place = np.unique(batch[0].ravel(), return_inverse=True)
+        occurring = np.flatnonzero((place_of := np.bincount(batch[0].ravel())) > 0)
+        place_of[occurring] = np.arange(len(occurring))
+        place = place_of.take(batch[0].ravel())
         for name, gradient in gradients.items():
-            part = occurring if name.startswith("codes.") else slice(None)
-            weight, mean, square = weights[name][part], means[name][part], squares[name][part]
+            weight, mean, square = whole = weights[name], means[name], squares[name]
             if name.startswith("codes."):
-                per_id, gradient, width = gradient.ravel(), np.zeros_like(weight), weight[0].size
-                cells = place[:, None] * width + np.arange(width)
+                weight, mean, square = (part.take(occurring, axis=0) for part in whole)
+                per_id, gradient = gradient.ravel(), np.zeros_like(weight)
+                cells = np.arange(weight.size).reshape(weight.shape).take(place, axis=0)
                 np.add.at(gradient.reshape(-1), cells.ravel(), per_id)
             gradient = share * (gradient + recipe.weight_decay * weight)
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
             weight -= learning_rate / (1 - 0.9**step) * mean / spread
-            weights[name][part], means[name][part], squares[name][part] = weight, mean, square
+            if name.startswith("codes."):
+                for part, updated in zip(whole, (weight, mean, square)):
+                    part[occurring] = updated
     return total_loss, state._replace(steps=step)

@@ -100,3 +100,18 @@ def test_a_step_holds_few_arrays_of_a_layer_at_once():
     finally:
         tracemalloc.stop()
     assert peak < 5 * rows * 256 * 8
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.3, 0.5])
+def test_dropout_from_whole_integers_keeps_the_units_that_uniform_draws_keep(dropout):
+    quick, plain = np.random.default_rng(6), np.random.default_rng(6)
+    for shape in [(64, 50), (3, 5), (40, 8), (1, 1), (1, 1), (7, 9), (2, 2)]:
+        expected = plain.random(shape, np.float32) >= dropout
+        assert np.array_equal(network._kept_units(quick, shape, dropout), expected)
+
+
+def test_working_in_strips_changes_no_weight(monkeypatch):
+    whole = after_passes(Recipe(2, (6, 4)), 250, 100, 2).weights
+    monkeypatch.setattr(network, "_STRIP_VALUES", 40)
+    in_strips = after_passes(Recipe(2, (6, 4)), 250, 100, 2).weights
+    assert all(np.array_equal(in_strips[name], values) for name, values in whole.items())
